@@ -1,10 +1,14 @@
-"""Compare results with DuckDB and look into plans."""
+"""Read results and files back, and compare them with what is expected."""
 
 from __future__ import annotations
 
+import json
+import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -20,6 +24,34 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of a table, read without Spark."""
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
+def data_files(folder: Path) -> list[Path]:
+    """The files under a folder that a reader sees, in the order of their paths."""
+    return sorted(
+        path
+        for path in folder.rglob("*")
+        if path.is_file() and not any(part[0] in "._" for part in path.relative_to(folder).parts)
+    )
+
+
+def json_objects(folder: Path) -> list[dict]:
+    """The objects in a folder of JSON Lines, read without Spark."""
+    lines = [line for path in data_files(folder) for line in path.read_bytes().splitlines()]
+    return [json.loads(line) for line in lines]
+
+
+def assert_near_80_10_10(splits: list[str]) -> None:
+    """Assert that each split's size is within five standard deviations of its share."""
+    sizes, n = Counter(splits), len(splits)
+    assert set(sizes) <= {"train", "val", "test"}
+    for split, share in {"train": 0.8, "val": 0.1, "test": 0.1}.items():
+        assert abs(sizes[split] - share * n) <= 2 * math.sqrt(n) + 1
+
+
 def in_order(rows) -> list[tuple]:
     """Rows as sorted tuples, nulls first."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

@@ -1,0 +1,123 @@
+"""Batch inference and the baseline model. Prompts and training texts are made up for the tests."""
+
+import math
+from collections import Counter
+from itertools import pairwise
+
+import pytest
+
+from tests import by_hand
+from tests.comparing import in_order, rows_of, table_rows
+from tests.made_up import MERGES, TEXTS, VOCABULARY
+from threshline.operators import baseline_model
+from threshline.operators.baseline_model import BaselineModel, compare_losses, count_pairs
+from threshline.operators.generation import Sampling, generate_responses
+from threshline.operators.tokenization import SubwordTokenizer
+from threshline.queries import evaluating
+
+LETTERS = SubwordTokenizer([], {letter: number for number, letter in enumerate("qxyz", 1)})
+
+
+@pytest.fixture
+def corpus(frame):
+    return lambda *texts: frame([(text,) for text in texts], "text string")
+
+
+@pytest.fixture
+def prompts(frame):
+    return lambda *texts: frame(list(enumerate(texts)), "question_id bigint, prompt string")
+
+
+def test_pair_counts_equal_brute_force(corpus):
+    tokenizer, expected = SubwordTokenizer(MERGES, VOCABULARY), Counter()
+    spellings = [*tokenizer.encoder_factory()().spellings(), None]
+    pieces = by_hand.Tokenizer(MERGES, VOCABULARY).pieces
+    for text in filter(lambda text: text and text.split(), TEXTS):
+        spelled = [
+            " " * (place == 0) + (piece if piece in spellings else "\N{REPLACEMENT CHARACTER}")
+            for word in text.split()
+            for place, piece in enumerate(pieces(word))
+        ]
+        expected.update(pairwise([None, *spelled, None]))
+    counted = count_pairs(corpus(*TEXTS), tokenizer).collect()
+    assert {(spellings[a], spellings[b]): n for a, b, n in counted} == expected
+
+
+def test_response_continues_the_prompt_until_the_text_ends(corpus, prompts):
+    model = BaselineModel.fit(corpus("q xy z"), LETTERS)
+    found = generate_responses(prompts("z q", "unseen", "", None), {"m": model})
+    assert rows_of(found, "question_id", "response", "n_new_tokens") == [
+        (0, "z q xy z", 3),
+        (1, "unseen q xy z", 4),
+        (2, " q xy z", 4),
+        (3, None, None),
+    ]
+
+
+def test_response_stops_at_the_token_limit(corpus, prompts):
+    model = BaselineModel.fit(corpus("x " * 100_000), LETTERS)
+    found = generate_responses(prompts("x"), {"m": model})
+    assert rows_of(found, "response", "n_new_tokens") == [("x" + " x" * 150, 150)]
+
+
+@pytest.mark.parametrize("temperature", [0.01, 0.7, 1.0])
+def test_temperature_sharpens_the_odds(corpus, prompts, temperature):
+    model = BaselineModel.fit(corpus("q x", "q x", "q x", "q y"), LETTERS)
+    sampling = Sampling(temperature=temperature)
+    found = generate_responses(prompts(*["q"] * 4000), {"m": model}, sampling=sampling)
+    share = rows_of(found, "response").count(("q x",)) / 4000
+    assert share == pytest.approx(1 / (1 + 3 ** (-1 / temperature)), abs=0.025)
+
+
+def test_responses_follow_the_seed_and_not_the_layout(corpus, prompts):
+    models = {"m": BaselineModel.fit(corpus("q x y z x x z y q"), LETTERS)}
+    asked = prompts(*["q"] * 50)
+    expected = rows_of(generate_responses(asked, models))
+    regrouped = generate_responses(asked.repartition(3), models, sampling=Sampling(batch_size=4))
+    assert rows_of(regrouped) == expected
+    assert rows_of(generate_responses(asked, models, sampling=Sampling(seed=1))) != expected
+
+
+def test_any_model_can_be_plugged_in(prompts):
+    class Echo:
+        def loader(self, sampling):
+            limit = sampling.max_new_tokens
+            return lambda: lambda texts, seeds: [(text.upper(), limit) for text in texts]
+
+    found = generate_responses(prompts("a", None, "b").coalesce(1), {"echo": Echo()})
+    assert rows_of(found, "response", "n_new_tokens") == [(None, None), ("aA", 150), ("bB", 150)]
+
+
+def test_an_oversized_model_is_not_broadcast(corpus, monkeypatch):
+    monkeypatch.setattr(baseline_model, "MAX_PAIRS", 2)
+    with pytest.raises(ValueError, match="too many"):
+        BaselineModel.fit(corpus("q x"), LETTERS).loader(Sampling())
+
+
+def test_loss_of_a_tuned_model_by_hand(corpus, frame):
+    tuned = BaselineModel.fit(corpus("x", "y"), LETTERS).tune(corpus("x"), prior=4)
+    held_out = frame([("val", "x")], "split string, text string")
+    # x opens a text with weight 2 + 1 of 5 and ends it with 4 + 1 of 5; there are 13 outcomes.
+    loss = -(math.log(3.01 / 5.13) + math.log(5.01 / 5.13)) / 2
+    found = compare_losses({"tuned": tuned}, held_out, "split")
+    assert rows_of(found) == [("tuned", "val", 2, pytest.approx(loss))]
+
+
+def test_tuning_lowers_the_held_out_loss(spark, sample_dir):
+    losses = {row[:2]: row.loss for row in evaluating.model_loss_by_split(spark, sample_dir).collect()}
+    assert len(losses) == 6
+    for split in ("val", "test"):
+        assert losses["tuned", "train"] < losses["tuned", split] < losses["base", split] / 2
+
+
+def test_every_question_is_answered_by_both_models(spark, data_dir):
+    found = evaluating.generate_responses(spark, data_dir).collect()
+    questions = {row["question_id"]: row["text"] for row in table_rows(data_dir, "eval_questions")}
+    expected = [(question, model) for question in questions for model in ("base", "tuned")]
+    assert in_order(row[:2] for row in found) == in_order(expected)
+    for row in found:
+        if questions[row.question_id] is None:
+            assert row.response is None
+        else:
+            assert questions[row.question_id] in row.prompt and row.response.startswith(row.prompt)
+            assert 0 <= row.n_new_tokens <= 150

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import Literal, get_args
+from typing import Any, Literal, get_args
 
 Whitespace = Literal["space", "unicode"]
 SplitMethod = Literal["key", "random", "exact"]
@@ -120,6 +120,12 @@ class PrepareConfig:
             raise ValueError("min_tokens must not exceed max_tokens")
         split_boundaries(self.weights)
 
+    @classmethod
+    def from_json(cls, saved: Mapping[str, Any]) -> PrepareConfig:
+        """Restore settings from the JSON form of ``dataclasses.asdict``."""
+        tuples = {name: tuple(value) for name, value in saved.items() if isinstance(value, list)}
+        return cls(**{**saved, **tuples, "template": Template(**saved["template"])})
+
     @property
     def split_key(self) -> tuple[str, ...]:
         """The columns that decide an example's split."""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Mapping, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,52 +16,93 @@ from tokenizers import Tokenizer, models
 
 UNKNOWN_ID = 0
 
-# No word holds a space, so this name for the unknown piece cannot clash with a real one.
-_UNKNOWN_PIECE = " "
+# No word holds white space, so these two pieces cannot clash or merge with a real one.
+_UNKNOWN_PIECE = "\t"
+_WORD_END = " "
+
+# The tokenizer's cost is mostly per string, so it is handed this many words in each.
+_WORDS_PER_RUN = 32
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
+class _CodedBatch(NamedTuple):
+    """Texts as references to the batch's different words, and the pieces of those words."""
+
+    word_bounds: np.ndarray
+    words: np.ndarray
+    sizes: np.ndarray
+    pieces: np.ndarray
+
+    def sum_per_text(self, per_different_word: np.ndarray) -> np.ndarray:
+        return np.diff(_offsets(per_different_word[self.words])[self.word_bounds])
+
+    def list_per_text(self, per_piece: np.ndarray) -> pa.ListArray:
+        by_word = pa.ListArray.from_arrays(_offsets(self.sizes), per_piece)
+        bounds = _offsets(self.sum_per_text(self.sizes))
+        return pa.ListArray.from_arrays(bounds, by_word.take(self.words).flatten())
+
+
 class BatchEncoder:
     """Applies pair merges, best rank first, inside each white-space-separated word."""
 
     def __init__(self, merges: Sequence[tuple[str, str]], vocabulary: Mapping[str, int]) -> None:
-        # A merge applies even if the vocabulary lacks its pieces, so the model numbers them itself.
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        merges = [pair for pair in merges if not any(map(str.isspace, "".join(pair)))]
+        # A merge applies even if the vocabulary lacks its pieces, so pieces get numbers of our own.
         merged = (piece for left, right in merges for piece in (left, right, left + right))
-        pieces = list(dict.fromkeys([_UNKNOWN_PIECE, *vocabulary, *merged]))
-        numbers = {piece: number for number, piece in enumerate(pieces)}
-        self._model = Tokenizer(models.BPE(numbers, list(merges), unk_token=_UNKNOWN_PIECE))
-        self._token_ids = np.array(
-            [UNKNOWN_ID, *(vocabulary.get(piece, UNKNOWN_ID) for piece in pieces[1:])], np.int64
+        self._pieces = list(dict.fromkeys([_UNKNOWN_PIECE, _WORD_END, *vocabulary, *merged]))
+        numbers = {piece: number for number, piece in enumerate(self._pieces)}
+        self._model = Tokenizer(models.BPE(numbers, merges, unk_token=_UNKNOWN_PIECE))
+        self._word_end = numbers[_WORD_END]
+        known = [vocabulary.get(piece, UNKNOWN_ID) for piece in self._pieces[1:]]
+        self._token_ids = np.array([UNKNOWN_ID, *known], np.int64)
+
+    def _pieces_of(self, words: pa.Array) -> np.ndarray:
+        """The numbers of all words' pieces in a row, with a word end after each word."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_RUN), len(words))
+        runs = pc.binary_join(pa.ListArray.from_arrays(bounds, words.cast(pa.string())), _WORD_END)
+        encoded = self._model.encode_batch_fast([run + _WORD_END for run in runs.to_pylist()])
+        return np.fromiter(chain.from_iterable(run.ids for run in encoded), np.int32)
+
+    def _code(self, texts: pa.Array) -> _CodedBatch:
+        """Words repeat, so each different word of the batch is encoded only once."""
+        split = pc.utf8_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        pieces = self._pieces_of(words.dictionary)
+        is_end = pieces == self._word_end
+        return _CodedBatch(
+            word_bounds=_offsets(split.value_lengths().to_numpy()),
+            words=words.indices.to_numpy(),
+            sizes=np.diff(np.flatnonzero(is_end), prepend=-1) - 1,
+            pieces=pieces[~is_end],
         )
 
     def encode(self, texts: pa.Array, max_length: int) -> pa.StructArray:
-        """Per text: its first ``max_length`` ids, and its numbers of words and pieces in all.
-
-        Words repeat, so each different word of the batch is encoded once and then looked up.
-        """
-        words = pc.utf8_split_whitespace(texts.fill_null(""))
-        word_bounds = _offsets(words.value_lengths().to_numpy())
-        coded = words.flatten().dictionary_encode()
-
-        encoding = self._model.encode(coded.dictionary.to_pylist(), is_pretokenized=True)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(coded.dictionary))
-        sizes_in_order = sizes[coded.indices.to_numpy()]
-        piece_bounds = _offsets(sizes_in_order)[word_bounds]
-
-        fields = {
-            # White space at either end of a text leaves an empty string, which is no word.
-            "n_words": pa.array(np.diff(_offsets(sizes_in_order > 0)[word_bounds])),
-            "n_pieces": pa.array(np.diff(piece_bounds)),
-            "input_ids": pa.nulls(len(texts), pa.list_(pa.int64())).fill_null([]),
-        }
+        """Per text: its numbers of words and of pieces, and its first ``max_length`` ids."""
+        coded = self._code(texts)
         if max_length:
-            ids_by_word = pa.ListArray.from_arrays(_offsets(sizes), self._token_ids[encoding.ids])
-            ids = pa.ListArray.from_arrays(piece_bounds, ids_by_word.take(coded.indices).flatten())
-            fields["input_ids"] = pc.list_slice(ids, 0, max_length)
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            ids = pc.list_slice(coded.list_per_text(self._token_ids[coded.pieces]), 0, max_length)
+        else:
+            ids = pa.repeat(pa.scalar([], pa.list_(pa.int64())), len(texts))
+        # White space at either end of a text leaves an empty string, which is no word.
+        counts = [coded.sum_per_text(coded.sizes > 0), coded.sum_per_text(coded.sizes)]
+        return pa.StructArray.from_arrays([*counts, ids], ["n_words", "n_pieces", "input_ids"])
+
+    def symbols(self, texts: pa.Array) -> pa.ListArray:
+        """Per text, its pieces as places in :meth:`spellings`, which unlike ids keep word starts."""
+        coded = self._code(texts)
+        symbols = 2 * coded.pieces
+        symbols[_offsets(coded.sizes)[:-1][coded.sizes > 0]] += 1
+        return coded.list_per_text(symbols)
+
+    def spellings(self) -> list[str]:
+        """The text of each symbol: every piece inside a word, then at the start of one."""
+        pieces = ["\N{REPLACEMENT CHARACTER}", *self._pieces[1:]]
+        return [start + piece for piece in pieces for start in ("", " ")]
 
 
 # Tasks receive this module's code with their closure, so executors need not install the package.

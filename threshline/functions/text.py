@@ -33,7 +33,9 @@ def has_content(text: Column | str, whitespace: Whitespace = "space") -> Column:
 
 def is_longer_than(text: Column | str, chars: int) -> Column:
     """Whether more than ``chars`` code points remain once Unicode white space is stripped."""
-    return F.length(strip(text, "unicode")) > chars
+    # Looking for content after the limit gives the same answer without walking a long text.
+    beyond = F.substr(F.ltrim(text, F.lit(UNICODE_WHITESPACE)), F.lit(chars + 1))
+    return has_content(beyond, "unicode")
 
 
 def word_count(text: Column | str, whitespace: Whitespace = "space") -> Column:

@@ -1,0 +1,64 @@
+"""Counting and sampling pairs of adjacent tokens within one batch."""
+
+from __future__ import annotations
+
+import sys
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from threshline.functions.subwords import BatchEncoder
+
+# The symbol before the first and after the last token of a text.
+BOUNDARY = -1
+
+
+def count_batch(batch: pa.RecordBatch, encoder: BatchEncoder) -> pa.Table:
+    """Count the ``previous`` and ``symbol`` pairs in ``text``, within the batch's other columns."""
+    lists = encoder.symbols(batch["text"])
+    bounds, symbols = lists.offsets.to_numpy(), lists.values.to_numpy()
+    rows = np.repeat(np.arange(len(lists)), np.diff(bounds) + 1)
+    pairs = {name: batch[name].take(rows) for name in batch.schema.names if name != "text"}
+    pairs["previous"] = np.insert(symbols, bounds[:-1], BOUNDARY)
+    pairs["symbol"] = np.insert(symbols, bounds[1:], BOUNDARY)
+    counted = pa.table(pairs).group_by(list(pairs), use_threads=False).aggregate([([], "count_all")])
+    return counted.select([*pairs, "count_all"]).rename_columns([*pairs, "weight"])
+
+
+@dataclass(frozen=True)
+class PairSampler:
+    """Continues many prompts at once, a token at a time.
+
+    The arrays list all known pairs in order. The successors of symbol ``s`` share the stretch from
+    ``s`` to ``s + 1`` by probability, and ``ends`` says where each one's part ends, so a single
+    binary search draws the next token of every prompt.
+    """
+
+    encoder: BatchEncoder
+    max_new_tokens: int
+    previous: np.ndarray
+    successors: np.ndarray
+    ends: np.ndarray
+
+    def __call__(self, prompts: list[str], seeds: list[int]) -> list[tuple[str, int]]:
+        steps = self.max_new_tokens if len(self.ends) else 0
+        asked = self.encoder.symbols(pa.array(prompts))
+        current = np.array([row[-1].as_py() if len(row) else BOUNDARY for row in asked])
+        current[~np.isin(current, self.previous)] = BOUNDARY
+
+        # Single precision keeps a symbol's number plus its draw below the next number.
+        draws = np.array([np.random.default_rng(seed).random(steps, np.float32) for seed in seeds])
+        drawn = np.full((len(prompts), steps + 1), BOUNDARY)
+        for step in range(steps):
+            places = np.searchsorted(self.ends, current + draws[:, step], side="right")
+            current = drawn[:, step] = self.successors[places]
+
+        lengths = (drawn == BOUNDARY).argmax(axis=1).tolist()
+        spellings = np.array(self.encoder.spellings(), object)
+        return [("".join(spellings[row[:n]]), n) for row, n in zip(drawn, lengths)]
+
+
+# Tasks receive this module's code with their closure, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -49,7 +49,9 @@ def text_leakage(examples: DataFrame) -> DataFrame:
     The search shuffles fingerprints only. A leaked text is always in a held-out split, so its
     wording is then fetched from those, and the training texts never move.
     """
-    marked = drop_null_text(examples).withColumn("_text", F.struct(fingerprint("text").alias("hash")))
+    # A struct is never null, so Spark need not hash each text again to test the key for null.
+    key = F.struct(fingerprint("text").alias("hash"))
+    marked = drop_null_text(examples).withColumn("_text", key)
     leaks = materialize(split_leakage(marked, "_text", F.count_distinct("id").alias("n_ids")))
     held_out = marked.where(F.col("split").isin(*HELD_OUT)).select("_text", "text")
     wordings = prefilter(held_out, leaks.select("_text")).dropDuplicates(["_text"])

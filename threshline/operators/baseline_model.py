@@ -1,0 +1,126 @@
+"""A baseline language model that Spark fits by counting pairs of adjacent tokens.
+
+It stands in where no neural model is at hand. It shows what tuning on a dataset does to held-out
+loss and to the wording of responses, but it sees one token back, so it cannot answer a question.
+Its size is bounded by the square of the vocabulary, however large the corpus is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from threshline.functions.token_pairs import PairSampler, count_batch
+from threshline.operators.cleaning import drop_blank_text
+from threshline.operators.generation import Generate, Sampling
+from threshline.operators.tokenization import SubwordTokenizer
+from threshline.sources.scratch import materialize
+
+# Every generating task holds the model, at 16 bytes a pair.
+MAX_PAIRS = 2**24
+
+
+def count_pairs(texts: DataFrame, tokenizer: SubwordTokenizer, *by: str) -> DataFrame:
+    """How often, as ``weight``, each ``symbol`` follows each ``previous`` one, within ``by``."""
+    new_encoder = tokenizer.encoder_factory()
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = new_encoder()
+        for batch in batches:
+            yield from count_batch(batch, encoder).to_batches()
+
+    source = drop_blank_text(texts, whitespace="unicode").select(*by, "text")
+    counted = T.StructType.fromDDL("previous int, symbol int, weight bigint")
+    return (
+        source.mapInArrow(count_batches, T.StructType([*source.drop("text").schema, *counted]))
+        .groupBy(*by, "previous", "symbol")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+@dataclass(frozen=True)
+class BaselineModel:
+    """The ``weight`` of each ``symbol`` after each ``previous`` one."""
+
+    pairs: DataFrame
+    tokenizer: SubwordTokenizer
+
+    @classmethod
+    def fit(cls, texts: DataFrame, tokenizer: SubwordTokenizer) -> BaselineModel:
+        """Learn from the whole of every ``text``."""
+        return cls(materialize(count_pairs(texts, tokenizer)), tokenizer)
+
+    def tune(self, texts: DataFrame, prior: float = 5.0) -> BaselineModel:
+        """Adapt to other texts. After each token, this model counts as ``prior`` observations.
+
+        So the new texts decide where they have seen much, and this model where they have not.
+        """
+        share = F.col("weight") / F.sum("weight").over(Window.partitionBy("previous"))
+        combined = (
+            self.pairs.withColumn("weight", prior * share)
+            .unionByName(count_pairs(texts, self.tokenizer))
+            .groupBy("previous", "symbol")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        return BaselineModel(materialize(combined), self.tokenizer)
+
+    def loss(self, observed: DataFrame, by: str, smoothing: float = 0.01) -> DataFrame:
+        """Per value of ``by`` in a :func:`count_pairs` table: predictions, and mean loss in nats.
+
+        Every pair gets ``smoothing`` added to its weight, so that none is impossible.
+        """
+        new_encoder = self.tokenizer.encoder_factory()
+        n_outcomes = len(new_encoder().spellings()) + 1
+        contexts = self.pairs.groupBy("previous").agg(F.sum("weight").alias("context_weight"))
+        probability = (F.col("weight") + smoothing) / (
+            F.col("context_weight") + smoothing * n_outcomes
+        )
+        return (
+            observed.withColumnRenamed("weight", "n")
+            .join(self.pairs, ["previous", "symbol"], "left")
+            .join(contexts, "previous", "left")
+            .fillna(0, ["weight", "context_weight"])
+            .groupBy(by)
+            .agg(
+                F.sum("n").alias("n_predictions"),
+                (-F.sum(F.col("n") * F.ln(probability)) / F.sum("n")).alias("loss"),
+            )
+        )
+
+    def loader(self, sampling: Sampling) -> Callable[[], Generate]:
+        """Broadcast the pairs, and return what a task needs to sample from them."""
+        if (n_pairs := self.pairs.count()) > MAX_PAIRS:
+            raise ValueError(f"{n_pairs:,} pairs are too many to load; use a smaller vocabulary")
+        context = Window.partitionBy("previous")
+        odds = (F.col("weight") / F.max("weight").over(context)) ** (1 / sampling.temperature)
+        end = F.col("previous") + F.col("so_far") / F.max("so_far").over(context)
+        table = (
+            self.pairs.withColumn("odds", odds)
+            .withColumn("so_far", F.sum("odds").over(context.orderBy("symbol")))
+            .select("previous", "symbol", end.alias("end"))
+            .toArrow()
+            .sort_by([("previous", "ascending"), ("symbol", "ascending")])
+        )
+        arrays = [column.to_numpy() for column in table.columns]
+        shared = self.pairs.sparkSession.sparkContext.broadcast(arrays)
+        new_encoder, max_new_tokens = self.tokenizer.encoder_factory(), sampling.max_new_tokens
+        return lambda: PairSampler(new_encoder(), max_new_tokens, *shared.value)
+
+
+def compare_losses(models: Mapping[str, BaselineModel], texts: DataFrame, by: str) -> DataFrame:
+    """Each model's loss per value of ``by``. The texts are tokenized and counted once for all."""
+    tokenizer, *others = (model.tokenizer for model in models.values())
+    if any(other != tokenizer for other in others):
+        raise ValueError("losses are comparable only between models with the same tokenizer")
+    observed = materialize(count_pairs(texts, tokenizer, by))
+    losses = [
+        model.loss(observed, by).select(F.lit(name).alias("model_name"), "*")
+        for name, model in models.items()
+    ]
+    return reduce(DataFrame.unionByName, losses)

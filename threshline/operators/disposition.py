@@ -40,6 +40,7 @@ def record_disposition(records: DataFrame, config: PrepareConfig = REPRODUCIBLE)
         F.isnull("text").alias("_no_text"),
         record_tokens(config).alias("total_tokens"),
     )
+    # The claim names every measured column, so that the texts are read only once.
     claim = F.when(~F.col("_no_text"), _claim("total_tokens", config))
     judged = with_key_minimums(measured, config.keys, config.position, _first=claim).withColumn(
         "outcome",

@@ -1,0 +1,88 @@
+"""Batch inference: let a model answer a table of prompts."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from typing import Protocol
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from threshline.config import SEED
+
+# Takes prompts and a seed for each; gives each one's new text and its number of tokens.
+Generate = Callable[[list[str], list[int]], list[tuple[str, int]]]
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """How responses are drawn, and how many prompts a model is given at a time."""
+
+    max_new_tokens: int = 150
+    temperature: float = 0.7
+    seed: int = SEED
+    batch_size: int = 1024
+
+    def __post_init__(self) -> None:
+        if min(self.max_new_tokens, self.temperature, self.batch_size) <= 0:
+            raise ValueError("max_new_tokens, temperature and batch_size must be positive")
+
+
+class TextModel(Protocol):
+    """Anything that can be loaded inside a task to continue prompts."""
+
+    def loader(self, sampling: Sampling) -> Callable[[], Generate]:
+        """A picklable function that each task calls once to load the model."""
+
+
+def _continuation(model: TextModel, sampling: Sampling, seed: Column) -> Column:
+    load, batch_size = model.loader(sampling), sampling.batch_size
+    result_type = pa.struct({"text": pa.string(), "n_tokens": pa.int32()})
+
+    @F.arrow_udf("text string, n_tokens int")
+    def continue_prompts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        generate = load()
+        for prompts, seeds in batches:
+            asked = prompts.is_valid()
+            texts, numbers = prompts.filter(asked).to_pylist(), seeds.filter(asked).to_pylist()
+            answers = (
+                answer
+                for at in range(0, len(texts), batch_size)
+                for answer in generate(texts[at : at + batch_size], numbers[at : at + batch_size])
+            )
+            yield pa.array([next(answers) if yes else None for yes in asked.to_pylist()], result_type)
+
+    return continue_prompts("prompt", seed)
+
+
+def generate_responses(
+    prompts: DataFrame,
+    models: Mapping[str, TextModel],
+    key: str = "question_id",
+    sampling: Sampling = Sampling(),
+) -> DataFrame:
+    """One row per ``prompt`` and model, whose ``response`` is the prompt and then the new text.
+
+    A prompt is small but costly, so prompts are spread over the cluster even if they come from one
+    file. Each draw is seeded by the model's name and the prompt's unique ``key``, so a retried task
+    or another partitioning gives the same responses. A null prompt gets a null response.
+    """
+    answers = []
+    for name, model in models.items():
+        seed = F.shiftrightunsigned(F.xxhash64(F.lit(f"{name}:{sampling.seed}"), key), 1)
+        new = _continuation(model, sampling, seed)
+        answers.append(F.struct(F.lit(name).alias("model_name"), new.alias("new")))
+    return (
+        prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism, key)
+        .select(key, "prompt", F.array(*answers).alias("answers"))
+        .select(key, "prompt", F.inline_outer("answers"))
+        .select(
+            key,
+            "model_name",
+            "prompt",
+            F.concat("prompt", "new.text").alias("response"),
+            F.col("new.n_tokens").alias("n_new_tokens"),
+        )
+    )

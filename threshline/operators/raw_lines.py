@@ -17,8 +17,12 @@ from threshline.sources import schemas
 
 REQUIRED_KEYS = ("id", "text", "created")
 
+# By default the parser takes a line with a very long value for a damaged one.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
 _END_MARK = "_threshline_end_of_line"
 _STANDARD_JSON = {
+    **ANY_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_damaged",
@@ -52,7 +56,11 @@ def _with_record(lines: DataFrame, record_type: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, schema: str = schemas.RAW) -> DataFrame:
-    """One row per line that is not blank. A damaged line gives a row of nulls."""
+    """One row per line that is not blank. A damaged line gives a row of nulls.
+
+    In a string field, any other value comes as compact JSON text: whole numbers as their digits,
+    other numbers as Java spells a double.
+    """
     return _with_record(lines.where(~_is_blank()), schema).select("record.*")
 
 
@@ -67,29 +75,50 @@ def validate_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_KEYS) ->
     return _with_record(lines, "map<string, string>").select(*lines.columns, reason.alias("reason"))
 
 
+def _typed_fields(lines: DataFrame) -> DataFrame:
+    """One row per key of each sound line, with the ``kind`` of its value; null for a JSON null.
+
+    Parsed as text, ``"1"`` and ``1`` look alike. So a space is put after every quote: between
+    tokens it means nothing, and it makes each string, and nothing else, start with a space.
+
+    A line without keys gives a null ``field``. Spark would move a filter for those below the
+    parser and parse every line several times.
+    """
+    marked = lines.select(F.replace("line", F.lit('"'), F.lit('" ')).alias("line"))
+    entries = _with_record(marked, "map<string, string>").select(
+        F.map_keys("record").alias("keys"), F.posexplode_outer("record")
+    )
+    # Of a key that a line repeats, the last value counts.
+    is_last = F.col("pos") == F.size("keys") - F.array_position(F.reverse("keys"), F.col("key"))
+    value = F.col("value")
+    kind = (
+        F.when(value.startswith(" "), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.isNotNull(), "double")
+    )
+    field = F.replace(F.substr("key", F.lit(2)), F.lit('" '), F.lit('"'))
+    return entries.select(field.alias("field"), F.when(is_last, kind).alias("kind"))
+
+
 def infer_fields(lines: DataFrame) -> DataFrame:
     """Per top-level key of any sound line: the type that fits all its values, and their number.
 
     Whole and fractional numbers together make a double. Any other mix makes a string, as does a
     key that is only ever null.
     """
-    spark_type = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
-    per_type = (
-        _with_record(lines, "map<string, variant>")
-        .select(F.explode("record").alias("field", "value"))
-        .groupBy("field", spark_type.alias("spark_type"))
-        .count()
-    )
-    name = F.col("spark_type")
-    kind = (
-        F.when(name == "OBJECT", "struct")
-        .when(name == "DECIMAL", "double")
-        .when(name != "VOID", F.lower(name))
-    )
     data_type = (
-        F.when(F.min(kind) == F.max(kind), F.min(kind))
-        .when(F.bool_and(kind.isin("bigint", "double")), "double")
+        F.when(F.min("kind") == F.max("kind"), F.min("kind"))
+        .when(F.bool_and(F.col("kind").isin("bigint", "double")), "double")
         .otherwise("string")
     )
-    n_values = F.sum(F.when(kind.isNull(), 0).otherwise(F.col("count")))
-    return per_type.groupBy("field").agg(data_type.alias("data_type"), n_values.alias("n_values"))
+    return (
+        _typed_fields(lines)
+        .groupBy("field", "kind")
+        .agg(F.count("kind").alias("n_values"), F.count("field").alias("n_keys"))
+        .where(F.col("n_keys") > 0)
+        .groupBy("field")
+        .agg(data_type.alias("data_type"), F.sum("n_values").alias("n_values"))
+    )

@@ -1,11 +1,11 @@
-"""Building blocks of reports that have the same rows whatever the data holds."""
+"""Building blocks of counters and reports."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 Label = TypeVar("Label")
@@ -17,6 +17,14 @@ def total(values: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(values if where is None else F.when(where, values)), F.lit(0))
 
 
+def count_written(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return the number of rows, counted by the tasks that write them."""
+    observed = Observation()
+    write(df.observe(observed, F.count("*").alias("n_rows")))
+    # Spark drops the observation from a plan that it knows to be empty.
+    return observed.get.get("n_rows", 0)
+
+
 def one_row_each(
     df: DataFrame,
     name: str,

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,11 @@ class SubwordTokenizer:
         """
         ranked = sorted(_bounded_rows(merges.select("merge_rank", "left_token", "right_token")))
         ids = [] if vocabulary is None else _bounded_rows(vocabulary.select("token", "token_id"))
-        return cls([(left, right) for _, left, right in ranked], dict(ids))
+        return cls([(left, right) for _, left, right in ranked], dict(sorted(ids)))
+
+    def encoder_factory(self) -> Callable[[], BatchEncoder]:
+        """A picklable function with which a task builds its encoder."""
+        return partial(BatchEncoder, self.merges, self.vocabulary)
 
     def encode(self, text: Column | str, max_length: int) -> Column:
         """A struct of a text's first ``max_length`` ids and its numbers of words and pieces.
@@ -48,11 +53,11 @@ class SubwordTokenizer:
         The whole text is tokenized, in Arrow batches and without a shuffle. Only this one column
         leaves the JVM.
         """
-        merges, vocabulary = self.merges, self.vocabulary
+        new_encoder = self.encoder_factory()
 
         @F.arrow_udf("n_words bigint, n_pieces bigint, input_ids array<bigint>")
         def encode_subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = BatchEncoder(merges, vocabulary)
+            encoder = new_encoder()
             for texts in batches:
                 yield encoder.encode(texts, max_length)
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from threshline.config import FEED_QUOTA, MAX_TOKENS, RECORD_CAP
+from threshline.operators.summaries import count_written
 from threshline.operators.tokenization import SubwordTokenizer, tokenize_corpus
 from threshline.operators.training import select_training_texts
 from threshline.sources.publishing import replacing
@@ -17,10 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def _publish(feed: DataFrame, destination: str) -> DataFrame:
-    spark, selected = feed.sparkSession, Observation()
+    spark = feed.sparkSession
     with replacing(spark, destination) as staged:
-        feed.observe(selected, F.count("*").alias("n_texts")).write.parquet(staged)
-    log.info("Selected %d texts into %s", selected.get.get("n_texts", 0), destination)
+        n_texts = count_written(feed, lambda rows: rows.write.parquet(staged))
+    log.info("Selected %d texts into %s", n_texts, destination)
     return spark.read.schema(feed.schema).parquet(destination)
 
 

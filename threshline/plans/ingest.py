@@ -8,7 +8,7 @@ import math
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshline.config import MIB, SHARD_BYTES
@@ -16,7 +16,7 @@ from threshline.operators.cleaning import project_raw
 from threshline.operators.ordering import take_first
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
-from threshline.sources.jsonl import jsonl_writer, read_output
+from threshline.sources.jsonl import read_output, save_jsonl
 from threshline.sources.publishing import replacing
 from threshline.sources.tables import read_upstream
 
@@ -76,15 +76,13 @@ def ingest_corpus(
     Nothing is cleaned and nothing is shuffled: each task writes what it reads, and starts a new
     file about every ``piece_bytes``. A run that fails publishes nothing and raises its error.
     """
-    landed = Observation()
     try:
         upstream = read_upstream(spark, source, file_format)
-        chosen = upstream if cap is None else take_first(upstream, cap)
-        records = project_raw(chosen).observe(landed, F.count("*").alias("n_records"))
+        records = project_raw(upstream if cap is None else take_first(upstream, cap))
         per_piece = _records_per_piece(upstream, file_format, piece_bytes)
         with replacing(spark, destination) as staged:
-            jsonl_writer(records).option("maxRecordsPerFile", per_piece).save(staged)
-            size = {"n_records": landed.get.get("n_records", 0), "n_bytes": fs.stored_bytes(spark, staged)}
+            n_records = save_jsonl(records, staged, per_piece)
+            size = {"n_records": n_records, "n_bytes": fs.stored_bytes(spark, staged)}
             receipt = {"origin": _origin(upstream, source, cap), **size}
             fs.write_json(spark, fs.join(staged, RECEIPT), [receipt])
     except Exception as error:

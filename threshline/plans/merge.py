@@ -3,27 +3,32 @@
 The table is a series of Parquet folders ``increment=<n>``: 0 for the first corpus, and one more for
 each merge that brought something new. An increment appears through a single rename. It has a row for
 every key first seen in it, without text if the length was unusable, so that a later record cannot
-take that key. One job at a time may write to a table.
+take that key. The table also records its settings, so that every merge applies the same rules. One
+job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshline.config import ARRIVING, REPRODUCIBLE, PrepareConfig
+from threshline.config import ARRIVAL_ORDER, REPRODUCIBLE, PrepareConfig
+from threshline.functions.columns import Names, as_list
 from threshline.functions.text import strip
 from threshline.operators.cleaning import apply_template, drop_null_text, project_output
 from threshline.operators.joins import prefilter, without_keys
 from threshline.operators.preparation import in_token_range, survivors
+from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
 from threshline.sources.publishing import replacing
 
 log = logging.getLogger(__name__)
 
 _INCREMENT = "increment="
+_SETTINGS = "_settings.json"
 
 
 def _claims(records: DataFrame, config: PrepareConfig) -> DataFrame:
@@ -35,23 +40,23 @@ def _claims(records: DataFrame, config: PrepareConfig) -> DataFrame:
 
 def _write_increment(claims: DataFrame, path: str, config: PrepareConfig) -> int:
     """Write claims as rows of the table and return their number."""
-    written = Observation()
     rows = project_output(apply_template(claims, config.template), [*config.keys, *config.carry])
-    rows.observe(written, F.count("*").alias("n_keys")).write.parquet(path)
-    return written.get.get("n_keys", 0)
+    return count_written(rows, lambda counted: counted.write.parquet(path))
 
 
 def create_prepared_table(
     records: DataFrame, table: str, config: PrepareConfig = REPRODUCIBLE
 ) -> int:
     """Prepare a corpus into a table, in place of any earlier one. Returns the keys seen."""
-    with replacing(records.sparkSession, table) as staged:
-        n_keys = _write_increment(_claims(records, config), fs.join(staged, f"{_INCREMENT}0"), config)
+    spark, claims = records.sparkSession, _claims(records, config)
+    with replacing(spark, table) as staged:
+        n_keys = _write_increment(claims, fs.join(staged, f"{_INCREMENT}0"), config)
+        fs.write_json(spark, fs.join(staged, _SETTINGS), [asdict(config)])
     log.info("Created %s with %d keys", table, n_keys)
     return n_keys
 
 
-def merge_delivery(delivery: DataFrame, table: str, config: PrepareConfig = ARRIVING) -> int:
+def merge_delivery(delivery: DataFrame, table: str, order_by: Names = ARRIVAL_ORDER) -> int:
     """Add the delivery's records whose key the table has never seen. Returns the keys added.
 
     Stored rows never change, so a merge can be repeated or run again after a stop. Of the table,
@@ -59,6 +64,8 @@ def merge_delivery(delivery: DataFrame, table: str, config: PrepareConfig = ARRI
     enough to broadcast.
     """
     spark = delivery.sparkSession
+    saved = PrepareConfig.from_json(fs.read_json(spark, fs.join(table, _SETTINGS)))
+    config = replace(saved, order_by=tuple(as_list(order_by)))
     stored = spark.read.parquet(table).select(*config.keys)
     seen = prefilter(stored, delivery.select(*config.keys).distinct())
     new = without_keys(_claims(delivery, config), seen, config.keys)

@@ -22,7 +22,7 @@ _ROWS_PER_SPLIT = """
 """
 
 
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored examples that lie in one of the three split folders."""
     examples = read_table(spark, data_dir, "stored_examples").where(F.col("folder").isin(*SPLITS))
     return examples.select("id", "text", F.col("folder").alias("split"))
@@ -30,7 +30,7 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report the size and percentage of each stored split."""
-    return audits.split_distribution(_stored(spark, sf_dir))
+    return audits.split_distribution(stored_splits(spark, sf_dir))
 
 
 SPLIT_DISTRIBUTION_SQL = f"""
@@ -43,7 +43,7 @@ GROUP BY split
 
 def split_length_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check that the stored splits have like lengths and stay within the token limits."""
-    return lengths.split_length_profile(estimate_tokens(_stored(spark, sf_dir)))
+    return lengths.split_length_profile(estimate_tokens(stored_splits(spark, sf_dir)))
 
 
 SPLIT_LENGTH_PROFILE_SQL = f"""
@@ -58,7 +58,7 @@ GROUP BY split
 
 def split_leakage_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the ids that occur in more than one stored split."""
-    return audits.split_leakage(_stored(spark, sf_dir), "id")
+    return audits.split_leakage(stored_splits(spark, sf_dir), "id")
 
 
 SPLIT_LEAKAGE_IDS_SQL = f"""
@@ -72,7 +72,7 @@ HAVING count(DISTINCT folder) > 1
 
 def split_leakage_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the texts that occur in more than one stored split, whatever their ids."""
-    return audits.text_leakage(_stored(spark, sf_dir))
+    return audits.text_leakage(stored_splits(spark, sf_dir))
 
 
 SPLIT_LEAKAGE_TEXTS_SQL = f"""
@@ -87,7 +87,7 @@ HAVING count(DISTINCT folder) > 1
 def holdout_seen_in_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how much of val and test a trainer sees if its feed ignores the splits."""
     feed = select_training_texts(read_table(spark, sf_dir, "upstream_posts"))
-    return audits.holdout_seen_in_training(_stored(spark, sf_dir), feed)
+    return audits.holdout_seen_in_training(stored_splits(spark, sf_dir), feed)
 
 
 HOLDOUT_SEEN_IN_TRAINING_SQL = f"""
@@ -107,7 +107,7 @@ GROUP BY split
 def repair_split_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the stored split folders so that no id is in two of them, and read them back."""
     root = scratch_path(spark, "splits")
-    write_splits(_stored(spark, sf_dir), root)
+    write_splits(stored_splits(spark, sf_dir), root)
     return repair.repair_split_folders(spark, root, "id string, text string")
 
 

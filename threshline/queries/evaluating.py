@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threshline.operators import evaluation
+from threshline.operators import evaluation, generation
+from threshline.operators.baseline_model import BaselineModel, compare_losses
 from threshline.plans import compare
+from threshline.queries.auditing import stored_splits
+from threshline.queries.feeding import supplied_tokenizer
 from threshline.sources.scratch import scratch_path
 from threshline.sources.tables import read_table
 
@@ -26,6 +30,28 @@ FROM eval_questions
 """
 
 
+def _baseline_models(spark: SparkSession, data_dir: str) -> dict[str, BaselineModel]:
+    """A model fitted to general documents, and the same one tuned on the stored train split."""
+    tokenizer = supplied_tokenizer(spark, data_dir)
+    base = BaselineModel.fit(read_table(spark, data_dir, "documents"), tokenizer)
+    train = stored_splits(spark, data_dir).where(F.col("split") == "train")
+    return {"base": base, "tuned": base.tune(train)}
+
+
+def generate_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Answer every evaluation prompt before and after tuning: 150 tokens at temperature 0.7.
+
+    A data folder holds no model weights, so the two models are the count-based baseline.
+    """
+    prompts = build_eval_prompts(spark, sf_dir)
+    return generation.generate_responses(prompts, _baseline_models(spark, sf_dir))
+
+
+def model_loss_by_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report the baseline model's loss on each stored split, before and after tuning on train."""
+    return compare_losses(_baseline_models(spark, sf_dir), stored_splits(spark, sf_dir), "split")
+
+
 def extract_completions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cut the echoed prompt off each logged response and keep the start of the answer."""
     completed = evaluation.extract_completion(read_table(spark, sf_dir, "model_outputs"))

@@ -16,9 +16,11 @@ from threshline.sources.scratch import scratch_path
 from threshline.sources.shards import write_shards
 from threshline.sources.tables import read_table, table_path
 
+# DuckDB takes a comma before the closing brace for valid JSON, which it is not.
 _PARSED_LINES = r"""(
     SELECT *, trim(line, E' \t') = '' AS is_blank,
-           CASE WHEN json_valid(line) AND starts_with(ltrim(line, E' \t'), '{') THEN line END AS doc
+           CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{')
+                     AND NOT regexp_matches(line, ',\s*\}\s*$') THEN line END AS doc
     FROM raw_lines
 )"""
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-from threshline.operators.raw_lines import parse_lines
+from threshline.operators.raw_lines import ANY_LENGTH, parse_lines
+from threshline.operators.summaries import count_written
 from threshline.sources import schemas
 from threshline.sources.publishing import replacing
 
@@ -21,7 +22,7 @@ def read_jsonl(spark: SparkSession, path: str, schema: str | None = schemas.RAW)
     Without a schema, Spark's own reader infers one, at the price of an extra pass.
     """
     if schema is None:
-        return spark.read.json(path, recursiveFileLookup=True)
+        return spark.read.options(**ANY_LENGTH).json(path, recursiveFileLookup=True)
     return parse_lines(read_lines(spark, path), schema)
 
 
@@ -29,7 +30,8 @@ def read_output(
     spark: SparkSession, path: str | list[str], schema: T.StructType | str
 ) -> DataFrame:
     """Read JSON Lines that a job wrote. They hold no damaged line, so meeting one is an error."""
-    return spark.read.json(path, schema, mode="FAILFAST", recursiveFileLookup=True)
+    reader = spark.read.options(mode="FAILFAST", recursiveFileLookup=True, **ANY_LENGTH)
+    return reader.json(path, schema)
 
 
 def jsonl_writer(df: DataFrame) -> DataFrameWriter:
@@ -41,6 +43,13 @@ def jsonl_writer(df: DataFrame) -> DataFrameWriter:
     )
 
 
+def save_jsonl(df: DataFrame, new_path: str, lines_per_file: int = 0) -> int:
+    """Write to a path that is not yet taken and return the number of lines. 0 means no limit."""
+    return count_written(
+        df, lambda rows: jsonl_writer(rows).save(new_path, maxRecordsPerFile=lines_per_file)
+    )
+
+
 def write_jsonl(df: DataFrame, path: str) -> DataFrame:
     """Replace a folder with the rows of ``df``, all or nothing, and return what it then holds."""
     with replacing(df.sparkSession, path) as staged:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from threshline.config import ARRIVAL_ORDER, FEED_QUOTA
 from threshline.operators.training import select_training_texts
 from threshline.sources import filesystem as fs
-from threshline.sources.jsonl import jsonl_writer, read_output
+from threshline.sources.jsonl import read_output, save_jsonl
 from threshline.streaming.batches import Batch, run_batches
 
 log = logging.getLogger(__name__)
@@ -29,12 +28,10 @@ def training_texts_stream(
     spark = arrivals.sparkSession
 
     def collect_texts(batch: Batch) -> None:
-        before, taken = batch.progress_before().get("n_texts", 0), Observation()
+        before = batch.progress_before().get("n_texts", 0)
         texts = select_training_texts(batch.rows, max(quota - before, 0), ARRIVAL_ORDER)
-        counted = texts.select("record_no", "text").observe(taken, F.count("*").alias("n_texts"))
         with batch.appending([TEXTS]) as staging:
-            jsonl_writer(counted).save(fs.join(staging, TEXTS))
-            so_far = before + taken.get.get("n_texts", 0)
+            so_far = before + save_jsonl(texts.select("record_no", "text"), fs.join(staging, TEXTS))
             batch.stage_progress(staging, {"n_texts": so_far})
         log.info("Collected %d of %d texts in %s", so_far, quota, destination)
 

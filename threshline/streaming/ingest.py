@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshline.operators.cleaning import project_raw
 from threshline.operators.summaries import total
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
-from threshline.sources.jsonl import jsonl_writer, read_output
+from threshline.sources.jsonl import jsonl_writer, read_output, save_jsonl
 from threshline.streaming.batches import PROGRESS, Batch, read_progress, run_batches
 
 log = logging.getLogger(__name__)
@@ -27,11 +27,9 @@ def ingest_stream(arrivals: DataFrame, destination: str, every: str | None = Non
     spark = arrivals.sparkSession
 
     def land(batch: Batch) -> None:
-        landed = Observation()
         with batch.appending([RAW]) as staging:
-            counted = batch.rows.observe(landed, F.count("*").alias("n_records"))
-            jsonl_writer(counted).save(fs.join(staging, RAW))
-            so_far = batch.progress_before().get("n_records", 0) + landed.get.get("n_records", 0)
+            landed = save_jsonl(batch.rows, fs.join(staging, RAW))
+            so_far = batch.progress_before().get("n_records", 0) + landed
             batch.stage_progress(staging, {"n_records": so_far})
         log.info("Landed %d records so far in %s", so_far, destination)
 
