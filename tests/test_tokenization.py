@@ -40,6 +40,12 @@ def test_encoder_splits_on_white_space_and_nothing_else():
     assert found.field("n_words").to_pylist() == [1 + c.isspace() for c in characters]
 
 
+def test_bytes_behind_the_last_text_do_not_matter():
+    # The second value is deliberately not UTF-8; it only fills the memory behind the first.
+    texts = pa.array([b"a b\n", b"\xff\xff"]).slice(0, 1).view(pa.string())
+    assert BatchEncoder([], {"a": 1, "b": 2}).encode(texts, 7).field("input_ids").tolist() == [[1, 2]]
+
+
 def test_limit_can_fall_inside_a_word(frame):
     texts = frame([("aaa ?? abc",), ("aaa ??",), (" \n",), (None,)], "text string")
     found = tokenize_corpus(texts, SubwordTokenizer(MERGES, VOCABULARY), max_length=5)

@@ -70,7 +70,8 @@ class BatchEncoder:
 
     def _code(self, texts: pa.Array) -> _CodedBatch:
         """Words repeat, so each different word of the batch is encoded only once."""
-        split = pc.utf8_split_whitespace(texts.fill_null(""))
+        # Arrow's splitter looks past a text that ends in white space, and may then leave it unsplit.
+        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
         words = split.flatten().dictionary_encode()
         pieces = self._pieces_of(words.dictionary)
         is_end = pieces == self._word_end
@@ -88,7 +89,7 @@ class BatchEncoder:
             ids = pc.list_slice(coded.list_per_text(self._token_ids[coded.pieces]), 0, max_length)
         else:
             ids = pa.repeat(pa.scalar([], pa.list_(pa.int64())), len(texts))
-        # White space at either end of a text leaves an empty string, which is no word.
+        # A blank text splits into one empty string, which is no word.
         counts = [coded.sum_per_text(coded.sizes > 0), coded.sum_per_text(coded.sizes)]
         return pa.StructArray.from_arrays([*counts, ids], ["n_words", "n_pieces", "input_ids"])
 
