@@ -127,3 +127,11 @@ def test_a_stream_cannot_be_split_exactly(pipe):
     pipe.deliver(FIRST)
     with pytest.raises(ValueError, match="whole corpus"):
         pipe.run(prepare_stream, config=PrepareConfig(split_method="exact"))
+
+
+@pytest.mark.parametrize("job", [funnel_stream, ingest_progress_stream])
+def test_a_job_leaves_the_settings_of_the_session_alone(spark, pipe, job):
+    before = spark.conf.getAll
+    pipe.deliver(FIRST)
+    pipe.run(job)
+    assert spark.conf.getAll == before

@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from tokenizers import Tokenizer, models
 
+from threshline.functions.words import split_words
+
 UNKNOWN_ID = 0
 
 # No word holds white space, so these two pieces cannot clash or merge with a real one.
@@ -25,24 +27,23 @@ _WORDS_PER_RUN = 32
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    return offsets
 
 
 class _CodedBatch(NamedTuple):
     """Texts as references to the batch's different words, and the pieces of those words."""
 
     word_bounds: np.ndarray
+    piece_bounds: np.ndarray
     words: np.ndarray
     sizes: np.ndarray
     pieces: np.ndarray
 
-    def sum_per_text(self, per_different_word: np.ndarray) -> np.ndarray:
-        return np.diff(_offsets(per_different_word[self.words])[self.word_bounds])
-
     def list_per_text(self, per_piece: np.ndarray) -> pa.ListArray:
         by_word = pa.ListArray.from_arrays(_offsets(self.sizes), per_piece)
-        bounds = _offsets(self.sum_per_text(self.sizes))
-        return pa.ListArray.from_arrays(bounds, by_word.take(self.words).flatten())
+        return pa.ListArray.from_arrays(self.piece_bounds, by_word.take(self.words).flatten())
 
 
 class BatchEncoder:
@@ -70,17 +71,14 @@ class BatchEncoder:
 
     def _code(self, texts: pa.Array) -> _CodedBatch:
         """Words repeat, so each different word of the batch is encoded only once."""
-        # Arrow's splitter looks past a text that ends in white space, and may then leave it unsplit.
-        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
-        words = split.flatten().dictionary_encode()
-        pieces = self._pieces_of(words.dictionary)
+        split = split_words(texts)
+        words = split.values.dictionary_encode()
+        pieces = self._pieces_of(pc.utf8_rtrim_whitespace(words.dictionary))
         is_end = pieces == self._word_end
-        return _CodedBatch(
-            word_bounds=_offsets(split.value_lengths().to_numpy()),
-            words=words.indices.to_numpy(),
-            sizes=np.diff(np.flatnonzero(is_end), prepend=-1) - 1,
-            pieces=pieces[~is_end],
-        )
+        sizes = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+        word_bounds, indices = split.offsets.to_numpy(), words.indices.to_numpy()
+        piece_bounds = _offsets(sizes.take(indices))[word_bounds]
+        return _CodedBatch(word_bounds, piece_bounds, indices, sizes, pieces[~is_end])
 
     def encode(self, texts: pa.Array, max_length: int) -> pa.StructArray:
         """Per text: its numbers of words and of pieces, and its first ``max_length`` ids."""
@@ -89,8 +87,7 @@ class BatchEncoder:
             ids = pc.list_slice(coded.list_per_text(self._token_ids[coded.pieces]), 0, max_length)
         else:
             ids = pa.repeat(pa.scalar([], pa.list_(pa.int64())), len(texts))
-        # A blank text splits into one empty string, which is no word.
-        counts = [coded.sum_per_text(coded.sizes > 0), coded.sum_per_text(coded.sizes)]
+        counts = [np.diff(coded.word_bounds), np.diff(coded.piece_bounds)]
         return pa.StructArray.from_arrays([*counts, ids], ["n_words", "n_pieces", "input_ids"])
 
     def symbols(self, texts: pa.Array) -> pa.ListArray:

@@ -6,12 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from threshline.config import TOKEN_FACTOR, Template, Whitespace
-
-# Unicode White_Space plus U+001C-001F: the 29 characters that Python's str.split() splits on.
-UNICODE_WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
-# Java matches the Unicode property several times faster than a class that lists its ranges.
-_UNICODE_WORD = r"[^\p{IsWhite_Space}\x1C-\x1F]+"
+from threshline.functions.words import UNICODE_WHITESPACE, count_words
 
 
 def _spaces_only(whitespace: Whitespace) -> bool:
@@ -47,7 +42,8 @@ def word_count(text: Column | str, whitespace: Whitespace = "space") -> Column:
     """
     if _spaces_only(whitespace):
         return F.octet_length(F.trim(text)) - F.octet_length(F.replace(text, F.lit(" "))) + 1
-    return F.regexp_count(text, F.lit(_UNICODE_WORD))
+    # regexp_count makes a string of every match, which costs five times as much as going to Arrow.
+    return F.arrow_udf(count_words, "int")(text)
 
 
 def estimated_tokens(

@@ -36,8 +36,13 @@ def in_token_range(config: PrepareConfig, tokens: str = "total_tokens") -> Colum
 
 def surviving_values(config: PrepareConfig, columns: Sequence[str]) -> Column:
     """Aggregate the measured records of a key to a struct with its survivor's ``columns``."""
+    competes = F.isnotnull("total_tokens")
+    if list(columns) == ["total_tokens"] and len(config.order_by) == 1:
+        # Spark hashes an aggregation whose state is plain numbers, but sorts for a struct.
+        placed = F.min_by("total_tokens", F.when(competes, F.col(config.position)))
+        return F.struct(F.coalesce(placed, F.min("total_tokens")).alias("total_tokens"))
     payload = [name for name in columns if name not in config.order_by]
-    candidate = F.when(F.isnotnull("total_tokens"), F.struct(*nulls_last(config.order_by), *payload))
+    candidate = F.when(competes, F.struct(*nulls_last(config.order_by), *payload))
     return F.min(candidate) if config.order_by else F.first(candidate, ignorenulls=True)
 
 

@@ -1,13 +1,21 @@
-"""The Spark session of the command line jobs."""
+"""The Spark session of the command line jobs, and its settings."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 def get_session(app_name: str = "threshline", local_cores: int | None = None) -> SparkSession:
-    """Get the session that ``spark-submit`` configured, or one for ``local_cores`` on this machine."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    """Get the session that ``spark-submit`` configured, or a local one with ``local_cores``."""
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        # Recording the call site of every column expression costs several calls into the JVM each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
@@ -24,3 +32,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the duration of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

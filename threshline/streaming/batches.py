@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threshline.session import temporary_settings
 from threshline.sources import filesystem as fs
 from threshline.sources.jsonl import read_output
 
@@ -22,8 +23,6 @@ PROGRESS = "progress"
 CHECKPOINT = "_checkpoint"
 
 _RECORD = "progress.json"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -59,39 +58,29 @@ class Batch:
                     fs.move(spark, fs.join(staging, folder), self._place(folder, self.number))
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in the block keep state in RocksDB, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
 def run_batches(
     stream: DataFrame,
     destination: str,
     handle: Callable[[Batch], None],
     every: str | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each new batch of the stream to ``handle``, resuming from the destination's checkpoint.
 
     The call returns when all that has arrived is done. With an interval such as ``"1 minute"`` in
-    ``every``, it keeps looking for more.
+    ``every``, it keeps looking for more. ``settings`` are Spark settings for this stream alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", fs.join(destination, CHECKPOINT))
         .trigger(**trigger)
         .foreachBatch(lambda rows, number: handle(Batch(rows, number, destination)))
-        .start()
     )
+    # A stream takes a copy of the session's settings when it starts.
+    with temporary_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

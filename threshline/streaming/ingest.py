@@ -21,6 +21,9 @@ RAW = "raw"
 _DAILY_PROGRESS = "arrival_day date, n_records bigint, text_bytes bigint, records_so_far bigint"
 _SECONDS_PER_DAY = 86_400
 
+# Each reading task sends one row per day, and each partition of state costs files in every batch.
+_TINY_STATE = {"spark.sql.shuffle.partitions": "1"}
+
 
 def ingest_stream(arrivals: DataFrame, destination: str, every: str | None = None) -> DataFrame:
     """Append every arriving record to ``raw`` as JSON Lines, and return all that has landed."""
@@ -57,5 +60,5 @@ def ingest_progress_stream(
             days = batch.rows.withColumn("records_so_far", so_far)
             jsonl_writer(days).save(fs.join(staging, PROGRESS))
 
-    run_batches(per_day, destination, save, every, output_mode="complete")
+    run_batches(per_day, destination, save, every, output_mode="complete", settings=_TINY_STATE)
     return read_progress(arrivals.sparkSession, destination, _DAILY_PROGRESS)

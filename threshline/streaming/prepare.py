@@ -1,18 +1,18 @@
 """Prepare records as they arrive, with the result of one batch run over all of them.
 
-Spark's streaming deduplication remembers keys, but keeps an arbitrary record of a batch. So it is
-asked only which keys are new. Its answers travel with the batch as marker rows, and the usual
-aggregation per key picks each new key's first record. The state holds keys and no text, and the work
-of a batch does not grow with the history. Keys never expire and no record is too late.
+Spark's streaming deduplication keeps an arbitrary record of a batch, and sends every record of a
+frequent key to one task. So the state here is a streaming count of each key's non-blank records,
+which tasks combine before the shuffle. The updated counts travel with the batch as extra rows, and
+a key is new if all its records so far are in this batch. The state holds no text, and the work of a
+batch does not grow with the history. Keys never expire and no record is too late.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from threshline.plans.counters import Counters
 from threshline.plans.prepare import stage_examples
 from threshline.sources import filesystem as fs
 from threshline.sources.split_folders import read_splits
-from threshline.streaming.batches import Batch, read_progress, run_batches, state_on_disk
+from threshline.streaming.batches import Batch, read_progress, run_batches
 
 log = logging.getLogger(__name__)
 
@@ -34,29 +34,31 @@ _SAVED_COUNTERS = (
     "after_token_filter bigint, min_tokens int, max_tokens int, sum_tokens bigint"
 )
 
+# For state that outgrows the heap: keep it in RocksDB, and save only each batch's changes.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def _with_new_key_markers(arrivals: DataFrame, config: PrepareConfig) -> DataFrame:
-    """Add to the stream one marker row for each key that has its first non-blank record."""
-    keys = drop_blank_text(arrivals, whitespace=config.whitespace).select(*config.keys)
 
-    # Streaming deduplication combines nothing before its shuffle, so frequent keys are thinned here.
-    def distinct_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            grouped = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    new_keys = keys.mapInArrow(distinct_per_chunk, keys.schema).dropDuplicates()
-    markers = new_keys.withColumn("_marker", F.lit(True))
-    return arrivals.unionByName(markers, allowMissingColumns=True)
+def _with_running_counts(arrivals: DataFrame, config: PrepareConfig) -> DataFrame:
+    """Add to each batch a row per key with its non-blank records ``_so_far``, in all batches."""
+    non_blank = drop_blank_text(arrivals, whitespace=config.whitespace)
+    counts = non_blank.groupBy(*config.keys).agg(F.count("*").alias("_so_far"))
+    return arrivals.unionByName(counts, allowMissingColumns=True)
 
 
 def _new_survivors(rows: DataFrame, config: PrepareConfig, with_text: bool) -> DataFrame:
-    """:func:`survivors` of a marked batch, in which a key seen earlier has no survivor."""
-    markers = F.count("_marker").alias("_markers")
-    return survivors(rows, config, with_text=with_text, also=[markers]).withColumns(
+    """:func:`survivors` of such a batch, in which a key seen earlier has no survivor."""
+    history = [F.count("_so_far").alias("_extra_rows"), F.max("_so_far").alias("_so_far")]
+    is_new = F.col("_so_far") == F.col("n_non_blank")
+    return survivors(rows, config, with_text=with_text, also=history).withColumns(
         {
-            "n_records": F.col("n_records") - F.col("_markers"),
-            "total_tokens": F.when(F.col("_markers") > 0, F.col("total_tokens")),
+            "n_records": F.col("n_records") - F.col("_extra_rows"),
+            "total_tokens": F.when(is_new, F.col("total_tokens")),
         }
     )
 
@@ -69,7 +71,7 @@ def _follow(
     folders: Sequence[str],
     process: Callable[[DataFrame, str], Counters],
 ) -> None:
-    """Run ``process`` on each marked batch and its staging folder, and save the counters so far."""
+    """Run ``process`` on each batch and its staging folder, and save the counters so far."""
 
     def handle(batch: Batch) -> None:
         with batch.appending(folders) as staging:
@@ -77,8 +79,10 @@ def _follow(
             batch.stage_progress(staging, asdict(so_far))
         log.info("After batch %d of %s\n%s", batch.number, destination, so_far.describe())
 
-    with state_on_disk(arrivals.sparkSession):
-        run_batches(_with_new_key_markers(arrivals, config), destination, handle, every)
+    chosen = arrivals.sparkSession.conf
+    settings = {name: chosen.get(name, default) for name, default in _LARGE_STATE.items()}
+    counted = _with_running_counts(arrivals, config)
+    run_batches(counted, destination, handle, every, output_mode="update", settings=settings)
 
 
 def prepare_stream(
