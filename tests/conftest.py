@@ -57,6 +57,11 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def tokenizer_file(tmp_path_factory) -> str:
+    return made_up.write_tokenizer_file(tmp_path_factory.mktemp("model") / "tokenizer.json")
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Build a DataFrame from tuples and a DDL schema."""

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer, decoders, models, normalizers, pre_tokenizers, processors
 
 _TEXT, _LONG, _TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 _METADATA = pa.struct({"site": _TEXT, "url": _TEXT, "tags": pa.list_(_TEXT)})
@@ -129,6 +130,9 @@ LINES = [
 MERGES = [("ab", "c"), ("a", "a"), ("b", "c"), ("a", "b"), ("aa", "aa"), ("🎉", "🎉"), ("w", "x")]
 VOCABULARY = {"<unk>": 0, "a": 1, "b": 2, "c": 3, "aa": 4, "ab": 5, "bc": 6, "w": 7, "🎉🎉": 2**40}
 
+# The vocabulary of the made-up pretrained tokenizer, in the order of its ids.
+MODEL_PIECES = ["<unk>", "<s>", "</s>", "▁", "a", "b", "w", "▁w", "aa"]
+
 
 def frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     """A DataFrame of the rows. Going through Arrow spares every test a Python worker."""
@@ -160,6 +164,19 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_tokenizer_file(path: Path, marks: str = "<s> $A </s>") -> str:
+    """Write a tiny ``tokenizer.json`` that puts ``marks`` around a text, and return its path."""
+    numbers = {piece: number for number, piece in enumerate(MODEL_PIECES)}
+    tokenizer = Tokenizer(models.BPE(numbers, [("▁", "w"), ("a", "a")], unk_token="<unk>"))
+    tokenizer.normalizer = normalizers.NFKC()
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
+    tokenizer.decoder = decoders.Metaspace()
+    ends = [(mark, numbers[mark]) for mark in ("<s>", "</s>")]
+    tokenizer.post_processor = processors.TemplateProcessing(marks, special_tokens=ends)
+    tokenizer.save(str(path))
+    return str(path)
+
+
 def null_tables() -> dict[str, list[tuple]]:
     """Tables in which everything is null that may be."""
     return {

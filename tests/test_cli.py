@@ -1,9 +1,12 @@
 """The commands, from arguments to files."""
 
+import gzip
+import json
+
 import pytest
 
-from tests import made_up
-from tests.comparing import data_files, json_objects
+from tests import made_up, tiny_model
+from tests.comparing import data_files, json_objects, rows_of
 from threshline.cli import main
 
 
@@ -48,6 +51,32 @@ def test_commands_on_a_landing(run, tmp_path, capsys):
     assert "|created|string" in capsys.readouterr().out
 
 
+def test_from_downloaded_shards_to_token_ids(spark, run, tmp_path, tokenizer_file):
+    for site, n_words in {"a": 30, "b": 40}.items():
+        post = {"text": made_up.words(n_words), "created": "2016-01-12T18:45:19.963", "more": 1}
+        lines = [json.dumps({"id": n, **post, "metadata": {"site": site}}) for n in range(n_words)]
+        shard = tmp_path / "download" / site / "00000.jsonl.gz"
+        shard.parent.mkdir(parents=True)
+        shard.write_bytes(gzip.compress("\n".join(lines).encode()))
+
+    run("import /download /corpus")
+    run("prepare-capped /corpus /dataset --cap 65 --weights 1 0 0")
+    run("audit-splits /dataset /audit")
+    run("build-split-feed /dataset /feed --tokenizer", tokenizer_file)
+    assert {row["created"] for row in json_objects(tmp_path / "dataset" / "train")} == {"2016-01-12"}
+    assert [row["n_examples"] for row in json_objects(tmp_path / "audit" / "sizes")] == [35, 0, 0]
+    lengths = dict(rows_of(spark.read.parquet(str(tmp_path / "feed")), "id", "n_tokens"))
+    assert lengths == {str(n): 32 if n < 30 else 42 for n in range(35)}
+
+
+def test_two_models_answer_every_question(run, tmp_path):
+    for name in ("before", "after"):
+        tiny_model.write(tmp_path / name, {}, with_cache=False)
+    run("answer @eval_questions /before /after /out")
+    sizes = {path.name: len(json_objects(path)) for path in (tmp_path / "out").iterdir()}
+    assert sizes == dict.fromkeys(["base", "tuned", "side_by_side"], len(made_up.TEXTS) + 1)
+
+
 def test_create_and_merge(run, inbox, tmp_path):
     run("create-table @upstream_posts /table")
     run("merge /inbox /table")
@@ -63,7 +92,7 @@ def test_create_and_merge(run, inbox, tmp_path):
         ("ingest-and-prepare @upstream_posts /raw /out", "train"),
         ("report @upstream_posts /out --whitespace unicode", "lengths"),
         ("select-texts @upstream_posts /out", ""),
-        ("build-feed @upstream_posts /out --merges @tokenizer_merges --vocab @tokenizer_vocab", ""),
+        ("build-feed @upstream_posts /out --tokenizer @tokenizer_merges @tokenizer_vocab", ""),
         ("compare-responses @eval_questions @model_outputs /out", "side_by_side"),
         ("stream-ingest /inbox /out --max-files 1", "raw"),
         ("stream-progress /inbox /out", "progress"),

@@ -6,12 +6,12 @@ from itertools import pairwise
 
 import pytest
 
-from tests import by_hand
+from tests import by_hand, tiny_model
 from tests.comparing import in_order, rows_of, table_rows
 from tests.made_up import MERGES, TEXTS, VOCABULARY
 from threshline.operators import baseline_model
 from threshline.operators.baseline_model import BaselineModel, compare_losses, count_pairs
-from threshline.operators.generation import Sampling, generate_responses
+from threshline.operators.generation import OnnxModel, Sampling, generate_responses
 from threshline.operators.tokenization import SubwordTokenizer
 from threshline.queries import evaluating
 
@@ -69,6 +69,12 @@ def test_temperature_sharpens_the_odds(corpus, prompts, temperature):
     assert share == pytest.approx(1 / (1 + 3 ** (-1 / temperature)), abs=0.025)
 
 
+def test_only_the_likeliest_tokens_are_drawn(corpus, prompts):
+    model = BaselineModel.fit(corpus("q z", "q z", "q y", "q y", "q x"), LETTERS)
+    found = generate_responses(prompts(*["q"] * 200), {"m": model}, sampling=Sampling(top_k=2))
+    assert set(rows_of(found, "response")) == {("q y",), ("q z",)}
+
+
 def test_responses_follow_the_seed_and_not_the_layout(corpus, prompts):
     models = {"m": BaselineModel.fit(corpus("q x y z x x z y q"), LETTERS)}
     asked = prompts(*["q"] * 50)
@@ -88,6 +94,28 @@ def test_any_model_can_be_plugged_in(prompts):
     assert rows_of(found, "response", "n_new_tokens") == [(None, None), ("aA", 150), ("bB", 150)]
 
 
+@pytest.mark.parametrize("with_cache", [False, True])
+def test_an_exported_model_sees_the_whole_text_once(prompts, tmp_path, with_cache):
+    folder = tiny_model.write(tmp_path, {"▁w": {"a": 1}, "a": {"▁w": 1}}, with_cache, length=8)
+    asked = prompts("w w w w", "w", "w " * 9, None)
+    found = generate_responses(asked, {"m": OnnxModel(folder)}, sampling=Sampling(max_new_tokens=4))
+    assert rows_of(found, "question_id", "response", "n_new_tokens") == [
+        (0, "w w w wa wa", 3),
+        (1, "wa wa w", 4),
+        (2, "w " * 9, 0),
+        (3, None, None),
+    ]
+
+
+def test_an_exported_model_is_sampled_by_temperature_and_top_k(prompts, tmp_path):
+    folder = tiny_model.write(tmp_path, {"▁w": {"a": 6, "b": 2, "w": 1}}, with_cache=True, length=3)
+    models, sampling = {"m": OnnxModel(folder)}, Sampling(top_k=2)
+    found = generate_responses(prompts(*["w"] * 4000), models, sampling=sampling)
+    counts = Counter(response for (response,) in rows_of(found, "response"))
+    assert set(counts) == {"wa", "wb"}
+    assert counts["wa"] / 4000 == pytest.approx(1 / (1 + 3 ** (-1 / 0.7)), abs=0.025)
+
+
 def test_an_oversized_model_is_not_broadcast(corpus, monkeypatch):
     monkeypatch.setattr(baseline_model, "MAX_PAIRS", 2)
     with pytest.raises(ValueError, match="too many"):

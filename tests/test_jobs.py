@@ -12,6 +12,7 @@ from tests.made_up import EDGE_RECORDS, MIDNIGHT, words, write_posts
 from threshline import PrepareConfig, Template
 from threshline.operators import joins
 from threshline.plans import merge, prepare, repair
+from threshline.plans.audit import audit_split_folders
 from threshline.plans.compare import compare_model_responses
 from threshline.plans.feed import write_training_texts
 from threshline.plans.ingest import find_landing, ingest_corpus
@@ -183,6 +184,14 @@ def leaky_splits(frame, tmp_path):
     return str(tmp_path)
 
 
+def test_audit_finds_shared_ids_and_texts(spark, leaky_splits, tmp_path):
+    tables = audit_split_folders(spark, leaky_splits, str(tmp_path / "audit"))
+    assert rows_of(tables["sizes"]) == [("test", 1, 25), ("train", 2, 50), ("val", 1, 25)]
+    assert rows_of(tables["lengths"], "n_out_of_range") == [(0,), (1,), (2,)]
+    assert rows_of(tables["leaked_ids"]) == [("1", 1, 1, 1)]
+    assert rows_of(tables["leaked_texts"]) == [("c", 1, 1, 0, 2)]
+
+
 def test_repairing_twice_is_repairing_once(spark, leaky_splits):
     for _ in range(2):
         repaired = repair.repair_split_folders(spark, leaky_splits, "id string, text string, n int")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import final_plan
-from threshline.cli import available_queries
+from threshline.queries import available_queries
 from threshline.operators.ordering import take_first
 from threshline.operators.preparation import prepare_corpus, survivors
 from threshline.sources.tables import read_table

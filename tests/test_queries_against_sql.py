@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from tests.comparing import assert_matches_sql
-from threshline.cli import available_queries
+from threshline.queries import available_queries
 
 QUERIES = available_queries()
 STATEMENTS = {

@@ -8,13 +8,19 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tests import by_hand
 from tests.comparing import in_order, rows_of, table_rows
-from tests.made_up import MERGES, VOCABULARY
+from tests.made_up import MERGES, TEXTS, VOCABULARY
 from threshline.functions.subwords import BatchEncoder
 from threshline.operators import tokenization
-from threshline.operators.tokenization import SubwordTokenizer, fit_token_factor, tokenize_corpus
+from threshline.operators.tokenization import (
+    PretrainedTokenizer,
+    SubwordTokenizer,
+    fit_token_factor,
+    tokenize_corpus,
+)
 from threshline.queries import feeding
 
 PIECES = st.text("aab🎉 \t", min_size=1, max_size=2)
@@ -62,6 +68,27 @@ def test_an_oversized_tokenizer_is_refused(spark, sample_dir, monkeypatch):
         feeding.supplied_tokenizer(spark, sample_dir)
 
 
+@pytest.mark.parametrize("max_length", [3, 12, 512])
+def test_a_pretrained_tokenizer_gives_the_ids_of_its_library(
+    spark, frame, tokenizer_file, max_length
+):
+    texts = [text for text in TEXTS if text is not None]
+    whole, cutting = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    cutting.enable_truncation(max_length)
+    expected = [(t, cutting.encode(t).ids, len(whole.encode(t)) > max_length) for t in texts]
+
+    rows = frame([(text,) for text in TEXTS], "text string")
+    tokenizer = PretrainedTokenizer.from_file(spark, tokenizer_file)
+    found = tokenize_corpus(rows, tokenizer, max_length=max_length)
+    assert rows_of(found.drop("n_tokens")) == in_order(expected)
+
+
+def test_an_oversized_tokenizer_file_is_refused(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(tokenization, "MAX_TOKENIZER_BYTES", 100)
+    with pytest.raises(ValueError, match="at most 100 bytes"):
+        PretrainedTokenizer.from_file(spark, tokenizer_file)
+
+
 @pytest.fixture
 def ids(data_dir):
     return by_hand.Tokenizer.of(data_dir).ids

@@ -1,0 +1,84 @@
+"""A made-up language model in ONNX format, small enough to predict by hand."""
+
+from __future__ import annotations
+
+import json
+import math
+from pathlib import Path
+
+import numpy as np
+
+from tests.made_up import MODEL_PIECES, write_tokenizer_file
+
+_FLOAT, _INT64 = 1, 7
+_END = MODEL_PIECES.index("</s>")
+_SIZE = len(MODEL_PIECES)
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    """A protocol buffer of numbered fields. The numbers below are those of onnx.proto."""
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(number << 3) + _varint(value)
+        else:
+            content = value.encode() if isinstance(value, str) else value
+            encoded += _varint(number << 3 | 2) + _varint(len(content)) + content
+    return encoded
+
+
+def _node(operator: str, inputs: str, output: str, **attributes: int) -> tuple[int, bytes]:
+    settings = [(5, _message((1, name), (3, value), (20, 2))) for name, value in attributes.items()]
+    return 1, _message(*[(1, name) for name in inputs.split()], (2, output), (4, operator), *settings)
+
+
+def _constant(name: str, values: np.ndarray) -> tuple[int, bytes]:
+    kind = _INT64 if values.dtype == np.int64 else _FLOAT
+    return 5, _message(*[(1, n) for n in values.shape], (2, kind), (8, name), (9, values.tobytes()))
+
+
+def _tensor(name: str, kind: int, *shape: int | str) -> bytes:
+    sizes = [(1, _message((1 if isinstance(size, int) else 2, size))) for size in shape]
+    return _message((1, name), (2, _message((1, _message((1, kind), (2, _message(*sizes)))))))
+
+
+def write(folder: Path, odds: dict[str, dict[str, int]], with_cache: bool, length: int = 8) -> str:
+    """Write a model that follows each piece by its ``odds`` until the text has ``length`` tokens.
+
+    It counts the tokens in its input and its cache, so a token given twice ends the text early.
+    """
+    successors = np.full((_SIZE, _SIZE), -50, np.float32)
+    for piece, following in odds.items():
+        for other, weight in following.items():
+            successors[MODEL_PIECES.index(piece), MODEL_PIECES.index(other)] = math.log(weight)
+    successors[:, _END] = 50 - 100 * length
+    weariness = np.zeros((_SIZE, _SIZE), np.float32)
+    weariness[:, _END] = 100
+
+    past = "past_key_values.0.key" if with_cache else ""
+    graph = _message(
+        (2, "tiny"),
+        _constant("successors", successors),
+        _constant("weariness", weariness),
+        _constant("heads", np.array([1], np.int64)),
+        _constant("places", np.array([2], np.int64)),
+        _node("Gather", "successors input_ids", "by_piece"),
+        _node("Gather", "weariness input_ids", "per_token"),
+        _node("Unsqueeze", "per_token heads", "new"),
+        _node("Concat", f"{past} new", "present.0.key", axis=2),
+        _node("ReduceSum", "present.0.key places", "by_length", keepdims=0),
+        _node("Add", "by_piece by_length", "logits"),
+        (11, _tensor("input_ids", _INT64, "batch", "tokens")),
+        *[(11, _tensor(past, _FLOAT, "batch", 1, "past", _SIZE))] * with_cache,
+        (12, _tensor("logits", _FLOAT, "batch", "tokens", _SIZE)),
+        (12, _tensor("present.0.key", _FLOAT, "batch", 1, "total", _SIZE)),
+    )
+    folder.mkdir(exist_ok=True)
+    (folder / "model.onnx").write_bytes(_message((1, 8), (7, graph), (8, _message((2, 17)))))
+    (folder / "config.json").write_text(json.dumps({"eos_token_id": _END}))
+    write_tokenizer_file(folder / "tokenizer.json", marks="<s> $A")
+    return str(folder)

@@ -4,26 +4,27 @@ from __future__ import annotations
 
 import inspect
 import logging
-import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshline import config, queries
+from threshline import config
 from threshline.config import PrepareConfig, Template
 from threshline.operators.cleaning import project_raw
+from threshline.operators.generation import OnnxModel
 from threshline.operators.raw_lines import infer_fields
-from threshline.operators.tokenization import SubwordTokenizer
+from threshline.operators.tokenization import PretrainedTokenizer, SubwordTokenizer, Tokenizer
 from threshline.plans import feed, merge, prepare
-from threshline.plans.compare import compare_model_responses
-from threshline.plans.ingest import ingest_corpus
+from threshline.plans.audit import audit_split_folders
+from threshline.plans.compare import answer_questions, compare_model_responses
+from threshline.plans.ingest import import_corpus, ingest_corpus
 from threshline.plans.repair import repair_split_folders
 from threshline.plans.report import write_corpus_report
 from threshline.plans.validate import quarantine_bad_lines
+from threshline.queries import available_queries
 from threshline.session import get_session
 from threshline.sources import schemas
 from threshline.sources.jsonl import read_lines, write_jsonl
@@ -38,8 +39,10 @@ from threshline.streaming.prepare import funnel_stream, prepare_stream
 Job = Callable[[SparkSession, Namespace], None]
 
 _SHOWN_ROWS = 100
+_FORMATS = ("parquet", "json", "orc")
 
 _ARGUMENTS = {
+    "download": dict(help="folder of downloaded shards, compressed or not"),
     "source": dict(help="files of the published corpus"),
     "raw": dict(help="folder of raw JSON Lines"),
     "inbox": dict(help="folder of delivered files"),
@@ -48,15 +51,19 @@ _ARGUMENTS = {
     "folder": dict(help="folder to work on"),
     "questions": dict(help="Parquet table of evaluation questions"),
     "outputs": dict(help="Parquet table of logged model outputs"),
+    "base": dict(help="folder of the ONNX model before tuning"),
+    "tuned": dict(help="folder of the ONNX model after tuning"),
     "name": dict(help="name of the query; see the command list-queries"),
     "data_dir": dict(help="folder of named Parquet tables"),
     "--output": dict(help="write all rows here as JSON Lines, instead of showing the first"),
-    "--format": dict(default="parquet", choices=["parquet", "json", "orc"], help="input format"),
+    "--format": dict(default="parquet", choices=_FORMATS, help="input format"),
+    "--download-format": dict(default="json", choices=_FORMATS, help="format of the shards"),
     "--cap": dict(type=int, help="how many of the first records or texts to take"),
     "--target-mib": dict(type=float, default=config.SHARD_BYTES / config.MIB, help="file size"),
     "--schema": dict(default=schemas.EXAMPLE, help="the fields to keep, as DDL"),
-    "--merges": dict(required=True, help="Parquet table of the tokenizer's merges"),
-    "--vocab": dict(required=True, help="Parquet table of the tokenizer's vocabulary"),
+    "--tokenizer": dict(
+        required=True, nargs="+", help="a tokenizer.json, or Parquet tables of merges and vocabulary"
+    ),
     "--every": dict(help='keep running and look for files this often, such as "1 minute"'),
     "--max-files": dict(type=int, help="most files in one batch"),
     "--keys": dict(nargs="+", help="columns that identify a record"),
@@ -105,15 +112,17 @@ def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_arrivals(spark, args.inbox, schemas.ARRIVING, args.format, args.max_files)
 
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ready-made query, by name."""
-    modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
-    }
+def _tokenizer(spark: SparkSession, args: Namespace) -> Tokenizer:
+    if len(args.tokenizer) == 1:
+        return PretrainedTokenizer.from_file(spark, *args.tokenizer)
+    merges, vocabulary = map(spark.read.parquet, args.tokenizer)
+    return SubwordTokenizer.from_tables(merges, vocabulary)
+
+
+@_command("import", "download", "destination", "--download-format")
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Number the records of downloaded shards in file order, as a source for other commands."""
+    import_corpus(spark, args.download, args.destination, args.download_format)
 
 
 @_command("ingest", "source", "destination", "--cap", "--format", "--target-mib")
@@ -192,6 +201,14 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge.merge_delivery(reader.load(args.inbox, args.format), args.table)
 
 
+@_command("audit-splits", "folder", "destination", *_CLEANING)
+def _audit_splits(spark: SparkSession, args: Namespace) -> None:
+    """Save the sizes and lengths of a folder's splits, and the ids and texts that they share."""
+    settings = _settings(config.REPRODUCIBLE, args)
+    for table in audit_split_folders(spark, args.folder, args.destination, settings).values():
+        table.show(truncate=60)
+
+
 @_command("repair-splits", "folder", "--schema")
 def _repair_splits(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a folder's train, val and test so that no id is in two of them."""
@@ -213,16 +230,29 @@ def _select_texts(spark: SparkSession, args: Namespace) -> None:
     feed.write_training_texts(spark, args.source, args.destination, cap, args.format)
 
 
-@_command("build-feed", "source", "destination", "--merges", "--vocab", "--cap", "--format")
+@_command("build-feed", "source", "destination", "--tokenizer", "--cap", "--format")
 def _build_feed(spark: SparkSession, args: Namespace) -> None:
     """Select, cut and tokenize the trainer's texts, 31,077 by default."""
-    tokenizer = SubwordTokenizer.from_tables(*map(spark.read.parquet, (args.merges, args.vocab)))
-    cap = _cap(args, config.FEED_QUOTA)
+    tokenizer, cap = _tokenizer(spark, args), _cap(args, config.FEED_QUOTA)
     feed.write_training_feed(
         spark, args.source, args.destination, tokenizer, cap, file_format=args.format
     )
 
 
+@_command("build-split-feed", "folder", "destination", "--tokenizer")
+def _build_split_feed(spark: SparkSession, args: Namespace) -> None:
+    """Select, cut and tokenize the trainer's texts from a folder's train split."""
+    feed.write_train_split_feed(spark, args.folder, args.destination, _tokenizer(spark, args))
+
+
+@_command("answer", "questions", "base", "tuned", "destination")
+def _answer(spark: SparkSession, args: Namespace) -> None:
+    """Let two models answer every question; save their responses, and the two side by side."""
+    models = {"base": OnnxModel(args.base), "tuned": OnnxModel(args.tuned)}
+    compared = answer_questions(spark.read.parquet(args.questions), models, args.destination)
+    write_jsonl(compared, f"{args.destination}/side_by_side").show(truncate=60)
+
+
 @_command("compare-responses", "questions", "outputs", "destination")
 def _compare_responses(spark: SparkSession, args: Namespace) -> None:
     """Save the newest responses from before and after tuning, and the two side by side."""

@@ -1,0 +1,79 @@
+"""Sampling from an exported neural language model within one task."""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from pathlib import Path
+
+import numpy as np
+from pyspark import TaskContext, cloudpickle
+from tokenizers import Tokenizer
+
+# How exported decoders name the inputs and outputs of their attention cache.
+_CACHE_INPUT = "past_key_values"
+_CACHE_OUTPUT = "present"
+_CACHE_TYPES = {"tensor(float)": np.float32, "tensor(float16)": np.float16}
+
+
+class OnnxSampler:
+    """Continues prompts one after another, a token at a time."""
+
+    def __init__(
+        self, folder: str, providers: Sequence[str], max_tokens: int, temperature: float, top_k: int
+    ) -> None:
+        # An optional dependency, which only the executors need.
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = TaskContext.get().cpus()
+        self._session = onnxruntime.InferenceSession(Path(folder, "model.onnx"), options, providers)
+        self._tokenizer = Tokenizer.from_file(str(Path(folder, "tokenizer.json")))
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._ends = np.ravel(json.loads(Path(folder, "config.json").read_bytes())["eos_token_id"])
+        self._max_tokens, self._temperature, self._top_k = max_tokens, temperature, top_k
+
+    def _draw(self, logits: np.ndarray, random: np.random.Generator) -> int:
+        likeliest = np.argsort(-logits, kind="stable")[: self._top_k]
+        odds = np.exp((logits[likeliest] - logits.max()).astype(np.float64) / self._temperature)
+        return int(random.choice(likeliest, p=odds / odds.sum()))
+
+    def _new_tokens(self, prompt: list[int], random: np.random.Generator) -> Iterator[int]:
+        """Draw until the text ends. A model with a cache is given each token only once."""
+        inputs = self._session.get_inputs()
+        cache = {
+            item.name: np.zeros((1, item.shape[1], 0, item.shape[3]), _CACHE_TYPES[item.type])
+            for item in inputs
+            if item.name.startswith(_CACHE_INPUT)
+        }
+        outputs = ["logits", *(name.replace(_CACHE_INPUT, _CACHE_OUTPUT) for name in cache)]
+        ids, n_cached = list(prompt), 0
+        while ids:
+            known = cache | {
+                "input_ids": np.array([ids[n_cached:]], np.int64),
+                "attention_mask": np.ones((1, len(ids)), np.int64),
+                "position_ids": np.arange(n_cached, len(ids), dtype=np.int64)[None],
+            }
+            logits, *grown = self._session.run(outputs, {i.name: known[i.name] for i in inputs})
+            cache, n_cached = dict(zip(cache, grown)), len(ids) if cache else 0
+            ids.append(self._draw(logits[0, -1], random))
+            if ids[-1] in self._ends:
+                return
+            yield ids[-1]
+
+    def __call__(self, prompts: list[str], seeds: list[int]) -> list[tuple[str, int]]:
+        answers = []
+        for prompt, seed in zip(prompts, seeds):
+            ids = self._tokenizer.encode(prompt).ids
+            new = list(islice(self._new_tokens(ids, np.random.default_rng(seed)), self._max_tokens))
+            # Whether a token begins with a space depends on what precedes it.
+            text = self._tokenizer.decode(ids + new)[len(self._tokenizer.decode(ids)) :]
+            answers.append((text, len(new)))
+        return answers
+
+
+# Tasks receive this module's code with their closure, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from tokenizers import Tokenizer, models
 
-from threshline.functions.words import split_words
+from threshline.functions.words import count_words, split_words
 
 UNKNOWN_ID = 0
 
@@ -25,6 +25,11 @@ _WORD_END = " "
 # The tokenizer's cost is mostly per string, so it is handed this many words in each.
 _WORDS_PER_RUN = 32
 
+# What an encoder tells about each text.
+_ENCODED = pa.struct(
+    {"n_words": pa.int64(), "n_pieces": pa.int64(), "input_ids": pa.list_(pa.int64())}
+)
+
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(sizes) + 1, np.int64)
@@ -88,7 +93,7 @@ class BatchEncoder:
         else:
             ids = pa.repeat(pa.scalar([], pa.list_(pa.int64())), len(texts))
         counts = [np.diff(coded.word_bounds), np.diff(coded.piece_bounds)]
-        return pa.StructArray.from_arrays([*counts, ids], ["n_words", "n_pieces", "input_ids"])
+        return pa.StructArray.from_arrays([*counts, ids], fields=_ENCODED)
 
     def symbols(self, texts: pa.Array) -> pa.ListArray:
         """Per text, its pieces as places in :meth:`spellings`, which unlike ids keep word starts."""
@@ -103,5 +108,27 @@ class BatchEncoder:
         return [start + piece for piece in pieces for start in ("", " ")]
 
 
+class PretrainedEncoder:
+    """Applies a model's own tokenizer, with its normalizer and its special ids."""
+
+    def __init__(self, definition: str) -> None:
+        self._model = Tokenizer.from_str(definition)
+        self._model.no_padding()
+        self._model.no_truncation()
+        self._n_special = self._model.num_special_tokens_to_add(is_pair=False)
+
+    def _pieces_and_ids(self, text: str, max_length: int) -> tuple[int, list[int]]:
+        encoded = self._model.encode(text, add_special_tokens=False)
+        n_pieces = len(encoded) + self._n_special
+        encoded.truncate(max(max_length - self._n_special, 0))
+        return n_pieces, self._model.post_process(encoded).ids[:max_length]
+
+    def encode(self, texts: pa.Array, max_length: int) -> pa.StructArray:
+        """As :meth:`BatchEncoder.encode`. Special ids count as pieces and survive the cut."""
+        texts = texts.fill_null("")
+        rows = zip(count_words(texts).to_pylist(), texts.to_pylist())
+        return pa.array([(n, *self._pieces_and_ids(text, max_length)) for n, text in rows], _ENCODED)
+
+
 # Tasks receive this module's code with their closure, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

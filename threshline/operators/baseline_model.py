@@ -94,19 +94,26 @@ class BaselineModel:
         )
 
     def loader(self, sampling: Sampling) -> Callable[[], Generate]:
-        """Broadcast the pairs, and return what a task needs to sample from them."""
-        if (n_pairs := self.pairs.count()) > MAX_PAIRS:
-            raise ValueError(f"{n_pairs:,} pairs are too many to load; use a smaller vocabulary")
+        """Broadcast the pairs that can be drawn, and return what a task needs to sample them.
+
+        They are at most ``top_k`` per symbol of the vocabulary, however large the corpus was.
+        """
         context = Window.partitionBy("previous")
+        rank = F.row_number().over(context.orderBy(F.desc("weight"), "symbol"))
         odds = (F.col("weight") / F.max("weight").over(context)) ** (1 / sampling.temperature)
         end = F.col("previous") + F.col("so_far") / F.max("so_far").over(context)
         table = (
-            self.pairs.withColumn("odds", odds)
+            self.pairs.withColumn("rank", rank)
+            .where(F.col("rank") <= sampling.top_k)
+            .withColumn("odds", odds)
             .withColumn("so_far", F.sum("odds").over(context.orderBy("symbol")))
             .select("previous", "symbol", end.alias("end"))
+            .limit(MAX_PAIRS + 1)
             .toArrow()
             .sort_by([("previous", "ascending"), ("symbol", "ascending")])
         )
+        if len(table) > MAX_PAIRS:
+            raise ValueError(f"over {MAX_PAIRS:,} pairs are too many to load; lower top_k")
         arrays = [column.to_numpy() for column in table.columns]
         shared = self.pairs.sparkSession.sparkContext.broadcast(arrays)
         new_encoder, max_new_tokens = self.tokenizer.encoder_factory(), sampling.max_new_tokens

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshline.config import SEED
+from threshline.functions.decoding import OnnxSampler
 
 # Takes prompts and a seed for each; gives each one's new text and its number of tokens.
 Generate = Callable[[list[str], list[int]], list[tuple[str, int]]]
@@ -18,16 +20,20 @@ Generate = Callable[[list[str], list[int]], list[tuple[str, int]]]
 
 @dataclass(frozen=True)
 class Sampling:
-    """How responses are drawn, and how many prompts a model is given at a time."""
+    """How responses are drawn, and how many prompts a model is given at a time.
+
+    Each token is drawn from the ``top_k`` likeliest, as text generation libraries do by default.
+    """
 
     max_new_tokens: int = 150
     temperature: float = 0.7
+    top_k: int = 50
     seed: int = SEED
     batch_size: int = 1024
 
     def __post_init__(self) -> None:
-        if min(self.max_new_tokens, self.temperature, self.batch_size) <= 0:
-            raise ValueError("max_new_tokens, temperature and batch_size must be positive")
+        if min(self.max_new_tokens, self.temperature, self.top_k, self.batch_size) <= 0:
+            raise ValueError("max_new_tokens, temperature, top_k and batch_size must be positive")
 
 
 class TextModel(Protocol):
@@ -37,6 +43,25 @@ class TextModel(Protocol):
         """A picklable function that each task calls once to load the model."""
 
 
+@dataclass(frozen=True)
+class OnnxModel:
+    """A causal language model exported to ONNX.
+
+    Attributes:
+        folder: Holds ``model.onnx``, ``tokenizer.json`` and ``config.json``. Every executor must
+            see it as a local path: mount it, or ship it with ``spark-submit --archives``.
+        providers: Where ONNX Runtime runs the model, in order of preference.
+    """
+
+    folder: str
+    providers: tuple[str, ...] = ("CPUExecutionProvider",)
+
+    def loader(self, sampling: Sampling) -> Callable[[], Generate]:
+        """Each task loads the weights itself, so they never travel with the job."""
+        rules = (sampling.max_new_tokens, sampling.temperature, sampling.top_k)
+        return partial(OnnxSampler, self.folder, list(self.providers), *rules)
+
+
 def _continuation(model: TextModel, sampling: Sampling, seed: Column) -> Column:
     load, batch_size = model.loader(sampling), sampling.batch_size
     result_type = pa.struct({"text": pa.string(), "n_tokens": pa.int32()})

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threshline.functions.columns import Names, as_list
 from threshline.sources import schemas
 
 REQUIRED_KEYS = ("id", "text", "created")
@@ -55,13 +56,13 @@ def _with_record(lines: DataFrame, record_type: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, schema: str = schemas.RAW) -> DataFrame:
-    """One row per line that is not blank. A damaged line gives a row of nulls.
+def parse_lines(lines: DataFrame, schema: str = schemas.RAW, keep: Names = ()) -> DataFrame:
+    """The columns in ``keep`` and the fields of each non-blank line; nulls if it is damaged.
 
     In a string field, any other value comes as compact JSON text: whole numbers as their digits,
     other numbers as Java spells a double.
     """
-    return _with_record(lines.where(~_is_blank()), schema).select("record.*")
+    return _with_record(lines.where(~_is_blank()), schema).select(*as_list(keep), "record.*")
 
 
 def validate_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -> DataFrame:

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshline.config import MAX_TOKENS, REPRODUCIBLE, TOKEN_FACTOR, PrepareConfig
-from threshline.functions.subwords import BatchEncoder
+from threshline.config import MAX_TOKENS, MIB, REPRODUCIBLE, TOKEN_FACTOR, PrepareConfig
+from threshline.functions.subwords import BatchEncoder, PretrainedEncoder
 from threshline.operators.cleaning import drop_blank_text, drop_null_text
 from threshline.operators.preparation import record_tokens
+from threshline.sources import filesystem as fs
 
-# Every task holds the tokenizer. The largest published ones have about a quarter of this many rows.
+# Every task holds the tokenizer. The largest published ones are about a quarter of these sizes.
 MAX_TOKENIZER_ROWS = 1_000_000
+MAX_TOKENIZER_BYTES = 128 * MIB
 
 
 def _bounded_rows(table: DataFrame) -> list[tuple]:
@@ -26,8 +29,36 @@ def _bounded_rows(table: DataFrame) -> list[tuple]:
     return rows
 
 
+class Tokenizer(ABC):
+    """Turns a column of texts into token ids."""
+
+    @abstractmethod
+    def encoder_factory(self) -> Callable[[], BatchEncoder | PretrainedEncoder]:
+        """A picklable function with which a task builds its encoder."""
+
+    def encode(self, text: Column | str, max_length: int) -> Column:
+        """A struct of a text's first ``max_length`` ids and its numbers of words and pieces.
+
+        The whole text is tokenized, in Arrow batches and without a shuffle. Only this one column
+        leaves the JVM.
+        """
+        new_encoder = self.encoder_factory()
+
+        @F.arrow_udf("n_words bigint, n_pieces bigint, input_ids array<bigint>")
+        def encode_subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = new_encoder()
+            for texts in batches:
+                yield encoder.encode(texts, max_length)
+
+        return encode_subwords(text)
+
+    def measure(self, text: Column | str) -> Column:
+        """As :meth:`encode`, but without building any ids."""
+        return self.encode(text, max_length=0)
+
+
 @dataclass(frozen=True)
-class SubwordTokenizer:
+class SubwordTokenizer(Tokenizer):
     """Pair merges, best first, and the id of each piece. A piece without an id gets 0."""
 
     merges: list[tuple[str, str]]
@@ -44,32 +75,28 @@ class SubwordTokenizer:
         return cls([(left, right) for _, left, right in ranked], dict(sorted(ids)))
 
     def encoder_factory(self) -> Callable[[], BatchEncoder]:
-        """A picklable function with which a task builds its encoder."""
         return partial(BatchEncoder, self.merges, self.vocabulary)
 
-    def encode(self, text: Column | str, max_length: int) -> Column:
-        """A struct of a text's first ``max_length`` ids and its numbers of words and pieces.
 
-        The whole text is tokenized, in Arrow batches and without a shuffle. Only this one column
-        leaves the JVM.
-        """
-        new_encoder = self.encoder_factory()
+@dataclass(frozen=True)
+class PretrainedTokenizer(Tokenizer):
+    """The ``tokenizer.json`` that comes with a published model."""
 
-        @F.arrow_udf("n_words bigint, n_pieces bigint, input_ids array<bigint>")
-        def encode_subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = new_encoder()
-            for texts in batches:
-                yield encoder.encode(texts, max_length)
+    definition: str
 
-        return encode_subwords(text)
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str) -> PretrainedTokenizer:
+        """Load the definition from any file system that Spark can reach."""
+        if fs.stored_bytes(spark, path) > MAX_TOKENIZER_BYTES:
+            raise ValueError(f"a tokenizer file may have at most {MAX_TOKENIZER_BYTES:,} bytes")
+        return cls(fs.read_text(spark, path))
 
-    def measure(self, text: Column | str) -> Column:
-        """As :meth:`encode`, but without building any ids."""
-        return self.encode(text, max_length=0)
+    def encoder_factory(self) -> Callable[[], PretrainedEncoder]:
+        return partial(PretrainedEncoder, self.definition)
 
 
 def tokenize_corpus(
-    df: DataFrame, tokenizer: SubwordTokenizer, col: str = "text", max_length: int = MAX_TOKENS
+    df: DataFrame, tokenizer: Tokenizer, col: str = "text", max_length: int = MAX_TOKENS
 ) -> DataFrame:
     """Add ``input_ids``, their number ``n_tokens``, and whether the model's limit ``truncated`` them.
 
@@ -89,7 +116,7 @@ def tokenize_corpus(
 
 
 def token_estimate_error(
-    records: DataFrame, tokenizer: SubwordTokenizer, config: PrepareConfig = REPRODUCIBLE
+    records: DataFrame, tokenizer: Tokenizer, config: PrepareConfig = REPRODUCIBLE
 ) -> DataFrame:
     """Compare each text's estimated and true length, by where the length filter would put them."""
 
@@ -114,7 +141,7 @@ def token_estimate_error(
 
 
 def fit_token_factor(
-    records: DataFrame, tokenizer: SubwordTokenizer, assumed: float = TOKEN_FACTOR
+    records: DataFrame, tokenizer: Tokenizer, assumed: float = TOKEN_FACTOR
 ) -> DataFrame:
     """Fit pieces per word by least squares through the origin, beside the ``assumed`` factor.
 

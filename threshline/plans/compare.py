@@ -2,31 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshline.operators.evaluation import COMPARED_MODELS, latest_responses, side_by_side
+from threshline.operators.evaluation import (
+    COMPARED_MODELS,
+    build_eval_prompts,
+    latest_responses,
+    side_by_side,
+)
+from threshline.operators.generation import Sampling, TextModel, generate_responses
 from threshline.sources import filesystem as fs
 from threshline.sources.jsonl import jsonl_writer, read_output
 from threshline.sources.publishing import replacing_children, stage_folders
 
 
+def _save_per_model(responses: DataFrame, destination: str, models: Sequence[str]) -> DataFrame:
+    """Replace each model's folder with its responses, and return what the folders then hold."""
+    spark = responses.sparkSession
+    with replacing_children(spark, destination, models) as staging:
+        writer = jsonl_writer(responses.withColumn("folder", F.col("model_name")))
+        stage_folders(spark, writer, "folder", models, staging)
+    return read_output(spark, [fs.join(destination, model) for model in models], responses.schema)
+
+
 def compare_model_responses(
     questions: DataFrame,
     outputs: DataFrame,
     destination: str,
     models: Sequence[str] = COMPARED_MODELS,
 ) -> DataFrame:
-    """Save each model's newest full responses in a folder of its name, and set them side by side.
+    """Save each model's newest logged responses in a folder of its name; set them side by side.
 
     Outputs for questions that are not in ``questions`` are left out.
     """
-    spark = questions.sparkSession
     chosen = latest_responses(outputs, models).join(questions, "question_id", "left_semi")
-    with replacing_children(spark, destination, models) as staging:
-        writer = jsonl_writer(chosen.withColumn("folder", F.col("model_name")))
-        stage_folders(spark, writer, "folder", models, staging)
-    saved = read_output(spark, [fs.join(destination, model) for model in models], chosen.schema)
-    return side_by_side(questions, saved, models)
+    return side_by_side(questions, _save_per_model(chosen, destination, models), models)
+
+
+def answer_questions(
+    questions: DataFrame,
+    models: Mapping[str, TextModel],
+    destination: str,
+    sampling: Sampling = Sampling(),
+) -> DataFrame:
+    """As :func:`compare_model_responses`, with responses that the models generate now."""
+    responses = generate_responses(build_eval_prompts(questions), models, sampling=sampling)
+    names = list(models)
+    return side_by_side(questions, _save_per_model(responses, destination, names), names)

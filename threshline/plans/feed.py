@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threshline.config import FEED_QUOTA, MAX_TOKENS, RECORD_CAP
 from threshline.operators.summaries import count_written
-from threshline.operators.tokenization import SubwordTokenizer, tokenize_corpus
+from threshline.operators.tokenization import Tokenizer, tokenize_corpus
 from threshline.operators.training import select_training_texts
+from threshline.sources import filesystem as fs
+from threshline.sources.jsonl import read_output
 from threshline.sources.publishing import replacing
 from threshline.sources.tables import read_upstream
 
@@ -40,7 +42,7 @@ def write_training_feed(
     spark: SparkSession,
     source: str,
     destination: str,
-    tokenizer: SubwordTokenizer,
+    tokenizer: Tokenizer,
     cap: int = FEED_QUOTA,
     max_length: int = MAX_TOKENS,
     file_format: str = "parquet",
@@ -49,3 +51,16 @@ def write_training_feed(
     posts = read_upstream(spark, source, file_format).select("seq", "text")
     feed = tokenize_corpus(select_training_texts(posts, cap), tokenizer, max_length=max_length)
     return _publish(feed.drop("truncated"), destination)
+
+
+def write_train_split_feed(
+    spark: SparkSession,
+    dataset: str,
+    destination: str,
+    tokenizer: Tokenizer,
+    max_length: int = MAX_TOKENS,
+) -> DataFrame:
+    """Make the feed from a prepared dataset's whole train folder, so val and test stay unseen."""
+    train = read_output(spark, fs.join(dataset, "train"), "id string, text string")
+    feed = tokenize_corpus(select_training_texts(train, cap=None), tokenizer, max_length=max_length)
+    return _publish(feed.drop("truncated"), destination)

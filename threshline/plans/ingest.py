@@ -1,4 +1,4 @@
-"""Land a published corpus as raw JSON Lines, all or nothing."""
+"""Bring a published corpus in, as a numbered table or as raw JSON Lines, all or nothing."""
 
 from __future__ import annotations
 
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from threshline.config import MIB, SHARD_BYTES
 from threshline.operators.cleaning import project_raw
 from threshline.operators.ordering import take_first
+from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
+from threshline.sources.file_order import with_file_order
 from threshline.sources.jsonl import read_output, save_jsonl
 from threshline.sources.publishing import replacing
 from threshline.sources.tables import read_upstream
@@ -42,6 +44,22 @@ class Landing:
         return read_output(spark, self.path, schemas.RAW)
 
 
+def import_corpus(
+    spark: SparkSession, download: str, destination: str, file_format: str = "json"
+) -> int:
+    """Turn downloaded shards, whose records have no ``seq``, into a source for the other jobs.
+
+    Records are numbered in the order in which a single reader would meet them, and are stored as
+    Parquet in one pass. Returns their number.
+    """
+    reader = spark.read.schema(schemas.DOWNLOADED).options(mode="FAILFAST", recursiveFileLookup=True)
+    posts = with_file_order(reader.load(download, file_format))
+    with replacing(spark, destination) as staged:
+        n_records = count_written(posts, lambda rows: rows.write.parquet(staged))
+    log.info("Imported %d records into %s", n_records, destination)
+    return n_records
+
+
 def _origin(upstream: DataFrame, source: str, cap: int | None) -> dict[str, str | int | None]:
     """What a landing is made from. It changes if the source gains, loses or resizes a file."""
     names = "\n".join(sorted(upstream.inputFiles()))

@@ -26,7 +26,7 @@ from threshline.operators.profiling import with_site
 from threshline.plans.counters import Counters
 from threshline.plans.ingest import find_landing, ingest_corpus
 from threshline.sources import filesystem as fs
-from threshline.sources.jsonl import read_jsonl
+from threshline.sources.jsonl import read_jsonl, read_jsonl_in_order
 from threshline.sources.publishing import replacing_children
 from threshline.sources.split_folders import read_splits, stage_splits
 from threshline.sources.tables import read_upstream
@@ -92,8 +92,11 @@ def _read_posts(spark: SparkSession, source: str, file_format: str) -> DataFrame
 def prepare_raw_jsonl(
     spark: SparkSession, raw: str, destination: str, config: PrepareConfig = UNORDERED
 ) -> PreparedDataset:
-    """Prepare a folder of raw JSON Lines. A damaged line counts as a record without text."""
-    records = read_jsonl(spark, raw)
+    """Prepare a folder of raw JSON Lines. A damaged line counts as a record without text.
+
+    Settings that order by ``seq`` get the order of the files and their lines.
+    """
+    records = read_jsonl_in_order(spark, raw) if "seq" in config.order_by else read_jsonl(spark, raw)
     log_preview(records)
     return write_prepared(records, destination, config)
 

@@ -13,9 +13,7 @@ from threshline.operators.lengths import HISTOGRAM_BINS, bin_frequencies, length
 from threshline.operators.preparation import in_token_range, survivors
 from threshline.operators.splits import exact_split_sizes
 from threshline.operators.summaries import one_row_each, total
-from threshline.sources import filesystem as fs
-from threshline.sources.jsonl import jsonl_writer, read_output
-from threshline.sources.publishing import replacing_children
+from threshline.sources.jsonl import write_tables
 from threshline.sources.scratch import materialize
 
 
@@ -90,14 +88,5 @@ def write_corpus_report(
 
     Split sizes are those of exact cuts.
     """
-    spark = records.sparkSession
     tables = _figure_tables(records, config, bins)
-    with replacing_children(spark, destination, list(tables)) as staging:
-        for name, table in tables.items():
-            jsonl_writer(table).save(fs.join(staging, name))
-    return CorpusReport(
-        **{
-            name: read_output(spark, fs.join(destination, name), table.schema)
-            for name, table in tables.items()
-        }
-    )
+    return CorpusReport(**write_tables(records.sparkSession, tables, destination))

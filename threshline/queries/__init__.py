@@ -4,3 +4,22 @@ Each is a function of ``(spark, sf_dir)`` that runs a job or report with its def
 returns the result. What a job writes goes to a workspace in shared storage. A constant ending in
 ``_SQL`` states the result of the query above it in DuckDB's SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package's modules, by name."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }

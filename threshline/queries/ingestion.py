@@ -16,19 +16,11 @@ from threshline.sources.scratch import scratch_path
 from threshline.sources.shards import write_shards
 from threshline.sources.tables import read_table, table_path
 
-# DuckDB takes a comma before the closing brace for valid JSON, which it is not.
-_PARSED_LINES = r"""(
-    SELECT *, trim(line, E' \t') = '' AS is_blank,
-           CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{')
-                     AND NOT regexp_matches(line, ',\s*\}\s*$') THEN line END AS doc
-    FROM raw_lines
-)"""
 
-
-def raw_folder(spark: SparkSession, data_dir: str) -> str:
+def raw_folder(spark: SparkSession, data_dir: str, in_order: bool = False) -> str:
     """Restore the folder of JSON Lines whose lines ``raw_lines`` holds, and return its path."""
-    path = scratch_path(spark, "raw")
-    write_lines(read_table(spark, data_dir, "raw_lines"), path)
+    lines, path = read_table(spark, data_dir, "raw_lines"), scratch_path(spark, "raw")
+    write_lines(lines.orderBy("line_no") if in_order else lines, path)
     return path
 
 
@@ -76,7 +68,7 @@ def read_raw_jsonl(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 READ_RAW_JSONL_SQL = f"""
 SELECT doc ->> 'id' AS id, doc ->> 'text' AS text, doc ->> 'created' AS created
-FROM {_PARSED_LINES}
+FROM {sql.PARSED_LINES}
 WHERE NOT is_blank
 """
 
@@ -93,7 +85,7 @@ WITH typed AS (
                WHEN 'NULL' THEN NULL WHEN 'UBIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
                WHEN 'OBJECT' THEN 'struct' ELSE lower(json_type(doc -> field))
            END AS kind
-    FROM (SELECT doc, unnest(json_keys(doc)) AS field FROM {_PARSED_LINES})
+    FROM (SELECT doc, unnest(json_keys(doc)) AS field FROM {sql.PARSED_LINES})
 )
 SELECT field,
        CASE WHEN count(DISTINCT kind) = 1 THEN min(kind)
@@ -121,7 +113,7 @@ SELECT line_no, file_name,
             WHEN NOT list_contains(json_keys(doc), 'created') THEN 'missing_created'
        END AS reason,
        line
-FROM {_PARSED_LINES}
+FROM {sql.PARSED_LINES}
 WHERE reason IS NOT NULL
 """
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threshline.config import PrepareConfig
+from threshline.config import ORDERED, PrepareConfig
 from threshline.operators import cleaning
 from threshline.operators.dedup import dedup_any, dedup_first
 from threshline.operators.preparation import prepare_corpus
@@ -36,6 +36,23 @@ def prepare_raw_jsonl(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prepare.prepare_raw_jsonl(spark, raw, scratch_path(spark, "prepared")).examples
 
 
+def prepare_raw_in_file_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prepare raw JSON Lines files by the ordered rules: the first line of an id wins."""
+    raw = raw_folder(spark, sf_dir, in_order=True)
+    return prepare.prepare_raw_jsonl(spark, raw, scratch_path(spark, "prepared"), ORDERED).examples
+
+
+_NUMBERED_RECORDS = f"""(
+    SELECT line_no AS seq, doc ->> 'id' AS id, doc ->> 'text' AS text, doc ->> 'created' AS created
+    FROM {sql.PARSED_LINES}
+)"""
+PREPARE_RAW_IN_FILE_ORDER_SQL = f"""
+SELECT id, created, text, {sql.FORMATTED}, total_tokens, {sql.exact_split_of("id")} AS split
+FROM {sql.first_records_unicode(_NUMBERED_RECORDS)}
+WHERE {sql.IN_RANGE}
+"""
+
+
 def prepare_capped_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Prepare the first 500,000 posts with Unicode white space and exact split sizes."""
     source = table_path(sf_dir, "upstream_posts")

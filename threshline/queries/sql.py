@@ -83,3 +83,11 @@ STAGE_COUNTS = f"""(
            count(*) FILTER ({IN_RANGE}) AS n_kept
     FROM {SURVIVORS}
 )"""
+
+# DuckDB takes a comma before the closing brace for valid JSON, which it is not.
+PARSED_LINES = r"""(
+    SELECT *, trim(line, E' \t') = '' AS is_blank,
+           CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{')
+                     AND NOT regexp_matches(line, ',\s*\}\s*$') THEN line END AS doc
+    FROM raw_lines
+)"""

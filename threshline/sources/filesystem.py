@@ -1,7 +1,7 @@
 """Folder-level operations through the session's Hadoop configuration.
 
-Paths are strings with any scheme that the cluster supports. Only markers and counters are read or
-written here; records always go through Spark tasks.
+Paths are strings with any scheme that the cluster supports. Only markers, settings and counters
+are read or written here; records always go through Spark tasks.
 """
 
 from __future__ import annotations
@@ -75,11 +75,16 @@ def write_json(spark: SparkSession, path: str, objects: Iterable[Mapping[str, An
         stream.write("".join(json.dumps(item) + "\n" for item in objects).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a file that holds one JSON object."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
     system, location = _resolve(spark, path)
     with closing(system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read a file that holds one JSON object."""
+    return json.loads(read_text(spark, path))
 
 
 def unique_name() -> str:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from threshline.operators.raw_lines import ANY_LENGTH, parse_lines
 from threshline.operators.summaries import count_written
+from threshline.sources import filesystem as fs
 from threshline.sources import schemas
-from threshline.sources.publishing import replacing
+from threshline.sources.file_order import with_file_order
+from threshline.sources.publishing import replacing, replacing_children
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -26,6 +30,11 @@ def read_jsonl(spark: SparkSession, path: str, schema: str | None = schemas.RAW)
     return parse_lines(read_lines(spark, path), schema)
 
 
+def read_jsonl_in_order(spark: SparkSession, path: str, schema: str = schemas.RAW) -> DataFrame:
+    """As :func:`read_jsonl`, with a ``seq`` that follows the files' names and their lines."""
+    return parse_lines(with_file_order(read_lines(spark, path)), schema, keep="seq")
+
+
 def read_output(
     spark: SparkSession, path: str | list[str], schema: T.StructType | str
 ) -> DataFrame:
@@ -60,3 +69,13 @@ def write_jsonl(df: DataFrame, path: str) -> DataFrame:
 def write_stats(stats: DataFrame, path: str) -> DataFrame:
     """As :func:`write_jsonl`, in a single file, for a report with a fixed number of rows."""
     return write_jsonl(stats.coalesce(1), path)
+
+
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], root: str
+) -> dict[str, DataFrame]:
+    """Replace one folder per table under ``root``, all together, and return what they then hold."""
+    with replacing_children(spark, root, list(tables)) as staging:
+        for name, table in tables.items():
+            jsonl_writer(table).save(fs.join(staging, name))
+    return {name: read_output(spark, fs.join(root, name), df.schema) for name, df in tables.items()}

@@ -1,9 +1,10 @@
 """Declared schemas, which save every reader a pass to infer them."""
 
-UPSTREAM = (
-    "seq bigint, id string, text string, source string, created date, "
+DOWNLOADED = (
+    "id string, text string, source string, created date, "
     "metadata struct<site: string, url: string, tags: array<string>>"
 )
+UPSTREAM = f"seq bigint, {DOWNLOADED}"
 ARRIVING = "record_no bigint, arrived_at timestamp, id string, text string, created date"
 RAW = "id string, text string, created string"
 RAW_LINES = "line_no bigint, file_name string, line string"
