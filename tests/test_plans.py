@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import final_plan
-from threshline.queries import available_queries
+from threshline import PrepareConfig
+from threshline.operators.evaluation import latest_responses
 from threshline.operators.ordering import take_first
 from threshline.operators.preparation import prepare_corpus, survivors
+from threshline.queries import available_queries
 from threshline.sources.tables import read_table
 
 QUERIES = available_queries()
@@ -91,3 +93,25 @@ def test_each_text_is_tokenized_once(plan_of, name):
 def test_shuffle_moves_the_rows_once_and_never_to_one_task(plan_of):
     plan = plan_of("seeded_shuffle")
     assert count(plan, "Exchange") == 1 and "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("name", ["token_stats", "stage_attrition", "length_limit_sweep"])
+def test_counting_survivors_sorts_nothing(plan_of, name):
+    assert count(plan_of(name), "Sort") == 0
+
+
+@pytest.mark.parametrize("name", ["clean_texts_unicode", "whitespace_rule_differences"])
+def test_unicode_words_are_counted_once(plan_of, name):
+    assert count(plan_of(name), r"count_words\(") == 1
+
+
+def test_unicode_preparation_counts_words_once(posts):
+    plan = final_plan(prepare_corpus(posts, PrepareConfig(whitespace="unicode")))
+    assert count(plan, r"count_words\(") == count(plan, "Exchange") == 1
+
+
+def test_responses_meet_their_questions_after_one_shuffle(spark, sample_dir, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    responses = latest_responses(read_table(spark, sample_dir, "model_outputs"))
+    asked = responses.join(read_table(spark, sample_dir, "eval_questions"), "question_id", "semi")
+    assert count(final_plan(asked), "Exchange") == 2

@@ -110,6 +110,7 @@ def test_key_minimums_reach_every_row_of_a_frequent_key(spark):
         {"keys": ("text",)},
         {"carry": ("id",)},
         {"split_on": ("seq",)},
+        {"split_on": ("text",), "split_method": "exact"},
         {"whitespace": "tabs"},
         {"split_method": "alphabet"},
         {"token_factor": 0},

@@ -110,6 +110,8 @@ class PrepareConfig:
             raise ValueError("keys and carry must name different columns, and neither may be text")
         if not set(self.split_on) <= set(columns):
             raise ValueError(f"split_on must be among the example's columns {columns}")
+        if self.split_method == "exact" and not set(self.keys) <= set(self.split_key):
+            raise ValueError("an exact split cannot keep groups together; split_on needs the keys")
         if self.whitespace not in get_args(Whitespace):
             raise ValueError(f"unknown white space rule {self.whitespace!r}")
         if self.split_method not in get_args(SplitMethod):

@@ -15,6 +15,11 @@ def as_list(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def as_column(value: Column | str) -> Column:
+    """An expression, or the column of that name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def nulls_last(names: Names) -> list[Column]:
     """Fields of a struct that sorts by the named columns, with nulls after all values."""
     return [

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from threshline.config import TOKEN_FACTOR, Template, Whitespace
+from threshline.functions.columns import as_column
 from threshline.functions.words import UNICODE_WHITESPACE, count_words
 
 
@@ -17,7 +18,12 @@ def _spaces_only(whitespace: Whitespace) -> bool:
 
 def strip(text: Column | str, whitespace: Whitespace = "space") -> Column:
     """The text without white space at its two ends."""
-    return F.trim(text) if _spaces_only(whitespace) else F.btrim(text, F.lit(UNICODE_WHITESPACE))
+    if _spaces_only(whitespace):
+        return F.trim(text)
+    # Spark walks a whole text to trim its end, which the last byte mostly shows to be needless.
+    white = F.lit(UNICODE_WHITESPACE)
+    ends_visibly = F.substring(as_column(text).cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(ends_visibly, F.ltrim(text, white)).otherwise(F.btrim(text, white))
 
 
 def has_content(text: Column | str, whitespace: Whitespace = "space") -> Column:

@@ -65,15 +65,17 @@ def completion_stats(outputs: DataFrame) -> DataFrame:
 def latest_responses(outputs: DataFrame, models: Sequence[str] = COMPARED_MODELS) -> DataFrame:
     """Per question and model, the newest output that has both a prompt and a response.
 
-    An output without a time is the oldest, and ties go to the highest ``output_id``.
+    An output without a time is the oldest, and ties go to the highest ``output_id``. Outputs are
+    grouped by question alone, so joining the result to the questions does not shuffle it again.
     """
-    output = F.struct("generated_at", "output_id", "prompt", "response")
+    output = F.struct("model_name", "generated_at", "output_id", "prompt", "response")
+    latest = [F.max(F.when(F.col("model_name") == model, output)) for model in models]
     return (
         outputs.where(F.col("model_name").isin(*models))
         .dropna(subset=["question_id", "prompt", "response"])
-        .groupBy("question_id", "model_name")
-        .agg(F.max(output).alias("latest"))
-        .select("question_id", "model_name", "latest.*")
+        .groupBy("question_id")
+        .agg(F.array(*latest).alias("latest"))
+        .select("question_id", F.inline(F.array_compact("latest")))
     )
 
 

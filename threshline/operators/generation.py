@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threshline.config import SEED
 from threshline.functions.decoding import OnnxSampler
+from threshline.session import shuffle_partitions
 
 # Takes prompts and a seed for each; gives each one's new text and its number of tokens.
 Generate = Callable[[list[str], list[int]], list[tuple[str, int]]]
@@ -100,7 +101,7 @@ def generate_responses(
         new = _continuation(model, sampling, seed)
         answers.append(F.struct(F.lit(name).alias("model_name"), new.alias("new")))
     return (
-        prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism, key)
+        prompts.repartition(shuffle_partitions(prompts.sparkSession), key)
         .select(key, "prompt", F.array(*answers).alias("answers"))
         .select(key, "prompt", F.inline_outer("answers"))
         .select(

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshline.config import MIB
-from threshline.functions.columns import Names, as_list
 
 BROADCAST_LIMIT_BYTES = 256 * MIB
 
@@ -26,23 +25,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def _join_on_keys(rows: DataFrame, listed: DataFrame, keys: Names, how: str) -> DataFrame:
-    same: list[Column] = [
-        F.col(f"rows.{name}").eqNullSafe(F.col(f"listed.{name}")) for name in as_list(keys)
-    ]
-    return rows.alias("rows").join(listed.alias("listed"), same, how)
-
-
-def without_keys(rows: DataFrame, listed: DataFrame, keys: Names) -> DataFrame:
-    """The rows whose key is not in ``listed``. Null equals null."""
-    return _join_on_keys(rows, listed, keys, "left_anti")
-
-
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare a later join from shuffling rows that cannot match the keys in ``wanted``.
+    """Spare a later shuffle the rows that cannot match the keys in ``wanted``. Null equals null.
 
-    If the keys are too many to broadcast, all rows are returned and that join does the work.
+    If the keys are too many to broadcast, all rows are returned and that shuffle does the work.
     """
     if not fits_broadcast(wanted):
         return rows
-    return _join_on_keys(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns]
+    return rows.alias("rows").join(F.broadcast(wanted).alias("wanted"), same, "left_semi")

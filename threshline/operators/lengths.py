@@ -1,6 +1,6 @@
 """Reports on the ``total_tokens`` column of a table.
 
-Exact medians and histograms work on how often each length occurs. That table is tiny: it takes
+Quantiles and histograms work on how often each length occurs. That table is tiny: it takes
 about n*n/2 words to have n different lengths.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshline.config import MAX_TOKENS, MIN_TOKENS, SPLITS
@@ -109,17 +109,23 @@ def length_limit_sweep(
     return one_row_each(df, "max_tokens", upper_limits, outcome)
 
 
-def approx_token_quantiles(
-    df: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
-) -> DataFrame:
-    """Per percentile, a length whose rank is off by at most one part in ``accuracy``."""
-    shares = [percentile / 100 for percentile in percentiles]
-    sketch = df.agg(F.percentile_approx("total_tokens", shares, accuracy).alias("lengths"))
-    rows = [
-        F.struct(F.lit(percentile).alias("pct"), F.get("lengths", place).alias("tokens"))
-        for place, percentile in enumerate(percentiles)
-    ]
-    return sketch.select(F.inline(F.array(*rows)))
+def token_quantiles(df: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Per percentile, the least length that so large a share of the rows does not exceed.
+
+    Counting is exact, and cheaper than a quantile sketch, whose parts all merge in one task.
+    """
+    counted = length_frequencies(df).withColumns(
+        {
+            "up_to": F.sum("n_rows").over(Window.orderBy("total_tokens")),
+            "in_all": F.sum("n_rows").over(Window.partitionBy()),
+        }
+    )
+
+    def quantile(percentile: int) -> dict[str, Column]:
+        reached = 100 * F.col("up_to") >= percentile * F.col("in_all")
+        return {"tokens": F.min(F.when(reached, F.col("total_tokens")))}
+
+    return one_row_each(counted, "pct", percentiles, quantile)
 
 
 def split_length_profile(

@@ -8,13 +8,15 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from threshline.functions.columns import as_column
+
 Label = TypeVar("Label")
 
 
 def total(values: Column | str, where: Column | None = None) -> Column:
     """The sum of the values in rows that meet ``where``; 0, not null, if there are none."""
-    values = F.col(values) if isinstance(values, str) else values
-    return F.coalesce(F.sum(values if where is None else F.when(where, values)), F.lit(0))
+    counted = values if where is None else F.when(where, as_column(values))
+    return F.coalesce(F.sum(counted), F.lit(0))
 
 
 def count_written(df: DataFrame, write: Callable[[DataFrame], None]) -> int:

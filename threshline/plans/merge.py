@@ -19,7 +19,7 @@ from threshline.config import ARRIVAL_ORDER, REPRODUCIBLE, PrepareConfig
 from threshline.functions.columns import Names, as_list
 from threshline.functions.text import strip
 from threshline.operators.cleaning import apply_template, drop_null_text, project_output
-from threshline.operators.joins import prefilter, without_keys
+from threshline.operators.joins import prefilter
 from threshline.operators.preparation import in_token_range, survivors
 from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
@@ -31,16 +31,15 @@ _INCREMENT = "increment="
 _SETTINGS = "_settings.json"
 
 
-def _claims(records: DataFrame, config: PrepareConfig) -> DataFrame:
-    """The survivor of each key that has one, with its trimmed text if the length is usable."""
-    text = F.when(in_token_range(config), strip("text", config.whitespace)).alias("text")
-    claimed = survivors(records, config).where(F.isnotnull("total_tokens"))
-    return claimed.select(*config.keys, *config.carry, text, "total_tokens")
-
-
-def _write_increment(claims: DataFrame, path: str, config: PrepareConfig) -> int:
-    """Write claims as rows of the table and return their number."""
-    rows = project_output(apply_template(claims, config.template), [*config.keys, *config.carry])
+def _write_increment(per_key: DataFrame, path: str, config: PrepareConfig) -> int:
+    """Write a row for each key of a :func:`survivors` table that has one; return their number."""
+    text = F.when(in_token_range(config), strip("text", config.whitespace))
+    rows = (
+        per_key.where(F.isnotnull("total_tokens"))
+        .withColumn("text", text)
+        .transform(apply_template, config.template)
+        .transform(project_output, [*config.keys, *config.carry])
+    )
     return count_written(rows, lambda counted: counted.write.parquet(path))
 
 
@@ -48,14 +47,22 @@ def create_prepared_table(
     records: DataFrame, table: str, config: PrepareConfig = REPRODUCIBLE
 ) -> int:
     """Prepare a corpus into a table, in place of any earlier one. Returns the keys seen."""
-    spark, claims = records.sparkSession, _claims(records, config)
+    spark, per_key = records.sparkSession, survivors(records, config)
     with replacing(spark, table) as staged:
-        n_keys = _write_increment(claims, fs.join(staged, f"{_INCREMENT}0"), config)
+        n_keys = _write_increment(per_key, fs.join(staged, f"{_INCREMENT}0"), config)
         fs.write_json(spark, fs.join(staged, _SETTINGS), [asdict(config)])
     log.info("Created %s with %d keys", table, n_keys)
     return n_keys
 
 
+def _unseen_survivors(delivery: DataFrame, stored: DataFrame, config: PrepareConfig) -> DataFrame:
+    """Stored keys join the delivery's own grouping as marks, so its texts are shuffled only once."""
+    seen = prefilter(stored.select(*config.keys), delivery.select(*config.keys).distinct())
+    marked = delivery.unionByName(seen.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
+    per_key = survivors(marked, config, also=[F.count("_seen").alias("_marks")])
+    return per_key.where(F.col("_marks") == 0)
+
+
 def merge_delivery(delivery: DataFrame, table: str, order_by: Names = ARRIVAL_ORDER) -> int:
     """Add the delivery's records whose key the table has never seen. Returns the keys added.
 
@@ -66,9 +73,7 @@ def merge_delivery(delivery: DataFrame, table: str, order_by: Names = ARRIVAL_OR
     spark = delivery.sparkSession
     saved = PrepareConfig.from_json(fs.read_json(spark, fs.join(table, _SETTINGS)))
     config = replace(saved, order_by=tuple(as_list(order_by)))
-    stored = spark.read.parquet(table).select(*config.keys)
-    seen = prefilter(stored, delivery.select(*config.keys).distinct())
-    new = without_keys(_claims(delivery, config), seen, config.keys)
+    new = _unseen_survivors(delivery, spark.read.parquet(table), config)
 
     names = [name for name in fs.child_names(spark, table) if name.startswith(_INCREMENT)]
     name = f"{_INCREMENT}{max(int(name.removeprefix(_INCREMENT)) for name in names) + 1}"

@@ -60,8 +60,8 @@ def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_token_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate percentiles of the non-blank posts' lengths, to choose the token limits."""
-    return lengths.approx_token_quantiles(estimate_tokens(_posts(spark, sf_dir)))
+    """Find percentiles of the non-blank posts' lengths, to choose the token limits."""
+    return lengths.token_quantiles(estimate_tokens(_posts(spark, sf_dir)))
 
 
 def token_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

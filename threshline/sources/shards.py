@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threshline.config import SHARD_BYTES
 from threshline.operators.joins import fits_broadcast
 from threshline.operators.ordering import with_offset
+from threshline.session import shuffle_partitions
 from threshline.sources import filesystem as fs
 from threshline.sources.jsonl import jsonl_writer
 from threshline.sources.publishing import replacing_children
@@ -54,7 +55,7 @@ def write_shards(
 
     Each shard is one file in a folder ``shards/shard=<number>``. Read in the order of their names,
     they give all lines in order. Offsets are worked out on sizes alone, so the texts are shuffled
-    only to reach the task that writes their shard.
+    only to reach the task that writes their shard. Shards are dealt to tasks in turn.
     """
     spark = df.sparkSession
     index = shard_index(df, order_by, target_bytes)
@@ -63,8 +64,8 @@ def write_shards(
         stored = spark.read.schema(index.schema).parquet(fs.join(staging, INDEX))
         ordered = (
             _with_shard(df, stored, order_by)
+            .repartitionById(shuffle_partitions(spark), F.col("shard").cast("int"))
             .withColumn("shard", F.lpad(F.col("shard").cast("string"), 12, "0"))
-            .repartition("shard")
             .sortWithinPartitions("shard", order_by)
             .drop(order_by)
         )

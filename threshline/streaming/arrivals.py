@@ -42,7 +42,7 @@ def backfill(
     spark = records.sparkSession
     moment = F.unix_micros("arrived_at")
     shares = [(number + 1) / deliveries for number in range(deliveries)]
-    ends = records.agg(F.percentile_approx(moment, shares)).first()[0] or []
+    ends = records.agg(F.percentile_approx(moment, shares, accuracy=100)).first()[0] or []
     delivery = sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0))
     names = [str(number) for number in range(deliveries)]
 
