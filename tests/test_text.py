@@ -1,5 +1,6 @@
 """White space, word counts, cuts and prompts."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,23 +9,24 @@ from tests import by_hand
 from tests.comparing import rows_of
 from threshline import Template
 from threshline.functions import text
+from threshline.functions.words import UNICODE_WHITESPACE, count_words, split_words
 from threshline.operators import cleaning
 from threshline.operators.evaluation import extract_completion
 
 LOOK_ALIKES = "\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NO-BREAK SPACE}\N{MONGOLIAN VOWEL SEPARATOR}"
-TEXTS = st.text(st.sampled_from(text.UNICODE_WHITESPACE + LOOK_ALIKES + "   aaabé🎉\x00"))
+TEXTS = st.text(st.sampled_from(UNICODE_WHITESPACE + LOOK_ALIKES + "   aaabé🎉\x00"))
 
 
 def test_there_are_29_white_space_characters():
     everywhere = "".join(filter(str.isspace, map(chr, range(0x110000))))
-    assert text.UNICODE_WHITESPACE == everywhere
+    assert UNICODE_WHITESPACE == everywhere
     assert len(everywhere) == 29
 
 
 def test_exactly_those_characters_separate_words(frame):
     rows = [(code, f"a{chr(code)}b") for code in [*range(0x3100), 0xFEFF, 0x1F389]]
     separated = frame(rows, "code int, text string").where(text.word_count("text", "unicode") == 2)
-    assert [chr(code) for (code,) in rows_of(separated, "code")] == list(text.UNICODE_WHITESPACE)
+    assert [chr(code) for (code,) in rows_of(separated, "code")] == list(UNICODE_WHITESPACE)
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -48,6 +50,15 @@ def test_expressions_agree_with_python_strings(frame, texts):
         ]
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(TEXTS | st.text() | st.none(), max_size=6), st.integers(0, 2))
+def test_words_of_any_batch_are_those_of_python(texts, skipped):
+    batch, texts = pa.array(texts, pa.string())[skipped:], texts[skipped:]
+    found = [[word.rstrip() for word in words] for words in split_words(batch).to_pylist()]
+    assert found == [(value or "").split() for value in texts]
+    assert count_words(batch).to_pylist() == [None if t is None else len(t.split()) for t in texts]
+
+
 @pytest.mark.parametrize("whitespace", ["space", "unicode"])
 def test_cleaning_twice_changes_nothing(edge_records, whitespace):
     once = cleaning.clean_texts(edge_records, whitespace)

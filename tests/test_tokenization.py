@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests import by_hand
 from tests.comparing import in_order, rows_of, table_rows
 from tests.made_up import MERGES, TEXTS, VOCABULARY
+from threshline.functions import subwords
 from threshline.functions.subwords import BatchEncoder
 from threshline.operators import tokenization
 from threshline.operators.tokenization import (
@@ -46,6 +47,15 @@ def test_encoder_splits_on_white_space_and_nothing_else():
     assert found.field("n_words").to_pylist() == [1 + c.isspace() for c in characters]
 
 
+@pytest.mark.parametrize("memory", [0, 40, 2**20])
+def test_earlier_batches_do_not_change_later_ones(monkeypatch, memory):
+    monkeypatch.setattr(subwords, "_REMEMBERED_BYTES", memory)
+    encoder, expected = BatchEncoder(MERGES, VOCABULARY), by_hand.Tokenizer(MERGES, VOCABULARY)
+    for batch in (["abc aa"], [], [None, " "], ["aa\nbc abc", "b"], TEXTS, ["c bc aa"], TEXTS[::-1]):
+        found = encoder.encode(pa.array(batch, pa.string()), 10**6).field("input_ids").tolist()
+        assert found == [expected.ids(text or "") for text in batch]
+
+
 def test_bytes_behind_the_last_text_do_not_matter():
     # The second value is deliberately not UTF-8; it only fills the memory behind the first.
     texts = pa.array([b"a b\n", b"\xff\xff"]).slice(0, 1).view(pa.string())

@@ -25,6 +25,9 @@ _WORD_END = " "
 # The tokenizer's cost is mostly per string, so it is handed this many words in each.
 _WORDS_PER_RUN = 32
 
+# An encoder remembers the pieces of about half a million words, and then starts afresh.
+_REMEMBERED_BYTES = 8 * 2**20
+
 # What an encoder tells about each text.
 _ENCODED = pa.struct(
     {"n_words": pa.int64(), "n_pieces": pa.int64(), "input_ids": pa.list_(pa.int64())}
@@ -43,11 +46,11 @@ class _CodedBatch(NamedTuple):
     word_bounds: np.ndarray
     piece_bounds: np.ndarray
     words: np.ndarray
-    sizes: np.ndarray
-    pieces: np.ndarray
+    pieces: pa.ListArray
 
     def list_per_text(self, per_piece: np.ndarray) -> pa.ListArray:
-        by_word = pa.ListArray.from_arrays(_offsets(self.sizes), per_piece)
+        """Put a value in place of each piece, and spell out the texts with them."""
+        by_word = pa.ListArray.from_arrays(self.pieces.offsets, per_piece)
         return pa.ListArray.from_arrays(self.piece_bounds, by_word.take(self.words).flatten())
 
 
@@ -66,40 +69,59 @@ class BatchEncoder:
         self._word_end = numbers[_WORD_END]
         known = [vocabulary.get(piece, UNKNOWN_ID) for piece in self._pieces[1:]]
         self._token_ids = np.array([UNKNOWN_ID, *known], np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.string())
+        self._known_pieces = pa.array([], pa.list_(pa.int32()))
 
-    def _pieces_of(self, words: pa.Array) -> np.ndarray:
-        """The numbers of all words' pieces in a row, with a word end after each word."""
+    def _apply_merges(self, words: pa.Array) -> pa.ListArray:
+        """Per word, the numbers of its pieces."""
         bounds = np.append(np.arange(0, len(words), _WORDS_PER_RUN), len(words))
-        runs = pc.binary_join(pa.ListArray.from_arrays(bounds, words.cast(pa.string())), _WORD_END)
+        runs = pc.binary_join(pa.ListArray.from_arrays(bounds, words), _WORD_END)
         encoded = self._model.encode_batch_fast([run + _WORD_END for run in runs.to_pylist()])
-        return np.fromiter(chain.from_iterable(run.ids for run in encoded), np.int32)
+        pieces = np.fromiter(chain.from_iterable(run.ids for run in encoded), np.int32)
+        is_end = pieces == self._word_end
+        sizes = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+        return pa.ListArray.from_arrays(_offsets(sizes), pieces[~is_end])
+
+    def _pieces_of(self, words: pa.Array) -> pa.ListArray:
+        """As :meth:`_apply_merges`, which only words that no earlier batch held go through."""
+        if self._known_words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        n_known = len(self._known_words)
+        # A dictionary lists values in the order of their first appearance.
+        coded = pa.concat_arrays([self._known_words, words.cast(pa.string())]).dictionary_encode()
+        learned = self._apply_merges(coded.dictionary[n_known:])
+        self._known_words = coded.dictionary
+        self._known_pieces = pa.concat_arrays([self._known_pieces, learned])
+        return self._known_pieces.take(coded.indices[n_known:])
 
     def _code(self, texts: pa.Array) -> _CodedBatch:
-        """Words repeat, so each different word of the batch is encoded only once."""
+        """Words repeat, so each different word of the batch is looked up only once."""
         split = split_words(texts)
-        words = split.values.dictionary_encode()
-        pieces = self._pieces_of(pc.utf8_rtrim_whitespace(words.dictionary))
-        is_end = pieces == self._word_end
-        sizes = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
-        word_bounds, indices = split.offsets.to_numpy(), words.indices.to_numpy()
-        piece_bounds = _offsets(sizes.take(indices))[word_bounds]
-        return _CodedBatch(word_bounds, piece_bounds, indices, sizes, pieces[~is_end])
+        coded = split.values.dictionary_encode()
+        pieces = self._pieces_of(pc.utf8_rtrim_whitespace(coded.dictionary))
+        word_bounds, words = split.offsets.to_numpy(), coded.indices.to_numpy()
+        piece_bounds = _offsets(pieces.value_lengths().to_numpy().take(words))[word_bounds]
+        return _CodedBatch(word_bounds, piece_bounds, words, pieces)
 
     def encode(self, texts: pa.Array, max_length: int) -> pa.StructArray:
         """Per text: its numbers of words and of pieces, and its first ``max_length`` ids."""
         coded = self._code(texts)
         if max_length:
-            ids = pc.list_slice(coded.list_per_text(self._token_ids[coded.pieces]), 0, max_length)
+            all_ids = coded.list_per_text(self._token_ids[coded.pieces.values.to_numpy()])
+            ids = pc.list_slice(all_ids, 0, max_length)
         else:
             ids = pa.repeat(pa.scalar([], pa.list_(pa.int64())), len(texts))
         counts = [np.diff(coded.word_bounds), np.diff(coded.piece_bounds)]
         return pa.StructArray.from_arrays([*counts, ids], fields=_ENCODED)
 
     def symbols(self, texts: pa.Array) -> pa.ListArray:
-        """Per text, its pieces as places in :meth:`spellings`, which unlike ids keep word starts."""
+        """Per text, its pieces as places in :meth:`spellings`; unlike ids, these mark word starts."""
         coded = self._code(texts)
-        symbols = 2 * coded.pieces
-        symbols[_offsets(coded.sizes)[:-1][coded.sizes > 0]] += 1
+        symbols = 2 * coded.pieces.values.to_numpy()
+        symbols[coded.pieces.offsets.to_numpy()[:-1]] += 1
         return coded.list_per_text(symbols)
 
     def spellings(self) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,16 +16,27 @@ from threshline.functions.subwords import BatchEncoder
 BOUNDARY = -1
 
 
-def count_batch(batch: pa.RecordBatch, encoder: BatchEncoder) -> pa.Table:
+def _count_pairs(texts: pa.ListArray) -> dict[str, np.ndarray]:
+    """Lay the texts' symbols end to end, with a boundary around each, and count the neighbours."""
+    chained = np.insert(texts.values.to_numpy(), texts.offsets.to_numpy(), BOUNDARY)
+    # Two 32-bit symbols side by side can be counted as one 64-bit number.
+    packed = np.column_stack([chained[:-1], chained[1:]]).view(np.int64)
+    pairs, weights = np.unique(packed, return_counts=True)
+    previous, symbol = pairs.view(np.int32).reshape(-1, 2).T
+    return {"previous": previous, "symbol": symbol, "weight": weights}
+
+
+def count_batch(batch: pa.RecordBatch, encoder: BatchEncoder) -> Iterator[pa.RecordBatch]:
     """Count the ``previous`` and ``symbol`` pairs in ``text``, within the batch's other columns."""
-    lists = encoder.symbols(batch["text"])
-    bounds, symbols = lists.offsets.to_numpy(), lists.values.to_numpy()
-    rows = np.repeat(np.arange(len(lists)), np.diff(bounds) + 1)
-    pairs = {name: batch[name].take(rows) for name in batch.schema.names if name != "text"}
-    pairs["previous"] = np.insert(symbols, bounds[:-1], BOUNDARY)
-    pairs["symbol"] = np.insert(symbols, bounds[1:], BOUNDARY)
-    counted = pa.table(pairs).group_by(list(pairs), use_threads=False).aggregate([([], "count_all")])
-    return counted.select([*pairs, "count_all"]).rename_columns([*pairs, "weight"])
+    by = [name for name in batch.schema.names if name != "text"]
+    if not by:
+        yield pa.record_batch(_count_pairs(encoder.symbols(batch["text"])))
+        return
+    groups = pa.table(batch).group_by(by, use_threads=False).aggregate([("text", "list")])
+    for row, texts in enumerate(groups["text_list"]):
+        counts = _count_pairs(encoder.symbols(texts.values))
+        labels = {name: pa.repeat(groups[name][row], len(counts["weight"])) for name in by}
+        yield pa.record_batch(labels | counts)
 
 
 @dataclass(frozen=True)

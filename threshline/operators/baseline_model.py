@@ -33,7 +33,7 @@ def count_pairs(texts: DataFrame, tokenizer: SubwordTokenizer, *by: str) -> Data
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = new_encoder()
         for batch in batches:
-            yield from count_batch(batch, encoder).to_batches()
+            yield from count_batch(batch, encoder)
 
     source = drop_blank_text(texts, whitespace="unicode").select(*by, "text")
     counted = T.StructType.fromDDL("previous int, symbol int, weight bigint")
