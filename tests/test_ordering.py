@@ -8,13 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from threshline.operators.ordering import (
-    find_cutoffs,
-    preview,
-    seeded_shuffle,
-    take_first,
-    with_offset,
-)
+from threshline.operators.caps import find_cutoffs, preview, take_first
+from threshline.operators.ordering import seeded_shuffle, with_offset
 
 # Dense runs, wide gaps and both ends of the 64-bit range.
 POSITIONS = sorted(
@@ -56,6 +51,8 @@ def test_unusable_caps_and_orders_are_refused(frame):
     rows = frame([(1, "a"), (None, "b")], "seq bigint, id string")
     with pytest.raises(ValueError, match="null"):
         take_first(rows, 1)
+    with pytest.raises(ValueError, match="null"):
+        with_offset(rows, "seq", "seq", "offset")
     with pytest.raises(TypeError, match="integer"):
         take_first(rows, 1, "id")
     with pytest.raises(ValueError, match="negative"):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import final_plan
 from threshline import PrepareConfig
+from threshline.operators.caps import take_first
 from threshline.operators.evaluation import latest_responses
-from threshline.operators.ordering import take_first
 from threshline.operators.preparation import prepare_corpus, survivors
 from threshline.queries import available_queries
 from threshline.sources.tables import read_table

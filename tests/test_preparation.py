@@ -126,3 +126,7 @@ def test_senseless_settings_are_refused(wrong):
 
 def test_settings_survive_json():
     assert PrepareConfig.from_json(json.loads(json.dumps(asdict(ORDERED)))) == ORDERED
+
+
+def test_columns_may_be_named_by_a_string_or_a_list():
+    assert PrepareConfig(keys="id", order_by=["created", "text"]) == LANDED

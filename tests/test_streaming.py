@@ -1,6 +1,7 @@
 """Streaming jobs across batches, restarts and crashes. The arrivals are made up for the tests."""
 
 import os
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import json_objects, rows_of
 from tests.made_up import MIDNIGHT, words, write_table
-from threshline import PrepareConfig
+from threshline import ARRIVING, PrepareConfig
 from threshline.sources import filesystem as fs
 from threshline.streaming.arrivals import read_arrivals
 from threshline.streaming.batches import read_progress
@@ -123,6 +124,14 @@ def test_one_run_takes_waiting_files_oldest_first(pipe):
     assert len(json_objects(pipe.out / "progress")) == 2
 
 
+def test_a_stream_resumes_only_with_the_settings_that_it_began_with(pipe):
+    config = replace(ARRIVING, whitespace="unicode")
+    pipe.deliver([(1, 1, "a", words(8, "\n"))])
+    assert rows_of(pipe.run(prepare_stream, config=config), "total_tokens") == [(10,)]
+    with pytest.raises(ValueError, match="other settings"):
+        pipe.run(prepare_stream, config=replace(config, seed=1))
+
+
 def test_a_stream_cannot_be_split_exactly(pipe):
     pipe.deliver(FIRST)
     with pytest.raises(ValueError, match="whole corpus"):

@@ -96,12 +96,7 @@ def _command(name: str, *arguments: str) -> Callable[[Job], Job]:
 def _settings(preset: PrepareConfig, args: Namespace) -> PrepareConfig:
     """The preset, changed by the options that were given."""
     given = {field.name: getattr(args, field.name, None) for field in fields(preset)}
-    changes = {
-        name: tuple(value) if isinstance(value, list) else value
-        for name, value in given.items()
-        if value is not None
-    }
-    return replace(preset, **changes)
+    return replace(preset, **{name: value for name, value in given.items() if value is not None})
 
 
 def _cap(args: Namespace, default: int) -> int:

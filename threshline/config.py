@@ -103,6 +103,9 @@ class PrepareConfig:
     seed: int = SEED
 
     def __post_init__(self) -> None:
+        for name in ("keys", "order_by", "carry", "split_on", "weights"):
+            given = getattr(self, name)
+            object.__setattr__(self, name, (given,) if isinstance(given, str) else tuple(given))
         if not self.keys:
             raise ValueError("keys must name at least one column")
         columns = [*self.keys, *self.carry, "text"]
@@ -125,8 +128,7 @@ class PrepareConfig:
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> PrepareConfig:
         """Restore settings from the JSON form of ``dataclasses.asdict``."""
-        tuples = {name: tuple(value) for name, value in saved.items() if isinstance(value, list)}
-        return cls(**{**saved, **tuples, "template": Template(**saved["template"])})
+        return cls(**{**saved, "template": Template(**saved["template"])})
 
     @property
     def split_key(self) -> tuple[str, ...]:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 Names = str | Sequence[str]
 
@@ -20,6 +21,18 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_integer(df: DataFrame, name: str) -> Column:
+    """An integer, date or timestamp column as a 64-bit number that sorts the same way."""
+    kind = df.schema[name].dataType
+    if isinstance(kind, T.IntegralType):
+        return F.col(name).cast("bigint")
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(name)
+    if isinstance(kind, T.DateType):
+        return F.unix_date(name).cast("bigint")
+    raise TypeError(f"{name} must be an integer, date or timestamp, not {kind.simpleString()}")
+
+
 def nulls_last(names: Names) -> list[Column]:
     """Fields of a struct that sorts by the named columns, with nulls after all values."""
     return [

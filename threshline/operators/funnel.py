@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from threshline.config import ORDERED, RECORD_CAP, REPRODUCIBLE, SPLITS, PrepareConfig
 from threshline.functions.hashing import uniform_draw
+from threshline.operators.caps import find_cutoffs
 from threshline.operators.cleaning import normalize_text
-from threshline.operators.ordering import find_cutoffs
 from threshline.operators.preparation import (
     in_token_range,
     record_tokens,

@@ -1,26 +1,21 @@
-"""Operators that depend on a global order, without a global sort or a single-task window.
+"""Running totals and ranks over a global order, without a global sort or a single-task window.
 
-They all cut the order into a bounded number of ranges, measure the ranges with one aggregation, and
-leave the rows to work on their own range.
+The order is cut into a bounded number of blocks. One aggregation measures the blocks, and each row
+adds what lies before its block to what a window finds within it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import accumulate
-from typing import NamedTuple
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from threshline.config import RECORD_CAP, SEED
-from threshline.functions.columns import Names, as_list
+from threshline.config import SEED
+from threshline.functions.columns import Names, as_integer, as_list
 from threshline.functions.hashing import leading_number, seeded_digest
 from threshline.session import shuffle_partitions
 
-# A pass cuts a range into about 2**12 parts, which bounds what it collects or broadcasts.
+# A running total collects and broadcasts the totals of about 2**12 blocks at most.
 _FAN_OUT_BITS = 12
 
 # One window of a running total covers at most 2**20 different keys.
@@ -30,137 +25,6 @@ _WINDOW_BITS = 20
 _MAX_SHUFFLE_BITS = 18
 
 
-class _Range(NamedTuple):
-    low: int
-    high: int
-    n_rows: int
-
-
-class Cutoff(NamedTuple):
-    """The key at some rank, and how many rows have a smaller and an equal key."""
-
-    value: int
-    n_below: int
-    n_equal: int
-
-
-def _as_integer(df: DataFrame, name: str) -> Column:
-    kind = df.schema[name].dataType
-    if isinstance(kind, T.IntegralType):
-        return F.col(name).cast("bigint")
-    if isinstance(kind, T.TimestampType):
-        return F.unix_micros(name)
-    if isinstance(kind, T.DateType):
-        return F.unix_date(name).cast("bigint")
-    raise TypeError(f"{name} must be an integer, date or timestamp, not {kind.simpleString()}")
-
-
-def _whole_range(df: DataFrame, key: Column) -> _Range:
-    low, high, n_keys, n_rows = df.agg(F.min(key), F.max(key), F.count(key), F.count("*")).first()
-    if n_keys < n_rows:
-        raise ValueError(f"{n_rows - n_keys:,} rows have no place in the order: their key is null")
-    return _Range(low or 0, high or 0, n_rows)
-
-
-def _part_bits(width: int) -> int:
-    """How many low bits of a key to ignore so that ``width`` values fall into few enough parts."""
-    return max(width.bit_length() - _FAN_OUT_BITS, 0)
-
-
-def _subdivide(df: DataFrame, key: Column, ranges: Iterable[_Range]) -> list[_Range]:
-    """Cut disjoint ranges into their non-empty parts. The scan reads those ranges only."""
-    inside, part_starts = F.lit(False), []
-    for low, high, _ in ranges:
-        bits = _part_bits(high - low)
-        start = F.greatest(F.shiftleft(F.shiftright(key, bits), bits), F.lit(low))
-        part_starts.append(F.when(key.between(low, high), start))
-        inside |= key.between(low, high)
-    parts = df.where(inside).groupBy(F.coalesce(*part_starts))
-    return sorted(_Range(*row[1:]) for row in parts.agg(F.min(key), F.max(key), F.count("*")).collect())
-
-
-def _narrow_down(
-    df: DataFrame, key: Column, ranges: list[_Range], ranks: list[int]
-) -> dict[int, Cutoff]:
-    """Subdivide the ranges that hold the ranks until each is one value: six passes at most."""
-    while True:
-        starts = accumulate((part.n_rows for part in ranges), initial=0)
-        holders = {
-            rank: (part, start)
-            for part, start in zip(ranges, starts)
-            for rank in ranks
-            if start < rank <= start + part.n_rows
-        }
-        wide = {part for part, _ in holders.values() if part.low < part.high}
-        if not wide:
-            return {
-                rank: Cutoff(part.low, start, part.n_rows) for rank, (part, start) in holders.items()
-            }
-        ranges = sorted([*(set(ranges) - wide), *_subdivide(df, key, wide)])
-
-
-def find_cutoffs(df: DataFrame, order_by: str, ranks: Iterable[int]) -> dict[int, Cutoff]:
-    """Find the exact key at each rank, counted from 1. Ranks beyond the last row get no entry."""
-    key = _as_integer(df, order_by)
-    return _narrow_down(df, key, [_whole_range(df, key)], list(ranks))
-
-
-def _cutoff_among_matches(df: DataFrame, key: Column, n: int, where: Column) -> Cutoff | None:
-    """Find the n-th row that meets a condition, testing no more of the corpus than it takes.
-
-    The condition may need wide columns, so it is tried on a stretch at the start, which grows until
-    it holds enough matches or is the whole table.
-    """
-    whole = _whole_range(df, key)
-    if whole.n_rows <= n:
-        return None
-    matches, reach = df.where(where), 2 * n
-    while True:
-        end = _narrow_down(df, key, [whole], [reach]).get(reach)
-        stretch = whole._replace(high=end.value) if end else whole
-        cutoff = _narrow_down(matches, key, _subdivide(matches, key, [stretch]), [n]).get(n)
-        if cutoff or not end:
-            return cutoff
-        reach *= 16
-
-
-def take_first(
-    df: DataFrame, n: int = RECORD_CAP, order_by: Names = "seq", where: Column | None = None
-) -> DataFrame:
-    """Keep the first ``n`` rows by ``order_by``, counting only those that meet ``where``.
-
-    ``orderBy(...).limit(n)`` would send up to ``n`` whole rows of every partition to one task. This
-    finds the key of the n-th row instead and returns a filter, which file scans use to skip data.
-    Order columns are integers, dates or timestamps without nulls. Rows that tie on all of them are
-    interchangeable, so without order columns any ``n`` rows are kept.
-    """
-    if n < 0:
-        raise ValueError(f"the number of rows must not be negative, got {n}")
-    rows = df if where is None else df.where(where)
-    if n == 0 or not as_list(order_by):
-        return rows.limit(n)
-
-    leading, *tie_breakers = as_list(order_by)
-    key = _as_integer(df, leading)
-    if where is None:
-        cutoff = find_cutoffs(df, leading, [n]).get(n)
-    else:
-        cutoff = _cutoff_among_matches(df, key, n, where)
-
-    if cutoff is None:
-        return rows
-    if cutoff.n_below + cutoff.n_equal == n:
-        return rows.where(key <= cutoff.value)
-    ties = take_first(rows.where(key == cutoff.value), n - cutoff.n_below, tie_breakers)
-    return rows.where(key < cutoff.value).unionByName(ties)
-
-
-def preview(df: DataFrame, n: int = 3, width: int = 80, order_by: Names = ()) -> DataFrame:
-    """The first ``n`` rows with their strings cut to ``width`` code points."""
-    cut = {name: F.substring(name, 1, width) for name, kind in df.dtypes if kind == "string"}
-    return take_first(df, n, order_by).withColumns(cut)
-
-
 def _block_starts(totals: DataFrame) -> DataFrame:
     """Turn ``(_block, _total)`` rows, whose number the caller has bounded, into broadcast offsets."""
     table = totals.toArrow().sort_by("_block")
@@ -170,10 +34,11 @@ def _block_starts(totals: DataFrame) -> DataFrame:
 
 
 def _with_offset(df: DataFrame, key: Column, size: str, name: str, width: int) -> DataFrame:
-    bits = min(_part_bits(width), _WINDOW_BITS)
+    surplus_bits = max(width.bit_length() - _FAN_OUT_BITS, 0)
+    bits = min(surplus_bits, _WINDOW_BITS)
     rows = df.withColumn("_block", F.shiftright(key, bits))
     totals = rows.groupBy("_block").agg(F.sum(size).alias("_total"))
-    if bits == _part_bits(width):
+    if bits == surplus_bits:
         starts = _block_starts(totals)
     else:
         blocks = totals.toDF("_key", "_size")
@@ -195,9 +60,11 @@ def with_offset(df: DataFrame, order_by: str, size: str, name: str) -> DataFrame
     rows however unevenly they lie. If the blocks are too many to add up directly, the same method
     is applied to their totals. ``df`` is read once per level, so it should be a stored table.
     """
-    key = _as_integer(df, order_by)
-    whole = _whole_range(df, key)
-    return _with_offset(df, key, size, name, whole.high - whole.low)
+    key = as_integer(df, order_by)
+    low, high, n_null = df.agg(F.min(key), F.max(key), F.count_if(key.isNull())).first()
+    if n_null:
+        raise ValueError(f"{n_null:,} rows have no place in the order: their key is null")
+    return _with_offset(df, key, size, name, 0 if low is None else high - low)
 
 
 def seeded_shuffle(df: DataFrame, key: Names = "seq", seed: int = SEED) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from threshline.config import FEED_LONGER_THAN, FEED_MAX_CHARS, RECORD_CAP
 from threshline.functions.columns import Names
 from threshline.functions.text import is_longer_than
+from threshline.operators.caps import take_first
 from threshline.operators.cleaning import filter_min_chars, truncate_chars
-from threshline.operators.ordering import take_first
 
 
 def select_training_texts(

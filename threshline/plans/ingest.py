@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshline.config import MIB, SHARD_BYTES
+from threshline.operators.caps import take_first
 from threshline.operators.cleaning import project_raw
-from threshline.operators.ordering import take_first
 from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
@@ -76,8 +76,9 @@ def _records_per_piece(upstream: DataFrame, file_format: str, piece_bytes: int)
     if len(files) > _PROBED_FILES:
         probed = files[:: math.ceil(len(files) / _PROBED_FILES)]
         upstream = read_upstream(upstream.sparkSession, list(map(unquote, probed)), file_format)
-    content = F.octet_length(F.concat_ws("", "id", "text", "created"))
-    mean = project_raw(upstream).agg(F.avg(content)).first()[0] or 0
+    records = project_raw(upstream)
+    content = sum(F.zeroifnull(F.octet_length(name)) for name in records.columns)
+    mean = records.agg(F.avg(content)).first()[0] or 0
     return math.ceil(piece_bytes / (mean + len(_EMPTY_LINE)))
 
 

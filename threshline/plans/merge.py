@@ -10,7 +10,7 @@ job at a time may write to a table.
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +24,11 @@ from threshline.operators.preparation import in_token_range, survivors
 from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
 from threshline.sources.publishing import replacing
+from threshline.sources.saved_settings import pin_settings, read_settings
 
 log = logging.getLogger(__name__)
 
 _INCREMENT = "increment="
-_SETTINGS = "_settings.json"
 
 
 def _write_increment(per_key: DataFrame, path: str, config: PrepareConfig) -> int:
@@ -50,7 +50,7 @@ def create_prepared_table(
     spark, per_key = records.sparkSession, survivors(records, config)
     with replacing(spark, table) as staged:
         n_keys = _write_increment(per_key, fs.join(staged, f"{_INCREMENT}0"), config)
-        fs.write_json(spark, fs.join(staged, _SETTINGS), [asdict(config)])
+        pin_settings(spark, staged, config)
     log.info("Created %s with %d keys", table, n_keys)
     return n_keys
 
@@ -71,8 +71,7 @@ def merge_delivery(delivery: DataFrame, table: str, order_by: Names = ARRIVAL_OR
     enough to broadcast.
     """
     spark = delivery.sparkSession
-    saved = PrepareConfig.from_json(fs.read_json(spark, fs.join(table, _SETTINGS)))
-    config = replace(saved, order_by=tuple(as_list(order_by)))
+    config = replace(read_settings(spark, table), order_by=tuple(as_list(order_by)))
     new = _unseen_survivors(delivery, spark.read.parquet(table), config)
 
     names = [name for name in fs.child_names(spark, table) if name.startswith(_INCREMENT)]

@@ -18,9 +18,9 @@ from threshline.config import (
     UNORDERED,
     PrepareConfig,
 )
+from threshline.operators.caps import preview, take_first
 from threshline.operators.cleaning import project_raw
 from threshline.operators.funnel import split_counters, stage_counters
-from threshline.operators.ordering import preview, take_first
 from threshline.operators.preparation import survivors, to_examples
 from threshline.operators.profiling import with_site
 from threshline.plans.counters import Counters

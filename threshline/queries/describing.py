@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from threshline.operators import lengths, profiling
+from threshline.operators.caps import preview
 from threshline.operators.cleaning import estimate_tokens, filter_token_range, project_raw
-from threshline.operators.ordering import preview
 from threshline.operators.preparation import survivor_lengths
 from threshline.queries import sql
 from threshline.sources.tables import read_table

@@ -1,0 +1,27 @@
+"""The settings that an output was begun with, so that it grows by the same rules."""
+
+from __future__ import annotations
+
+from dataclasses import asdict
+
+from pyspark.sql import SparkSession
+
+from threshline.config import PrepareConfig
+from threshline.sources import filesystem as fs
+
+_SETTINGS = "_settings.json"
+
+
+def read_settings(spark: SparkSession, folder: str) -> PrepareConfig:
+    """The settings that :func:`pin_settings` saved in a folder."""
+    return PrepareConfig.from_json(fs.read_json(spark, fs.join(folder, _SETTINGS)))
+
+
+def pin_settings(spark: SparkSession, folder: str, config: PrepareConfig) -> None:
+    """Save the settings in a folder that has none, and refuse any that differ from saved ones."""
+    if not fs.exists(spark, fs.join(folder, _SETTINGS)):
+        with fs.staging_folder(spark, folder) as staging:
+            fs.write_json(spark, fs.join(staging, _SETTINGS), [asdict(config)])
+            fs.move(spark, fs.join(staging, _SETTINGS), fs.join(folder, _SETTINGS))
+    elif (saved := read_settings(spark, folder)) != config:
+        raise ValueError(f"{folder} was begun with other settings: {saved}")

@@ -24,6 +24,7 @@ from threshline.operators.summaries import total
 from threshline.plans.counters import Counters
 from threshline.plans.prepare import stage_examples
 from threshline.sources import filesystem as fs
+from threshline.sources.saved_settings import pin_settings
 from threshline.sources.split_folders import read_splits
 from threshline.streaming.batches import Batch, read_progress, run_batches
 
@@ -79,8 +80,9 @@ def _follow(
             batch.stage_progress(staging, asdict(so_far))
         log.info("After batch %d of %s\n%s", batch.number, destination, so_far.describe())
 
-    chosen = arrivals.sparkSession.conf
-    settings = {name: chosen.get(name, default) for name, default in _LARGE_STATE.items()}
+    spark = arrivals.sparkSession
+    pin_settings(spark, destination, config)
+    settings = {name: spark.conf.get(name, default) for name, default in _LARGE_STATE.items()}
     counted = _with_running_counts(arrivals, config)
     run_batches(counted, destination, handle, every, output_mode="update", settings=settings)
 
