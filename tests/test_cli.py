@@ -63,7 +63,8 @@ def test_from_downloaded_shards_to_token_ids(spark, run, tmp_path, tokenizer_fil
     run("prepare-capped /corpus /dataset --cap 65 --weights 1 0 0")
     run("audit-splits /dataset /audit")
     run("build-split-feed /dataset /feed --tokenizer", tokenizer_file)
-    assert {row["created"] for row in json_objects(tmp_path / "dataset" / "train")} == {"2016-01-12"}
+    train = json_objects(tmp_path / "dataset" / "train")
+    assert {row["created"] for row in train} == {"2016-01-12"}
     assert [row["n_examples"] for row in json_objects(tmp_path / "audit" / "sizes")] == [35, 0, 0]
     lengths = dict(rows_of(spark.read.parquet(str(tmp_path / "feed")), "id", "n_tokens"))
     assert lengths == {str(n): 32 if n < 30 else 42 for n in range(35)}

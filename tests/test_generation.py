@@ -132,7 +132,8 @@ def test_loss_of_a_tuned_model_by_hand(corpus, frame):
 
 
 def test_tuning_lowers_the_held_out_loss(spark, sample_dir):
-    losses = {row[:2]: row.loss for row in evaluating.model_loss_by_split(spark, sample_dir).collect()}
+    report = evaluating.model_loss_by_split(spark, sample_dir)
+    losses = {row[:2]: row.loss for row in report.collect()}
     assert len(losses) == 6
     for split in ("val", "test"):
         assert losses["tuned", "train"] < losses["tuned", split] < losses["base", split] / 2

@@ -164,7 +164,8 @@ def test_merge_adds_unseen_ids_once(
     table = str(tmp_path / "table")
     merge.create_prepared_table(edge_records, table, PrepareConfig(template=Template("<", ">")))
     # Kept before, too short before, null before, only blank before, and new.
-    arrivals = [(n, MIDNIGHT, key, words(9), None) for n, key in enumerate(["1", "2", None, "6", "x"])]
+    keys = ["1", "2", None, "6", "x"]
+    arrivals = [(n, MIDNIGHT, key, words(9), None) for n, key in enumerate(keys)]
     delivery = frame(arrivals, schemas.ARRIVING)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -179,7 +180,12 @@ def test_merge_adds_unseen_ids_once(
 
 @pytest.fixture
 def leaky_splits(frame, tmp_path):
-    rows = [("1", "b", 1, "train"), ("1", "c", 2, "val"), ("1", " ", 3, "test"), ("2", "c", 4, "train")]
+    rows = [
+        ("1", "b", 1, "train"),
+        ("1", "c", 2, "val"),
+        ("1", " ", 3, "test"),
+        ("2", "c", 4, "train"),
+    ]
     write_splits(frame(rows, "id string, text string, n int, split string"), str(tmp_path))
     return str(tmp_path)
 

@@ -84,7 +84,8 @@ def test_each_line_is_parsed_once(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["tokenize_corpus", "tokenize_prepared_examples", "token_estimate_error", "fit_token_factor"]
+    "name",
+    ["tokenize_corpus", "tokenize_prepared_examples", "token_estimate_error", "fit_token_factor"],
 )
 def test_each_text_is_tokenized_once(plan_of, name):
     assert count(plan_of(name), r"encode_subwords\(") == 1

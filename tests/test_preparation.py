@@ -23,7 +23,11 @@ from threshline.sources.tables import read_table
     ("whitespace", "funnel", "kept"),
     [
         ("space", [17, 14, 12, 7], {1: 10, 3: 512, 6: 13, 12: 11, 13: 11, 15: 10, 17: 10}),
-        ("unicode", [17, 13, 11, 8], {1: 10, 3: 512, 6: 13, 11: 10, 13: 10, 14: 10, 15: 10, 17: 10}),
+        (
+            "unicode",
+            [17, 13, 11, 8],
+            {1: 10, 3: 512, 6: 13, 11: 10, 13: 10, 14: 10, 15: 10, 17: 10},
+        ),
     ],
 )
 def test_edge_records(edge_records, whitespace, funnel, kept):

@@ -1,7 +1,5 @@
 """Strict reading of JSON Lines. The lines, damaged or not, are made up for these tests."""
 
-import json
-
 from tests import by_hand
 from tests.comparing import data_files, json_objects, rows_of
 from tests.made_up import LINES

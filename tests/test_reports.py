@@ -109,8 +109,8 @@ def test_distinct_counts_are_exact_for_small_sites(spark, data_dir):
         if by_hand.tokens(post["text"]):
             groups["all", None].append(post)
             groups["site", (post["metadata"] or {}).get("site")].append(post)
-    found = {row[:2]: row[2:] for row in rows_of(describing.approx_distinct_counts(spark, data_dir))}
-    assert found == {
+    found = rows_of(describing.approx_distinct_counts(spark, data_dir))
+    assert {row[:2]: row[2:] for row in found} == {
         group: (len(posts), len({p["id"] for p in posts}), len({p["text"] for p in posts}))
         for group, posts in groups.items()
     }

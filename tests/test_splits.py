@@ -1,7 +1,5 @@
 """Dealing rows into train, val and test."""
 
-from collections import Counter
-
 import pytest
 
 from tests.comparing import assert_near_80_10_10, in_order, rows_of, table_rows

@@ -82,7 +82,8 @@ def pipe(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("after", ["raw", "progress"])
 def test_no_record_lands_twice(pipe, after):
     assert pipe.run_with_crash(ingest_stream, after).count() == 10
-    assert [list(line) for line in json_objects(pipe.out / "raw")] == [["id", "text", "created"]] * 10
+    landed = json_objects(pipe.out / "raw")
+    assert [list(line) for line in landed] == [["id", "text", "created"]] * 10
     assert pipe.progress("n_records bigint") == [(10,)]
 
 

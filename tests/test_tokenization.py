@@ -51,7 +51,8 @@ def test_encoder_splits_on_white_space_and_nothing_else():
 def test_earlier_batches_do_not_change_later_ones(monkeypatch, memory):
     monkeypatch.setattr(subwords, "_REMEMBERED_BYTES", memory)
     encoder, expected = BatchEncoder(MERGES, VOCABULARY), by_hand.Tokenizer(MERGES, VOCABULARY)
-    for batch in (["abc aa"], [], [None, " "], ["aa\nbc abc", "b"], TEXTS, ["c bc aa"], TEXTS[::-1]):
+    batches = [["abc aa"], [], [None, " "], ["aa\nbc abc", "b"], TEXTS, ["c bc aa"], TEXTS[::-1]]
+    for batch in batches:
         found = encoder.encode(pa.array(batch, pa.string()), 10**6).field("input_ids").tolist()
         assert found == [expected.ids(text or "") for text in batch]
 
@@ -59,7 +60,8 @@ def test_earlier_batches_do_not_change_later_ones(monkeypatch, memory):
 def test_bytes_behind_the_last_text_do_not_matter():
     # The second value is deliberately not UTF-8; it only fills the memory behind the first.
     texts = pa.array([b"a b\n", b"\xff\xff"]).slice(0, 1).view(pa.string())
-    assert BatchEncoder([], {"a": 1, "b": 2}).encode(texts, 7).field("input_ids").tolist() == [[1, 2]]
+    encoded = BatchEncoder([], {"a": 1, "b": 2}).encode(texts, 7)
+    assert encoded.field("input_ids").tolist() == [[1, 2]]
 
 
 def test_limit_can_fall_inside_a_word(frame):

@@ -33,7 +33,8 @@ def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
 
 def _node(operator: str, inputs: str, output: str, **attributes: int) -> tuple[int, bytes]:
     settings = [(5, _message((1, name), (3, value), (20, 2))) for name, value in attributes.items()]
-    return 1, _message(*[(1, name) for name in inputs.split()], (2, output), (4, operator), *settings)
+    sources = [(1, name) for name in inputs.split()]
+    return 1, _message(*sources, (2, output), (4, operator), *settings)
 
 
 def _constant(name: str, values: np.ndarray) -> tuple[int, bytes]:

@@ -62,7 +62,7 @@ _ARGUMENTS = {
     "--target-mib": dict(type=float, default=config.SHARD_BYTES / config.MIB, help="file size"),
     "--schema": dict(default=schemas.EXAMPLE, help="the fields to keep, as DDL"),
     "--tokenizer": dict(
-        required=True, nargs="+", help="a tokenizer.json, or Parquet tables of merges and vocabulary"
+        required=True, nargs="+", help="a tokenizer.json, or the merge and vocabulary tables"
     ),
     "--every": dict(help='keep running and look for files this often, such as "1 minute"'),
     "--max-files": dict(type=int, help="most files in one batch"),

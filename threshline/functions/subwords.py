@@ -118,7 +118,7 @@ class BatchEncoder:
         return pa.StructArray.from_arrays([*counts, ids], fields=_ENCODED)
 
     def symbols(self, texts: pa.Array) -> pa.ListArray:
-        """Per text, its pieces as places in :meth:`spellings`; unlike ids, these mark word starts."""
+        """Per text, its pieces as places in :meth:`spellings`, which mark where words start."""
         coded = self._code(texts)
         symbols = 2 * coded.pieces.values.to_numpy()
         symbols[coded.pieces.offsets.to_numpy()[:-1]] += 1
@@ -148,8 +148,11 @@ class PretrainedEncoder:
     def encode(self, texts: pa.Array, max_length: int) -> pa.StructArray:
         """As :meth:`BatchEncoder.encode`. Special ids count as pieces and survive the cut."""
         texts = texts.fill_null("")
-        rows = zip(count_words(texts).to_pylist(), texts.to_pylist())
-        return pa.array([(n, *self._pieces_and_ids(text, max_length)) for n, text in rows], _ENCODED)
+        rows = [
+            (n_words, *self._pieces_and_ids(text, max_length))
+            for n_words, text in zip(count_words(texts).to_pylist(), texts.to_pylist())
+        ]
+        return pa.array(rows, _ENCODED)
 
 
 # Tasks receive this module's code with their closure, so executors need not install the package.

@@ -89,11 +89,11 @@ def one_split_per_id(examples: DataFrame) -> DataFrame:
     Within a split the smallest text wins.
     """
     others = [name for name in examples.columns if name not in ("id", "text")]
-    preference = F.array_position(F.lit(list(reversed(SPLITS))), F.col("split")).alias("_preference")
+    preference = F.array_position(F.lit(list(reversed(SPLITS))), F.col("split"))
     return (
         drop_blank_text(examples.where(F.col("split").isin(*SPLITS)))
         .groupBy("id")
-        .agg(F.min(F.struct(preference, "text", *others)).alias("_kept"))
+        .agg(F.min(F.struct(preference.alias("_preference"), "text", *others)).alias("_kept"))
         .select("id", "_kept.*")
         .select(*examples.columns)
     )

@@ -77,9 +77,7 @@ def _narrow_down(
         }
         wide = {part for part, _ in holders.values() if part.low < part.high}
         if not wide:
-            return {
-                rank: Cutoff(part.low, start, part.n_rows) for rank, (part, start) in holders.items()
-            }
+            return {rank: Cutoff(part.low, at, part.n_rows) for rank, (part, at) in holders.items()}
         ranges = sorted([*(set(ranges) - wide), *_subdivide(df, key, wide)])
 
 

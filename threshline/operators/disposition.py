@@ -42,9 +42,9 @@ def record_disposition(records: DataFrame, config: PrepareConfig = REPRODUCIBLE)
     )
     # The claim names every measured column, so that the texts are read only once.
     claim = F.when(~F.col("_no_text"), _claim("total_tokens", config))
+    outcome = _outcome("total_tokens", "_first", config)
     judged = with_key_minimums(measured, config.keys, config.position, _first=claim).withColumn(
-        "outcome",
-        F.when(F.col("_no_text"), "null_text").otherwise(_outcome("total_tokens", "_first", config)),
+        "outcome", F.when(F.col("_no_text"), "null_text").otherwise(outcome)
     )
     displaced_by = F.when(F.col("outcome") == "duplicate", F.col("_first"))
     return judged.select(

@@ -83,9 +83,9 @@ def side_by_side(
     questions: DataFrame, responses: DataFrame, models: Sequence[str] = COMPARED_MODELS
 ) -> DataFrame:
     """Each question with one completion per model, from at most one response of each."""
+    author, text = F.col("model_name"), F.col("completion")
     completions = [
-        F.max(F.when(F.col("model_name") == model, F.col("completion"))).alias(f"{model}_completion")
-        for model in models
+        F.max(F.when(author == model, text)).alias(f"{model}_completion") for model in models
     ]
     answers = extract_completion(responses).groupBy("question_id").agg(*completions)
     asked = questions.select("question_id", F.col("text").alias("question"))

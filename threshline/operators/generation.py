@@ -78,7 +78,8 @@ def _continuation(model: TextModel, sampling: Sampling, seed: Column) -> Column:
                 for at in range(0, len(texts), batch_size)
                 for answer in generate(texts[at : at + batch_size], numbers[at : at + batch_size])
             )
-            yield pa.array([next(answers) if yes else None for yes in asked.to_pylist()], result_type)
+            results = [next(answers) if is_asked else None for is_asked in asked.to_pylist()]
+            yield pa.array(results, result_type)
 
     return continue_prompts("prompt", seed)
 

@@ -26,7 +26,7 @@ _MAX_SHUFFLE_BITS = 18
 
 
 def _block_starts(totals: DataFrame) -> DataFrame:
-    """Turn ``(_block, _total)`` rows, whose number the caller has bounded, into broadcast offsets."""
+    """Turn ``(_block, _total)`` rows, whose number the caller bounds, into broadcast offsets."""
     table = totals.toArrow().sort_by("_block")
     sizes = table["_total"].to_numpy()
     starts = pa.table({"_block": table["_block"], "_start": sizes.cumsum() - sizes})

@@ -1,8 +1,8 @@
 """Strict parsing of a ``line`` column of JSON Lines.
 
-Spark's JSON reader is generous: it spreads a top-level array over several rows, and ignores whatever
-follows the first value of a line, such as a second record whose line feed was lost. For files of
-unknown quality, a line counts here only if it is exactly one complete JSON object.
+Spark's JSON reader is generous: it spreads a top-level array over several rows, and ignores
+whatever follows the first value of a line, such as a second record whose line feed was lost. For
+files of unknown quality, a line counts here only if it is exactly one complete JSON object.
 """
 
 from __future__ import annotations

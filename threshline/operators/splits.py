@@ -56,7 +56,9 @@ def split_exact(
     return seeded_shuffle(rows, key, seed).withColumn("split", _split_at(F.col("position"), *ends))
 
 
-def exact_split_sizes(n_rows: Column, weights: Sequence[float] = SPLIT_WEIGHTS) -> dict[str, Column]:
+def exact_split_sizes(
+    n_rows: Column, weights: Sequence[float] = SPLIT_WEIGHTS
+) -> dict[str, Column]:
     """The sizes that :func:`split_exact` gives to ``n_rows`` rows, by split."""
     train_end, val_end = (
         F.call_function("div", n_rows * share.numerator, F.lit(share.denominator))
@@ -67,5 +69,6 @@ def exact_split_sizes(n_rows: Column, weights: Sequence[float] = SPLIT_WEIGHTS)
 
 def assign_splits(df: DataFrame, config: PrepareConfig) -> DataFrame:
     """Add ``split``, and nothing else, by the method that the settings choose."""
-    method = {"key": split_by_key, "random": split_random, "exact": split_exact}[config.split_method]
-    return method(df, config.split_key, config.weights, config.seed).select(*df.columns, "split")
+    methods = {"key": split_by_key, "random": split_random, "exact": split_exact}
+    dealt = methods[config.split_method](df, config.split_key, config.weights, config.seed)
+    return dealt.select(*df.columns, "split")

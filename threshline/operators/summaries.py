@@ -20,7 +20,7 @@ def total(values: Column | str, where: Column | None = None) -> Column:
 
 
 def count_written(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Run ``write`` on ``df`` and return the number of rows, counted by the tasks that write them."""
+    """Run ``write`` on ``df`` and return the number of rows, as counted by the writing tasks."""
     observed = Observation()
     write(df.observe(observed, F.count("*").alias("n_rows")))
     # Spark drops the observation from a plan that it knows to be empty.

@@ -65,7 +65,9 @@ class SubwordTokenizer(Tokenizer):
     vocabulary: dict[str, int]
 
     @classmethod
-    def from_tables(cls, merges: DataFrame, vocabulary: DataFrame | None = None) -> SubwordTokenizer:
+    def from_tables(
+        cls, merges: DataFrame, vocabulary: DataFrame | None = None
+    ) -> SubwordTokenizer:
         """Load ``(merge_rank, left_token, right_token)`` and ``(token_id, token)`` rows.
 
         The merges alone are enough to count pieces.
@@ -98,9 +100,9 @@ class PretrainedTokenizer(Tokenizer):
 def tokenize_corpus(
     df: DataFrame, tokenizer: Tokenizer, col: str = "text", max_length: int = MAX_TOKENS
 ) -> DataFrame:
-    """Add ``input_ids``, their number ``n_tokens``, and whether the model's limit ``truncated`` them.
+    """Add ``input_ids``, their number ``n_tokens``, and whether the limit ``truncated`` them.
 
-    Rows with a null text are dropped. There is no padding and there are no special ids.
+    Rows with a null text are dropped. There is no padding.
     """
     encoded = F.col("_encoded")
     return (

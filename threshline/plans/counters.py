@@ -34,13 +34,14 @@ class Counters:
 
     def metrics(self) -> list[dict[str, str | int]]:
         """Seven ``metric`` and ``value`` objects."""
-        return [{"metric": metric, "value": getattr(self, name)} for name, metric in METRICS.items()]
+        return [{"metric": METRICS[name], "value": getattr(self, name)} for name in METRICS]
 
     def summary(self) -> list[dict[str, int | None]]:
         """One object with the seven counts and the whole mean, least and greatest length."""
         mean = self.sum_tokens // self.after_deduplication if self.after_deduplication else None
-        lengths = {"mean_tokens": mean, "min_tokens": self.min_tokens, "max_tokens": self.max_tokens}
-        return [{name: getattr(self, name) for name in METRICS} | lengths]
+        known = asdict(self) | {"mean_tokens": mean}
+        fields = [*METRICS, "mean_tokens", "min_tokens", "max_tokens"]
+        return [{name: known[name] for name in fields}]
 
     def describe(self) -> str:
         """The run in a few lines, for a log."""

@@ -52,8 +52,8 @@ def import_corpus(
     Records are numbered in the order in which a single reader would meet them, and are stored as
     Parquet in one pass. Returns their number.
     """
-    reader = spark.read.schema(schemas.DOWNLOADED).options(mode="FAILFAST", recursiveFileLookup=True)
-    posts = with_file_order(reader.load(download, file_format))
+    reader = spark.read.options(mode="FAILFAST", recursiveFileLookup=True)
+    posts = with_file_order(reader.load(download, file_format, schemas.DOWNLOADED))
     with replacing(spark, destination) as staged:
         n_records = count_written(posts, lambda rows: rows.write.parquet(staged))
     log.info("Imported %d records into %s", n_records, destination)

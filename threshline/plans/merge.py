@@ -1,10 +1,10 @@
 """A prepared table that grows with later deliveries.
 
 The table is a series of Parquet folders ``increment=<n>``: 0 for the first corpus, and one more for
-each merge that brought something new. An increment appears through a single rename. It has a row for
-every key first seen in it, without text if the length was unusable, so that a later record cannot
-take that key. The table also records its settings, so that every merge applies the same rules. One
-job at a time may write to a table.
+each merge that brought something new. An increment appears through a single rename. It has a row
+for every key first seen in it, without text if the length was unusable, so that a later record
+cannot take that key. The table also records its settings, so that every merge applies the same
+rules. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def create_prepared_table(
 
 
 def _unseen_survivors(delivery: DataFrame, stored: DataFrame, config: PrepareConfig) -> DataFrame:
-    """Stored keys join the delivery's own grouping as marks, so its texts are shuffled only once."""
+    """Stored keys join the delivery's own grouping as marks, so its texts are shuffled once."""
     seen = prefilter(stored.select(*config.keys), delivery.select(*config.keys).distinct())
     marked = delivery.unionByName(seen.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
     per_key = survivors(marked, config, also=[F.count("_seen").alias("_marks")])

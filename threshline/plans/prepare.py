@@ -96,7 +96,8 @@ def prepare_raw_jsonl(
 
     Settings that order by ``seq`` get the order of the files and their lines.
     """
-    records = read_jsonl_in_order(spark, raw) if "seq" in config.order_by else read_jsonl(spark, raw)
+    read = read_jsonl_in_order if "seq" in config.order_by else read_jsonl
+    records = read(spark, raw)
     log_preview(records)
     return write_prepared(records, destination, config)
 

@@ -15,7 +15,9 @@ from threshline.sources.split_folders import read_splits, stage_splits
 log = logging.getLogger(__name__)
 
 
-def repair_split_folders(spark: SparkSession, root: str, schema: str = schemas.EXAMPLE) -> DataFrame:
+def repair_split_folders(
+    spark: SparkSession, root: str, schema: str = schemas.EXAMPLE
+) -> DataFrame:
     """Rewrite the three folders under ``root`` with one example per id, and return their content.
 
     ``schema`` lists the fields to keep. The new folders are checked before they replace the old.

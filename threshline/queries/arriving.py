@@ -15,7 +15,9 @@ from threshline.streaming.arrivals import backfill
 _FIRST_ARRIVALS = sql.first_records("arriving_posts", order="arrived_at, record_no")
 
 
-def _run(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _run(
+    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
     """Deliver ``arriving_posts`` in several batches, stopping and restarting the job between."""
     posts = read_table(spark, data_dir, "arriving_posts")
     inbox, destination = scratch_path(spark, "inbox"), scratch_path(spark, "streamed")

@@ -58,7 +58,8 @@ def stage_attrition(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STAGE_ATTRITION_SQL = f"""
-SELECT metric AS stage, value AS rows_left, lag(value) OVER (ORDER BY metric) - value AS rows_removed
+SELECT metric AS stage, value AS rows_left,
+       lag(value) OVER (ORDER BY metric) - value AS rows_removed
 FROM ({FUNNEL_STATS_SQL})
 WHERE metric < '05'
 """

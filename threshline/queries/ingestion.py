@@ -54,7 +54,8 @@ FROM (
     SELECT seq, line_bytes,
            CAST(sum(line_bytes) OVER (ORDER BY seq) - line_bytes AS BIGINT) AS byte_offset
     FROM (
-        SELECT seq, strlen(json_object('id', id, 'text', text, 'created', created)) + 1 AS line_bytes
+        SELECT seq,
+               strlen(json_object('id', id, 'text', text, 'created', created)) + 1 AS line_bytes
         FROM upstream_posts
     )
 )

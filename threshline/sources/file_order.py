@@ -33,7 +33,7 @@ def _file_starts(scan: DataFrame) -> DataFrame:
 
 
 def _place_in_file() -> Column:
-    """A block's first byte plus the rows read before; a row takes a byte, so blocks never overlap."""
+    """A block's first byte plus the rows read before. A row takes at least a byte of its block."""
     block, row = F.col("_block"), F.col("_row")
     start, length = block["file_block_start"], block["file_block_length"]
     fits = (row < length) | (start + length == block["file_size"])
@@ -49,11 +49,11 @@ def with_file_order(scan: DataFrame, name: str = "seq") -> DataFrame:
     Positions have gaps. Their order is always the same, but their values depend on how Spark cuts
     the files, so store them before using them in more than one job.
     """
-    blocks = [f"_metadata.{field}" for field in ("file_block_start", "file_block_length", "file_size")]
+    block = ["_metadata.file_block_start", "_metadata.file_block_length", "_metadata.file_size"]
     located = scan.select(
         "*",
         F.regexp_replace("_metadata.file_path", _EMPTY_HOST, "$1:/").alias("_file"),
-        F.struct(*blocks).alias("_block"),
+        F.struct(*block).alias("_block"),
         # The low 33 bits count the rows of the task.
         (F.monotonically_increasing_id() % 2**33).alias("_row"),
     )

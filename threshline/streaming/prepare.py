@@ -88,7 +88,10 @@ def _follow(
 
 
 def prepare_stream(
-    arrivals: DataFrame, destination: str, config: PrepareConfig = ARRIVING, every: str | None = None
+    arrivals: DataFrame,
+    destination: str,
+    config: PrepareConfig = ARRIVING,
+    every: str | None = None,
 ) -> DataFrame:
     """Append the example of each new key to ``train``, ``val`` or ``test``, and return them all."""
     if config.split_method == "exact":
@@ -105,7 +108,10 @@ def prepare_stream(
 
 
 def funnel_stream(
-    arrivals: DataFrame, destination: str, config: PrepareConfig = ARRIVING, every: str | None = None
+    arrivals: DataFrame,
+    destination: str,
+    config: PrepareConfig = ARRIVING,
+    every: str | None = None,
 ) -> DataFrame:
     """Save the stage counts and lengths after every batch, without writing any example.
 
