@@ -40,7 +40,7 @@ class Tokenizer:
     """Joins the best-ranked pair of a word, leftmost first, until none is left."""
 
     def __init__(self, merges: list[tuple[str, str]], vocabulary: dict[str, int]) -> None:
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self.ranks = {pair: merges.index(pair) for pair in merges}
         self.vocabulary = vocabulary
         self.pieces = cache(self._pieces)
 

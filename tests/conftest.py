@@ -15,8 +15,15 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def executor_disk(tmp_path_factory):
+    """Where the session keeps its shuffle files."""
+    return tmp_path_factory.mktemp("executor")
+
+
+@pytest.fixture(scope="session")
+def spark(executor_disk):
     """A local session in which a failed task is tried once more."""
+    os.environ["SPARK_LOCAL_DIRS"] = str(executor_disk)
     session = (
         SparkSession.builder.master("local[4,2]")
         .config("spark.ui.enabled", "false")

@@ -1,15 +1,17 @@
 """The shapes of physical plans that the library relies on at scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import final_plan
+from tests.comparing import final_plan, rows_of
 from threshline import PrepareConfig
 from threshline.operators.caps import take_first
 from threshline.operators.evaluation import latest_responses
 from threshline.operators.preparation import prepare_corpus, survivors
+from threshline.plans import prepare
 from threshline.queries import available_queries
 from threshline.sources.tables import read_table
 
@@ -111,6 +113,23 @@ def test_unicode_preparation_counts_words_once(posts):
     assert count(plan, r"count_words\(") == count(plan, "Exchange") == 1
 
 
+def test_unique_keys_are_prepared_without_a_shuffle(posts, tmp_path, monkeypatch):
+    config = PrepareConfig(keys=("seq",), whitespace="unicode")
+    expected = prepare.write_prepared(posts, str(tmp_path / "grouped"), config)
+    plans, stage_splits = [], prepare.stage_splits
+
+    def note_plan(examples, staging):
+        stage_splits(examples, staging)
+        plans.append(final_plan(examples))
+
+    monkeypatch.setattr(prepare, "stage_splits", note_plan)
+    config = replace(config, keys_are_unique=True)
+    found = prepare.write_prepared(posts, str(tmp_path / "direct"), config)
+    assert count(plans[0], "Exchange") == 0 and count(plans[0], r"count_words\(") == 1
+    assert found.counters == expected.counters
+    assert rows_of(found.examples) == rows_of(expected.examples)
+
+
 def test_responses_meet_their_questions_after_one_shuffle(spark, sample_dir, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     responses = latest_responses(read_table(spark, sample_dir, "model_outputs"))

@@ -24,12 +24,12 @@ from threshline.operators.tokenization import (
 )
 from threshline.queries import feeding
 
-PIECES = st.text("aab🎉 \t", min_size=1, max_size=2)
+PIECES = st.text("aab🎉 \t", max_size=2)
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(
-    merges=st.lists(st.tuples(PIECES, PIECES), unique=True, max_size=40),
+    merges=st.lists(st.tuples(PIECES, PIECES), max_size=40),
     vocabulary=st.dictionaries(PIECES, st.integers(0, 2**40)),
     texts=st.lists(st.text("aaab🎉? \n\t\x1c", max_size=60), min_size=1, max_size=8),
 )
@@ -41,6 +41,11 @@ def test_encoder_follows_any_merge_table(merges, vocabulary, texts):
         assert row == {"n_words": len(text.split()), "n_pieces": len(ids), "input_ids": ids[:7]}
 
 
+def test_a_pair_listed_twice_has_its_better_rank():
+    encoder = BatchEncoder([("a", "b"), ("b", "c"), ("a", "b")], VOCABULARY)
+    assert encoder.encode(pa.array(["abc"]), 7).field("input_ids").tolist() == [[5, 3]]
+
+
 def test_encoder_splits_on_white_space_and_nothing_else():
     characters = [chr(code) for code in range(0x11000) if not 0xD800 <= code < 0xE000]
     found = BatchEncoder([], {}).encode(pa.array([f"a{c}b" for c in characters]), 0)

@@ -74,6 +74,7 @@ class PrepareConfig:
 
     Attributes:
         keys: Columns that identify a record. They are compared exactly, and null equals null.
+        keys_are_unique: A promise that no key repeats, which saves the shuffle that deduplicates.
         order_by: Of the non-blank records of a key, the smallest by these columns survives,
             nulls last. Empty means that any of them may.
         carry: Further columns to keep on the examples.
@@ -90,6 +91,7 @@ class PrepareConfig:
     """
 
     keys: tuple[str, ...] = ("id",)
+    keys_are_unique: bool = False
     order_by: tuple[str, ...] = ("seq",)
     carry: tuple[str, ...] = ()
     whitespace: Whitespace = "space"

@@ -60,7 +60,9 @@ class BatchEncoder:
     def __init__(self, merges: Sequence[tuple[str, str]], vocabulary: Mapping[str, int]) -> None:
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # A pair with white space never occurs in a word, and one listed twice has its better rank.
         merges = [pair for pair in merges if not any(map(str.isspace, "".join(pair)))]
+        merges = list(dict.fromkeys(merges))
         # A merge applies even if the vocabulary lacks its pieces, so pieces get numbers of our own.
         merged = (piece for left, right in merges for piece in (left, right, left + right))
         self._pieces = list(dict.fromkeys([_UNKNOWN_PIECE, _WORD_END, *vocabulary, *merged]))

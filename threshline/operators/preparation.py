@@ -67,6 +67,13 @@ def survivors(
     columns = [*config.carry, "text", "total_tokens"] if with_text else ["total_tokens"]
     if "text" not in config.order_by:
         measured = measured.withColumn("text", F.when(in_token_range(config), F.col("text")))
+    if config.keys_are_unique and not also:
+        return measured.select(
+            *config.keys,
+            F.lit(1).cast("bigint").alias("n_records"),
+            F.isnotnull("total_tokens").cast("bigint").alias("n_non_blank"),
+            *columns,
+        )
     return (
         measured.groupBy(*config.keys)
         .agg(

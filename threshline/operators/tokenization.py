@@ -70,11 +70,11 @@ class SubwordTokenizer(Tokenizer):
     ) -> SubwordTokenizer:
         """Load ``(merge_rank, left_token, right_token)`` and ``(token_id, token)`` rows.
 
-        The merges alone are enough to count pieces.
+        The merges alone are enough to count pieces. A token listed twice has its lower id.
         """
         ranked = sorted(_bounded_rows(merges.select("merge_rank", "left_token", "right_token")))
         ids = [] if vocabulary is None else _bounded_rows(vocabulary.select("token", "token_id"))
-        return cls([(left, right) for _, left, right in ranked], dict(sorted(ids)))
+        return cls([(left, right) for _, left, right in ranked], dict(sorted(ids, reverse=True)))
 
     def encoder_factory(self) -> Callable[[], BatchEncoder]:
         return partial(BatchEncoder, self.merges, self.vocabulary)

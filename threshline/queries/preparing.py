@@ -97,7 +97,7 @@ WHERE {sql.IN_RANGE}
 def prepare_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Prepare another corpus under its own key, carrying language and source along."""
     config = PrepareConfig(
-        keys=("doc_id",), order_by=(), carry=("lang", "source"), whitespace="unicode"
+        keys=("doc_id",), keys_are_unique=True, carry=("lang", "source"), whitespace="unicode"
     )
     documents = read_table(spark, sf_dir, "documents")
     return prepare.write_prepared(documents, scratch_path(spark, "prepared"), config).examples

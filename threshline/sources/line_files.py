@@ -9,8 +9,8 @@ from threshline.config import MIB
 from threshline.operators.joins import fits_broadcast
 from threshline.sources.publishing import replacing
 
-# One file has one writer. Beyond this many lines, about 2 GiB of posts, it is stored in pieces.
-MAX_LINES_PER_FILE = 2**20
+# One file has one writer. Beyond this many lines, about 250 MiB of posts, it is stored in pieces.
+MAX_LINES_PER_FILE = 2**17
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
