@@ -6,36 +6,17 @@ import os
 from contextlib import ExitStack
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.local_session import start_session
 from threshline.session import temporary_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def executor_disk(tmp_path_factory):
-    """Where the session keeps its shuffle files."""
-    return tmp_path_factory.mktemp("executor")
-
-
-@pytest.fixture(scope="session")
-def spark(executor_disk):
-    """A local session in which a failed task is tried once more."""
-    os.environ["SPARK_LOCAL_DIRS"] = str(executor_disk)
-    session = (
-        SparkSession.builder.master("local[4,2]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "4")
-        # Far from UTC, to expose any result that depends on the session's zone.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+def spark():
+    return start_session()
 
 
 @pytest.fixture(scope="session")

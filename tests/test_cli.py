@@ -51,6 +51,15 @@ def test_commands_on_a_landing(run, tmp_path, capsys):
     assert "|created|string" in capsys.readouterr().out
 
 
+def test_raw_lines_can_compete_in_file_order(run, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for name, n_words in {"10.jsonl": 8, "9.jsonl": 20}.items():
+        post = {"id": "1", "text": made_up.words(n_words), "created": name}
+        (tmp_path / "raw" / name).write_text(json.dumps(post))
+    run("prepare-raw /raw /out --order-by seq --carry created --weights 1 0 0")
+    assert [row["created"] for row in json_objects(tmp_path / "out" / "train")] == ["9.jsonl"]
+
+
 def test_from_downloaded_shards_to_token_ids(spark, run, tmp_path, tokenizer_file):
     for site, n_words in {"a": 30, "b": 40}.items():
         post = {"text": made_up.words(n_words), "created": "2016-01-12T18:45:19.963", "more": 1}

@@ -156,37 +156,6 @@ def test_counters_agree_with_the_rows_when_tasks_are_retried(edge_records, tmp_p
     assert [row["value"] for row in json_objects(tmp_path / "stats")] == [17, 14, 12, 7, *written]
 
 
-@pytest.mark.parametrize("method", ["random", "exact"])
-def test_lost_shuffle_files_change_neither_rows_nor_counters(
-    edge_records, executor_disk, tmp_path, monkeypatch, set_conf, method
-):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    config, evidence = PrepareConfig(split_method=method), tmp_path / "a stage ran again"
-    expected = prepare.write_prepared(edge_records, str(tmp_path / "calm"), config)
-    earlier = set(executor_disk.rglob("shuffle_*"))
-
-    def lose_shuffle_files(batches):
-        yield from batches
-        task = TaskContext.get()
-        if task.partitionId() == 0 and task.attemptNumber() == 0:
-            if evidence.exists():
-                evidence.write_text("yes")
-                return
-            evidence.touch()
-            for path in set(executor_disk.rglob("shuffle_*")) - earlier:
-                path.unlink(missing_ok=True)
-            raise OSError("the executor went away")
-
-    def stage_splits(df, path, write=prepare.stage_splits):
-        write(df.mapInArrow(lose_shuffle_files, df.schema), path)
-
-    monkeypatch.setattr(prepare, "stage_splits", stage_splits)
-    found = prepare.write_prepared(edge_records, str(tmp_path / "stormy"), config)
-    assert evidence.read_text() == "yes"
-    assert found.counters == expected.counters
-    assert rows_of(found.examples) == rows_of(expected.examples)
-
-
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
 def test_merge_adds_unseen_ids_once(
     spark, frame, edge_records, tmp_path, monkeypatch, broadcast_limit

@@ -67,6 +67,8 @@ _ARGUMENTS = {
     "--every": dict(help='keep running and look for files this often, such as "1 minute"'),
     "--max-files": dict(type=int, help="most files in one batch"),
     "--keys": dict(nargs="+", help="columns that identify a record"),
+    "--order-by": dict(nargs="*", help="of a key's records, keep the least by these columns"),
+    "--carry": dict(nargs="*", help="further columns to keep on the examples"),
     "--whitespace": dict(choices=["space", "unicode"], help="what counts as white space"),
     "--token-factor": dict(type=float, help="tokens assumed per word"),
     "--min-tokens": dict(type=int, help="shortest length to keep"),
@@ -79,7 +81,7 @@ _ARGUMENTS = {
 }
 _CLEANING = ("--whitespace", "--token-factor", "--min-tokens", "--max-tokens")
 _SPLITTING = ("--split-method", "--split-on", "--weights", "--seed")
-_PREPARING = ("--keys", *_CLEANING, "--template", *_SPLITTING)
+_PREPARING = ("--keys", "--order-by", "--carry", *_CLEANING, "--template", *_SPLITTING)
 _STREAMING = ("inbox", "destination", "--format", "--every", "--max-files")
 
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
