@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import os
-from contextlib import ExitStack
 
 import pytest
 
 from tests import made_up
 from tests.local_session import start_session
-from threshline.session import temporary_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -64,5 +62,15 @@ def edge_records(frame):
 @pytest.fixture
 def set_conf(spark):
     """Change session settings until the end of the test."""
-    with ExitStack() as changes:
-        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: value}))
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

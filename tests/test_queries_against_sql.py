@@ -1,6 +1,7 @@
 """Every query that SQL can state, on sample, awkward, all-null and empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,6 +16,17 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.fixture(scope="module", params=sorted(STATEMENTS))
+def comparisons(request, spark, sample_dir, awkward_dir, null_dir, empty_dir):
+    """One query's outcome on each folder. The runs overlap, as jobs that share a session may."""
+
+    def compare(folder):
+        assert_matches_sql(QUERIES[request.param](spark, folder), STATEMENTS[request.param], folder)
+
+    with ThreadPoolExecutor() as threads:
+        folders = (sample_dir, awkward_dir, null_dir, empty_dir)
+        return {folder: threads.submit(compare, folder) for folder in folders}
+
+
+def test_query_matches_its_sql(comparisons, data_dir):
+    comparisons[data_dir].result()

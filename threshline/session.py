@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,16 +35,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the duration of the block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the duration of the block, give the session those of the settings that it lacks."""
+    with ExitStack() as undo:
+        for name, value in defaults.items():
+            if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
+        yield

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threshline.session import temporary_settings
+from threshline.session import default_settings
 from threshline.sources import filesystem as fs
 from threshline.sources.jsonl import read_output
 
@@ -23,6 +24,7 @@ PROGRESS = "progress"
 CHECKPOINT = "_checkpoint"
 
 _RECORD = "progress.json"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,11 @@ class Batch:
         record = fs.join(self._place(PROGRESS, self.number - 1), _RECORD)
         return fs.read_json(self.rows.sparkSession, record)
 
+    def progress_rows_before(self, schema: str) -> DataFrame:
+        """As :meth:`progress_before`, for a job whose progress is a table."""
+        earlier = [self._place(PROGRESS, self.number - 1)] if self.number else []
+        return read_output(self.rows.sparkSession, earlier, schema)
+
     def stage_progress(self, staging: str, progress: Mapping[str, Any]) -> None:
         """Put this batch's progress record into its staging folder."""
         fs.write_json(self.rows.sparkSession, fs.join(staging, PROGRESS, _RECORD), [progress])
@@ -64,12 +71,13 @@ def run_batches(
     handle: Callable[[Batch], None],
     every: str | None = None,
     output_mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each new batch of the stream to ``handle``, resuming from the destination's checkpoint.
 
     The call returns when all that has arrived is done. With an interval such as ``"1 minute"`` in
-    ``every``, it keeps looking for more. ``settings`` are Spark settings for this stream alone.
+    ``every``, it keeps looking for more. The stream runs with the Spark settings in ``defaults``,
+    unless the session has set them.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
@@ -79,7 +87,7 @@ def run_batches(
         .foreachBatch(lambda rows, number: handle(Batch(rows, number, destination)))
     )
     # A stream takes a copy of the session's settings when it starts.
-    with temporary_settings(stream.sparkSession, settings or {}):
+    with _STARTING, default_settings(stream.sparkSession, defaults or {}):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -21,9 +21,6 @@ RAW = "raw"
 _DAILY_PROGRESS = "arrival_day date, n_records bigint, text_bytes bigint, records_so_far bigint"
 _SECONDS_PER_DAY = 86_400
 
-# Each reading task sends one row per day, and each partition of state costs files in every batch.
-_TINY_STATE = {"spark.sql.shuffle.partitions": "1"}
-
 
 def ingest_stream(arrivals: DataFrame, destination: str, every: str | None = None) -> DataFrame:
     """Append every arriving record to ``raw`` as JSON Lines, and return all that has landed."""
@@ -46,19 +43,26 @@ def ingest_progress_stream(
 ) -> DataFrame:
     """Save records, text bytes and the running total per UTC day of arrival after every batch.
 
-    There is no watermark, so a record counts for its day however late it comes. The state, and the
-    table under the running total, is one row per day. Returns the latest figures.
+    Each batch adds its figures to the saved ones, so a record counts for its day however late it
+    comes. All that meets in one task is one row per day. Returns the latest figures.
     """
     day_number = F.floor(F.unix_seconds("arrived_at") / _SECONDS_PER_DAY).cast("int")
-    per_day = arrivals.groupBy(F.date_from_unix_date(day_number).alias("arrival_day")).agg(
-        F.count("*").alias("n_records"), total(F.octet_length("text")).alias("text_bytes")
+    sizes = arrivals.select(
+        F.date_from_unix_date(day_number).alias("arrival_day"),
+        F.lit(1).alias("n_records"),
+        F.octet_length("text").alias("text_bytes"),
     )
 
-    def save(batch: Batch) -> None:
-        so_far = F.sum("n_records").over(Window.orderBy("arrival_day"))
+    def add_up(batch: Batch) -> None:
+        days = (
+            batch.progress_rows_before(_DAILY_PROGRESS)
+            .unionByName(batch.rows, allowMissingColumns=True)
+            .groupBy("arrival_day")
+            .agg(*[total(name).alias(name) for name in ("n_records", "text_bytes")])
+            .withColumn("records_so_far", F.sum("n_records").over(Window.orderBy("arrival_day")))
+        )
         with batch.appending() as staging:
-            days = batch.rows.withColumn("records_so_far", so_far)
             jsonl_writer(days).save(fs.join(staging, PROGRESS))
 
-    run_batches(per_day, destination, save, every, output_mode="complete", settings=_TINY_STATE)
+    run_batches(sizes, destination, add_up, every)
     return read_progress(arrivals.sparkSession, destination, _DAILY_PROGRESS)

@@ -80,11 +80,9 @@ def _follow(
             batch.stage_progress(staging, asdict(so_far))
         log.info("After batch %d of %s\n%s", batch.number, destination, so_far.describe())
 
-    spark = arrivals.sparkSession
-    pin_settings(spark, destination, config)
-    settings = {name: spark.conf.get(name, default) for name, default in _LARGE_STATE.items()}
+    pin_settings(arrivals.sparkSession, destination, config)
     counted = _with_running_counts(arrivals, config)
-    run_batches(counted, destination, handle, every, output_mode="update", settings=settings)
+    run_batches(counted, destination, handle, every, output_mode="update", defaults=_LARGE_STATE)
 
 
 def prepare_stream(
