@@ -1,11 +1,11 @@
 """Batch jobs: what they write and report, and how they behave when something fails."""
 
 import logging
+import os
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
-from pyspark.sql import functions as F
 
 from tests.comparing import data_files, json_objects, rows_of
 from tests.made_up import EDGE_RECORDS, MIDNIGHT, words, write_posts
@@ -103,6 +103,14 @@ def test_a_partial_capped_or_outdated_landing_is_not_reused(spark, source, tmp_p
     assert find_landing(spark, source, str(raw)) is None
 
 
+def test_a_rewritten_file_of_the_same_size_outdates_the_landing(spark, source, tmp_path):
+    pattern, raw = f"{source}/*.parquet", str(tmp_path / "raw")
+    ingest_corpus(spark, pattern, raw)
+    assert find_landing(spark, pattern, raw).n_records == 17
+    os.utime(f"{source}/a.parquet", (10**9, 10**9))
+    assert find_landing(spark, pattern, raw) is None
+
+
 def test_raw_job_reports_every_stage(spark, source, tmp_path, job_log):
     ingest_corpus(spark, source, str(tmp_path / "raw"), cap=9)
     prepare.prepare_raw_jsonl(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
@@ -204,9 +212,16 @@ def test_repairing_twice_is_repairing_once(spark, leaky_splits):
         assert rows_of(repaired) == [("1", "c", 2, "val"), ("2", "c", 4, "train")]
 
 
+def test_repair_keeps_all_fields_and_follows_a_compound_key(spark, frame, tmp_path):
+    rows = [("a", "1", "x", "train"), ("b", "1", "y", "train"), ("b", "1", "z", "val")]
+    write_splits(frame(rows, "site string, id string, text string, split string"), str(tmp_path))
+    repaired = repair.repair_split_folders(spark, str(tmp_path), keys=["site", "id"])
+    assert rows_of(repaired, "site", "id", "text", "split") == [rows[0], rows[2]]
+
+
 def test_a_repair_that_leaves_a_leak_is_not_published(spark, leaky_splits, tmp_path, monkeypatch):
     before = json_objects(tmp_path)
-    monkeypatch.setattr(repair, "one_split_per_id", lambda df: df.where(F.col("split") != "test"))
+    monkeypatch.setattr(repair, "one_split_per_id", lambda df, keys: df.where("split != 'test'"))
     with pytest.raises(RuntimeError, match="still share ids"):
         repair.repair_split_folders(spark, leaky_splits)
     assert json_objects(tmp_path) == before

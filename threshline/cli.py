@@ -60,7 +60,7 @@ _ARGUMENTS = {
     "--download-format": dict(default="json", choices=_FORMATS, help="format of the shards"),
     "--cap": dict(type=int, help="how many of the first records or texts to take"),
     "--target-mib": dict(type=float, default=config.SHARD_BYTES / config.MIB, help="file size"),
-    "--schema": dict(default=schemas.EXAMPLE, help="the fields to keep, as DDL"),
+    "--schema": dict(help="the fields to keep, as DDL; all by default"),
     "--tokenizer": dict(
         required=True, nargs="+", help="a tokenizer.json, or the merge and vocabulary tables"
     ),
@@ -198,7 +198,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge.merge_delivery(reader.load(args.inbox, args.format), args.table)
 
 
-@_command("audit-splits", "folder", "destination", *_CLEANING)
+@_command("audit-splits", "folder", "destination", "--keys", *_CLEANING)
 def _audit_splits(spark: SparkSession, args: Namespace) -> None:
     """Save the sizes and lengths of a folder's splits, and the ids and texts that they share."""
     settings = _settings(config.REPRODUCIBLE, args)
@@ -206,10 +206,10 @@ def _audit_splits(spark: SparkSession, args: Namespace) -> None:
         table.show(truncate=60)
 
 
-@_command("repair-splits", "folder", "--schema")
+@_command("repair-splits", "folder", "--schema", "--keys")
 def _repair_splits(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a folder's train, val and test so that no id is in two of them."""
-    repair_split_folders(spark, args.folder, args.schema)
+    repair_split_folders(spark, args.folder, args.schema, args.keys or "id")
 
 
 @_command("report", "source", "destination", "--format", *_CLEANING, "--weights")

@@ -82,18 +82,18 @@ def holdout_seen_in_training(
     return counts.withColumn("seen_share", F.try_divide("n_seen", "n_examples"))
 
 
-def one_split_per_id(examples: DataFrame) -> DataFrame:
+def one_split_per_id(examples: DataFrame, keys: Names = "id") -> DataFrame:
     """Keep one non-blank example per id, without moving any to another split.
 
     Test wins over val and val over train, so that scores stay comparable while the leak closes.
-    Within a split the smallest text wins.
+    Within a split the smallest text wins. ``keys`` are the columns that make up the id.
     """
-    others = [name for name in examples.columns if name not in ("id", "text")]
+    others = [name for name in examples.columns if name not in (*as_list(keys), "text")]
     preference = F.array_position(F.lit(list(reversed(SPLITS))), F.col("split"))
     return (
         drop_blank_text(examples.where(F.col("split").isin(*SPLITS)))
-        .groupBy("id")
+        .groupBy(*as_list(keys))
         .agg(F.min(F.struct(preference.alias("_preference"), "text", *others)).alias("_kept"))
-        .select("id", "_kept.*")
+        .select(*as_list(keys), "_kept.*")
         .select(*examples.columns)
     )

@@ -20,12 +20,13 @@ def audit_split_folders(
 
     Sound splits leave the last two empty. The JSON is parsed once for all four tables.
     """
-    examples = materialize(read_splits(spark, root, "id string, text string"))
+    schema = ", ".join(f"{name} string" for name in sorted({"id", "text", *config.keys}))
+    examples = materialize(read_splits(spark, root, schema))
     measured = examples.withColumn("total_tokens", record_tokens(config))
     tables = {
         "sizes": split_distribution(examples),
         "lengths": split_length_profile(measured, (config.min_tokens, config.max_tokens)),
-        "leaked_ids": split_leakage(examples),
+        "leaked_ids": split_leakage(examples, config.keys),
         "leaked_texts": text_leakage(examples),
     }
     return write_tables(spark, tables, destination)

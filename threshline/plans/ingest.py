@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import math
 from dataclasses import dataclass
@@ -60,14 +59,11 @@ def import_corpus(
     return n_records
 
 
-def _origin(upstream: DataFrame, source: str, cap: int | None) -> dict[str, str | int | None]:
-    """What a landing is made from. It changes if the source gains, loses or resizes a file."""
-    names = "\n".join(sorted(upstream.inputFiles()))
-    return {
-        "source_files": hashlib.sha256(names.encode()).hexdigest(),
-        "source_bytes": fs.stored_bytes(upstream.sparkSession, source),
-        "cap": cap,
-    }
+def _origin(spark: SparkSession, source: str, cap: int | None) -> dict[str, int | None]:
+    """What a landing is made from. It changes if the source gains, loses or rewrites a file."""
+    listing = spark.read.format("binaryFile").load(source).drop("content")
+    (checksum,) = listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()
+    return {"source_listing": checksum, "cap": cap}
 
 
 def _records_per_piece(upstream: DataFrame, file_format: str, piece_bytes: int) -> int:
@@ -96,14 +92,14 @@ def ingest_corpus(
     file about every ``piece_bytes``. A run that fails publishes nothing and raises its error.
     """
     try:
+        origin = _origin(spark, source, cap)
         upstream = read_upstream(spark, source, file_format)
         records = project_raw(upstream if cap is None else take_first(upstream, cap))
         per_piece = _records_per_piece(upstream, file_format, piece_bytes)
         with replacing(spark, destination) as staged:
             n_records = save_jsonl(records, staged, per_piece)
             size = {"n_records": n_records, "n_bytes": fs.stored_bytes(spark, staged)}
-            receipt = {"origin": _origin(upstream, source, cap), **size}
-            fs.write_json(spark, fs.join(staged, RECEIPT), [receipt])
+            fs.write_json(spark, fs.join(staged, RECEIPT), [{"origin": origin, **size}])
     except Exception as error:
         log.error("Ingest failed and left %s as it was: %s", destination, error)
         raise
@@ -115,11 +111,7 @@ def ingest_corpus(
 
 
 def find_landing(
-    spark: SparkSession,
-    source: str,
-    destination: str,
-    cap: int | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, source: str, destination: str, cap: int | None = None
 ) -> Landing | None:
     """The landing at ``destination``, if it is complete and was made from this very source."""
     receipt_path = fs.join(destination, RECEIPT)
@@ -127,7 +119,6 @@ def find_landing(
         return None
     receipt = fs.read_json(spark, receipt_path)
     n_bytes = fs.stored_bytes(spark, destination) - fs.stored_bytes(spark, receipt_path)
-    origin = _origin(read_upstream(spark, source, file_format), source, cap)
-    if receipt["origin"] != origin or receipt["n_bytes"] != n_bytes:
+    if receipt["n_bytes"] != n_bytes or receipt["origin"] != _origin(spark, source, cap):
         return None
     return Landing(destination, receipt["n_records"], n_bytes)

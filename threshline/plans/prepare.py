@@ -139,7 +139,7 @@ def ingest_and_prepare(
     A run that follows a stopped one reuses a complete landing, and lands again otherwise.
     """
     try:
-        landing = find_landing(spark, source, raw, file_format=file_format)
+        landing = find_landing(spark, source, raw)
         if landing:
             log.info("Reusing the %d records landed in %s", landing.n_records, raw)
         else:

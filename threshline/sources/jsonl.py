@@ -15,12 +15,14 @@ from threshline.sources.file_order import with_file_order
 from threshline.sources.publishing import replacing, replacing_children
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of the files under a path, unparsed, as the column ``line``."""
     return spark.read.schema("line string").text(path, recursiveFileLookup=True)
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: str | None = schemas.RAW) -> DataFrame:
+def read_jsonl(
+    spark: SparkSession, path: str | list[str], schema: str | None = schemas.RAW
+) -> DataFrame:
     """Read JSON Lines of unknown quality; a damaged line gives a row of nulls.
 
     Without a schema, Spark's own reader infers one, at the price of an extra pass.
