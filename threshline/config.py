@@ -76,7 +76,7 @@ class PrepareConfig:
         keys: Columns that identify a record. They are compared exactly, and null equals null.
         keys_are_unique: A promise that no key repeats, which saves the shuffle that deduplicates.
         order_by: Of the non-blank records of a key, the smallest by these columns survives,
-            nulls last. Empty means that any of them may.
+            nulls last. Among ties, and so without any column, the choice is open.
         carry: Further columns to keep on the examples.
         whitespace: ``"space"`` knows only U+0020; ``"unicode"`` knows all white space.
         token_factor: Tokens assumed per word.

@@ -26,6 +26,15 @@ from threshline.sources.scratch import materialize
 MAX_PAIRS = 2**24
 
 
+def _on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal the rows out if they come from fewer files than cores, as a file may not be splittable.
+
+    That costs far less than tokenizing them. A corpus of many files stays in place.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+
+
 def count_pairs(texts: DataFrame, tokenizer: SubwordTokenizer, *by: str) -> DataFrame:
     """How often, as ``weight``, each ``symbol`` follows each ``previous`` one, within ``by``."""
     new_encoder = tokenizer.encoder_factory()
@@ -35,7 +44,7 @@ def count_pairs(texts: DataFrame, tokenizer: SubwordTokenizer, *by: str) -> Data
         for batch in batches:
             yield from count_batch(batch, encoder)
 
-    source = drop_blank_text(texts, whitespace="unicode").select(*by, "text")
+    source = _on_all_cores(drop_blank_text(texts, whitespace="unicode").select(*by, "text"))
     counted = T.StructType.fromDDL("previous int, symbol int, weight bigint")
     return (
         source.mapInArrow(count_batches, T.StructType([*source.drop("text").schema, *counted]))

@@ -7,13 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from threshline.config import FEED_QUOTA, MAX_TOKENS, RECORD_CAP
-from threshline.operators.summaries import count_written
 from threshline.operators.tokenization import Tokenizer, tokenize_corpus
 from threshline.operators.training import select_training_texts
 from threshline.sources import filesystem as fs
 from threshline.sources.jsonl import read_output
 from threshline.sources.publishing import replacing
-from threshline.sources.tables import read_upstream
+from threshline.sources.tables import read_parquet, read_upstream, save_parquet
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +20,9 @@ log = logging.getLogger(__name__)
 def _publish(feed: DataFrame, destination: str) -> DataFrame:
     spark = feed.sparkSession
     with replacing(spark, destination) as staged:
-        n_texts = count_written(feed, lambda rows: rows.write.parquet(staged))
+        n_texts = save_parquet(feed, staged)
     log.info("Selected %d texts into %s", n_texts, destination)
-    return spark.read.schema(feed.schema).parquet(destination)
+    return read_parquet(spark, destination, feed.schema)
 
 
 def write_training_texts(

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from threshline.config import MIB, SHARD_BYTES
 from threshline.operators.caps import take_first
 from threshline.operators.cleaning import project_raw
-from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
 from threshline.sources.file_order import with_file_order
 from threshline.sources.jsonl import read_output, save_jsonl
 from threshline.sources.publishing import replacing
-from threshline.sources.tables import read_upstream
+from threshline.sources.tables import read_upstream, save_parquet
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +53,7 @@ def import_corpus(
     reader = spark.read.options(mode="FAILFAST", recursiveFileLookup=True)
     posts = with_file_order(reader.load(download, file_format, schemas.DOWNLOADED))
     with replacing(spark, destination) as staged:
-        n_records = count_written(posts, lambda rows: rows.write.parquet(staged))
+        n_records = save_parquet(posts, staged)
     log.info("Imported %d records into %s", n_records, destination)
     return n_records
 

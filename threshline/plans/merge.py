@@ -21,10 +21,10 @@ from threshline.functions.text import strip
 from threshline.operators.cleaning import apply_template, drop_null_text, project_output
 from threshline.operators.joins import prefilter
 from threshline.operators.preparation import in_token_range, survivors
-from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
 from threshline.sources.publishing import replacing
 from threshline.sources.saved_settings import pin_settings, read_settings
+from threshline.sources.tables import save_parquet
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def _write_increment(per_key: DataFrame, path: str, config: PrepareConfig) -> in
         .transform(apply_template, config.template)
         .transform(project_output, [*config.keys, *config.carry])
     )
-    return count_written(rows, lambda counted: counted.write.parquet(path))
+    return save_parquet(rows, path)
 
 
 def create_prepared_table(

@@ -1,9 +1,11 @@
-"""The published corpus, and the named Parquet tables of a data folder."""
+"""Parquet tables: the published corpus, the named tables of a data folder, and jobs' outputs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
 
@@ -35,3 +37,13 @@ def read_upstream(
 ) -> DataFrame:
     """Read the files of a published corpus. A damaged record fails the job instead of vanishing."""
     return spark.read.load(source, format=file_format, schema=schemas.UPSTREAM, mode="FAILFAST")
+
+
+def save_parquet(df: DataFrame, new_path: str) -> int:
+    """Write to a path that is not yet taken and return the number of rows."""
+    return count_written(df, lambda rows: rows.write.parquet(new_path))
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read the Parquet files that a job wrote under a path, even if there are none."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
