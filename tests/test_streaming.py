@@ -1,6 +1,8 @@
 """Streaming jobs across batches, restarts and crashes. The arrivals are made up for the tests."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -125,6 +127,28 @@ def test_one_run_takes_waiting_files_oldest_first(pipe):
     assert len(json_objects(pipe.out / "progress")) == 2
 
 
+def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, pipe):
+    def wait_for_batches(n):
+        deadline = time.monotonic() + 120
+        while len(list((pipe.out / "progress").glob("batch=*"))) < n:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    os.rename(pipe.deliver(SECOND), pipe.inbox / "_uploading")
+    pipe.deliver(FIRST)
+    with ThreadPoolExecutor() as background:
+        job = background.submit(pipe.run, ingest_stream, every="200 milliseconds")
+        try:
+            wait_for_batches(1)
+            os.rename(pipe.inbox / "_uploading", pipe.inbox / "second.parquet")
+            wait_for_batches(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert job.result().count() == 10
+
+
 def test_a_stream_resumes_only_with_the_settings_that_it_began_with(pipe):
     config = replace(ARRIVING, whitespace="unicode")
     pipe.deliver([(1, 1, "a", words(8, "\n"))])

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from hashlib import md5
 from statistics import mean
 
 import pyarrow as pa
@@ -128,6 +129,19 @@ def test_training_feed(spark, data_dir, ids, texts):
     assert rows_of(feeding.build_training_feed(spark, data_dir)) == in_order(expected)
 
 
+def test_training_steps(spark, data_dir, ids, texts):
+    chosen = [seq for seq, text in texts.items() if len(text.strip()) > 50]
+    chosen.sort(key=lambda seq: md5(f"42:{seq}".encode()).digest())
+    lengths = [len(ids(texts[seq][:600])[:512]) for seq in chosen]
+    expected = []
+    for start in range(0, len(lengths), 16):
+        step = lengths[start : start + 16]
+        batches = [step[at : at + 4] for at in range(0, len(step), 4)]
+        padded = sum(len(batch) * max(batch) for batch in batches)
+        expected.append((start // 16, len(step), sum(step), padded, 1 - sum(step) / padded))
+    assert rows_of(feeding.training_steps(spark, data_dir)) == expected
+
+
 def test_prepared_examples(spark, data_dir, ids):
     expected = []
     for key, text in by_hand.first_texts(table_rows(data_dir, "upstream_posts")).items():

@@ -11,6 +11,7 @@ import numpy as np
 from tests.made_up import MODEL_PIECES, write_tokenizer_file
 
 _FLOAT, _INT64 = 1, 7
+_INPUTS = ("input_ids", "attention_mask", "position_ids")
 _END = MODEL_PIECES.index("</s>")
 _SIZE = len(MODEL_PIECES)
 
@@ -50,13 +51,14 @@ def _tensor(name: str, kind: int, *shape: int | str) -> bytes:
 def write(folder: Path, odds: dict[str, dict[str, int]], with_cache: bool, length: int = 8) -> str:
     """Write a model that follows each piece by its ``odds`` until the text has ``length`` tokens.
 
-    It counts the tokens in its input and its cache, so a token given twice ends the text early.
+    It averages three counts of the tokens: by its input and cache, by the attention mask and by the
+    last position. So if any of them is wrong, the text ends early or late.
     """
     successors = np.full((_SIZE, _SIZE), -50, np.float32)
     for piece, following in odds.items():
         for other, weight in following.items():
             successors[MODEL_PIECES.index(piece), MODEL_PIECES.index(other)] = math.log(weight)
-    successors[:, _END] = 50 - 100 * length
+    successors[:, _END] = 150 - 300 * length
     weariness = np.zeros((_SIZE, _SIZE), np.float32)
     weariness[:, _END] = 100
 
@@ -65,6 +67,7 @@ def write(folder: Path, odds: dict[str, dict[str, int]], with_cache: bool, lengt
         (2, "tiny"),
         _constant("successors", successors),
         _constant("weariness", weariness),
+        _constant("per_count", np.outer(np.arange(10_000, dtype=np.float32), weariness[0])),
         _constant("heads", np.array([1], np.int64)),
         _constant("places", np.array([2], np.int64)),
         _node("Gather", "successors input_ids", "by_piece"),
@@ -72,8 +75,11 @@ def write(folder: Path, odds: dict[str, dict[str, int]], with_cache: bool, lengt
         _node("Unsqueeze", "per_token heads", "new"),
         _node("Concat", f"{past} new", "present.0.key", axis=2),
         _node("ReduceSum", "present.0.key places", "by_length", keepdims=0),
-        _node("Add", "by_piece by_length", "logits"),
-        (11, _tensor("input_ids", _INT64, "batch", "tokens")),
+        _node("ReduceSum", "attention_mask heads", "n_attended"),
+        _node("Add", "n_attended position_ids", "counts"),
+        _node("Gather", "per_count counts", "by_count"),
+        _node("Sum", "by_length by_count by_piece", "logits"),
+        *[(11, _tensor(name, _INT64, "batch", f"{name}_length")) for name in _INPUTS],
         *[(11, _tensor(past, _FLOAT, "batch", 1, "past", _SIZE))] * with_cache,
         (12, _tensor("logits", _FLOAT, "batch", "tokens", _SIZE)),
         (12, _tensor("present.0.key", _FLOAT, "batch", 1, "total", _SIZE)),

@@ -27,6 +27,10 @@ FEED_QUOTA = 31_077
 FEED_LONGER_THAN = 50
 FEED_MAX_CHARS = 600
 
+# The trainer's texts in a batch, and batches in a step of its optimizer.
+BATCH_SIZE = 4
+BATCHES_PER_STEP = 4
+
 MIB = 2**20
 SHARD_BYTES = 50 * MIB
 

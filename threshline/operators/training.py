@@ -1,15 +1,23 @@
-"""Choose the texts that the trainer is fed."""
+"""Choose the texts that the trainer is fed, and arrange them into its batches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshline.config import FEED_LONGER_THAN, FEED_MAX_CHARS, RECORD_CAP
+from threshline.config import (
+    BATCH_SIZE,
+    BATCHES_PER_STEP,
+    FEED_LONGER_THAN,
+    FEED_MAX_CHARS,
+    RECORD_CAP,
+    SEED,
+)
 from threshline.functions.columns import Names
 from threshline.functions.text import is_longer_than
 from threshline.operators.caps import take_first
 from threshline.operators.cleaning import filter_min_chars, truncate_chars
+from threshline.operators.ordering import seeded_shuffle
 
 
 def select_training_texts(
@@ -46,3 +54,41 @@ def truncation_loss(
         )
         .withColumn("kept_share", F.try_divide("chars_kept", "chars_in"))
     )
+
+
+def assign_batches(
+    feed: DataFrame,
+    key: Names = "seq",
+    batch_size: int = BATCH_SIZE,
+    batches_per_step: int = BATCHES_PER_STEP,
+    seed: int = SEED,
+) -> DataFrame:
+    """Shuffle a feed by its unique ``key`` for one epoch: add ``position``, ``batch`` and ``step``.
+
+    All three count from 0. The last batch and the last step may be short.
+    """
+    if min(batch_size, batches_per_step) < 1:
+        raise ValueError("batch_size and batches_per_step must be positive")
+    sizes = {"batch": batch_size, "step": batch_size * batches_per_step}
+    return seeded_shuffle(feed, key, seed).withColumns(
+        {name: F.call_function("div", "position", F.lit(size)) for name, size in sizes.items()}
+    )
+
+
+def step_costs(batched: DataFrame) -> DataFrame:
+    """Per ``step`` of a tokenized feed: its texts and tokens, and what padding adds to them.
+
+    Every text of a batch is padded to the longest, so ``padded_tokens`` is what the step computes.
+    """
+    per_batch = (
+        batched.repartition("step")
+        .groupBy("step", "batch")
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.sum("n_tokens").alias("n_tokens"),
+            (F.count("*") * F.max("n_tokens")).alias("padded_tokens"),
+        )
+    )
+    sums = [F.sum(name).alias(name) for name in ("n_texts", "n_tokens", "padded_tokens")]
+    padding_share = 1 - F.try_divide("n_tokens", "padded_tokens")
+    return per_batch.groupBy("step").agg(*sums).withColumn("padding_share", padding_share)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
-from threshline.operators.funnel import METRICS, STAGE_METRICS
+from threshline.operators.funnel import METRICS, SPLIT_METRICS, STAGE_METRICS
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,5 @@ class Counters:
                 f"tokens before the length filter: min {self.min_tokens:,}, "
                 f"max {self.max_tokens:,}, mean {self.sum_tokens / self.after_deduplication:,.2f}"
             )
-        lines.append(
-            f"train {self.train_samples:,}, val {self.val_samples:,}, test {self.test_samples:,}"
-        )
+        lines += [f"{name}: {size:,}" for name in SPLIT_METRICS if (size := getattr(self, name))]
         return "\n".join(lines)

@@ -11,7 +11,7 @@ from threshline.operators.profiling import with_site
 from threshline.operators.tokenization import SubwordTokenizer
 from threshline.plans.feed import write_training_feed, write_training_texts
 from threshline.queries import sql
-from threshline.sources.scratch import scratch_path
+from threshline.sources.scratch import materialize, scratch_path
 from threshline.sources.tables import read_table, table_path
 
 
@@ -67,6 +67,14 @@ def build_training_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_training_feed(spark, source, scratch_path(spark, "feed"), tokenizer)
 
 
+def training_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lay out an epoch over all the trainer's texts in steps of 16, to tell what it will cost."""
+    posts = read_table(spark, sf_dir, "upstream_posts").select("seq", "text")
+    texts = training.select_training_texts(posts, cap=None)
+    feed = tokenization.tokenize_corpus(texts, supplied_tokenizer(spark, sf_dir))
+    return training.step_costs(training.assign_batches(materialize(feed.select("seq", "n_tokens"))))
+
+
 def tokenize_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn every text into at most 512 token ids with the supplied tokenizer."""
     posts = read_table(spark, sf_dir, "upstream_posts")
