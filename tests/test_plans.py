@@ -105,12 +105,12 @@ def test_counting_survivors_sorts_nothing(plan_of, name):
 
 @pytest.mark.parametrize("name", ["clean_texts_unicode", "whitespace_rule_differences"])
 def test_unicode_words_are_counted_once(plan_of, name):
-    assert count(plan_of(name), r"count_words\(") == 1
+    assert count(plan_of(name), r"count_words_in_slices\(") == 1
 
 
 def test_unicode_preparation_counts_words_once(posts):
     plan = final_plan(prepare_corpus(posts, PrepareConfig(whitespace="unicode")))
-    assert count(plan, r"count_words\(") == count(plan, "Exchange") == 1
+    assert count(plan, r"count_words_in_slices\(") == count(plan, "Exchange") == 1
 
 
 def test_unique_keys_are_prepared_without_a_shuffle(posts, tmp_path, monkeypatch):
@@ -125,7 +125,7 @@ def test_unique_keys_are_prepared_without_a_shuffle(posts, tmp_path, monkeypatch
     monkeypatch.setattr(prepare, "stage_splits", note_plan)
     config = replace(config, keys_are_unique=True)
     found = prepare.write_prepared(posts, str(tmp_path / "direct"), config)
-    assert count(plans[0], "Exchange") == 0 and count(plans[0], r"count_words\(") == 1
+    assert count(plans[0], "Exchange") == 0 and count(plans[0], r"count_words_in_slices\(") == 1
     assert found.counters == expected.counters
     assert rows_of(found.examples) == rows_of(expected.examples)
 

@@ -16,6 +16,7 @@ from tests.comparing import in_order, rows_of, table_rows
 from tests.made_up import MERGES, TEXTS, VOCABULARY
 from threshline.functions import subwords
 from threshline.functions.subwords import BatchEncoder
+from threshline.functions.text import word_count
 from threshline.operators import tokenization
 from threshline.operators.tokenization import (
     PretrainedTokenizer,
@@ -80,6 +81,15 @@ def test_limit_can_fall_inside_a_word(frame):
     ]
 
 
+def test_a_batch_of_huge_texts_keeps_each_result_with_its_row(spark):
+    texts = spark.range(1, 8, numPartitions=1).selectExpr(
+        "id", "repeat(concat(repeat('b', 99), ' '), CAST(id * 10000 AS INT)) AS text"
+    )
+    pieces = SubwordTokenizer(MERGES, VOCABULARY).measure("text")["n_pieces"]
+    found = texts.select("id", word_count("text", "unicode"), pieces)
+    assert rows_of(found) == [(n, n * 10_000, n * 990_000) for n in range(1, 8)]
+
+
 def test_an_oversized_tokenizer_is_refused(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(tokenization, "MAX_TOKENIZER_ROWS", 100)
     with pytest.raises(ValueError, match="at most 100 rows"):

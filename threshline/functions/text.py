@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threshline.config import TOKEN_FACTOR, Template, Whitespace
 from threshline.functions.columns import as_column
-from threshline.functions.words import UNICODE_WHITESPACE, count_words
+from threshline.functions.words import UNICODE_WHITESPACE, count_words_in_slices
 
 
 def _spaces_only(whitespace: Whitespace) -> bool:
@@ -49,7 +49,7 @@ def word_count(text: Column | str, whitespace: Whitespace = "space") -> Column:
     if _spaces_only(whitespace):
         return F.octet_length(F.trim(text)) - F.octet_length(F.replace(text, F.lit(" "))) + 1
     # regexp_count makes a string of every match, which costs five times as much as going to Arrow.
-    return F.arrow_udf(count_words, "int")(text)
+    return F.arrow_udf(count_words_in_slices, "int")(text)
 
 
 def estimated_tokens(

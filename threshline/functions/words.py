@@ -1,8 +1,10 @@
-"""Finding the words of one Arrow batch of texts, on its UTF-8 bytes."""
+"""Finding the words in Arrow batches of texts, on their UTF-8 bytes."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,19 @@ UNICODE_WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _ENCODED = [int.from_bytes(character.encode(), "big") for character in UNICODE_WHITESPACE]
 _LOWEST_LEAD_BYTE = 0xC2
 
+# Work on texts takes over ten times their size in memory, which lies outside the executor's heap.
+_SLICE_BYTES = 8 * 2**20
+
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
+
+def in_slices(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The same rows in the same order, in batches of a modest size. No text is cut."""
+    for batch in batches:
+        n_rows = max(len(batch) * _SLICE_BYTES // max(batch.nbytes, 1), 1)
+        for start in range(0, len(batch), n_rows):
+            yield batch.slice(start, n_rows)
+
 
 def _is_white(data: np.ndarray) -> np.ndarray:
     """Per byte, whether it belongs to a white space character."""
@@ -50,5 +65,10 @@ def count_words(texts: pa.Array) -> pa.Array:
     return pc.if_else(texts.is_valid(), split_words(texts).value_lengths().cast(pa.int32()), None)
 
 
+def count_words_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """:func:`count_words` for all the batches of a task."""
+    return map(count_words, in_slices(batches))
+
+
 # Tasks receive this module's code with their closure, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threshline.functions.token_pairs import PairSampler, count_batch
+from threshline.functions.words import in_slices
 from threshline.operators.cleaning import drop_blank_text
 from threshline.operators.generation import Generate, Sampling
 from threshline.operators.tokenization import SubwordTokenizer
@@ -41,7 +42,7 @@ def count_pairs(texts: DataFrame, tokenizer: SubwordTokenizer, *by: str) -> Data
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = new_encoder()
-        for batch in batches:
+        for batch in in_slices(batches):
             yield from count_batch(batch, encoder)
 
     source = _on_all_cores(drop_blank_text(texts, whitespace="unicode").select(*by, "text"))

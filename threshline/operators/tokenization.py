@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threshline.config import MAX_TOKENS, MIB, REPRODUCIBLE, TOKEN_FACTOR, PrepareConfig
 from threshline.functions.subwords import BatchEncoder, PretrainedEncoder
+from threshline.functions.words import in_slices
 from threshline.operators.cleaning import drop_blank_text, drop_null_text
 from threshline.operators.preparation import record_tokens
 from threshline.sources import filesystem as fs
@@ -47,7 +48,7 @@ class Tokenizer(ABC):
         @F.arrow_udf("n_words bigint, n_pieces bigint, input_ids array<bigint>")
         def encode_subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = new_encoder()
-            for texts in batches:
+            for texts in in_slices(batches):
                 yield encoder.encode(texts, max_length)
 
         return encode_subwords(text)
