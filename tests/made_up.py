@@ -116,6 +116,8 @@ LINES = [
     '{"id": "5", "text": "t", "created": "c"} trailing',
     '{"id": "5", "text": "t", "created": "c"},',
     '{"id": "5", "text": "t", "created": "c"}]',
+    '{"id": "5", "text": "t", "created": "c"}], "tags": [',
+    '{"id": "5", "text": "t", "created": "c"}, {}], "tags": [1',
     '{"id": "5", "text": "t", "created": "c"}}',
     '{"id": "5", "text": "t", "created": "c",}',
     '{"id": "5", "text": "t", "created": "c"}{"id": "6", "text": "t", "created": "c"}',

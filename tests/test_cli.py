@@ -37,6 +37,9 @@ def test_options_reach_the_job(run, tmp_path):
     assert len({(example["site"], example["id"]) for example in examples}) == len(examples)
     assert not json_objects(tmp_path / "out" / "train")
 
+    run(f"funnel @upstream_posts /foretold {options}")
+    assert json_objects(tmp_path / "foretold") == json_objects(tmp_path / "out" / "stats")
+
 
 def test_commands_on_a_landing(run, tmp_path, capsys):
     run("ingest @upstream_posts /raw --cap 40")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from threshline import config
 from threshline.config import PrepareConfig, Template
 from threshline.operators.cleaning import project_raw
+from threshline.operators.funnel import funnel_stats
 from threshline.operators.generation import OnnxModel
+from threshline.operators.profiling import with_site
 from threshline.operators.raw_lines import infer_fields
 from threshline.operators.tokenization import PretrainedTokenizer, SubwordTokenizer, Tokenizer
 from threshline.plans import feed, merge, prepare
@@ -27,7 +29,7 @@ from threshline.plans.validate import quarantine_bad_lines
 from threshline.queries import available_queries
 from threshline.session import get_session
 from threshline.sources import schemas
-from threshline.sources.jsonl import read_lines, write_jsonl
+from threshline.sources.jsonl import read_lines, write_jsonl, write_stats
 from threshline.sources.line_files import output_manifest
 from threshline.sources.shards import write_shards
 from threshline.sources.tables import read_upstream
@@ -212,6 +214,14 @@ def _repair_splits(spark: SparkSession, args: Namespace) -> None:
     repair_split_folders(spark, args.folder, args.schema, args.keys or "id")
 
 
+@_command("funnel", "source", "destination", "--format", *_PREPARING)
+def _funnel(spark: SparkSession, args: Namespace) -> None:
+    """Save the counters that a prepare run would report, without writing any example."""
+    posts = with_site(read_upstream(spark, args.source, args.format))
+    counters = funnel_stats(posts, _settings(config.REPRODUCIBLE, args))
+    write_stats(counters, args.destination).show(truncate=False)
+
+
 @_command("report", "source", "destination", "--format", *_CLEANING, "--weights")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the tables behind the stage, split and length figures."""

@@ -21,7 +21,8 @@ REQUIRED_KEYS = ("id", "text", "created")
 # By default the parser takes a line with a very long value for a damaged one.
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 
-_END_MARK = "_threshline_end_of_line"
+_MARK = "_threshline_mark"
+_ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 _STANDARD_JSON = {
     **ANY_LENGTH,
     "allowSingleQuotes": "false",
@@ -34,24 +35,20 @@ def _is_blank() -> Column:
     return F.ltrim("line", F.lit(" \t")) == ""
 
 
-def _with_record(lines: DataFrame, record_type: str) -> DataFrame:
+def _with_record(lines: DataFrame, record_type: T.StructType | T.MapType) -> DataFrame:
     """Add ``record``: the line's object as ``record_type``, or null if it is not one object.
 
-    The line is parsed as the content of an array that is followed by a mark. The parser reaches the
-    mark, with one element in the array, only if it has used up the whole line on one value.
+    The line is parsed as the start of an array that ends in a mark. The mark is the second element
+    only if the parser has used up the whole line on one value. ``record_type`` must have room for
+    the mark's key.
     """
-    envelope_type = (
-        T.StructType()
-        .add("values", T.ArrayType(T.DataType.fromDDL(record_type)))
-        .add(_END_MARK, T.BooleanType())
-        .add("_damaged", T.StringType())
-    )
-    wrapped = F.concat(F.lit('{"values":['), "line", F.lit(f'],"{_END_MARK}":true}}'))
-    envelope = F.col("_envelope")
-    whole = envelope["_damaged"].isNull() & envelope[_END_MARK] & (F.size(envelope["values"]) == 1)
+    envelope_type = T.StructType().add(_MARK, T.ArrayType(record_type)).add("_damaged", "string")
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), "line", F.lit(f',{{"{_MARK}":"end"}}]}}'))
+    damage, values = F.col("_envelope._damaged"), F.col("_envelope")[_MARK]
+    whole = damage.isNull() & F.get(values, 1)[_MARK].isNotNull()
     return (
         lines.withColumn("_envelope", F.from_json(wrapped, envelope_type, _STANDARD_JSON))
-        .withColumn("record", F.when(whole, envelope["values"][0]))
+        .withColumn("record", F.when(whole, values[0]))
         .drop("_envelope")
     )
 
@@ -62,7 +59,9 @@ def parse_lines(lines: DataFrame, schema: str = schemas.RAW, keep: Names = ()) -
     In a string field, any other value comes as compact JSON text: whole numbers as their digits,
     other numbers as Java spells a double.
     """
-    return _with_record(lines.where(~_is_blank()), schema).select(*as_list(keep), "record.*")
+    record_type = T.StructType.fromDDL(schema).add(_MARK, "string")
+    parsed = _with_record(lines.where(~_is_blank()), record_type)
+    return parsed.select(*as_list(keep), "record.*").drop(_MARK)
 
 
 def validate_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -> DataFrame:
@@ -73,7 +72,7 @@ def validate_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_KEYS) ->
     reason = F.when(_is_blank(), "blank").when(F.isnull("record"), "malformed")
     for key in required:
         reason = reason.when(~F.map_contains_key("record", key), f"missing_{key}")
-    return _with_record(lines, "map<string, string>").select(*lines.columns, reason.alias("reason"))
+    return _with_record(lines, _ANY_OBJECT).select(*lines.columns, reason.alias("reason"))
 
 
 def _typed_fields(lines: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def _typed_fields(lines: DataFrame) -> DataFrame:
     parser and parse every line several times.
     """
     marked = lines.select(F.replace("line", F.lit('"'), F.lit('" ')).alias("line"))
-    entries = _with_record(marked, "map<string, string>").select(
+    entries = _with_record(marked, _ANY_OBJECT).select(
         F.map_keys("record").alias("keys"), F.posexplode_outer("record")
     )
     # Of a key that a line repeats, the last value counts.
