@@ -1,6 +1,8 @@
 """Tokenization against a brute-force tokenizer."""
 
 import math
+import subprocess
+import sys
 from collections import defaultdict
 from hashlib import md5
 from statistics import mean
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tests import by_hand
@@ -71,6 +74,15 @@ def test_bytes_behind_the_last_text_do_not_matter():
     assert encoded.field("input_ids").tolist() == [[1, 2]]
 
 
+def test_an_encoder_works_where_the_package_is_not_installed():
+    script = (
+        "import pickle, sys, pyarrow; sys.modules['threshline'] = None;"
+        "print(pickle.load(sys.stdin.buffer)().encode(pyarrow.array(['a b']), 9)[0]['n_pieces'])"
+    )
+    shipped = cloudpickle.dumps(SubwordTokenizer(MERGES, VOCABULARY).encoder_factory())
+    assert int(subprocess.check_output([sys.executable, "-c", script], input=shipped)) == 2
+
+
 def test_limit_can_fall_inside_a_word(frame):
     texts = frame([("aaa ?? abc",), ("aaa ??",), (" \n",), (None,)], "text string")
     found = tokenize_corpus(texts, SubwordTokenizer(MERGES, VOCABULARY), max_length=5)

@@ -28,6 +28,11 @@ def get_session(app_name: str = "threshline", local_cores: int | None = None) ->
     return builder.getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threshline.session import on_one_machine
 from threshline.sources import filesystem as fs
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="threshline-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -13,7 +13,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshline.config import ARRIVING, SPLITS, PrepareConfig
@@ -23,6 +23,7 @@ from threshline.operators.preparation import prepare_corpus, survivors
 from threshline.operators.summaries import total
 from threshline.plans.counters import Counters
 from threshline.plans.prepare import stage_examples
+from threshline.session import on_one_machine
 from threshline.sources import filesystem as fs
 from threshline.sources.saved_settings import pin_settings
 from threshline.sources.split_folders import read_splits
@@ -45,6 +46,12 @@ _LARGE_STATE = {
 }
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition opens a database, and Spark's 200 are too many for one machine."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _LARGE_STATE | per_core if on_one_machine(spark) else _LARGE_STATE
+
+
 def _with_running_counts(arrivals: DataFrame, config: PrepareConfig) -> DataFrame:
     """Add to each batch a row per key with its non-blank records ``_so_far``, in all batches."""
     non_blank = drop_blank_text(arrivals, whitespace=config.whitespace)
@@ -82,7 +89,8 @@ def _follow(
 
     pin_settings(arrivals.sparkSession, destination, config)
     counted = _with_running_counts(arrivals, config)
-    run_batches(counted, destination, handle, every, output_mode="update", defaults=_LARGE_STATE)
+    defaults = _state_defaults(arrivals.sparkSession)
+    run_batches(counted, destination, handle, every, output_mode="update", defaults=defaults)
 
 
 def prepare_stream(
