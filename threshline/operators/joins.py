@@ -25,6 +25,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it measures small enough; otherwise a join shuffles."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Spare a later shuffle the rows that cannot match the keys in ``wanted``. Null equals null.
 

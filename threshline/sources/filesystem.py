@@ -101,6 +101,20 @@ def session_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def folder_kept_on_success(spark: SparkSession, new_path: str) -> Iterator[None]:
+    """Make a folder that is not there yet, and remove it again if the block fails."""
+    system, location = _resolve(spark, new_path)
+    if system.exists(location):
+        raise FileExistsError(new_path)
+    make_folder(spark, new_path)
+    try:
+        yield
+    except BaseException:
+        system.delete(location, True)
+        raise
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under ``parent``, hidden from readers, and remove it after the block."""

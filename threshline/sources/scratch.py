@@ -5,6 +5,8 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,9 @@ from threshline.session import on_one_machine
 from threshline.sources import filesystem as fs
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER_SETTING = "threshline.local.scratch"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,16 +25,19 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may do without the setting; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get(_OWN_FOLDER_SETTING, None)
+    )
     if configured:
         return configured
     if not on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="threshline-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(Path(folder).as_uri())
-    return context.getCheckpointDir()
+    spark.conf.set(_OWN_FOLDER_SETTING, Path(folder).as_uri())
+    return spark.conf.get(_OWN_FOLDER_SETTING)
 
 
 def workspace(spark: SparkSession, purpose: str) -> str:
@@ -47,6 +55,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later passes read only the columns that they need, and a lost executor costs no recomputation.
     """
-    path = scratch_path(df.sparkSession, "table")
+    return _store(df, scratch_path(df.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like :func:`materialize` whose tables are removed after the block."""
+    with fs.staging_folder(spark, shared_folder(spark)) as folder:
+        yield lambda df: _store(df, fs.join(folder, fs.unique_name()))
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
