@@ -12,7 +12,7 @@ fingerprint within the radius is missed. Exact weighted-shingle similarity then
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -32,7 +32,8 @@ from threshline.sources.scratch import materialize, temporary_tables
 _N_BLOCKS, _BLOCK_BITS = 4, 16
 _LADDER_RATIO = 1.25
 _MAX_WORD_WEIGHT = 4
-_WINDOWS_AT_ONCE = 4096
+_CACHED_WINDOWS = 2**11
+_PAIRS_AT_ONCE = 2**15
 _MATCHES = (
     "doc_id bigint, text_hash bigint, item_id bigint, similarity double, start bigint, end bigint"
 )
@@ -86,6 +87,15 @@ class RunningVotes:
         return np.packbits(votes > _MAX_WORD_WEIGHT * size).view(np.uint64)
 
 
+def window_fingerprints(words: Words, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Per size, the fingerprint of every window. Votes are taken in runs that fit the CPU's cache."""
+    parts = [[np.zeros(0, np.uint64)] * len(sizes)]
+    for first in range(0, len(words.hashes), _CACHED_WINDOWS):
+        votes = RunningVotes(words, first, first + _CACHED_WINDOWS + max(sizes) - 1, max(sizes))
+        parts.append([votes.fingerprints(size)[:_CACHED_WINDOWS] for size in sizes])
+    return list(map(np.concatenate, zip(*parts)))
+
+
 class HammingIndex:
     """Finds all indexed fingerprints within a radius of the given ones."""
 
@@ -99,6 +109,7 @@ class HammingIndex:
             ],
             np.uint16,
         )
+        self._step = _PAIRS_AT_ONCE // (len(fingerprints) * len(flips) // 2**_BLOCK_BITS + 1) + 1
         self._tables = []
         for block in _blocks(fingerprints):
             keys = (block[:, None] ^ flips).ravel()
@@ -108,14 +119,17 @@ class HammingIndex:
 
     def search(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of given and of indexed fingerprints that are close. Pairs may repeat."""
-        for block, (is_used, bounds, entries) in zip(_blocks(fingerprints), self._tables):
-            hits = is_used.take(block).nonzero()[0]
-            keys = block[hits].astype(np.intp)
-            counts = bounds[keys + 1] - bounds[keys]
-            given, indexed = hits.repeat(counts), entries[ranges(bounds[keys], counts)]
-            distances = np.bitwise_count(fingerprints[given] ^ self._fingerprints[indexed])
-            if (close := distances <= self._radius).any():
-                yield given[close], indexed[close]
+        for first in range(0, len(fingerprints), self._step):
+            some = fingerprints[first : first + self._step]
+            for block, (is_used, bounds, entries) in zip(_blocks(some), self._tables):
+                hits = is_used.take(block).nonzero()[0]
+                keys = block[hits].astype(np.intp)
+                starts = bounds.take(keys)
+                counts = bounds[1:].take(keys) - starts
+                given, indexed = hits.repeat(counts), entries.take(ranges(starts, counts))
+                distances = np.bitwise_count(some.take(given) ^ self._fingerprints.take(indexed))
+                if (close := distances <= self._radius).any():
+                    yield first + given[close], indexed[close]
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
@@ -145,16 +159,18 @@ class _ItemIndex:
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """The text, the item and the word at which the item would start, for each close window."""
-        largest = max(self._by_size)
-        for first in range(0, len(words.hashes), _WINDOWS_AT_ONCE):
-            votes = RunningVotes(words, first, first + _WINDOWS_AT_ONCE + largest - 1, largest)
+        sizes = list(self._by_size)
+        for size, fingerprints in zip(sizes, window_fingerprints(words, sizes)):
+            index, items, offsets = self._by_size[size]
             found = set()
-            for size, (index, items, offsets) in self._by_size.items():
-                for windows, entries in index.search(votes.fingerprints(size)[:_WINDOWS_AT_ONCE]):
-                    middles = first + windows + size // 2
-                    texts = np.searchsorted(words.bounds, middles, "right") - 1
-                    starts = first + windows - offsets[entries]
-                    found.update(zip(texts.tolist(), items[entries].tolist(), starts.tolist()))
+            for windows, entries in index.search(fingerprints):
+                texts = np.searchsorted(words.bounds, windows, "right") - 1
+                inside = windows + size <= words.bounds[texts + 1]
+                columns = texts, items[entries], windows - offsets[entries]
+                found.update(zip(*(column[inside].tolist() for column in columns)))
+                if len(found) > _PAIRS_AT_ONCE:
+                    yield from found
+                    found.clear()
             yield from found
 
     def _similarity(self, item: int, passage: np.ndarray) -> float:
