@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from tokenizers import Tokenizer, models
 
-from threshline.functions.words import count_words, split_words
+from threshline.functions.words import count_words, in_slices, split_words
 
 UNKNOWN_ID = 0
 
@@ -28,6 +28,9 @@ _WORDS_PER_RUN = 32
 # An encoder remembers the pieces of about half a million words, and then starts afresh.
 _REMEMBERED_BYTES = 8 * 2**20
 
+# The tokenizer's results take about fifty times the size of their texts.
+_ENCODED_AT_ONCE_BYTES = 2**18
+
 # What an encoder tells about each text.
 _ENCODED = pa.struct(
     {"n_words": pa.int64(), "n_pieces": pa.int64(), "input_ids": pa.list_(pa.int64())}
@@ -119,42 +122,30 @@ class BatchEncoder:
         counts = [np.diff(coded.word_bounds), np.diff(coded.piece_bounds)]
         return pa.StructArray.from_arrays([*counts, ids], fields=_ENCODED)
 
-    def symbols(self, texts: pa.Array) -> pa.ListArray:
-        """Per text, its pieces as places in :meth:`spellings`, which mark where words start."""
-        coded = self._code(texts)
-        symbols = 2 * coded.pieces.values.to_numpy()
-        symbols[coded.pieces.offsets.to_numpy()[:-1]] += 1
-        return coded.list_per_text(symbols)
-
-    def spellings(self) -> list[str]:
-        """The text of each symbol: every piece inside a word, then at the start of one."""
-        pieces = ["\N{REPLACEMENT CHARACTER}", *self._pieces[1:]]
-        return [start + piece for piece in pieces for start in ("", " ")]
-
 
 class PretrainedEncoder:
     """Applies a model's own tokenizer, with its normalizer and its special ids."""
 
     def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._model = Tokenizer.from_str(definition)
         self._model.no_padding()
         self._model.no_truncation()
         self._n_special = self._model.num_special_tokens_to_add(is_pair=False)
 
-    def _pieces_and_ids(self, text: str, max_length: int) -> tuple[int, list[int]]:
-        encoded = self._model.encode(text, add_special_tokens=False)
-        n_pieces = len(encoded) + self._n_special
-        encoded.truncate(max(max_length - self._n_special, 0))
-        return n_pieces, self._model.post_process(encoded).ids[:max_length]
+    def _pieces_and_ids(self, texts: pa.Array, max_length: int) -> Iterator[tuple[int, list[int]]]:
+        for some in in_slices([texts], _ENCODED_AT_ONCE_BYTES):
+            batch = self._model.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
+            for encoded in batch:
+                n_pieces = len(encoded) + self._n_special
+                encoded.truncate(max(max_length - self._n_special, 0))
+                yield n_pieces, self._model.post_process(encoded).ids[:max_length]
 
     def encode(self, texts: pa.Array, max_length: int) -> pa.StructArray:
         """As :meth:`BatchEncoder.encode`. Special ids count as pieces and survive the cut."""
         texts = texts.fill_null("")
-        rows = [
-            (n_words, *self._pieces_and_ids(text, max_length))
-            for n_words, text in zip(count_words(texts).to_pylist(), texts.to_pylist())
-        ]
-        return pa.array(rows, _ENCODED)
+        encoded = zip(count_words(texts).to_pylist(), self._pieces_and_ids(texts, max_length))
+        return pa.array([(n_words, *pieces) for n_words, pieces in encoded], _ENCODED)
 
 
 # Tasks receive this module's code with their closure, so executors need not install the package.

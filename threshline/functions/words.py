@@ -23,10 +23,10 @@ _SLICE_BYTES = 8 * 2**20
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 
-def in_slices(batches: Iterable[Batch]) -> Iterator[Batch]:
-    """The same rows in the same order, in batches of a modest size. No text is cut."""
+def in_slices(batches: Iterable[Batch], size: int = _SLICE_BYTES) -> Iterator[Batch]:
+    """The same rows in the same order, in batches of about ``size`` bytes. No text is cut."""
     for batch in batches:
-        n_rows = max(len(batch) * _SLICE_BYTES // max(batch.nbytes, 1), 1)
+        n_rows = max(len(batch) * size // max(batch.nbytes, 1), 1)
         for start in range(0, len(batch), n_rows):
             yield batch.slice(start, n_rows)
 
