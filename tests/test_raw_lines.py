@@ -1,12 +1,73 @@
 """Strict reading of JSON Lines. The lines, damaged or not, are made up for these tests."""
 
+import pytest
+
 from tests import by_hand
 from tests.comparing import data_files, json_objects, rows_of
-from tests.made_up import LINES
+from tests.made_up import LINES, words, write_tables
 from threshline.operators.raw_lines import infer_fields, parse_lines
 from threshline.plans.validate import quarantine_bad_lines
+from threshline.queries import ingestion, preparing
 from threshline.sources.jsonl import read_jsonl
 
+SPELLINGS = [
+    "12345678.5",
+    "1e3",
+    "-0",
+    "0",
+    "1e999",
+    "-1E999",
+    "1.10",
+    "1.1",
+    "[" * 1100 + "1.0" + "]" * 1100,
+    '[1.0,  "a,]\\"" , {"id": 2}]',
+    '{ "id" : 1.50, "text": "\\u00e9" }',
+]
+
+
+@pytest.fixture
+def over_lines(spark, tmp_path):
+    """Run a query over a folder whose ``raw_lines`` are the given ones."""
+
+    def run(query, lines):
+        rows = [(number, "a.jsonl", line) for number, line in enumerate(lines)]
+        return query(spark, write_tables(tmp_path, raw_lines=rows))
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "query",
+    [ingestion.read_raw_jsonl, preparing.prepare_raw_jsonl, preparing.prepare_raw_in_file_order],
+)
+def test_an_id_keeps_its_spelling(over_lines, query):
+    start = f'{{"🎉": {{"id": 9.0}}, "text": "\\"id\\": 8.0, {words(9)}", "id": 7.0, "i\\u0064" :\t'
+    lines = [f"{start}{written} }}" for written in [*SPELLINGS, '"2.0"', '"[a\\nb"']]
+    found = rows_of(over_lines(query, lines), "id")
+    assert found == sorted((key,) for key in [*SPELLINGS, "2.0", "[a\nb"])
+
+
+def test_depth_is_no_damage_but_a_second_object_is(over_lines):
+    record = '{"id":"f","text":"t","created":"c"'
+    deep = record + ',"deep":' + "[" * 1100 + "]" * 1100 + "}"
+    damaged = [record + '},{"_threshline_mark":1}', deep.replace("[]", "[x]"), deep + ",{}"]
+    lines = [deep, *damaged, deep[:-9], f"[{deep}]"]
+    found = rows_of(over_lines(ingestion.read_raw_jsonl, lines))
+    assert found == [(None, None, None)] * 5 + [("f", "t", "c")]
+    rejected = over_lines(ingestion.validate_raw_jsonl, lines)
+    assert rows_of(rejected, "line_no", "reason") == [(n, "malformed") for n in range(1, 6)]
+    assert ("deep", "array", 1) in rows_of(over_lines(ingestion.infer_raw_schema, lines))
+
+
+def test_escapes_in_a_key_are_decoded_exactly(over_lines):
+    line = r'{"a\u0022 b": 1, "c\\u0022 d": "1", "e\\": [], " \" ": true}'
+    assert rows_of(over_lines(ingestion.infer_raw_schema, [line]), "field", "data_type") == [
+        (' " ', "boolean"),
+        ('a" b', "bigint"),
+        ("c\\u0022 d", "string"),
+        ("e\\", "array"),
+    ]
+
 
 def test_a_damaged_line_leaves_its_neighbours_alone(spark, tmp_path):
     lines = ['{"id":219,"text":"a"}', '{"id":"1","text":"cut', " \t", '{"id":"x","text":null}']

@@ -7,6 +7,7 @@ files of unknown quality, a line counts here only if it is exactly one complete
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threshline.functions.columns import Names, as_list
+from threshline.functions.json_text import as_written, hollowed, may_be_deep
 from threshline.sources import schemas
 
 REQUIRED_KEYS = ("id", "text", "created")
 
-# By default the parser takes a line with a very long value for a damaged one.
-ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+# By default the parser takes a line with a very long or deep value for a damaged one.
+ANY_SIZE = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
 
-_MARK = "_threshline_mark"
+# Drawn afresh by each process, so that no line can hold it.
+_MARK = f"_mark_{secrets.token_hex(8)}"
+_CHECKED = f"{_MARK}_checked"
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 _STANDARD_JSON = {
-    **ANY_LENGTH,
+    **ANY_SIZE,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_damaged",
@@ -38,14 +42,32 @@ def _is_blank() -> Column:
 def _with_record(lines: DataFrame, record_type: T.StructType | T.MapType) -> DataFrame:
     """Add ``record``: the line's object as ``record_type``, or null if it is not one object.
 
-    The line is parsed as the start of an array that ends in a mark. The mark is the second element
-    only if the parser has used up the whole line on one value. ``record_type`` must have room for
-    the mark's key.
+    The line is parsed as the start of an array that ends in a mark. The mark is the second and
+    last element only if the parser has used up the whole line on one value. ``record_type`` must
+    have room for the mark's key.
+
+    The parser can skip a value of any depth, but not turn it into text. So a line with very many
+    brackets is only checked in that way, and its record is taken from a hollowed copy.
     """
-    envelope_type = T.StructType().add(_MARK, T.ArrayType(record_type)).add("_damaged", "string")
-    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), "line", F.lit(f',{{"{_MARK}":"end"}}]}}'))
-    damage, values = F.col("_envelope._damaged"), F.col("_envelope")[_MARK]
-    whole = damage.isNull() & F.get(values, 1)[_MARK].isNotNull()
+
+    def marked(name: str, line: Column | str) -> Column:
+        return F.concat(F.lit(f'"{name}":['), line, F.lit(f',{{"{_MARK}":"end"}}]'))
+
+    def is_one_value(name: str) -> Column:
+        found = F.col("_envelope")[name]
+        return (F.size(found) == 2) & F.get(found, 1)[_MARK].isNotNull()
+
+    envelope_type = (
+        T.StructType()
+        .add(_MARK, T.ArrayType(record_type))
+        .add(_CHECKED, T.ArrayType(T.StructType().add(_MARK, "string")))
+        .add("_damaged", "string")
+    )
+    twice = F.concat(marked(_CHECKED, "line"), F.lit(","), marked(_MARK, hollowed("line")))
+    members = F.when(may_be_deep("line"), twice).otherwise(marked(_MARK, "line"))
+    wrapped, values = F.concat(F.lit("{"), members, F.lit("}")), F.col("_envelope")[_MARK]
+    passes_check = F.col("_envelope")[_CHECKED].isNull() | is_one_value(_CHECKED)
+    whole = F.isnull("_envelope._damaged") & is_one_value(_MARK) & passes_check
     return (
         lines.withColumn("_envelope", F.from_json(wrapped, envelope_type, _STANDARD_JSON))
         .withColumn("record", F.when(whole, values[0]))
@@ -56,12 +78,22 @@ def _with_record(lines: DataFrame, record_type: T.StructType | T.MapType) -> Dat
 def parse_lines(lines: DataFrame, schema: str = schemas.RAW, keep: Names = ()) -> DataFrame:
     """The columns in ``keep`` and the fields of each non-blank line; nulls if it is damaged.
 
-    In a string field, any other value comes as compact JSON text: whole numbers as their digits,
-    other numbers as Java spells a double.
+    In a string field, any other value comes as its JSON text, spelled as in the line.
     """
-    record_type = T.StructType.fromDDL(schema).add(_MARK, "string")
-    parsed = _with_record(lines.where(~_is_blank()), record_type)
-    return parsed.select(*as_list(keep), "record.*").drop(_MARK)
+    return with_parsed_record(lines.where(~_is_blank()), schema).select(*as_list(keep), "record.*")
+
+
+def with_parsed_record(lines: DataFrame, schema: str = schemas.RAW) -> DataFrame:
+    """Add ``record``, a struct of the fields of :func:`parse_lines`; null if there is no object."""
+    fields = T.StructType.fromDDL(schema)
+
+    def value(field: T.StructField) -> Column:
+        parsed = F.col("record")[field.name]
+        is_string = field.dataType == T.StringType()
+        return (as_written(parsed, "line", field.name) if is_string else parsed).alias(field.name)
+
+    exact = F.when(F.isnotnull("record"), F.struct(*map(value, fields)))
+    return _with_record(lines, fields.add(_MARK, "string")).withColumn("record", exact)
 
 
 def validate_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -> DataFrame:
@@ -79,12 +111,16 @@ def _typed_fields(lines: DataFrame) -> DataFrame:
     """One row per key of each sound line, with the ``kind`` of its value; null for a JSON null.
 
     Parsed as text, ``"1"`` and ``1`` look alike. So a space is put after every quote: between
-    tokens it means nothing, and it makes each string, and nothing else, start with a space.
+    tokens it means nothing, and it makes each string, and nothing else, start with a space. Escapes
+    are first respelled so that every quote is a literal one, and keys can be restored exactly.
 
     A line without keys gives a null ``field``. Spark would move a filter for those below the
     parser and parse every line several times.
     """
-    marked = lines.select(F.replace("line", F.lit('"'), F.lit('" ')).alias("line"))
+    line = F.col("line")
+    for old, new in ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', '" ')):
+        line = F.replace(line, F.lit(old), F.lit(new))
+    marked = lines.select(line.alias("line"))
     entries = _with_record(marked, _ANY_OBJECT).select(
         F.map_keys("record").alias("keys"), F.posexplode_outer("record")
     )

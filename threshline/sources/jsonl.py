@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-from threshline.operators.raw_lines import ANY_LENGTH, parse_lines
+from threshline.operators.raw_lines import ANY_SIZE, parse_lines
 from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
@@ -28,7 +28,7 @@ def read_jsonl(
     Without a schema, Spark's own reader infers one, at the price of an extra pass.
     """
     if schema is None:
-        return spark.read.options(**ANY_LENGTH).json(path, recursiveFileLookup=True)
+        return spark.read.options(**ANY_SIZE).json(path, recursiveFileLookup=True)
     return parse_lines(read_lines(spark, path), schema)
 
 
@@ -41,7 +41,7 @@ def read_output(
     spark: SparkSession, path: str | list[str], schema: T.StructType | str
 ) -> DataFrame:
     """Read JSON Lines that a job wrote. They hold no damaged line, so meeting one is an error."""
-    reader = spark.read.options(mode="FAILFAST", recursiveFileLookup=True, **ANY_LENGTH)
+    reader = spark.read.options(mode="FAILFAST", recursiveFileLookup=True, **ANY_SIZE)
     return reader.json(path, schema)
 
 
