@@ -6,13 +6,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import final_plan, rows_of
+from tests.comparing import assert_matches_sql, final_plan, rows_of
 from threshline import PrepareConfig
+from threshline.operators import dedup
 from threshline.operators.caps import take_first
 from threshline.operators.evaluation import latest_responses
-from threshline.operators.preparation import prepare_corpus, survivors
+from threshline.operators.preparation import prepare_corpus, survivors, to_examples
 from threshline.plans import prepare
-from threshline.queries import available_queries
+from threshline.queries import available_queries, losses
+from threshline.sources.scratch import materialize
 from threshline.sources.tables import read_table
 
 QUERIES = available_queries()
@@ -80,6 +82,45 @@ def test_reports_read_the_texts_once_and_broadcast_nothing(plan_of, name):
     assert "url:string" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["record_disposition", "whitespace_rule_differences", "dedup_loss_by_site"]
+)
+def test_salting_a_frequent_id_changes_no_row_and_adds_no_scan(
+    spark, sample_dir, plan_of, monkeypatch, name
+):
+    monkeypatch.setattr(dedup, "SAMPLED_SHARE", 1.0)
+    plan = plan_of(name)
+    assert count(plan, "FileScan") == count(plan, "ReusedExchange") == 1
+    statement = getattr(losses, f"{name.upper()}_SQL")
+    assert_matches_sql(QUERIES[name](spark, sample_dir), statement, sample_dir)
+
+
+def test_without_a_frequent_id_dispositions_take_one_shuffle_and_one_sort(plan_of):
+    plan = plan_of("record_disposition")
+    assert count(plan, "Exchange") == count(plan, "Sort") == 1
+
+
+def test_an_id_on_a_third_of_the_rows_makes_no_large_task(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "32")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(600_000).selectExpr("id AS seq", "if(id % 3 = 0, 0, id) AS id")
+    found = dedup.with_key_minimums(rows, "id", "seq", dedup.frequent_keys(rows, "id"), least=rows.seq)
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("least")).collect()
+    assert max(n_rows for _, n_rows in tasks) < 2 * 600_000 / 32
+
+
+def test_texts_cross_one_exchange_on_their_way_to_an_exact_split(posts):
+    plans = []
+
+    def store(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    config = PrepareConfig(split_method="exact")
+    plans.append(final_plan(to_examples(survivors(posts, config), config, store=store)))
+    assert [count(plan, "Exchange") for plan in plans] == [1, 0]
+
+
 @pytest.mark.parametrize("name", ["read_raw_jsonl", "infer_raw_schema"])
 def test_each_line_is_parsed_once(plan_of, name):
     assert count(plan_of(name), "from_json") == 1

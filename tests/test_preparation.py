@@ -11,7 +11,8 @@ from tests import by_hand
 from tests.comparing import assert_near_80_10_10, rows_of, table_rows
 from tests.made_up import words
 from threshline import LANDED, ORDERED, PrepareConfig
-from threshline.operators.dedup import dedup_first, with_key_minimums
+from threshline.operators import dedup
+from threshline.operators.dedup import dedup_first, frequent_keys, with_key_minimums
 from threshline.operators.disposition import record_disposition
 from threshline.operators.funnel import stage_attrition
 from threshline.operators.preparation import prepare_corpus
@@ -99,10 +100,14 @@ def test_first_record_puts_null_order_last_and_carries_maps(frame):
     assert rows_of(kept) == [(None, None, None), ("a", 5, {"k": 2})]
 
 
-def test_key_minimums_reach_every_row_of_a_frequent_key(spark):
+@pytest.mark.parametrize("sampled_share", [0.0, 1.0])
+def test_key_minimums_reach_every_row_of_a_frequent_key(spark, monkeypatch, sampled_share):
+    monkeypatch.setattr(dedup, "SAMPLED_SHARE", sampled_share)
     key = F.when(F.col("n") % 3 == 0, "hot").when(F.col("n") % 3 == 1, F.col("n").cast("string"))
     rows = spark.range(900).toDF("n").withColumn("key", key)
-    found = with_key_minimums(rows, "key", "n", least=F.when(F.col("n") > 3, F.col("n")))
+    frequent = frequent_keys(rows, "key")
+    assert len(frequent) == 2 * sampled_share
+    found = with_key_minimums(rows, "key", "n", frequent, least=F.when(F.col("n") > 3, F.col("n")))
     expected = [(n, (6, n if n > 3 else None, 5)[n % 3]) for n in range(900)]
     assert rows_of(found, "n", "least") == expected
 

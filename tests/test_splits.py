@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparing import assert_near_80_10_10, in_order, rows_of, table_rows
 from threshline.operators.audits import split_leakage, text_leakage
-from threshline.operators.splits import split_by_key, split_exact, split_random
+from threshline.operators.splits import split_at_cut_points, split_by_key, split_exact, split_random
 from threshline.queries import splitting
 
 
@@ -19,6 +19,15 @@ def sizes(df) -> tuple[int, ...]:
 )
 def test_exact_sizes(spark, n, expected):
     assert sizes(split_exact(spark.range(n))) == expected
+    assert sizes(split_at_cut_points(spark.range(n))) == expected
+
+
+@pytest.mark.parametrize("n_train", range(4))
+def test_cut_points_equal_positions_even_between_keys_with_one_digest(frame, n_train):
+    keys = frame([(None, "x"), ("", "x"), ("a:", "b"), ("a", ":b")], "site string, id string")
+    settings = ["site", "id"], (n_train, 1, 3 - n_train)
+    expected = rows_of(split_exact(keys, *settings).drop("position"))
+    assert rows_of(split_at_cut_points(keys, *settings)) == expected
 
 
 def test_float_error_moves_no_cut(spark):
@@ -26,7 +35,7 @@ def test_float_error_moves_no_cut(spark):
     assert sizes(split_exact(spark.range(10), weights=(0.7, 0.1, 0.2))) == (7, 1, 2)
 
 
-@pytest.mark.parametrize("split", [split_by_key, split_random, split_exact])
+@pytest.mark.parametrize("split", [split_by_key, split_random, split_exact, split_at_cut_points])
 def test_a_split_without_weight_stays_empty(spark, split):
     assert sizes(split(spark.range(3000), "id", (0, 5, 0))) == (0, 3000, 0)
 

@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from threshline.functions.columns import Names, as_list, nulls_last
 from threshline.session import shuffle_partitions
 
+# Frequent keys are looked for in this share of the rows, and must occur there this often.
+SAMPLED_SHARE = 1 / 1024
+_LEAST_SAMPLED = 64
+
+_SALTS_PER_PARTITION = 8
+
 
 def dedup_any(df: DataFrame, keys: Names = "id") -> DataFrame:
     """Keep any one whole row per key."""
@@ -26,26 +32,51 @@ def dedup_first(df: DataFrame, keys: Names = "id", order_by: Names = "seq") -> D
     return df.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*df.columns)
 
 
-def with_key_minimums(df: DataFrame, keys: Names, row_id: str, **values: Column) -> DataFrame:
+def _key_hash(keys: Names) -> Column:
+    return F.xxhash64(*as_list(keys))
+
+
+def frequent_keys(df: DataFrame, keys: Names) -> list[int]:
+    """Hashes of the keys that could make a task large, from a sample of the key columns alone.
+
+    There are at most a few per partition, and any other key has a small part of a partition's rows.
+    """
+    sampled = df.select(_key_hash(keys).alias("hash")).sample(SAMPLED_SHARE, seed=0)
+    counts = sampled.groupBy("hash").count().where(F.col("count") >= _LEAST_SAMPLED)
+    most = _SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    return [row["hash"] for row in counts.orderBy(F.desc("count")).head(most)]
+
+
+def with_key_minimums(
+    df: DataFrame, keys: Names, row_id: str, frequent: list[int], **values: Column
+) -> DataFrame:
     """Add, under each keyword's name, the least non-null value among the rows of the same key.
 
-    This is ``min(value) over (partition by keys)`` for keys of any frequency. Rows are spread by
-    key and a salt from the unique ``row_id``. Only one minimum per salt meets the others of its
-    key, and the outcome returns to the rows where they already are. If ``df`` holds just the keys,
-    the row id and what the values use, both uses share one shuffle and its source is read once.
+    This is ``min(value) over (partition by keys)`` in one shuffle, with the ``frequent`` keys spread
+    by a salt from the unique ``row_id``. Only their minimums per salt meet again, and the outcome
+    returns to the rows where they already are. If ``df`` holds just the keys, the row id and what
+    the values use, both uses share that shuffle and its source is read once.
     """
-    key = F.struct(*as_list(keys))
-    salt = F.pmod(F.xxhash64(row_id), F.lit(8 * shuffle_partitions(df.sparkSession)))
-    slot = F.struct(key.alias("key"), salt.alias("salt"))
+    if not frequent:
+        whole_key = Window.partitionBy(*as_list(keys))
+        return df.withColumns({name: F.min(value).over(whole_key) for name, value in values.items()})
+
+    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    salt = F.when(_key_hash(keys).isin(frequent), F.pmod(F.xxhash64(row_id), F.lit(n_salts)))
+    slot = F.struct(F.struct(*as_list(keys)).alias("key"), salt.alias("salt"))
     rows = df.withColumn("_slot", slot).drop(*as_list(keys)).repartition("_slot")
 
-    per_slot = rows.groupBy("_slot").agg(
-        *[F.min(value).alias(name) for name, value in values.items()]
+    # A filter on the salt itself would move below the shuffle, which could then not be shared.
+    salted = (
+        rows.groupBy("_slot")
+        .agg(F.count("_slot.salt").alias("_salted"), *[F.min(v).alias(n) for n, v in values.items()])
+        .where(F.col("_salted") > 0)
     )
-    whole_key = Window.partitionBy("_slot.key")
-    minimums = per_slot.withColumns({name: F.min(name).over(whole_key) for name in values})
+    over_salts = [F.min(name).over(Window.partitionBy("_slot.key")).alias(name) for name in values]
+    in_slot = {name: F.min(value).over(Window.partitionBy("_slot")) for name, value in values.items()}
     return (
-        rows.join(minimums, "_slot", "left")
+        rows.withColumns(in_slot)
+        .join(salted.select("_slot", F.struct(*over_salts).alias("_all")), "_slot", "left")
         .select("*", "_slot.key.*")
-        .select(*df.columns, *values)
+        .select(*df.columns, *[F.coalesce(f"_all.{name}", name).alias(name) for name in values])
     )

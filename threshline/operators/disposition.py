@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threshline.config import REPRODUCIBLE, PrepareConfig
 from threshline.functions.hashing import fingerprint
 from threshline.operators.cleaning import drop_blank_text
-from threshline.operators.dedup import with_key_minimums
+from threshline.operators.dedup import frequent_keys, with_key_minimums
 from threshline.operators.preparation import record_tokens
 
 
@@ -19,6 +19,13 @@ def _claim(tokens: str, config: PrepareConfig) -> Column:
     return F.when(F.isnotnull(tokens), F.col(config.position))
 
 
+def _with_firsts(
+    measured: DataFrame, records: DataFrame, config: PrepareConfig, **claims: Column
+) -> DataFrame:
+    frequent = frequent_keys(records, config.keys)
+    return with_key_minimums(measured, config.keys, config.position, frequent, **claims)
+
+
 def _outcome(tokens: str, first: str, config: PrepareConfig) -> Column:
     return (
         F.when(F.isnull(tokens), "blank")
@@ -43,7 +50,7 @@ def record_disposition(records: DataFrame, config: PrepareConfig = REPRODUCIBLE)
     # The claim names every measured column, so that the texts are read only once.
     claim = F.when(~F.col("_no_text"), _claim("total_tokens", config))
     outcome = _outcome("total_tokens", "_first", config)
-    judged = with_key_minimums(measured, config.keys, config.position, _first=claim).withColumn(
+    judged = _with_firsts(measured, records, config, _first=claim).withColumn(
         "outcome", F.when(F.col("_no_text"), "null_text").otherwise(outcome)
     )
     displaced_by = F.when(F.col("outcome") == "duplicate", F.col("_first"))
@@ -65,7 +72,7 @@ def whitespace_rule_differences(
     outcomes = [_outcome(rule, f"_first_{rule}", config).alias(f"{rule}_outcome") for rule in rules]
     measured = records.select(*config.keys, config.position, *lengths)
     return (
-        with_key_minimums(measured, config.keys, config.position, **claims)
+        _with_firsts(measured, records, config, **claims)
         .groupBy(*outcomes)
         .agg(
             F.count("*").alias("n_rows"),
@@ -115,7 +122,7 @@ def dedup_loss_by_site(records: DataFrame, config: PrepareConfig = REPRODUCIBLE)
     fates = ("kept", "lost_same_text", "lost_same_site", "lost_other_site")
     return (
         _fingerprinted(records, config)
-        .transform(with_key_minimums, config.keys, config.position, _first=record)
+        .transform(_with_firsts, records, config, _first=record)
         .select("site", fate.alias("fate"))
         .groupBy("site")
         .agg(*[F.count_if(F.col("fate") == name).alias(name) for name in fates])

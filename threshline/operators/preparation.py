@@ -22,6 +22,7 @@ from threshline.operators.cleaning import (
     project_output,
 )
 from threshline.operators.splits import assign_splits
+from threshline.sources.scratch import Store, materialize
 
 
 def record_tokens(config: PrepareConfig) -> Column:
@@ -101,14 +102,16 @@ def usable_survivors(per_key: DataFrame, config: PrepareConfig) -> DataFrame:
     )
 
 
-def to_examples(per_key: DataFrame, config: PrepareConfig, *, split: bool = True) -> DataFrame:
+def to_examples(
+    per_key: DataFrame, config: PrepareConfig, *, split: bool = True, store: Store = materialize
+) -> DataFrame:
     """Turn the rows of :func:`survivors` into examples.
 
-    The template comes last, because it doubles a row's size and an exact split shuffles the rows.
+    The template comes last, because it doubles a row's size and an exact split stores the rows.
     """
     kept = usable_survivors(per_key, config)
     if split:
-        kept = assign_splits(kept, config)
+        kept = assign_splits(kept, config, store)
     return project_output(apply_template(kept, config.template), [*config.keys, *config.carry])
 
 

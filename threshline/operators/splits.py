@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from threshline.config import SEED, SPLIT_WEIGHTS, SPLITS, PrepareConfig, split_boundaries
 from threshline.functions.columns import Names, as_list
-from threshline.functions.hashing import BUCKETS, key_bucket, uniform_draw
+from threshline.functions.hashing import BUCKETS, key_bucket, seeded_digest, uniform_draw
 from threshline.operators.ordering import seeded_shuffle
-from threshline.sources.scratch import materialize
+from threshline.sources.scratch import Store, materialize
 
 
 def _split_at(value: Column, train_end: float, val_end: float) -> Column:
@@ -51,11 +51,39 @@ def split_exact(
     Each cut lies at the whole part of its share of the rows; test takes the rest.
     """
     rows = materialize(df)
-    n_rows = rows.count()
-    ends = [math.floor(share * n_rows) for share in split_boundaries(weights)]
+    ends = _exact_ends(rows, weights)
     return seeded_shuffle(rows, key, seed).withColumn("split", _split_at(F.col("position"), *ends))
 
 
+def _exact_ends(rows: DataFrame, weights: Sequence[float]) -> list[int]:
+    n_rows = rows.count()
+    return [math.floor(share * n_rows) for share in split_boundaries(weights)]
+
+
+def split_at_cut_points(
+    rows: DataFrame, key: Names = "id", weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SEED
+) -> DataFrame:
+    """The splits of :func:`split_exact` for a stored table, without positions or moving its rows.
+
+    Only the keys are ranked, to find the first of val and of test. Each row is then compared with
+    those two.
+    """
+    ends = _exact_ends(rows, weights)
+    place = F.struct(seeded_digest(key, seed).alias("_digest"), *as_list(key))
+    ranked = seeded_shuffle(rows.select(*as_list(key)), key, seed)
+    cuts = ranked.where(F.col("position").isin(ends)).select("position", place)
+    at_position, place_type = dict(cuts.collect()), cuts.schema[1].dataType
+    before_val, before_test = (
+        place < F.struct(*map(F.lit, at_position[end])).cast(place_type)
+        if end in at_position
+        else F.lit(True)
+        for end in ends
+    )
+    return rows.withColumn(
+        "split", F.when(before_val, "train").when(before_test, "val").otherwise("test")
+    )
+
+
 def exact_split_sizes(
     n_rows: Column, weights: Sequence[float] = SPLIT_WEIGHTS
 ) -> dict[str, Column]:
@@ -67,8 +95,9 @@ def exact_split_sizes(
     return dict(zip(SPLITS, (train_end, val_end - train_end, n_rows - val_end)))
 
 
-def assign_splits(df: DataFrame, config: PrepareConfig) -> DataFrame:
+def assign_splits(df: DataFrame, config: PrepareConfig, store: Store = materialize) -> DataFrame:
     """Add ``split``, and nothing else, by the method that the settings choose."""
-    methods = {"key": split_by_key, "random": split_random, "exact": split_exact}
-    dealt = methods[config.split_method](df, config.split_key, config.weights, config.seed)
+    methods = {"key": split_by_key, "random": split_random, "exact": split_at_cut_points}
+    rows = store(df) if config.split_method == "exact" else df
+    dealt = methods[config.split_method](rows, config.split_key, config.weights, config.seed)
     return dealt.select(*df.columns, "split")
