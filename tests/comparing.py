@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int"}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -29,12 +29,34 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def commit_records(destination: Path) -> list[dict]:
+    """The finished commit records of a destination, oldest first."""
+    texts = [path.read_text() for path in sorted(destination.glob("_commits/[0-9]*.json"))]
+    return [json.loads(text) for text in texts if text.endswith("\n")]
+
+
+def published(folder: Path) -> list[Path]:
+    """Follow the commits of a destination, or of the one that has a part of this name."""
+    for destination in (folder, folder.parent):
+        runs = []
+        for record in commit_records(destination):
+            earlier = runs if record["facts"].get("appends") else []
+            runs = [*earlier, destination / "_runs" / record["run"]]
+        if runs and destination == folder:
+            return runs
+        parts = [part for run in runs for part in run.iterdir()]
+        if named := [part for part in parts if part.name.rpartition("=")[2] == folder.name]:
+            return named
+    return [folder]
+
+
 def data_files(folder: Path) -> list[Path]:
     """The files under a folder that a reader sees, in the order of their paths."""
     return sorted(
         path
-        for path in folder.rglob("*")
-        if path.is_file() and not any(part[0] in "._" for part in path.relative_to(folder).parts)
+        for root in published(folder)
+        for path in root.rglob("*")
+        if path.is_file() and not any(part[0] in "._" for part in path.relative_to(root).parts)
     )
 
 

@@ -6,7 +6,7 @@ import json
 import pytest
 
 from tests import made_up
-from tests.comparing import data_files, json_objects, rows_of
+from tests.comparing import data_files, json_objects, published, rows_of
 from threshline.cli import main
 
 
@@ -46,12 +46,32 @@ def test_commands_on_a_landing(run, tmp_path, capsys):
     run("manifest /raw /manifest")
     run("validate /raw /checked")
     run("prepare-raw /raw /out")
+    assert json_objects(tmp_path / "out" / "stats")[0] == {"metric": "01_total_raw", "value": 40}
     run("repair-splits /out")
+    assert not json_objects(tmp_path / "out" / "stats"), "counters belong to one version"
     run("infer-schema /raw")
+    run("trace /out @upstream_posts /traced")
     assert sum(entry["n_lines"] for entry in json_objects(tmp_path / "manifest")) == 40
     assert len(json_objects(tmp_path / "checked" / "accepted")) == 40
-    assert json_objects(tmp_path / "out" / "stats")[0] == {"metric": "01_total_raw", "value": 40}
-    assert "|created|string" in capsys.readouterr().out
+    assert "|created|string|" in capsys.readouterr().out.replace(" ", "")
+    assert "id_and_text" in {row["matched_by"] for row in json_objects(tmp_path / "traced")}
+
+
+def test_every_inferred_field_can_be_saved(run, tmp_path):
+    (tmp_path / "raw.jsonl").write_text(json.dumps({f"key {n}": n for n in range(150)}))
+    run("infer-schema /raw.jsonl --output /fields")
+    assert len(json_objects(tmp_path / "fields")) == 150
+
+
+def test_a_republished_dataset_names_its_current_and_its_old_folder(run, tmp_path, capsys):
+    run("prepare @upstream_posts /out")
+    (old,) = published(tmp_path / "out")
+    run("republish @upstream_posts /out --weights 0 0 1 --output /changes")
+    changes = {(row["new_split"], row["text_changed"]) for row in json_objects(tmp_path / "changes")}
+    assert changes == {("test", False)}
+    run("published /out")
+    run("superseded /out")
+    assert capsys.readouterr().out.split() == [*map(str, published(tmp_path / "out")), str(old)]
 
 
 def test_raw_lines_can_compete_in_file_order(run, tmp_path):
@@ -78,15 +98,16 @@ def test_from_downloaded_shards_to_token_ids(spark, run, tmp_path, tokenizer_fil
     train = json_objects(tmp_path / "dataset" / "train")
     assert {row["created"] for row in train} == {"2016-01-12"}
     assert [row["n_examples"] for row in json_objects(tmp_path / "audit" / "sizes")] == [35, 0, 0]
-    lengths = dict(rows_of(spark.read.parquet(str(tmp_path / "feed")), "id", "n_tokens"))
+    feed = spark.read.parquet(*map(str, published(tmp_path / "feed")))
+    lengths = dict(rows_of(feed, "id", "n_tokens"))
     assert lengths == {str(n): 32 if n < 30 else 42 for n in range(35)}
 
 
 def test_create_and_merge(run, inbox, tmp_path):
     run("create-table @upstream_posts /table")
     run("merge /inbox /table")
-    increments = {path.parent.name for path in data_files(tmp_path / "table")}
-    assert increments == {"increment=0", "increment=1"}
+    run("merge /inbox /table")
+    assert len({path.parent for path in data_files(tmp_path / "table")}) == 2
 
 
 @pytest.mark.parametrize(
@@ -99,11 +120,11 @@ def test_create_and_merge(run, inbox, tmp_path):
         ("select-texts @upstream_posts /out", ""),
         ("build-feed @upstream_posts /out --tokenizer @tokenizer_merges @tokenizer_vocab", ""),
         ("compare-responses @eval_questions @model_outputs /out", "side_by_side"),
-        ("stream-ingest /inbox /out --max-files 1", "raw"),
-        ("stream-progress /inbox /out", "progress"),
+        ("stream-ingest /inbox /out --max-files 1", ""),
+        ("stream-progress /inbox /out", ""),
         ("stream-prepare /inbox /out", "train"),
-        ("stream-funnel /inbox /out", "progress"),
-        ("stream-texts /inbox /out --cap 5", "texts"),
+        ("stream-funnel /inbox /out", "_commits"),
+        ("stream-texts /inbox /out --cap 5", ""),
     ],
 )
 def test_command_writes_its_output(run, inbox, tmp_path, line, written):

@@ -1,14 +1,18 @@
 """Positions that are recovered from the order of files and lines."""
 
 import gzip
+import logging
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.comparing import final_plan, rows_of
 from threshline.operators import joins
+from threshline.plans.importing import import_raw_shards
 from threshline.sources.file_order import with_file_order
 from threshline.sources.jsonl import read_lines
+from threshline.sources.tables import read_parquet
 
 NAMES = ["a b/é%20.jsonl.gz", "b/part-9.jsonl", "b/part-10.jsonl", "b/part-11.jsonl", "c+.jsonl"]
 SIZES = [300, 500, 0, 1, 40]
@@ -56,3 +60,28 @@ def test_positions_that_could_overlap_are_refused(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "200")
     with pytest.raises(PySparkException, match="more rows than bytes"):
         with_file_order(spark.read.parquet(str(tmp_path / "dense"))).collect()
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "700"])
+def test_an_import_numbers_all_records_by_file_name_and_line(
+    spark, tmp_path, set_conf, caplog, block_bytes
+):
+    caplog.set_level(logging.INFO, "threshline")
+    set_conf("spark.sql.files.maxPartitionBytes", block_bytes)
+    download, places = tmp_path / "the download", []
+    for name, size in zip([*NAMES, "c.gz"], [*SIZES, 4]):
+        content = "".join(f'{{"id": {n}}}\n' if n % 3 else "cut off\n" for n in range(size)).encode()
+        (download / name).parent.mkdir(parents=True, exist_ok=True)
+        (download / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        places += [(name.removesuffix(".gz"), n + 1, str(n)) for n in range(size) if n % 3]
+    expected = [(seq, *place, None, None) for seq, place in enumerate(sorted(places))]
+
+    table = import_raw_shards(spark, str(download), str(tmp_path / "table"))
+    assert rows_of(table) == expected
+    assert "lines so far" in caplog.messages[0] and "skipped 284 lines" in caplog.messages[-1]
+
+    # A deliberately corrupted shard.
+    (download / "c.gz").write_bytes(b"no gzip")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        import_raw_shards(spark, str(download), str(tmp_path / "table"))
+    assert rows_of(read_parquet(spark, str(tmp_path / "table"), table.schema)) == expected

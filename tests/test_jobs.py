@@ -7,9 +7,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 
-from tests.comparing import data_files, json_objects, rows_of
-from tests.made_up import EDGE_RECORDS, MIDNIGHT, words, write_posts
+from tests.comparing import data_files, json_objects, published, rows_of
+from tests.made_up import EDGE_RECORDS, MIDNIGHT, words, write_posts, write_table
 from threshline import PrepareConfig, Template
+from threshline.functions import running
 from threshline.operators import joins
 from threshline.plans import merge, prepare, repair
 from threshline.plans.audit import audit_split_folders
@@ -47,7 +48,7 @@ def test_capped_ingest_takes_the_first_records_uncleaned(spark, source, tmp_path
     assert json_objects(raw)[::-1] == expected[:7]
     assert landing.n_bytes == sum(path.stat().st_size for path in data_files(raw))
     assert "Landed 7 records, 0.00 MiB" in job_log.text
-    assert list(raw.parent.iterdir()) == [raw]
+    assert list((raw / "_runs").iterdir()) == published(raw)
 
 
 def test_pieces_are_near_the_target_size(spark, tmp_path):
@@ -60,6 +61,25 @@ def test_pieces_are_near_the_target_size(spark, tmp_path):
     assert max(sizes) < 22_000 and len(short) <= spark.sparkContext.defaultParallelism
 
 
+def test_no_piece_is_over_a_line_too_large_when_long_posts_follow_short_ones(spark, tmp_path):
+    for part in range(40):
+        records = [(part * 50 + n, str(n), words(5 if part < 37 else 2000)) for n in range(50)]
+        write_posts(tmp_path / "source" / f"{part:02}.parquet", records)
+    ingest_corpus(spark, str(tmp_path / "source"), str(tmp_path / "raw"), piece_bytes=20_000)
+    pieces = [path.read_bytes().splitlines(keepends=True) for path in data_files(tmp_path / "raw")]
+    assert sum(map(len, pieces)) == 2000
+    assert all(len(b"".join(lines[:-1])) < 20_000 for lines in pieces)
+    assert len(pieces) <= 36 + spark.sparkContext.defaultParallelism
+
+
+def test_ingest_reports_its_progress_before_it_ends(spark, tmp_path, monkeypatch, job_log):
+    monkeypatch.setattr(running, "REPORT_EVERY", 17)
+    for part in range(3):
+        write_posts(tmp_path / "source" / f"{part}.parquet", EDGE_RECORDS)
+    ingest_corpus(spark, str(tmp_path / "source"), str(tmp_path / "raw"))
+    assert job_log.messages[:-1] == [f"Landing: {n} records so far" for n in (17, 34, 51)]
+
+
 def test_failed_ingest_keeps_the_earlier_landing(spark, source, tmp_path, job_log):
     raw = tmp_path / "landing" / "raw"
     ingest_corpus(spark, source, str(raw))
@@ -68,7 +88,7 @@ def test_failed_ingest_keeps_the_earlier_landing(spark, source, tmp_path, job_lo
     (tmp_path / "bad.json").write_text('{"seq": 1, "id": "1"}\n{"seq": 2, "id": "cut')
     with pytest.raises(Py4JJavaError):
         ingest_corpus(spark, str(tmp_path / "bad.json"), str(raw), file_format="json")
-    assert json_objects(raw) == before and list(raw.parent.iterdir()) == [raw]
+    assert json_objects(raw) == before and list((raw / "_runs").iterdir()) == published(raw)
     assert "Ingest failed" in job_log.text
 
 
@@ -177,7 +197,7 @@ def test_merge_adds_unseen_ids_once(
     delivery = frame(arrivals, schemas.ARRIVING)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(fs, "move", stop)
+        patch.setattr(fs, "write_json", stop)
         merge.merge_delivery(delivery, table)
     assert [merge.merge_delivery(delivery, table) for _ in range(2)] == [2, 0]
     examples = merge.read_prepared_table(spark, table)
@@ -186,6 +206,26 @@ def test_merge_adds_unseen_ids_once(
     assert added == [("6", f"<{words(9)}>"), ("x", f"<{words(9)}>")]
 
 
+def test_merge_reads_each_delivered_file_once(spark, edge_records, tmp_path):
+    def deliver(name, key):
+        rows = [(1, MIDNIGHT, key, words(9), None)]
+        return write_table(tmp_path / "inbox" / name, "arriving_posts", rows)
+
+    inbox, table = str(tmp_path / "inbox"), str(tmp_path / "table")
+    merge.create_prepared_table(edge_records, table)
+    first = deliver("day 1%20[a].parquet", "x")
+    assert merge.merge_inbox(spark, inbox, table) == 1
+
+    # Deliberately corrupted without a change of size or date, so that reading it again would fail.
+    before = os.stat(first)
+    with open(first, "wb") as file:
+        file.write(bytes(before.st_size))
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+    deliver("later/day 2.parquet", "y")
+    assert [merge.merge_inbox(spark, inbox, table) for _ in range(2)] == [1, 0]
+    assert rows_of(merge.read_prepared_table(spark, table).where("added"), "id") == [("x",), ("y",)]
+
+
 @pytest.fixture
 def leaky_splits(frame, tmp_path):
     rows = [
@@ -227,9 +267,25 @@ def test_a_repair_that_leaves_a_leak_is_not_published(spark, leaky_splits, tmp_p
     assert json_objects(tmp_path) == before
 
 
+def test_the_repair_check_takes_null_for_an_id(spark, frame, tmp_path, monkeypatch):
+    rows = [(None, "a", "train"), (None, "b", "val")]
+    write_splits(frame(rows, "id string, text string, split string"), str(tmp_path))
+    monkeypatch.setattr(repair, "one_split_per_id", lambda df, keys: df)
+    with pytest.raises(RuntimeError, match="still share ids"):
+        repair.repair_split_folders(spark, str(tmp_path))
+
+
+def test_plain_folders_from_elsewhere_can_be_repaired(spark, tmp_path):
+    for split in SPLITS:
+        (tmp_path / split).mkdir()
+        (tmp_path / split / "data.jsonl").write_text('{"id": "1", "text": "same"}\n')
+    assert rows_of(repair.repair_split_folders(spark, str(tmp_path))) == [("1", "same", "test")]
+    assert [len(json_objects(tmp_path / split)) for split in SPLITS] == [0, 0, 1]
+
+
 def test_report_writes_one_table_per_figure(edge_records, tmp_path):
     write_corpus_report(edge_records, str(tmp_path))
-    tables = {path.name: len(json_objects(path)) for path in tmp_path.iterdir()}
+    tables = {path.name: len(json_objects(path)) for path in published(tmp_path)[0].iterdir()}
     assert tables == {"stages": 4, "splits": 3, "lengths": 50}
 
 

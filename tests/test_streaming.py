@@ -9,10 +9,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import json_objects, rows_of
+from tests.comparing import commit_records, json_objects, rows_of
 from tests.made_up import MIDNIGHT, words, write_table
 from threshline import ARRIVING, PrepareConfig
+from threshline.operators import joins
 from threshline.sources import filesystem as fs
+from threshline.sources.jsonl import write_jsonl
+from threshline.streaming import arrivals
 from threshline.streaming.arrivals import read_arrivals
 from threshline.streaming.batches import read_progress
 from threshline.streaming.feed import training_texts_stream
@@ -44,24 +47,24 @@ class Pipe:
         self.inbox, self.out = folder / "inbox", folder / "out"
 
     def deliver(self, rows):
-        arrivals = [(n, MIDNIGHT + timedelta(hours=h), key, text, None) for n, h, key, text in rows]
-        return write_table(self.inbox / f"{rows[0][0]}.parquet", "arriving_posts", arrivals)
+        posts = [(n, MIDNIGHT + timedelta(hours=h), key, text, None) for n, h, key, text in rows]
+        return write_table(self.inbox / f"{rows[0][0]}.parquet", "arriving_posts", posts)
 
     def run(self, job, **options):
-        arrivals = read_arrivals(self.spark, str(self.inbox), max_files_per_batch=1)
-        return job(arrivals, str(self.out), **options)
+        stream = read_arrivals(self.spark, str(self.inbox), max_files_per_batch=1)
+        return job(stream, str(self.out), **options)
 
     def crash(self, job, after, **options):
-        """Run until the folder named ``after`` has got its part of a batch, then fail."""
-        move = fs.move
+        """Fail after a batch has written its ``"data"``, or after its ``"commit"``."""
+        write_json = fs.write_json
 
-        def move_then_fail(spark, source, target):
-            move(spark, source, target)
-            if source.endswith(after):
-                raise OSError("power cut")
+        def fail(*record):
+            if after == "commit":
+                write_json(*record)
+            raise OSError("power cut")
 
         with self.monkeypatch.context() as patch:
-            patch.setattr(fs, "move", move_then_fail)
+            patch.setattr(fs, "write_json", fail)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 self.run(job, **options)
 
@@ -72,8 +75,11 @@ class Pipe:
         self.crash(job, after, **options)
         return self.run(job, **options)
 
-    def progress(self, schema):
-        return rows_of(read_progress(self.spark, str(self.out), schema))
+    def progress(self, *names):
+        return [read_progress(self.spark, str(self.out))[name] for name in names]
+
+    def saved(self, name):
+        return [record["facts"]["progress"][name] for record in commit_records(self.out)]
 
 
 @pytest.fixture
@@ -81,28 +87,28 @@ def pipe(spark, tmp_path, monkeypatch):
     return Pipe(spark, tmp_path, monkeypatch)
 
 
-@pytest.mark.parametrize("after", ["raw", "progress"])
+@pytest.mark.parametrize("after", ["data", "commit"])
 def test_no_record_lands_twice(pipe, after):
     assert pipe.run_with_crash(ingest_stream, after).count() == 10
-    landed = json_objects(pipe.out / "raw")
+    landed = json_objects(pipe.out)
     assert [list(line) for line in landed] == [["id", "text", "created"]] * 10
-    assert pipe.progress("n_records bigint") == [(10,)]
+    assert pipe.progress("n_records") == [10]
 
 
-@pytest.mark.parametrize("after", ["train", "progress"])
+@pytest.mark.parametrize("after", ["data", "commit"])
 def test_seen_ids_are_remembered_and_no_example_is_written_twice(pipe, after):
     examples = pipe.run_with_crash(prepare_stream, after)
     assert rows_of(examples, "id", "total_tokens") == [(None, 10), ("a", 52), ("blank", 26)]
-    assert pipe.progress("total_raw bigint, after_token_filter bigint") == [(10, 3)]
+    assert pipe.progress("total_raw", "after_token_filter") == [10, 3]
 
 
 def test_counters_are_saved_per_batch_and_count_none_twice(pipe):
-    assert rows_of(pipe.run_with_crash(funnel_stream, "progress")) == [(10, 9, 4, 3, 2, 52, 22.5)]
-    assert [saved["total_raw"] for saved in json_objects(pipe.out / "progress")] == [5, 10]
+    assert rows_of(pipe.run_with_crash(funnel_stream, "commit")) == [(10, 9, 4, 3, 2, 52, 22.5)]
+    assert pipe.saved("total_raw") == [5, 10]
 
 
 def test_a_late_record_in_an_old_file_counts_for_its_own_day(pipe):
-    pipe.run_with_crash(ingest_progress_stream, "progress")
+    pipe.run_with_crash(ingest_progress_stream, "commit")
     os.utime(pipe.deliver([(10, -1, "late", "é")]), (10**9, 10**9))
     assert rows_of(pipe.run(ingest_progress_stream)) == [
         (date(2025, 1, 31), 1, 2, 1),
@@ -112,11 +118,11 @@ def test_a_late_record_in_an_old_file_counts_for_its_own_day(pipe):
 
 
 def test_quota_spans_batches_and_can_end_between_copies(pipe):
-    pipe.run_with_crash(training_texts_stream, "texts", quota=3)
+    pipe.run_with_crash(training_texts_stream, "data", quota=3)
     pipe.deliver([(10, 40, "b", words(70))])
     texts = pipe.run(training_texts_stream, quota=3)
     assert rows_of(texts) == [(1, words(30)), (2, words(40)), (6, words(50))]
-    assert pipe.progress("n_texts bigint") == [(3,)]
+    assert pipe.progress("n_texts") == [3]
 
 
 def test_one_run_takes_waiting_files_oldest_first(pipe):
@@ -124,13 +130,47 @@ def test_one_run_takes_waiting_files_oldest_first(pipe):
     os.utime(pipe.deliver(FIRST), (10**9, 10**9))
     examples = pipe.run(prepare_stream)
     assert rows_of(examples, "id", "total_tokens") == [(None, 10), ("a", 52), ("blank", 26)]
-    assert len(json_objects(pipe.out / "progress")) == 2
+    assert len(commit_records(pipe.out)) == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_a_backlog_takes_many_batches_and_forgets_no_id(spark, pipe, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(arrivals, "BATCH_BYTES_PER_CORE", 100)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    for n in range(7):
+        path = pipe.deliver([(10 * n + key, n, str(key), words(10 * n + 10)) for key in range(n + 1)])
+        os.utime(path, (10**9 + n, 10**9 + n))
+    examples = prepare_stream(read_arrivals(spark, str(pipe.inbox)), str(pipe.out))
+    assert rows_of(examples, "id", "total_tokens") == [(str(n), 13 * n + 13) for n in range(7)]
+    assert pipe.saved("total_raw") == [1, 3, 6, 10, 15, 21, 28]
+
+
+@pytest.mark.parametrize("job", [prepare_stream, funnel_stream, training_texts_stream])
+def test_each_batch_is_read_once(spark, pipe, job):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    pipe.deliver(FIRST)
+    pipe.deliver(SECOND)
+    pipe.run(lambda stream, out: job(stream.mapInArrow(count, stream.schema), out))
+    assert n_read.value == 10
+
+
+def test_a_stream_does_not_adopt_the_output_of_another_job(spark, pipe):
+    write_jsonl(spark.range(1), str(pipe.out))
+    pipe.deliver(FIRST)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        pipe.run(ingest_stream)
 
 
 def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, pipe):
     def wait_for_batches(n):
         deadline = time.monotonic() + 120
-        while len(list((pipe.out / "progress").glob("batch=*"))) < n:
+        while len(commit_records(pipe.out)) < n:
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.1)
 

@@ -5,7 +5,9 @@ import subprocess
 import sys
 from collections import defaultdict
 from hashlib import md5
+from pathlib import Path
 from statistics import mean
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -202,3 +204,10 @@ def test_a_perfect_fit_has_no_error(frame):
     records = frame([("x y zz " * n,) for n in range(1, 40)], "text string")
     fit = fit_token_factor(records, SubwordTokenizer([], {})).first()
     assert (fit.factor, fit.rmse_fitted) == pytest.approx((4 / 3, 0), abs=1e-9)
+
+
+def test_a_pretrained_tokenizer_gets_many_texts_in_one_call(tokenizer_file):
+    encoder = subwords.PretrainedEncoder(Path(tokenizer_file).read_text())
+    encoder._model = Mock(wraps=encoder._model)
+    assert len(encoder.encode(pa.array(["w w w"] * 500), 4)) == 500
+    assert encoder._model.encode_batch_fast.call_count == 1 and not encoder._model.encode.called

@@ -16,21 +16,26 @@ from threshline.config import PrepareConfig, Template
 from threshline.operators.cleaning import project_raw
 from threshline.operators.funnel import funnel_stats
 from threshline.operators.profiling import with_site
+from threshline.operators.provenance import trace_to_posts
 from threshline.operators.raw_lines import infer_fields
 from threshline.operators.tokenization import PretrainedTokenizer, SubwordTokenizer, Tokenizer
 from threshline.plans import feed, merge, prepare
 from threshline.plans.audit import audit_split_folders
 from threshline.plans.compare import compare_model_responses
-from threshline.plans.ingest import import_corpus, ingest_corpus
+from threshline.plans.importing import import_corpus, import_raw_shards
+from threshline.plans.ingest import ingest_corpus
 from threshline.plans.repair import repair_split_folders
 from threshline.plans.report import write_corpus_report
+from threshline.plans.republish import republish_splits
 from threshline.plans.validate import quarantine_bad_lines
 from threshline.queries import available_queries
 from threshline.session import get_session
 from threshline.sources import schemas
 from threshline.sources.jsonl import read_lines, write_jsonl, write_stats
 from threshline.sources.line_files import output_manifest
+from threshline.sources.publishing import input_paths, superseded_folders
 from threshline.sources.shards import write_shards
+from threshline.sources.split_folders import read_splits
 from threshline.sources.tables import read_upstream
 from threshline.streaming.arrivals import read_arrivals
 from threshline.streaming.feed import training_texts_stream
@@ -55,6 +60,7 @@ _ARGUMENTS = {
     "name": dict(help="name of the query; see the command list-queries"),
     "data_dir": dict(help="folder of named Parquet tables"),
     "--output": dict(help="write all rows here as JSON Lines, instead of showing the first"),
+    "--keep": dict(type=int, default=1, help="how many of the last versions stay"),
     "--format": dict(default="parquet", choices=_FORMATS, help="input format"),
     "--download-format": dict(default="json", choices=_FORMATS, help="format of the shards"),
     "--cap": dict(type=int, help="how many of the first records or texts to take"),
@@ -104,6 +110,13 @@ def _cap(args: Namespace, default: int) -> int:
     return default if args.cap is None else args.cap
 
 
+def _save_or_show(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        write_jsonl(result, args.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=60)
+
+
 def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_arrivals(spark, args.inbox, schemas.ARRIVING, args.format, args.max_files)
 
@@ -121,6 +134,12 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     import_corpus(spark, args.download, args.destination, args.download_format)
 
 
+@_command("import-raw", "download", "destination")
+def _import_raw(spark: SparkSession, args: Namespace) -> None:
+    """Number the sound lines of raw JSON Lines shards from 0, skipping damaged ones."""
+    import_raw_shards(spark, args.download, args.destination)
+
+
 @_command("ingest", "source", "destination", "--cap", "--format", "--target-mib")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land a published corpus, or its first records, as raw JSON Lines."""
@@ -141,10 +160,10 @@ def _manifest(spark: SparkSession, args: Namespace) -> None:
     write_jsonl(output_manifest(spark, args.folder), args.destination).show(truncate=False)
 
 
-@_command("infer-schema", "raw")
+@_command("infer-schema", "raw", "--output")
 def _infer_schema(spark: SparkSession, args: Namespace) -> None:
-    """Show the most frequent fields of raw JSON Lines, with their types."""
-    infer_fields(read_lines(spark, args.raw)).orderBy(F.desc("n_values")).show(_SHOWN_ROWS, False)
+    """Save all fields of raw JSON Lines with their types, or show the most frequent."""
+    _save_or_show(infer_fields(read_lines(spark, args.raw)).orderBy(F.desc("n_values")), args)
 
 
 @_command("validate", "raw", "destination")
@@ -161,6 +180,14 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     prepare.prepare_upstream(spark, args.source, args.destination, settings, args.format)
 
 
+@_command("republish", "source", "destination", "--output", "--format", *_PREPARING)
+def _republish(spark: SparkSession, args: Namespace) -> None:
+    """Prepare a corpus over published splits, and tell what changed for each id."""
+    settings = _settings(config.REPRODUCIBLE, args)
+    changes = republish_splits(spark, args.source, args.destination, settings, args.format)
+    _save_or_show(changes, args)
+
+
 @_command("prepare-raw", "raw", "destination", *_PREPARING)
 def _prepare_raw(spark: SparkSession, args: Namespace) -> None:
     """Prepare raw JSON Lines, keeping any record per id."""
@@ -193,8 +220,7 @@ def _create_table(spark: SparkSession, args: Namespace) -> None:
 @_command("merge", "inbox", "table", "--format")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Add the delivered records whose ids a prepared table has never seen."""
-    reader = spark.read.schema(schemas.ARRIVING).options(mode="FAILFAST", recursiveFileLookup=True)
-    merge.merge_delivery(reader.load(args.inbox, args.format), args.table)
+    merge.merge_inbox(spark, args.inbox, args.table, args.format)
 
 
 @_command("audit-splits", "folder", "destination", "--keys", *_CLEANING)
@@ -211,6 +237,14 @@ def _repair_splits(spark: SparkSession, args: Namespace) -> None:
     repair_split_folders(spark, args.folder, args.schema, args.keys or "id")
 
 
+@_command("trace", "folder", "source", "destination", "--format")
+def _trace(spark: SparkSession, args: Namespace) -> None:
+    """Save the site and address of the post behind each example of a folder's splits."""
+    examples = read_splits(spark, args.folder, "id string, text string")
+    posts = read_upstream(spark, args.source, args.format)
+    write_jsonl(trace_to_posts(examples, posts), args.destination)
+
+
 @_command("funnel", "source", "destination", "--format", *_PREPARING)
 def _funnel(spark: SparkSession, args: Namespace) -> None:
     """Save the counters that a prepare run would report, without writing any example."""
@@ -291,14 +325,23 @@ def _stream_texts(spark: SparkSession, args: Namespace) -> None:
     training_texts_stream(_arrivals(spark, args), args.destination, quota, args.every)
 
 
+@_command("published", "folder")
+def _published(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that hold a destination's current output, for other tools to read."""
+    print(*input_paths(spark, args.folder), sep="\n")
+
+
+@_command("superseded", "folder", "--keep")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a destination's older versions and stopped runs, for expiry."""
+    for folder in superseded_folders(spark, args.folder, args.keep):
+        print(folder)
+
+
 @_command("query", "name", "data_dir", "--output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = available_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        write_jsonl(result, args.output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=60)
+    _save_or_show(available_queries()[args.name](spark, args.data_dir), args)
 
 
 def build_parser() -> ArgumentParser:

@@ -11,7 +11,7 @@ from threshline.functions.hashing import fingerprint
 from threshline.operators.cleaning import drop_blank_text, drop_null_text, truncate_chars
 from threshline.operators.joins import prefilter
 from threshline.operators.summaries import one_row_each, total
-from threshline.sources.scratch import materialize
+from threshline.sources.scratch import Store, materialize
 
 HELD_OUT = ("val", "test")
 
@@ -33,17 +33,21 @@ def split_distribution(examples: DataFrame) -> DataFrame:
 
 def split_leakage(examples: DataFrame, on: Names = "id", *also: Column) -> DataFrame:
     """The non-null values of ``on`` found in several splits, with their rows in each."""
+    return shared_between_splits(examples.dropna(subset=as_list(on)), on, *also)
+
+
+def shared_between_splits(examples: DataFrame, on: Names, *also: Column) -> DataFrame:
+    """As :func:`split_leakage`, with null as a value like any other."""
     splits_reached = sum((F.col(f"n_{split}") > 0).cast("int") for split in SPLITS)
     return (
         examples.where(F.col("split").isin(*SPLITS))
-        .dropna(subset=as_list(on))
         .groupBy(*as_list(on))
         .agg(*[_rows_in(split).alias(f"n_{split}") for split in SPLITS], *also)
         .where(splits_reached > 1)
     )
 
 
-def text_leakage(examples: DataFrame) -> DataFrame:
+def text_leakage(examples: DataFrame, store: Store = materialize) -> DataFrame:
     """The texts found in several splits, with their rows in each and their number of ids.
 
     The search shuffles fingerprints only. A leaked text is always in a held-out split, so its
@@ -52,7 +56,7 @@ def text_leakage(examples: DataFrame) -> DataFrame:
     # A struct is never null, so Spark need not hash each text again to test the key for null.
     key = F.struct(fingerprint("text").alias("hash"))
     marked = drop_null_text(examples).withColumn("_text", key)
-    leaks = materialize(split_leakage(marked, "_text", F.count_distinct("id").alias("n_ids")))
+    leaks = store(split_leakage(marked, "_text", F.count_distinct("id").alias("n_ids")))
     held_out = marked.where(F.col("split").isin(*HELD_OUT)).select("_text", "text")
     wordings = prefilter(held_out, leaks.select("_text")).dropDuplicates(["_text"])
     return wordings.join(leaks, "_text").drop("_text")

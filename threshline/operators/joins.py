@@ -39,3 +39,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         return rows
     same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns]
     return rows.alias("rows").join(F.broadcast(wanted).alias("wanted"), same, "left_semi")
+
+
+def with_membership(rows: DataFrame, known: DataFrame, name: str) -> DataFrame:
+    """Add whether each row's unique key is among the many keys in ``known``. Null equals null.
+
+    If the rows' own keys are few enough to broadcast, neither table is shuffled.
+    """
+    key = F.struct(*known.columns).alias("_key")
+    found, own = known.select(key), rows.select(*known.columns)
+    if fits_broadcast(own):
+        found = F.broadcast(found.join(F.broadcast(own.select(key)), "_key", "semi").distinct())
+    else:
+        found = found.distinct()
+    marked = rows.select("*", key).join(found.withColumn(name, F.lit(True)), "_key", "left")
+    return marked.select(*rows.columns, F.isnotnull(name).alias(name))

@@ -9,24 +9,25 @@ from threshline.operators.audits import split_distribution, split_leakage, text_
 from threshline.operators.lengths import split_length_profile
 from threshline.operators.preparation import record_tokens
 from threshline.sources.jsonl import write_tables
-from threshline.sources.scratch import materialize
+from threshline.sources.scratch import temporary_tables
 from threshline.sources.split_folders import read_splits
 
 
 def audit_split_folders(
     spark: SparkSession, root: str, destination: str, config: PrepareConfig = REPRODUCIBLE
 ) -> dict[str, DataFrame]:
-    """Replace ``sizes``, ``lengths``, ``leaked_ids`` and ``leaked_texts`` under ``destination``.
+    """Publish ``sizes``, ``lengths``, ``leaked_ids`` and ``leaked_texts`` under ``destination``.
 
     Sound splits leave the last two empty. The JSON is parsed once for all four tables.
     """
     schema = ", ".join(f"{name} string" for name in sorted({"id", "text", *config.keys}))
-    examples = materialize(read_splits(spark, root, schema))
-    measured = examples.withColumn("total_tokens", record_tokens(config))
-    tables = {
-        "sizes": split_distribution(examples),
-        "lengths": split_length_profile(measured, (config.min_tokens, config.max_tokens)),
-        "leaked_ids": split_leakage(examples, config.keys),
-        "leaked_texts": text_leakage(examples),
-    }
-    return write_tables(spark, tables, destination)
+    with temporary_tables(spark) as store:
+        examples = store(read_splits(spark, root, schema))
+        measured = examples.withColumn("total_tokens", record_tokens(config))
+        tables = {
+            "sizes": split_distribution(examples),
+            "lengths": split_length_profile(measured, (config.min_tokens, config.max_tokens)),
+            "leaked_ids": split_leakage(examples, config.keys),
+            "leaked_texts": text_leakage(examples, store),
+        }
+        return write_tables(spark, tables, destination)

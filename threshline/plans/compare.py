@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshline.operators.evaluation import COMPARED_MODELS, latest_responses, side_by_side
-from threshline.sources import filesystem as fs
 from threshline.sources.jsonl import jsonl_writer, read_output
-from threshline.sources.publishing import replacing_children, stage_folders
+from threshline.sources.publishing import publishing, value_folder, write_by_value
 
 
 def _save_per_model(responses: DataFrame, destination: str, models: Sequence[str]) -> DataFrame:
-    """Replace each model's folder with its responses, and return what the folders then hold."""
+    """Publish a folder with each model's responses, and return them as written."""
     spark = responses.sparkSession
-    with replacing_children(spark, destination, models) as staging:
-        writer = jsonl_writer(responses.withColumn("folder", F.col("model_name")))
-        stage_folders(spark, writer, "folder", models, staging)
-    return read_output(spark, [fs.join(destination, model) for model in models], responses.schema)
+    with publishing(spark, destination) as run:
+        writer = jsonl_writer(responses.withColumn("model", F.col("model_name")))
+        write_by_value(spark, writer, "model", models, run.folder)
+    folders = [value_folder(run.folder, "model", model) for model in models]
+    return read_output(spark, folders, responses.schema)
 
 
 def compare_model_responses(

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from threshline.config import FEED_QUOTA, MAX_TOKENS, RECORD_CAP
 from threshline.operators.tokenization import Tokenizer, tokenize_corpus
 from threshline.operators.training import select_training_texts
-from threshline.sources import filesystem as fs
 from threshline.sources.jsonl import read_output
-from threshline.sources.publishing import replacing
+from threshline.sources.publishing import publishing
+from threshline.sources.split_folders import split_folders
 from threshline.sources.tables import read_parquet, read_upstream, save_parquet
 
 log = logging.getLogger(__name__)
@@ -19,10 +19,10 @@ log = logging.getLogger(__name__)
 
 def _publish(feed: DataFrame, destination: str) -> DataFrame:
     spark = feed.sparkSession
-    with replacing(spark, destination) as staged:
-        n_texts = save_parquet(feed, staged)
+    with publishing(spark, destination) as run:
+        n_texts = save_parquet(feed, run.folder)
     log.info("Selected %d texts into %s", n_texts, destination)
-    return read_parquet(spark, destination, feed.schema)
+    return read_parquet(spark, [run.folder], feed.schema)
 
 
 def write_training_texts(
@@ -60,6 +60,6 @@ def write_train_split_feed(
     max_length: int = MAX_TOKENS,
 ) -> DataFrame:
     """Make the feed from a prepared dataset's whole train folder, so val and test stay unseen."""
-    train = read_output(spark, fs.join(dataset, "train"), "id string, text string")
+    train = read_output(spark, split_folders(spark, dataset)["train"], "id string, text string")
     feed = tokenize_corpus(select_training_texts(train, cap=None), tokenizer, max_length=max_length)
     return _publish(feed.drop("truncated"), destination)

@@ -1,33 +1,26 @@
-"""Bring a published corpus in, as a numbered table or as raw JSON Lines, all or nothing."""
+"""Land a published corpus as raw JSON Lines, all or nothing."""
 
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshline.config import MIB, SHARD_BYTES
+from threshline.functions.running import progress_counter
 from threshline.operators.caps import take_first
 from threshline.operators.cleaning import project_raw
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
-from threshline.sources.file_order import with_file_order
-from threshline.sources.jsonl import read_output, save_jsonl
-from threshline.sources.publishing import replacing
-from threshline.sources.tables import read_upstream, save_parquet
+from threshline.sources.commits import CommitLog
+from threshline.sources.jsonl import read_output, save_in_pieces
+from threshline.sources.publishing import input_paths, publishing
+from threshline.sources.tables import read_upstream
 
 log = logging.getLogger(__name__)
 
-# Written into a landing after its last record. It says what was landed, and how much.
-RECEIPT = "_receipt.json"
-
-_PROBED_FILES = 32
-_EMPTY_LINE = '{"id":"","text":"","created":""}\n'
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -39,44 +32,16 @@ class Landing:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The landed ``id``, ``text`` and ``created``."""
-        return read_output(spark, self.path, schemas.RAW)
-
-
-def import_corpus(
-    spark: SparkSession, download: str, destination: str, file_format: str = "json"
-) -> int:
-    """Turn downloaded shards, whose records have no ``seq``, into a source for the other jobs.
-
-    Records are numbered in the order in which a single reader would meet them, and are stored as
-    Parquet in one pass. Returns their number.
-    """
-    reader = spark.read.options(mode="FAILFAST", recursiveFileLookup=True)
-    posts = with_file_order(reader.load(download, file_format, schemas.DOWNLOADED))
-    with replacing(spark, destination) as staged:
-        n_records = save_parquet(posts, staged)
-    log.info("Imported %d records into %s", n_records, destination)
-    return n_records
+        return read_output(spark, [self.path], schemas.RAW)
 
 
 def _origin(spark: SparkSession, source: str, cap: int | None) -> dict[str, int | None]:
     """What a landing is made from. It changes if the source gains, loses or rewrites a file."""
-    listing = spark.read.format("binaryFile").load(source).drop("content")
+    listing = spark.read.format("binaryFile").load(input_paths(spark, source)).drop("content")
     (checksum,) = listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()
     return {"source_listing": checksum, "cap": cap}
 
 
-def _records_per_piece(upstream: DataFrame, file_format: str, piece_bytes: int) -> int:
-    """Estimate the lines that fill a piece, from a few files spread evenly over the source."""
-    files = sorted(upstream.inputFiles())
-    if len(files) > _PROBED_FILES:
-        probed = files[:: math.ceil(len(files) / _PROBED_FILES)]
-        upstream = read_upstream(upstream.sparkSession, list(map(unquote, probed)), file_format)
-    records = project_raw(upstream)
-    content = sum(F.zeroifnull(F.octet_length(name)) for name in records.columns)
-    mean = records.agg(F.avg(content)).first()[0] or 0
-    return math.ceil(piece_bytes / (mean + len(_EMPTY_LINE)))
-
-
 def ingest_corpus(
     spark: SparkSession,
     source: str,
@@ -88,21 +53,20 @@ def ingest_corpus(
     """Land all records of ``source``, or the first ``cap`` by ``seq``, in place of any landing.
 
     Nothing is cleaned and nothing is shuffled: each task writes what it reads, and starts a new
-    file about every ``piece_bytes``. A run that fails publishes nothing and raises its error.
+    file after every ``piece_bytes``. A run that fails publishes nothing and raises its error.
     """
     try:
         origin = _origin(spark, source, cap)
         upstream = read_upstream(spark, source, file_format)
         records = project_raw(upstream if cap is None else take_first(upstream, cap))
-        per_piece = _records_per_piece(upstream, file_format, piece_bytes)
-        with replacing(spark, destination) as staged:
-            n_records = save_jsonl(records, staged, per_piece)
-            size = {"n_records": n_records, "n_bytes": fs.stored_bytes(spark, staged)}
-            fs.write_json(spark, fs.join(staged, RECEIPT), [{"origin": origin, **size}])
+        progress = progress_counter(spark, "Landing: %d records so far")
+        with publishing(spark, destination) as run:
+            n_records = save_in_pieces(records, run.folder, piece_bytes, progress)
+            landing = Landing(run.folder, n_records, fs.stored_bytes(spark, run.folder))
+            run.facts.update(origin=origin, n_records=n_records, n_bytes=landing.n_bytes)
     except Exception as error:
         log.error("Ingest failed and left %s as it was: %s", destination, error)
         raise
-    landing = Landing(destination, **size)
     log.info(
         "Landed %d records, %.2f MiB, in %s", landing.n_records, landing.n_bytes / MIB, destination
     )
@@ -113,11 +77,8 @@ def find_landing(
     spark: SparkSession, source: str, destination: str, cap: int | None = None
 ) -> Landing | None:
     """The landing at ``destination``, if it is complete and was made from this very source."""
-    receipt_path = fs.join(destination, RECEIPT)
-    if not fs.exists(spark, receipt_path):
-        return None
-    receipt = fs.read_json(spark, receipt_path)
-    n_bytes = fs.stored_bytes(spark, destination) - fs.stored_bytes(spark, receipt_path)
-    if receipt["n_bytes"] != n_bytes or receipt["origin"] != _origin(spark, source, cap):
+    run = CommitLog(spark, destination).latest()
+    if not run or run.facts.get("origin") != _origin(spark, source, cap):
         return None
-    return Landing(destination, receipt["n_records"], n_bytes)
+    landing = Landing(run.folder, run.facts["n_records"], fs.stored_bytes(spark, run.folder))
+    return landing if landing.n_bytes == run.facts["n_bytes"] else None

@@ -1,16 +1,16 @@
 """A prepared table that grows with later deliveries.
 
-The table is a series of Parquet folders ``increment=<n>``: 0 for the first corpus, and one more for
-each merge that brought something new. An increment appears through a single rename. It has a row
-for every key first seen in it, without text if the length was unusable, so that a later record
-cannot take that key. The table also records its settings, so that every merge applies the same
-rules. One job at a time may write to a table.
+The table is a series of Parquet increments, each a committed run: one for the first corpus, and one
+more for each merge. An increment has a row for every key first seen in it, without text if the
+length was unusable, so that a later record cannot take that key. The first commit records the
+settings, so that every merge applies the same rules. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+import re
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +22,16 @@ from threshline.operators.cleaning import apply_template, drop_null_text, projec
 from threshline.operators.joins import prefilter
 from threshline.operators.preparation import in_token_range, survivors
 from threshline.sources import filesystem as fs
-from threshline.sources.publishing import replacing
-from threshline.sources.saved_settings import pin_settings, read_settings
-from threshline.sources.tables import save_parquet
+from threshline.sources import schemas
+from threshline.sources.commits import Run
+from threshline.sources.publishing import APPENDS, published_runs, publishing
+from threshline.sources.tables import read_parquet, save_parquet
 
 log = logging.getLogger(__name__)
 
-_INCREMENT = "increment="
+# Where an increment lists the delivered files that it was made from.
+_MERGED_FILES = "_merged/files"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def _write_increment(per_key: DataFrame, path: str, config: PrepareConfig) -> int:
@@ -48,9 +51,9 @@ def create_prepared_table(
 ) -> int:
     """Prepare a corpus into a table, in place of any earlier one. Returns the keys seen."""
     spark, per_key = records.sparkSession, survivors(records, config)
-    with replacing(spark, table) as staged:
-        n_keys = _write_increment(per_key, fs.join(staged, f"{_INCREMENT}0"), config)
-        pin_settings(spark, staged, config)
+    with publishing(spark, table) as run:
+        n_keys = _write_increment(per_key, run.folder, config)
+        run.facts.update(settings=asdict(config))
     log.info("Created %s with %d keys", table, n_keys)
     return n_keys
 
@@ -63,28 +66,55 @@ def _unseen_survivors(delivery: DataFrame, stored: DataFrame, config: PrepareCon
     return per_key.where(F.col("_marks") == 0)
 
 
-def merge_delivery(delivery: DataFrame, table: str, order_by: Names = ARRIVAL_ORDER) -> int:
+def _increments(spark: SparkSession, table: str) -> list[Run]:
+    if runs := published_runs(spark, table):
+        return runs
+    raise FileNotFoundError(f"there is no prepared table at {table}")
+
+
+def merge_delivery(
+    delivery: DataFrame, table: str, order_by: Names = ARRIVAL_ORDER, files: DataFrame | None = None
+) -> int:
     """Add the delivery's records whose key the table has never seen. Returns the keys added.
 
     Stored rows never change, so a merge can be repeated or run again after a stop. Of the table,
     only the key columns are read, and they are not even shuffled if the delivery's keys are few
-    enough to broadcast.
+    enough to broadcast. The listing in ``files`` is committed with the increment.
     """
     spark = delivery.sparkSession
-    config = replace(read_settings(spark, table), order_by=tuple(as_list(order_by)))
-    new = _unseen_survivors(delivery, spark.read.parquet(table), config)
-
-    names = [name for name in fs.child_names(spark, table) if name.startswith(_INCREMENT)]
-    name = f"{_INCREMENT}{max(int(name.removeprefix(_INCREMENT)) for name in names) + 1}"
-    with fs.staging_folder(spark, table) as staging:
-        n_keys = _write_increment(new, fs.join(staging, name), config)
-        if n_keys:
-            fs.move(spark, fs.join(staging, name), fs.join(table, name))
+    runs = _increments(spark, table)
+    config = PrepareConfig.from_json(runs[0].facts["settings"])
+    config = replace(config, order_by=tuple(as_list(order_by)))
+    new = _unseen_survivors(delivery, spark.read.parquet(*[run.folder for run in runs]), config)
+    with publishing(spark, table) as run:
+        n_keys = _write_increment(new, run.folder, config)
+        run.facts.update({APPENDS: True, "lists_files": files is not None})
+        if files is not None:
+            files.write.parquet(fs.join(run.folder, _MERGED_FILES))
     log.info("Merged %d new keys into %s", n_keys, table)
     return n_keys
 
 
+def merge_inbox(spark: SparkSession, inbox: str, table: str, file_format: str = "parquet") -> int:
+    """:func:`merge_delivery` of those files under ``inbox`` that no earlier merge has read."""
+    listing = spark.read.load(inbox, "binaryFile", recursiveFileLookup=True).drop("content")
+    lists = [
+        fs.join(run.folder, _MERGED_FILES)
+        for run in _increments(spark, table)
+        if run.facts.get("lists_files")
+    ]
+    unmerged = listing.subtract(read_parquet(spark, lists, listing.schema)).toArrow()
+    if not len(unmerged):
+        log.info("All files of %s are merged into %s", inbox, table)
+        return 0
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in unmerged["path"].to_pylist()]
+    delivery = spark.read.load(paths, file_format, schemas.ARRIVING, mode="FAILFAST")
+    return merge_delivery(delivery, table, files=spark.createDataFrame(unmerged))
+
+
 def read_prepared_table(spark: SparkSession, table: str) -> DataFrame:
     """The table's examples, with ``added`` true for those that a merge brought."""
-    examples = drop_null_text(spark.read.parquet(table))
-    return examples.withColumn("added", F.col("increment") > 0).drop("increment")
+    first, *later = [run.folder for run in _increments(spark, table)]
+    original = spark.read.parquet(first)
+    merged = read_parquet(spark, later, original.schema).withColumn("added", F.lit(True))
+    return drop_null_text(original.withColumn("added", F.lit(False)).union(merged))

@@ -9,15 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from threshline.config import (
-    LANDED,
-    ORDERED,
-    RECORD_CAP,
-    REPRODUCIBLE,
-    SPLITS,
-    UNORDERED,
-    PrepareConfig,
-)
+from threshline.config import LANDED, ORDERED, RECORD_CAP, REPRODUCIBLE, UNORDERED, PrepareConfig
 from threshline.operators.caps import preview, take_first
 from threshline.operators.cleaning import project_raw
 from threshline.operators.funnel import split_counters, stage_counters
@@ -27,8 +19,9 @@ from threshline.plans.counters import Counters
 from threshline.plans.ingest import find_landing, ingest_corpus
 from threshline.sources import filesystem as fs
 from threshline.sources.jsonl import read_jsonl, read_jsonl_in_order
-from threshline.sources.publishing import replacing_children
-from threshline.sources.split_folders import read_splits, stage_splits
+from threshline.sources.publishing import publishing
+from threshline.sources.scratch import temporary_tables
+from threshline.sources.split_folders import folders_in_runs, read_splits, stage_splits
 from threshline.sources.tables import read_upstream
 
 log = logging.getLogger(__name__)
@@ -44,16 +37,18 @@ class PreparedDataset:
     counters: Counters
 
 
-def stage_examples(per_key: DataFrame, staging: str, config: PrepareConfig) -> PreparedDataset:
-    """Write the examples of a :func:`survivors` table under a staging folder, counting on the way.
+def stage_examples(per_key: DataFrame, folder: str, config: PrepareConfig) -> PreparedDataset:
+    """Write the examples of a :func:`survivors` table into a run folder, counting on the way.
 
     Each key brings its own counts through the shuffle, and the tasks that write add them up. Spark
     takes metrics of a job's last stage once per partition, so retries and lost executors cannot
     make the counters disagree with the rows, and counting needs no pass of its own.
     """
     stages, splits = Observation(), Observation()
-    examples = to_examples(per_key.observe(stages, *stage_counters(config)), config)
-    stage_splits(examples.observe(splits, *split_counters(config)), staging)
+    with temporary_tables(per_key.sparkSession) as store:
+        counted = per_key.observe(stages, *stage_counters(config))
+        examples = to_examples(counted, config, store=store)
+        stage_splits(examples.observe(splits, *split_counters(config)), folder)
     return PreparedDataset(examples, Counters(**stages.get, **splits.get))
 
 
@@ -65,15 +60,16 @@ def write_prepared(
 ) -> PreparedDataset:
     """Prepare any table with a ``text`` column into ``destination``.
 
-    The folders ``train``, ``val``, ``test`` and ``stats`` are replaced together. ``stats`` chooses
+    The three splits and the folder ``stats`` are published together. ``stats`` chooses
     the form in which the counters are saved.
     """
     spark = records.sparkSession
-    with replacing_children(spark, destination, [*SPLITS, STATS]) as staging:
-        staged = stage_examples(survivors(records, config), staging, config)
-        fs.write_json(spark, fs.join(staging, STATS, "stats.json"), stats(staged.counters))
+    with publishing(spark, destination) as run:
+        staged = stage_examples(survivors(records, config), run.folder, config)
+        fs.write_json(spark, fs.join(run.folder, STATS, "stats.json"), stats(staged.counters))
     log.info("Prepared %s\n%s", destination, staged.counters.describe())
-    written = read_splits(spark, destination, staged.examples.drop("split").schema)
+    schema = staged.examples.drop("split").schema
+    written = read_splits(spark, folders_in_runs([run.folder]), schema)
     return PreparedDataset(written, staged.counters)
 
 

@@ -7,13 +7,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from threshline.config import SPLITS
 from threshline.functions.columns import Names
-from threshline.operators.audits import one_split_per_id, split_leakage
-from threshline.sources import filesystem as fs
+from threshline.operators.audits import one_split_per_id, shared_between_splits
 from threshline.sources.jsonl import read_jsonl
-from threshline.sources.publishing import replacing_children
-from threshline.sources.split_folders import read_splits, stage_splits
+from threshline.sources.publishing import publishing
+from threshline.sources.split_folders import (
+    folders_in_runs,
+    read_splits,
+    split_folders,
+    stage_splits,
+)
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +24,17 @@ log = logging.getLogger(__name__)
 def repair_split_folders(
     spark: SparkSession, root: str, schema: T.StructType | str | None = None, keys: Names = "id"
 ) -> DataFrame:
-    """Rewrite the three folders under ``root`` with one example per id, and return their content.
+    """Publish the splits under ``root`` anew with one example per id, and return their content.
 
     ``schema`` lists the fields to keep; without it, an extra pass finds all that there are. The new
-    folders are checked before they replace the old.
+    folders are checked before they supersede the old.
     """
-    schema = schema or read_jsonl(spark, [fs.join(root, split) for split in SPLITS], None).schema
-    with replacing_children(spark, root, SPLITS) as staging:
-        stage_splits(one_split_per_id(read_splits(spark, root, schema), keys), staging)
-        if not split_leakage(read_splits(spark, staging, schema), keys).isEmpty():
+    folders = split_folders(spark, root)
+    schema = schema or read_jsonl(spark, sum(folders.values(), []), None).schema
+    with publishing(spark, root) as run:
+        stage_splits(one_split_per_id(read_splits(spark, folders, schema), keys), run.folder)
+        repaired = read_splits(spark, folders_in_runs([run.folder]), schema)
+        if not shared_between_splits(repaired, keys).isEmpty():
             raise RuntimeError(f"the repaired folders still share ids, so {root} is left as it was")
-    log.info("Repaired %s: no id is in two folders", root)
-    return read_splits(spark, root, schema)
+    log.info("Repaired %s into %s: no id is in two folders", root, run.folder)
+    return repaired

@@ -14,7 +14,7 @@ from threshline.operators.preparation import in_token_range, survivors
 from threshline.operators.splits import exact_split_sizes
 from threshline.operators.summaries import one_row_each, total
 from threshline.sources.jsonl import write_tables
-from threshline.sources.scratch import materialize
+from threshline.sources.scratch import Store, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -47,9 +47,11 @@ class CorpusReport:
         return reduce(DataFrame.unionByName, parts)
 
 
-def _figure_tables(records: DataFrame, config: PrepareConfig, bins: int) -> dict[str, DataFrame]:
+def _figure_tables(
+    records: DataFrame, config: PrepareConfig, bins: int, store: Store
+) -> dict[str, DataFrame]:
     """Read the corpus once, into a tally by the survivors' lengths, and derive all from that."""
-    tally = materialize(
+    tally = store(
         survivors(records, config, with_text=False)
         .groupBy("total_tokens")
         .agg(
@@ -84,9 +86,10 @@ def write_corpus_report(
     config: PrepareConfig = REPRODUCIBLE,
     bins: int = HISTOGRAM_BINS,
 ) -> CorpusReport:
-    """Replace ``stages``, ``splits`` and ``lengths`` under ``destination`` and return them.
+    """Publish ``stages``, ``splits`` and ``lengths`` under ``destination`` and return them.
 
     Split sizes are those of exact cuts.
     """
-    tables = _figure_tables(records, config, bins)
-    return CorpusReport(**write_tables(records.sparkSession, tables, destination))
+    with temporary_tables(records.sparkSession) as store:
+        tables = _figure_tables(records, config, bins, store)
+        return CorpusReport(**write_tables(records.sparkSession, tables, destination))

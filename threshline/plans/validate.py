@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threshline.operators.raw_lines import validate_lines
-from threshline.sources import filesystem as fs
 from threshline.sources.jsonl import read_output
-from threshline.sources.publishing import replacing_children, stage_folders
+from threshline.sources.publishing import publishing, value_folder, write_by_value
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +18,7 @@ QUARANTINE = "quarantine"
 
 
 def quarantine_bad_lines(lines: DataFrame, destination: str) -> DataFrame:
-    """Replace ``accepted`` and ``quarantine`` under ``destination``, and return the quarantine.
+    """Publish ``accepted`` and ``quarantine`` under ``destination``, and return the quarantine.
 
     Sound lines are written unchanged. Each of the others becomes a JSON object with its ``reason``
     and all columns of its row. One pass writes both, so every line is in exactly one of them.
@@ -32,11 +31,11 @@ def quarantine_bad_lines(lines: DataFrame, destination: str) -> DataFrame:
     sound = F.isnull("reason")
     report = F.to_json(F.struct(*judged.columns), {"ignoreNullFields": "false"})
     routed = judged.select(
-        F.when(sound, ACCEPTED).otherwise(QUARANTINE).alias("folder"),
+        F.when(sound, ACCEPTED).otherwise(QUARANTINE).alias("lines"),
         F.when(sound, F.col("line")).otherwise(report).alias("line"),
     )
-    with replacing_children(spark, destination, [ACCEPTED, QUARANTINE]) as staging:
+    with publishing(spark, destination) as run:
         writer = routed.write.format("text").option("compression", "none")
-        stage_folders(spark, writer, "folder", [ACCEPTED, QUARANTINE], staging)
+        write_by_value(spark, writer, "lines", [ACCEPTED, QUARANTINE], run.folder)
     log.info("Validated lines into %s: %s", destination, counts.get)
-    return read_output(spark, fs.join(destination, QUARANTINE), judged.schema)
+    return read_output(spark, [value_folder(run.folder, "lines", QUARANTINE)], judged.schema)

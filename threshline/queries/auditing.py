@@ -1,4 +1,4 @@
-"""Audits and repair of inherited split folders."""
+"""Audits, repair, replacement and tracing of inherited split folders."""
 
 from __future__ import annotations
 
@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshline.config import SPLITS
-from threshline.operators import audits, lengths
+from threshline.operators import audits, lengths, provenance
 from threshline.operators.cleaning import estimate_tokens
 from threshline.operators.training import select_training_texts
-from threshline.plans import repair
+from threshline.plans import repair, republish
 from threshline.queries import sql
 from threshline.sources.scratch import scratch_path
 from threshline.sources.split_folders import write_splits
-from threshline.sources.tables import read_table
+from threshline.sources.tables import read_table, table_path
 
 _ROWS_PER_SPLIT = """
     count(*) FILTER (folder = 'train') AS n_train,
@@ -119,3 +119,47 @@ QUALIFY row_number() OVER (
     PARTITION BY id ORDER BY list_position(['test', 'val', 'train'], folder), text
 ) = 1
 """
+
+
+def republish_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Supersede the stored splits with a fresh preparation, and tell what changed for each id."""
+    root = scratch_path(spark, "splits")
+    write_splits(stored_splits(spark, sf_dir), root)
+    return republish.republish_splits(spark, table_path(sf_dir, "upstream_posts"), root)
+
+
+REPUBLISH_SPLITS_SQL = f"""
+WITH old AS (
+    SELECT id, list_sort(list(DISTINCT folder)) AS folders, list(text) AS texts
+    FROM stored_examples WHERE {sql.IN_A_SPLIT} GROUP BY id
+), new AS (
+    SELECT id, text, {sql.split_of("id")} AS split FROM {sql.SURVIVORS} WHERE {sql.IN_RANGE}
+)
+SELECT coalesce(old.id, new.id) AS id, coalesce(folders, []) AS old_splits, split AS new_split,
+       NOT list_contains(texts, text) AS text_changed
+FROM old FULL JOIN new ON old.id IS NOT DISTINCT FROM new.id
+"""
+
+
+def trace_examples_to_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the post behind each stored example, with the site and address that attribution needs."""
+    examples = read_table(spark, sf_dir, "stored_examples").select("id", "text", "folder")
+    return provenance.trace_to_posts(examples, read_table(spark, sf_dir, "upstream_posts"))
+
+
+TRACE_EXAMPLES_TO_POSTS_SQL = f"""
+WITH by_both AS (
+    SELECT id, nullif({sql.STRIPPED}, '') AS bare, count(*) AS n, min(seq) AS first
+    FROM upstream_posts GROUP BY ALL
+), by_text AS (
+    SELECT bare, CAST(sum(n) AS BIGINT) AS n, min(first) AS first FROM by_both GROUP BY bare
+)
+SELECT example.id, example.text, folder,
+       CASE WHEN by_both.n > 0 THEN 'id_and_text' WHEN by_text.n > 0 THEN 'text' ELSE 'none' END
+           AS matched_by,
+       coalesce(by_both.n, by_text.n, 0) AS n_posts, seq, metadata.site, metadata.url
+FROM (SELECT *, {sql.STRIPPED} AS bare FROM stored_examples) AS example
+LEFT JOIN by_both ON by_both.bare = example.bare AND by_both.id IS NOT DISTINCT FROM example.id
+LEFT JOIN by_text ON by_text.bare = example.bare
+LEFT JOIN upstream_posts ON seq = coalesce(by_both.first, by_text.first)
+"""

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from threshline.config import RECORD_CAP
 from threshline.operators.cleaning import project_raw
 from threshline.operators.raw_lines import infer_fields
+from threshline.plans.importing import import_raw_shards
 from threshline.plans.ingest import ingest_corpus
 from threshline.plans.validate import quarantine_bad_lines
 from threshline.queries import sql
 from threshline.sources.jsonl import read_jsonl, read_lines
-from threshline.sources.line_files import named_file_manifest, write_lines, write_named_files
+from threshline.sources.line_files import (
+    named_file_manifest,
+    original_name,
+    write_lines,
+    write_named_files,
+)
 from threshline.sources.scratch import scratch_path
 from threshline.sources.shards import write_shards
 from threshline.sources.tables import read_table, table_path
@@ -24,6 +30,24 @@ def raw_folder(spark: SparkSession, data_dir: str, in_order: bool = False) -> st
     return path
 
 
+def import_downloaded_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Import gzipped shards of raw lines, numbering their records in file and line order."""
+    download = scratch_path(spark, "download")
+    write_named_files(read_table(spark, sf_dir, "raw_lines"), download, "gzip")
+    return import_raw_shards(spark, download, scratch_path(spark, "imported"), original_name)
+
+
+IMPORT_DOWNLOADED_SHARDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY file_name, file_line) - 1 AS seq, file_name, file_line,
+       doc ->> 'id' AS id, doc ->> 'text' AS text, doc ->> 'created' AS created
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS file_line
+    FROM {sql.PARSED_LINES}
+)
+WHERE doc IS NOT NULL
+"""
+
+
 def ingest_full_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land every published post as raw JSON Lines, and read the landing back."""
     source = table_path(sf_dir, "upstream_posts")

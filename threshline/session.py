@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
-
 from pyspark.sql import SparkSession
 
 
@@ -37,14 +34,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """For the duration of the block, give the session those of the settings that it lacks."""
-    with ExitStack() as undo:
-        for name, value in defaults.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                undo.callback(spark.conf.unset, name)
-        yield

@@ -58,16 +58,6 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that must not be taken."""
-    system, location = _resolve(spark, target)
-    if system.exists(location):
-        raise FileExistsError(target)
-    system.mkdirs(location.getParent())
-    if not system.rename(_resolve(spark, source)[1], location):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def write_json(spark: SparkSession, path: str, objects: Iterable[Mapping[str, Any]]) -> None:
     """Write a few JSON objects to a new file, one per line."""
     system, location = _resolve(spark, path)
@@ -89,7 +79,7 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def unique_name() -> str:
     """A name that no other run has, and that sorts by time."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 def session_folder(spark: SparkSession, parent: str, purpose: str) -> str:

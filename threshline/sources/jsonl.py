@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threshline.functions.running import sum_before
 from threshline.operators.raw_lines import ANY_SIZE, parse_lines
 from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
 from threshline.sources.file_order import with_file_order
-from threshline.sources.publishing import replacing, replacing_children
+from threshline.sources.publishing import input_paths, publishing
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of the files under a path, unparsed, as the column ``line``."""
-    return spark.read.schema("line string").text(path, recursiveFileLookup=True)
+    return spark.read.schema("line string").text(input_paths(spark, path), recursiveFileLookup=True)
 
 
 def read_jsonl(
@@ -27,9 +30,10 @@ def read_jsonl(
 
     Without a schema, Spark's own reader infers one, at the price of an extra pass.
     """
+    paths = input_paths(spark, path)
     if schema is None:
-        return spark.read.options(**ANY_SIZE).json(path, recursiveFileLookup=True)
-    return parse_lines(read_lines(spark, path), schema)
+        return spark.read.options(recursiveFileLookup=True, **ANY_SIZE).json(paths)
+    return parse_lines(read_lines(spark, paths), schema)
 
 
 def read_jsonl_in_order(spark: SparkSession, path: str, schema: str = schemas.RAW) -> DataFrame:
@@ -42,7 +46,7 @@ def read_output(
 ) -> DataFrame:
     """Read JSON Lines that a job wrote. They hold no damaged line, so meeting one is an error."""
     reader = spark.read.options(mode="FAILFAST", recursiveFileLookup=True, **ANY_SIZE)
-    return reader.json(path, schema)
+    return reader.json(input_paths(spark, path), schema)
 
 
 def jsonl_writer(df: DataFrame) -> DataFrameWriter:
@@ -54,18 +58,34 @@ def jsonl_writer(df: DataFrame) -> DataFrameWriter:
     )
 
 
-def save_jsonl(df: DataFrame, new_path: str, lines_per_file: int = 0) -> int:
-    """Write to a path that is not yet taken and return the number of lines. 0 means no limit."""
-    return count_written(
-        df, lambda rows: jsonl_writer(rows).save(new_path, maxRecordsPerFile=lines_per_file)
-    )
+def save_jsonl(df: DataFrame, run_folder: str) -> int:
+    """Write into a run and return the number of lines."""
+    return count_written(df, lambda rows: jsonl_writer(rows).save(run_folder, mode="append"))
+
+
+def save_in_pieces(df: DataFrame, run_folder: str, piece_bytes: int, progress: Accumulator) -> int:
+    """As :func:`save_jsonl`, in files that exceed ``piece_bytes`` by at most their last line.
+
+    Each task cuts its own lines wherever their bytes pass a multiple of that size.
+    """
+    if piece_bytes < 1:
+        raise ValueError(f"the size of a piece must be positive, got {piece_bytes}")
+    lines = df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+    offset = sum_before(F.octet_length("line") + 1, progress)
+    pieces = lines.withColumn("piece", F.call_function("div", offset, F.lit(piece_bytes)))
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("piece")
+        writer.text(run_folder, compression="none", lineSep="\n")
+
+    return count_written(pieces, write)
 
 
 def write_jsonl(df: DataFrame, path: str) -> DataFrame:
-    """Replace a folder with the rows of ``df``, all or nothing, and return what it then holds."""
-    with replacing(df.sparkSession, path) as staged:
-        jsonl_writer(df).save(staged)
-    return read_output(df.sparkSession, path, df.schema)
+    """Publish the rows of ``df`` in place of any others, and return them as written."""
+    with publishing(df.sparkSession, path) as run:
+        jsonl_writer(df).save(run.folder, mode="append")
+    return read_output(df.sparkSession, [run.folder], df.schema)
 
 
 def write_stats(stats: DataFrame, path: str) -> DataFrame:
@@ -76,8 +96,9 @@ def write_stats(stats: DataFrame, path: str) -> DataFrame:
 def write_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], root: str
 ) -> dict[str, DataFrame]:
-    """Replace one folder per table under ``root``, all together, and return what they then hold."""
-    with replacing_children(spark, root, list(tables)) as staging:
+    """Publish one folder per table under ``root``, all together, and return them as written."""
+    with publishing(spark, root) as run:
+        folders = {name: fs.join(run.folder, name) for name in tables}
         for name, table in tables.items():
-            jsonl_writer(table).save(fs.join(staging, name))
-    return {name: read_output(spark, fs.join(root, name), df.schema) for name, df in tables.items()}
+            jsonl_writer(table).save(folders[name])
+    return {name: read_output(spark, [folders[name]], df.schema) for name, df in tables.items()}

@@ -2,61 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshline.config import MIB
-from threshline.operators.joins import fits_broadcast
-from threshline.sources.publishing import replacing
-
-# One file has one writer. Beyond this many lines, about 250 MiB of posts, it is stored in pieces.
-MAX_LINES_PER_FILE = 2**17
+from threshline.sources.publishing import input_paths, publishing
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Replace a folder with the ``line`` values, in any order and any files, without a shuffle."""
-    with replacing(lines.sparkSession, path) as staged:
-        lines.select("line").write.text(staged, compression="none", lineSep="\n")
-
+    """Publish the ``line`` values, in any order and any files, without a shuffle."""
+    with publishing(lines.sparkSession, path) as run:
+        lines.select("line").write.mode("append").text(run.folder, compression="none", lineSep="\n")
 
-def _with_piece(lines: DataFrame, max_lines: int) -> DataFrame:
-    """Add ``piece``: 0, except in files too long for one task, which are cut by line number."""
-    oversized = (
-        lines.groupBy("file_name")
-        .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line"))
-        .where(F.col("n_lines") > max_lines)
-    )
-    if oversized.isEmpty():
-        return lines.withColumn("piece", F.lit(0))
-    if fits_broadcast(oversized):
-        oversized = F.broadcast(oversized)
-    piece = F.call_function("div", F.col("line_no") - F.col("first_line"), F.lit(max_lines))
-    return lines.join(oversized, "file_name", "left").withColumn("piece", F.nvl(piece, F.lit(0)))
 
+def write_named_files(lines: DataFrame, path: str, compression: str = "none") -> None:
+    """Publish exactly one file per ``file_name``, with its lines in ``line_no`` order.
 
-def write_named_files(lines: DataFrame, path: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
-    """Replace a folder with one file per ``file_name``, its lines in ``line_no`` order.
-
-    Spark names the files that it writes, so each lies in a folder ``file=<name>.<piece>``. Names
-    come from the data and are URL-encoded, which keeps any of them inside ``path``.
+    One file has one writer, whose sort spills to disk if the file is large. Spark names the files
+    that it writes, so each lies in a folder ``file=<name>.lines``. Names come from the data and are
+    URL-encoded, which keeps any of them inside ``path``.
     """
-    folder = F.concat(F.url_encode("file_name"), F.format_string(".%06d", "piece"))
+    folder = F.concat(F.url_encode("file_name"), F.lit(".lines"))
     ordered = (
-        _with_piece(lines, max_lines)
-        .select(folder.alias("file"), "line_no", "line")
+        lines.select(folder.alias("file"), "line_no", "line")
         .repartition("file")
         .sortWithinPartitions("file", "line_no")
         .drop("line_no")
     )
-    with replacing(lines.sparkSession, path) as staged:
-        writer = ordered.write.option("maxRecordsPerFile", 0).partitionBy("file")
-        writer.text(staged, compression="none", lineSep="\n")
+    with publishing(lines.sparkSession, path) as run:
+        writer = ordered.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file")
+        writer.text(run.folder, compression=compression, lineSep="\n")
+
+
+def original_name(file_path: Column | str) -> Column:
+    """The ``file_name`` of a file that :func:`write_named_files` stored."""
+    stored_name = F.regexp_extract(file_path, r"/file=([^/]*)\.lines/[^/]+$", 1)
+    # The name was encoded once by us, once as a partition value and once as part of a URI.
+    return F.url_decode(F.url_decode(F.url_decode(stored_name)))
 
 
 def output_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Lines and size of every file with content under a path, markers and checksums aside."""
     return (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        spark.read.text(input_paths(spark, path), lineSep="\n", recursiveFileLookup=True)
         .select("_metadata.file_path", F.col("_metadata.file_size").alias("n_bytes"))
         .groupBy("file_path", "n_bytes")
         .agg(F.count("*").alias("n_lines"))
@@ -66,12 +54,5 @@ def output_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def named_file_manifest(spark: SparkSession, path: str) -> DataFrame:
     """:func:`output_manifest` of what :func:`write_named_files` stored, by original name."""
-    stored_name = F.regexp_extract("file_path", r"/file=([^/]*)\.\d+/[^/]+$", 1)
-    # The name was encoded once by us, once as a partition value and once as part of a URI.
-    name = F.url_decode(F.url_decode(F.url_decode(stored_name)))
-    return (
-        output_manifest(spark, path)
-        .groupBy(name.alias("file_name"))
-        .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_bytes").alias("n_bytes"))
-        .withColumn("size_mib", F.col("n_bytes") / MIB)
-    )
+    name = original_name("file_path").alias("file_name")
+    return output_manifest(spark, path).select(name, "n_lines", "n_bytes", "size_mib")

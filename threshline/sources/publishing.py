@@ -1,69 +1,86 @@
-"""Replace outputs only once their successors are complete.
+"""Replace or extend an output all at once, without renaming, copying or deleting any data.
 
-A job writes to a hidden staging folder, and a few renames then swap the result in. A job that fails
-leaves the earlier output as it was, and a job may read the folders that it replaces. Nothing from
-an earlier run is deleted: it is kept under ``_replaced``, which Spark's readers skip, so that a bad
-run can be undone.
+A job writes to a new run folder inside its destination and then commits it. Readers follow the
+commits, so they find the earlier version whole until the commit and the new one whole after it,
+wherever a job stops. A job may therefore read the output that it replaces.
 """
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from threshline.sources import filesystem as fs
+from threshline.sources.commits import RUNS, CommitLog, Run
 
-REPLACED = "_replaced"
+# The fact by which a run says that it adds to the one before it instead of replacing it.
+APPENDS = "appends"
 
 
 @contextmanager
-def replacing_children(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[str]:
-    """Yield a staging folder; its ``names`` take the place of those in ``folder`` on success.
+def publishing(spark: SparkSession, destination: str) -> Iterator[Run]:
+    """Yield a run that becomes the destination's output if the block succeeds."""
+    log = CommitLog(spark, destination)
+    with log.committing(log.size()) as run:
+        yield run
 
-    All old entries leave before the first new one enters, so two runs are never seen mixed. The
-    last name leaves first and enters last: while it is there, so are the others.
-    """
-    with fs.staging_folder(spark, folder) as staging:
-        yield staging
-        archive = fs.join(folder, REPLACED, fs.unique_name())
-        present = [name for name in reversed(names) if fs.exists(spark, fs.join(folder, name))]
-        moves = [(fs.join(folder, name), fs.join(archive, name)) for name in present]
-        moves += [(fs.join(staging, name), fs.join(folder, name)) for name in names]
-        with ExitStack() as undo:
-            for source, target in moves:
-                fs.move(spark, source, target)
-                undo.callback(fs.move, spark, target, source)
-            undo.pop_all()
 
+def published_runs(spark: SparkSession, destination: str) -> list[Run]:
+    """The runs that make up a destination's output, oldest first."""
+    log, runs = CommitLog(spark, destination), []
+    for number in reversed(range(log.size())):
+        runs.append(log.get(number))
+        if not runs[-1].facts.get(APPENDS):
+            break
+    return runs[::-1]
 
-@contextmanager
-def replacing(spark: SparkSession, destination: str) -> Iterator[str]:
-    """Yield a path to write to; it takes the place of ``destination`` on success."""
-    parent, name = posixpath.split(fs.qualified(spark, destination))
-    if not name:
-        raise ValueError(f"the root of a file system cannot be an output: {destination}")
-    with replacing_children(spark, parent + "/", [name]) as staging:
-        yield fs.join(staging, name)
 
+def is_destination(spark: SparkSession, path: str) -> bool:
+    """Whether some job has begun to write to a path."""
+    return fs.exists(spark, fs.join(path, RUNS))
 
-def stage_folders(
-    spark: SparkSession, writer: DataFrameWriter, column: str, names: Sequence[str], staging: str
-) -> None:
-    """Write each row to the staged folder that its ``column`` names, in one pass.
 
-    Every name gets its folder, even without rows.
+def input_paths(spark: SparkSession, source: str | list[str]) -> list[str]:
+    """What to read for a source: the published folders of a destination, or else the path itself."""
+    if not isinstance(source, str):
+        return source
+    if not is_destination(spark, source):
+        return [source]
+    return [run.folder for run in published_runs(spark, source)]
+
+
+def superseded_folders(spark: SparkSession, destination: str, keep: int = 1) -> list[str]:
+    """The run folders that can be expired if the last ``keep`` versions are to stay.
+
+    They include what stopped runs left behind, but no run that is younger than a kept one.
     """
-    partitioned, prefix = fs.join(staging, "partitioned"), f"{column}="
-    writer.partitionBy(column).save(partitioned)
-    written = fs.child_names(spark, partitioned)
+    if keep < 1:
+        raise ValueError(f"the published version must be kept, got keep={keep}")
+    runs = list(CommitLog(spark, destination).runs())
+    versions = [run for run in runs if not run.facts.get(APPENDS)]
+    if not versions:
+        return []
+    oldest_kept = min(run.folder for run in runs[runs.index(versions[-keep:][0]) :])
+    root = fs.join(destination, RUNS)
+    folders = (fs.join(root, name) for name in fs.child_names(spark, root))
+    return [folder for folder in folders if folder < oldest_kept]
+
+
+def value_folder(root: str, column: str, value: str) -> str:
+    """Where :func:`write_by_value` puts the rows with a value."""
+    return fs.join(root, f"{column}={value}")
+
+
+def write_by_value(
+    spark: SparkSession, writer: DataFrameWriter, column: str, values: Sequence[str], root: str
+) -> None:
+    """Write each row to the folder ``<column>=<value>`` in one pass. Every value gets its folder."""
+    writer.partitionBy(column).save(root, mode="append")
+    prefix, written = f"{column}=", fs.child_names(spark, root)
     found = {entry.removeprefix(prefix) for entry in written if entry.startswith(prefix)}
-    if not found <= set(names):
-        raise ValueError(f"{column} must be one of {names}, not {sorted(found - set(names))}")
-    for name in names:
-        if name in found:
-            fs.move(spark, fs.join(partitioned, prefix + name), fs.join(staging, name))
-        else:
-            fs.make_folder(spark, fs.join(staging, name))
+    if not found <= set(values):
+        raise ValueError(f"{column} must be one of {values}, not {sorted(found - set(values))}")
+    for value in set(values) - found:
+        fs.make_folder(spark, value_folder(root, column, value))

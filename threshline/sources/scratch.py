@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +59,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Store]:
-    """Yield a function like :func:`materialize` whose tables are removed after the block."""
-    with fs.staging_folder(spark, shared_folder(spark)) as folder:
-        yield lambda df: _store(df, fs.join(folder, fs.unique_name()))
+def temporary_tables(spark: SparkSession, parent: str | None = None) -> Iterator[Store]:
+    """Yield a function like :func:`materialize` whose tables are removed after the block.
+
+    They lie in hidden folders of their own under ``parent``, by default the shared folder.
+    """
+
+    def store(df: DataFrame) -> DataFrame:
+        folder = made.enter_context(fs.staging_folder(spark, parent or shared_folder(spark)))
+        return _store(df, fs.join(folder, "table"))
+
+    with ExitStack() as made:
+        yield store
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:

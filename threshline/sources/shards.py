@@ -11,8 +11,8 @@ from threshline.operators.ordering import with_offset
 from threshline.session import shuffle_partitions
 from threshline.sources import filesystem as fs
 from threshline.sources.jsonl import jsonl_writer
-from threshline.sources.publishing import replacing_children
-from threshline.sources.scratch import materialize
+from threshline.sources.publishing import publishing
+from threshline.sources.scratch import Store, materialize, temporary_tables
 
 SHARDS = "shards"
 INDEX = "index"
@@ -21,7 +21,12 @@ INDEX = "index"
 _LOOKUP_BITS = 16
 
 
-def shard_index(df: DataFrame, order_by: str = "seq", target_bytes: int = SHARD_BYTES) -> DataFrame:
+def shard_index(
+    df: DataFrame,
+    order_by: str = "seq",
+    target_bytes: int = SHARD_BYTES,
+    store: Store = materialize,
+) -> DataFrame:
     """Per record: the size of its JSON line, the bytes before it, and the shard that it starts in.
 
     The line holds every column but the unique ``order_by``. As shards are cut at multiples of the
@@ -31,7 +36,7 @@ def shard_index(df: DataFrame, order_by: str = "seq", target_bytes: int = SHARD_
         raise ValueError(f"the target size must be positive, got {target_bytes}")
     line = F.to_json(F.struct(*df.drop(order_by).columns), {"ignoreNullFields": "false"})
     line_bytes = (F.octet_length(line) + 1).cast("bigint")
-    sizes = materialize(df.select(order_by, line_bytes.alias("line_bytes")))
+    sizes = store(df.select(order_by, line_bytes.alias("line_bytes")))
     shard = F.call_function("div", F.col("byte_offset"), F.lit(target_bytes))
     return with_offset(sizes, order_by, "line_bytes", "byte_offset").withColumn("shard", shard)
 
@@ -51,17 +56,17 @@ def _with_shard(df: DataFrame, index: DataFrame, order_by: str) -> DataFrame:
 def write_shards(
     df: DataFrame, root: str, order_by: str = "seq", target_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """Replace ``shards`` and ``index`` under ``root``, and return the index.
+    """Publish ``shards`` and ``index`` under ``root``, and return the index.
 
     Each shard is one file in a folder ``shards/shard=<number>``. Read in the order of their names,
     they give all lines in order. Offsets are worked out on sizes alone, so the texts are shuffled
     only to reach the task that writes their shard. Shards are dealt to tasks in turn.
     """
     spark = df.sparkSession
-    index = shard_index(df, order_by, target_bytes)
-    with replacing_children(spark, root, [SHARDS, INDEX]) as staging:
-        index.write.parquet(fs.join(staging, INDEX))
-        stored = spark.read.schema(index.schema).parquet(fs.join(staging, INDEX))
+    with publishing(spark, root) as run, temporary_tables(spark) as store:
+        index = shard_index(df, order_by, target_bytes, store)
+        index.write.parquet(fs.join(run.folder, INDEX))
+        stored = spark.read.schema(index.schema).parquet(fs.join(run.folder, INDEX))
         ordered = (
             _with_shard(df, stored, order_by)
             .repartitionById(shuffle_partitions(spark), F.col("shard").cast("int"))
@@ -70,5 +75,5 @@ def write_shards(
             .drop(order_by)
         )
         writer = jsonl_writer(ordered).option("maxRecordsPerFile", 0).partitionBy("shard")
-        writer.save(fs.join(staging, SHARDS))
-    return spark.read.schema(index.schema).parquet(fs.join(root, INDEX))
+        writer.save(fs.join(run.folder, SHARDS))
+    return spark.read.schema(index.schema).parquet(fs.join(run.folder, INDEX))

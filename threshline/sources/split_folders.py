@@ -1,7 +1,12 @@
-"""A dataset as three folders of JSON Lines: ``train``, ``val`` and ``test``."""
+"""A dataset as three folders of JSON Lines, for train, val and test.
+
+Jobs write them in one pass, as ``split=train`` and so on inside a run. Plain ``train``, ``val`` and
+``test`` folders from elsewhere can be read too.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +17,43 @@ from threshline.config import SPLITS
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
 from threshline.sources.jsonl import jsonl_writer, read_output
-from threshline.sources.publishing import replacing_children, stage_folders
+from threshline.sources.publishing import published_runs, publishing, value_folder, write_by_value
+
+Folders = Mapping[str, list[str]]
+
+
+def folders_in_runs(run_folders: Sequence[str]) -> Folders:
+    """Each split's folders in some runs."""
+    return {split: [value_folder(run, "split", split) for run in run_folders] for split in SPLITS}
+
+
+def split_folders(spark: SparkSession, root: str) -> Folders:
+    """Each split's folders in the version that is published under ``root``, or its plain folder."""
+    if runs := published_runs(spark, root):
+        return folders_in_runs([run.folder for run in runs])
+    return {split: [fs.join(root, split)] for split in SPLITS}
 
 
 def read_splits(
-    spark: SparkSession, root: str, schema: T.StructType | str = schemas.EXAMPLE
+    spark: SparkSession, dataset: str | Folders, schema: T.StructType | str = schemas.EXAMPLE
 ) -> DataFrame:
-    """Read the three folders, adding ``split``. A filter on it skips the other folders."""
-    folders = [
-        read_output(spark, fs.join(root, split), schema).withColumn("split", F.lit(split))
+    """Read the three splits, adding ``split``. A filter on it skips the other folders."""
+    folders = split_folders(spark, dataset) if isinstance(dataset, str) else dataset
+    splits = [
+        read_output(spark, folders[split], schema).withColumn("split", F.lit(split))
         for split in SPLITS
     ]
-    return reduce(DataFrame.unionByName, folders)
+    return reduce(DataFrame.unionByName, splits)
 
 
-def stage_splits(examples: DataFrame, staging: str) -> None:
-    """Write all three folders, even an empty one, under a staging folder in one pass."""
-    stage_folders(examples.sparkSession, jsonl_writer(examples), "split", SPLITS, staging)
+def stage_splits(examples: DataFrame, run_folder: str) -> None:
+    """Write all three folders, even an empty one, into a run in one pass."""
+    write_by_value(examples.sparkSession, jsonl_writer(examples), "split", SPLITS, run_folder)
 
 
 def write_splits(examples: DataFrame, root: str) -> DataFrame:
-    """Replace the three folders under ``root`` and return what they then hold."""
-    with replacing_children(examples.sparkSession, root, SPLITS) as staging:
-        stage_splits(examples, staging)
-    return read_splits(examples.sparkSession, root, examples.drop("split").schema)
+    """Publish the three splits under ``root`` in place of any others, and return what they hold."""
+    spark = examples.sparkSession
+    with publishing(spark, root) as run:
+        stage_splits(examples, run.folder)
+    return read_splits(spark, folders_in_runs([run.folder]), examples.drop("split").schema)

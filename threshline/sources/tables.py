@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from threshline.operators.summaries import count_written
 from threshline.sources import filesystem as fs
 from threshline.sources import schemas
+from threshline.sources.publishing import input_paths
 
 _SCHEMAS = {
     "upstream_posts": schemas.UPSTREAM,
@@ -36,14 +37,17 @@ def read_upstream(
     spark: SparkSession, source: str | list[str], file_format: str = "parquet"
 ) -> DataFrame:
     """Read the files of a published corpus. A damaged record fails the job instead of vanishing."""
-    return spark.read.load(source, format=file_format, schema=schemas.UPSTREAM, mode="FAILFAST")
+    paths = input_paths(spark, source)
+    return spark.read.load(paths, format=file_format, schema=schemas.UPSTREAM, mode="FAILFAST")
 
 
-def save_parquet(df: DataFrame, new_path: str) -> int:
-    """Write to a path that is not yet taken and return the number of rows."""
-    return count_written(df, lambda rows: rows.write.parquet(new_path))
+def save_parquet(df: DataFrame, run_folder: str) -> int:
+    """Write into a run and return the number of rows."""
+    return count_written(df, lambda rows: rows.write.parquet(run_folder, mode="append"))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str | list[str], schema: T.StructType | str
+) -> DataFrame:
     """Read the Parquet files that a job wrote under a path, even if there are none."""
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    return spark.read.schema(schema).parquet(*input_paths(spark, path), recursiveFileLookup=True)

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threshline.sources import filesystem as fs
+from threshline.config import MIB
 from threshline.sources import schemas
-from threshline.sources.publishing import stage_folders
+from threshline.sources.publishing import value_folder, write_by_value
+
+# A batch is at most this much of stored files for each core, so a stop costs little of a backlog.
+BATCH_BYTES_PER_CORE = 512 * MIB
 
 
 def read_arrivals(
@@ -20,10 +23,16 @@ def read_arrivals(
     file_format: str = "parquet",
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow the files under ``inbox``, oldest first. A file must be complete when it appears."""
+    """Follow the files under ``inbox``, oldest first. A file must be complete when it appears.
+
+    A batch is bounded by ``max_files_per_batch``, or else by its bytes, but holds at least a file.
+    """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, mode="FAILFAST")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        n_cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", n_cores * BATCH_BYTES_PER_CORE)
     # By default Spark skips a file dated a week before the newest one, as a copied file can be.
     return reader.load(inbox, format=file_format, maxFileAge="36500d")
 
@@ -34,8 +43,8 @@ def backfill(
     """Replay a table of past arrivals through a streaming job, and return its last result.
 
     The table is cut at quantiles of ``arrived_at`` into up to ``deliveries`` folders of files,
-    without a shuffle. They enter ``inbox`` oldest first, and after each the job is started on the
-    inbox's stream and runs until it has caught up.
+    without a shuffle, in the new folder ``inbox``. The job is started once for each, oldest first,
+    on a stream that sees the deliveries up to that one, and runs until it has caught up.
     """
     if deliveries < 1:
         raise ValueError(f"there must be at least one delivery, got {deliveries}")
@@ -46,10 +55,9 @@ def backfill(
     delivery = sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0))
     names = [str(number) for number in range(deliveries)]
 
-    with fs.staging_folder(spark, inbox) as staging:
-        writer = records.withColumn("delivery", delivery).write.format("parquet")
-        stage_folders(spark, writer, "delivery", names, staging)
-        for name in names:
-            fs.move(spark, fs.join(staging, name), fs.join(inbox, f"delivery-{fs.unique_name()}"))
-            result = job(read_arrivals(spark, inbox, records.schema))
+    writer = records.withColumn("delivery", delivery).write.format("parquet")
+    write_by_value(spark, writer, "delivery", names, inbox)
+    for n_delivered in range(1, deliveries + 1):
+        so_far = value_folder(inbox, "delivery", "{" + ",".join(names[:n_delivered]) + "}")
+        result = job(read_arrivals(spark, so_far, records.schema))
     return result

@@ -1,102 +1,89 @@
 """Exactly-once output for streaming jobs.
 
-A job's destination holds its output folders, its ``progress`` records and its checkpoint, so they
-cannot drift apart. Whatever a batch produces is named after the batch and enters by a rename. After
-a stop, Spark repeats the unfinished batch with the same rows, and the parts that are already in
-place are skipped. The progress record enters last.
+A job's destination holds its runs, their commits and its checkpoint, so they cannot drift apart.
+Each batch is one run, committed under the batch's number together with the job's progress. After a
+stop, Spark offers the last batch again: it is skipped if its commit exists, and redone if not.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threshline.session import default_settings
 from threshline.sources import filesystem as fs
-from threshline.sources.jsonl import read_output
+from threshline.sources.commits import CommitLog
+from threshline.sources.publishing import APPENDS, published_runs
 
-PROGRESS = "progress"
-CHECKPOINT = "_checkpoint"
+log = logging.getLogger(__name__)
 
-_RECORD = "progress.json"
-_STARTING = Lock()
+Progress = dict[str, Any]
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of a job that writes to ``destination``."""
+    """One micro-batch, the run folder for its output, and the progress made before it."""
 
     rows: DataFrame
     number: int
-    destination: str
-
-    def _place(self, folder: str, number: int) -> str:
-        return fs.join(self.destination, folder, f"batch={number:010d}")
-
-    def progress_before(self) -> dict[str, Any]:
-        """The progress record of the batch before this one; empty for the first."""
-        if self.number == 0:
-            return {}
-        record = fs.join(self._place(PROGRESS, self.number - 1), _RECORD)
-        return fs.read_json(self.rows.sparkSession, record)
-
-    def progress_rows_before(self, schema: str) -> DataFrame:
-        """As :meth:`progress_before`, for a job whose progress is a table."""
-        earlier = [self._place(PROGRESS, self.number - 1)] if self.number else []
-        return read_output(self.rows.sparkSession, earlier, schema)
-
-    def stage_progress(self, staging: str, progress: Mapping[str, Any]) -> None:
-        """Put this batch's progress record into its staging folder."""
-        fs.write_json(self.rows.sparkSession, fs.join(staging, PROGRESS, _RECORD), [progress])
-
-    @contextmanager
-    def appending(self, folders: Sequence[str] = ()) -> Iterator[str]:
-        """Yield a staging folder, whose ``folders`` and progress join the output on success."""
-        spark = self.rows.sparkSession
-        with fs.staging_folder(spark, self.destination) as staging:
-            yield staging
-            for folder in (*folders, PROGRESS):
-                if not fs.exists(spark, self._place(folder, self.number)):
-                    fs.move(spark, fs.join(staging, folder), self._place(folder, self.number))
+    folder: str
+    progress_before: Progress
+    commits: CommitLog
+
+    def folder_of(self, number: int) -> str:
+        """The run folder of an earlier batch."""
+        return self.commits.get(number).folder
 
 
 def run_batches(
     stream: DataFrame,
     destination: str,
-    handle: Callable[[Batch], None],
+    handle: Callable[[Batch], Progress],
     every: str | None = None,
-    output_mode: str = "append",
-    defaults: Mapping[str, str] | None = None,
+    facts: Mapping[str, Any] | None = None,
 ) -> None:
-    """Hand each new batch of the stream to ``handle``, resuming from the destination's checkpoint.
+    """Hand each new batch to ``handle``, which writes its output and returns the progress so far.
 
     The call returns when all that has arrived is done. With an interval such as ``"1 minute"`` in
-    ``every``, it keeps looking for more. The stream runs with the Spark settings in ``defaults``,
-    unless the session has set them.
+    ``every``, it keeps looking for more. Every commit also records the ``facts``.
     """
+
+    def commit(rows: DataFrame, number: int) -> None:
+        commits = CommitLog(rows.sparkSession, destination)
+        if commits.get(number):
+            return
+        with commits.committing(number) as run:
+            before = commits.get(number - 1).facts["progress"] if number else {}
+            progress = handle(Batch(rows, number, run.folder, before, commits))
+            run.facts.update({APPENDS: True, **(facts or {}), "progress": progress})
+        log.info("After batch %d of %s: %s", number, destination, progress)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", fs.join(destination, CHECKPOINT))
-        .trigger(**trigger)
-        .foreachBatch(lambda rows, number: handle(Batch(rows, number, destination)))
-    )
-    # A stream takes a copy of the session's settings when it starts.
-    with _STARTING, default_settings(stream.sparkSession, defaults or {}):
-        query = writer.start()
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(commit)
+    query = writer.start(checkpointLocation=_checkpoint(stream.sparkSession, destination))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def read_progress(spark: SparkSession, destination: str, schema: str) -> DataFrame:
-    """What a job saved after its last finished batch; no rows before the first."""
-    folder = fs.join(destination, PROGRESS)
-    latest = fs.child_names(spark, folder)[-1:]
-    return read_output(spark, [fs.join(folder, name) for name in latest], schema)
+def _checkpoint(spark: SparkSession, destination: str) -> str:
+    """Without its checkpoint a stream counts from 0 again, and would skip new batches as done."""
+    folder = fs.join(destination, "_checkpoint")
+    if not fs.exists(spark, folder) and CommitLog(spark, destination).get(0):
+        raise ValueError(f"{destination} has output but no checkpoint of a stream")
+    return folder
+
+
+def read_progress(spark: SparkSession, destination: str) -> Progress:
+    """What a job saved with its last finished batch; empty before the first."""
+    latest = CommitLog(spark, destination).latest()
+    return latest.facts["progress"] if latest else {}
+
+
+def batch_folders(spark: SparkSession, destination: str) -> list[str]:
+    """The run folders that make up a job's output so far."""
+    return [run.folder for run in published_runs(spark, destination)]

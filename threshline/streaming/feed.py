@@ -2,58 +2,42 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from threshline.config import ARRIVAL_ORDER, FEED_QUOTA
 from threshline.operators.caps import take_first
 from threshline.operators.training import select_training_texts
-from threshline.sources import filesystem as fs
+from threshline.sources.scratch import temporary_tables
 from threshline.sources.tables import read_parquet, save_parquet
-from threshline.streaming.batches import Batch, run_batches
-
-log = logging.getLogger(__name__)
-
-TEXTS = "texts"
+from threshline.streaming.batches import Batch, Progress, batch_folders, run_batches
 
 
-def _stage_first(texts: DataFrame, room: int, staging: str) -> int:
-    """Stage the first ``room`` texts of a batch and return their number.
+def _save_first(batch: Batch, room: int) -> int:
+    """Write the first ``room`` texts of a batch and return their number.
 
-    Every pass over a batch reads all its columns again. So it is stored once, and only if it turns
-    out too large are its first texts looked for, in the stored copy.
+    Every pass over a batch reads all its columns again, so its cut texts are stored once and the
+    first of them are looked for there.
     """
-    spark, offered, chosen = texts.sparkSession, fs.join(staging, "all"), fs.join(staging, TEXTS)
-    if room <= 0:
-        fs.make_folder(spark, chosen)
-        return 0
-    n_offered = save_parquet(texts, offered)
-    if n_offered <= room:
-        fs.move(spark, offered, chosen)
-        return n_offered
-    stored = read_parquet(spark, offered, texts.schema)
-    return save_parquet(take_first(stored, room, ARRIVAL_ORDER), chosen)
+    with temporary_tables(batch.rows.sparkSession, batch.folder) as store:
+        offered = store(batch.rows)
+        chosen = offered if offered.count() <= room else take_first(offered, room, ARRIVAL_ORDER)
+        return save_parquet(chosen, batch.folder)
 
 
 def training_texts_stream(
     arrivals: DataFrame, destination: str, quota: int = FEED_QUOTA, every: str | None = None
 ) -> DataFrame:
-    """Append long enough texts, cut, to ``texts`` in order of arrival until there are ``quota``.
+    """Append long enough texts, cut, in order of arrival until there are ``quota``.
 
     The quota covers all batches and restarts. Once it is full, batches are no longer read.
     Returns the ``record_no`` and ``text`` that the Parquet files hold so far.
     """
-    spark, folder = arrivals.sparkSession, fs.join(destination, TEXTS)
+    spark = arrivals.sparkSession
     texts = select_training_texts(arrivals.select(*ARRIVAL_ORDER, "text"), cap=None)
 
-    def collect_texts(batch: Batch) -> None:
-        before = batch.progress_before().get("n_texts", 0)
-        with batch.appending([TEXTS]) as staging:
-            so_far = before + _stage_first(batch.rows, quota - before, staging)
-            batch.stage_progress(staging, {"n_texts": so_far})
-        log.info("Collected %d of %d texts in %s", so_far, quota, destination)
+    def collect_texts(batch: Batch) -> Progress:
+        before = batch.progress_before.get("n_texts", 0)
+        return {"n_texts": before + (_save_first(batch, quota - before) if before < quota else 0)}
 
-    fs.make_folder(spark, folder)
     run_batches(texts, destination, collect_texts, every)
-    return read_parquet(spark, folder, "record_no bigint, text string")
+    return read_parquet(spark, batch_folders(spark, destination), "record_no bigint, text string")

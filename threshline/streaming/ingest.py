@@ -2,40 +2,30 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshline.operators.cleaning import project_raw
 from threshline.operators.summaries import total
-from threshline.sources import filesystem as fs
 from threshline.sources import schemas
-from threshline.sources.jsonl import jsonl_writer, read_output, save_jsonl
-from threshline.streaming.batches import PROGRESS, Batch, read_progress, run_batches
-
-log = logging.getLogger(__name__)
-
-RAW = "raw"
+from threshline.sources.jsonl import read_output, save_jsonl
+from threshline.sources.publishing import APPENDS
+from threshline.streaming.batches import Batch, Progress, batch_folders, run_batches
 
 _DAILY_PROGRESS = "arrival_day date, n_records bigint, text_bytes bigint, records_so_far bigint"
 _SECONDS_PER_DAY = 86_400
 
 
 def ingest_stream(arrivals: DataFrame, destination: str, every: str | None = None) -> DataFrame:
-    """Append every arriving record to ``raw`` as JSON Lines, and return all that has landed."""
+    """Append every arriving record as raw JSON Lines, and return all that has landed."""
     spark = arrivals.sparkSession
 
-    def land(batch: Batch) -> None:
-        with batch.appending([RAW]) as staging:
-            landed = save_jsonl(batch.rows, fs.join(staging, RAW))
-            so_far = batch.progress_before().get("n_records", 0) + landed
-            batch.stage_progress(staging, {"n_records": so_far})
-        log.info("Landed %d records so far in %s", so_far, destination)
+    def land(batch: Batch) -> Progress:
+        landed = save_jsonl(batch.rows, batch.folder)
+        return {"n_records": batch.progress_before.get("n_records", 0) + landed}
 
-    fs.make_folder(spark, fs.join(destination, RAW))
     run_batches(project_raw(arrivals), destination, land, every)
-    return read_output(spark, fs.join(destination, RAW), schemas.RAW)
+    return read_output(spark, batch_folders(spark, destination), schemas.RAW)
 
 
 def ingest_progress_stream(
@@ -53,16 +43,17 @@ def ingest_progress_stream(
         F.octet_length("text").alias("text_bytes"),
     )
 
-    def add_up(batch: Batch) -> None:
+    def add_up(batch: Batch) -> Progress:
+        earlier = [batch.folder_of(batch.number - 1)] if batch.number else []
         days = (
-            batch.progress_rows_before(_DAILY_PROGRESS)
+            read_output(batch.rows.sparkSession, earlier, _DAILY_PROGRESS)
             .unionByName(batch.rows, allowMissingColumns=True)
             .groupBy("arrival_day")
             .agg(*[total(name).alias(name) for name in ("n_records", "text_bytes")])
             .withColumn("records_so_far", F.sum("n_records").over(Window.orderBy("arrival_day")))
         )
-        with batch.appending() as staging:
-            jsonl_writer(days).save(fs.join(staging, PROGRESS))
+        return {"n_days": save_jsonl(days, batch.folder)}
 
-    run_batches(sizes, destination, add_up, every)
-    return read_progress(arrivals.sparkSession, destination, _DAILY_PROGRESS)
+    spark = arrivals.sparkSession
+    run_batches(sizes, destination, add_up, every, {APPENDS: False})
+    return read_output(spark, batch_folders(spark, destination), _DAILY_PROGRESS)

@@ -1,74 +1,62 @@
 """Prepare records as they arrive, with the result of one batch run over all of them.
 
 Spark's streaming deduplication keeps an arbitrary record of a batch, and sends every record of a
-frequent key to one task. So the state here is a streaming count of each key's non-blank records,
-which tasks combine before the shuffle. The updated counts travel with the batch as extra rows, and
-a key is new if all its records so far are in this batch. The state holds no text, and the work of a
-batch does not grow with the history. Keys never expire and no record is too late.
+frequent key to one task. So each batch is read once and reduced to a row per key, as in a batch
+job, and only those keys are tested against the keys of earlier batches. Seen keys are committed with
+their batch. They never expire, and no record is too late.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshline.config import ARRIVING, SPLITS, PrepareConfig
-from threshline.operators.cleaning import drop_blank_text
+from threshline.config import ARRIVING, PrepareConfig
 from threshline.operators.funnel import STAGE_METRICS, stage_counters
+from threshline.operators.joins import with_membership
 from threshline.operators.preparation import prepare_corpus, survivors
-from threshline.operators.summaries import total
 from threshline.plans.counters import Counters
 from threshline.plans.prepare import stage_examples
-from threshline.session import on_one_machine
 from threshline.sources import filesystem as fs
-from threshline.sources.saved_settings import pin_settings
-from threshline.sources.split_folders import read_splits
-from threshline.streaming.batches import Batch, read_progress, run_batches
+from threshline.sources.commits import CommitLog
+from threshline.sources.scratch import temporary_tables
+from threshline.sources.split_folders import folders_in_runs, read_splits
+from threshline.sources.tables import read_parquet
+from threshline.streaming.batches import Batch, Progress, batch_folders, read_progress, run_batches
 
-log = logging.getLogger(__name__)
+_SEEN_KEYS = "_seen/keys"
 
-_SAVED_COUNTERS = (
-    "total_raw bigint, after_null_removal bigint, after_deduplication bigint, "
-    "after_token_filter bigint, min_tokens int, max_tokens int, sum_tokens bigint"
-)
 
-# For state that outgrows the heap: keep it in RocksDB, and save only each batch's changes.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+def _key_holders(n_batches: int) -> list[int]:
+    """The few batches whose stored keys are together those of the first ``n_batches``.
 
-
-def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    """Each shuffle partition opens a database, and Spark's 200 are too many for one machine."""
-    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return _LARGE_STATE | per_core if on_one_machine(spark) else _LARGE_STATE
+    As in a binary counter, the m-th batch stores the keys of as many batches as the lowest set bit
+    of m is worth. So the history is never in more than log2(m) places.
+    """
+    bits = [bit for bit in range(n_batches.bit_length()) if n_batches >> bit & 1]
+    return [(n_batches >> bit << bit) - 1 for bit in bits]
 
 
-def _with_running_counts(arrivals: DataFrame, config: PrepareConfig) -> DataFrame:
-    """Add to each batch a row per key with its non-blank records ``_so_far``, in all batches."""
-    non_blank = drop_blank_text(arrivals, whitespace=config.whitespace)
-    counts = non_blank.groupBy(*config.keys).agg(F.count("*").alias("_so_far"))
-    return arrivals.unionByName(counts, allowMissingColumns=True)
+def _without_seen(per_key: DataFrame, batch: Batch, config: PrepareConfig) -> DataFrame:
+    """Store the batch's keys, and take the survivor from each key that an earlier batch had."""
+    keys = per_key.where(F.isnotnull("total_tokens")).select(*config.keys)
 
+    def stored_by(holders: list[int]) -> DataFrame:
+        folders = [fs.join(batch.folder_of(number), _SEEN_KEYS) for number in holders]
+        return read_parquet(per_key.sparkSession, folders, keys.schema)
 
-def _new_survivors(rows: DataFrame, config: PrepareConfig, with_text: bool) -> DataFrame:
-    """:func:`survivors` of such a batch, in which a key seen earlier has no survivor."""
-    history = [F.count("_so_far").alias("_extra_rows"), F.max("_so_far").alias("_so_far")]
-    is_new = F.col("_so_far") == F.col("n_non_blank")
-    return survivors(rows, config, with_text=with_text, also=history).withColumns(
-        {
-            "n_records": F.col("n_records") - F.col("_extra_rows"),
-            "total_tokens": F.when(is_new, F.col("total_tokens")),
-        }
-    )
+    before = _key_holders(batch.number)
+    absorbed = [number for number in before if number not in _key_holders(batch.number + 1)]
+    own = keys.union(stored_by(absorbed)).distinct() if absorbed else keys
+    own.write.parquet(fs.join(batch.folder, _SEEN_KEYS))
+    if not before:
+        return per_key
+    marked = with_membership(per_key, stored_by(before), "_seen")
+    return marked.withColumn("total_tokens", F.when(~F.col("_seen"), F.col("total_tokens")))
 
 
 def _follow(
@@ -76,21 +64,21 @@ def _follow(
     destination: str,
     config: PrepareConfig,
     every: str | None,
-    folders: Sequence[str],
+    with_text: bool,
     process: Callable[[DataFrame, str], Counters],
 ) -> None:
-    """Run ``process`` on each batch and its staging folder, and save the counters so far."""
+    """Run ``process`` on each batch's new survivors and run folder, and save the counters so far."""
 
-    def handle(batch: Batch) -> None:
-        with batch.appending(folders) as staging:
-            so_far = Counters(**batch.progress_before()) + process(batch.rows, staging)
-            batch.stage_progress(staging, asdict(so_far))
-        log.info("After batch %d of %s\n%s", batch.number, destination, so_far.describe())
+    def handle(batch: Batch) -> Progress:
+        with temporary_tables(batch.rows.sparkSession, batch.folder) as store:
+            per_key = store(survivors(batch.rows, config, with_text=with_text))
+            counted = process(_without_seen(per_key, batch, config), batch.folder)
+        return asdict(Counters(**batch.progress_before) + counted)
 
-    pin_settings(arrivals.sparkSession, destination, config)
-    counted = _with_running_counts(arrivals, config)
-    defaults = _state_defaults(arrivals.sparkSession)
-    run_batches(counted, destination, handle, every, output_mode="update", defaults=defaults)
+    first = CommitLog(arrivals.sparkSession, destination).get(0)
+    if first and PrepareConfig.from_json(first.facts["settings"]) != config:
+        raise ValueError(f"{destination} was begun with other settings: {first.facts['settings']}")
+    run_batches(arrivals, destination, handle, every, {"settings": asdict(config)})
 
 
 def prepare_stream(
@@ -99,18 +87,17 @@ def prepare_stream(
     config: PrepareConfig = ARRIVING,
     every: str | None = None,
 ) -> DataFrame:
-    """Append the example of each new key to ``train``, ``val`` or ``test``, and return them all."""
+    """Append the example of each new key to train, val or test, and return them all."""
     if config.split_method == "exact":
         raise ValueError("exact split sizes need the whole corpus; a stream has no last record")
-    spark = arrivals.sparkSession
-    for split in SPLITS:
-        fs.make_folder(spark, fs.join(destination, split))
 
-    def write(rows: DataFrame, staging: str) -> Counters:
-        return stage_examples(_new_survivors(rows, config, True), staging, config).counters
+    def write(per_key: DataFrame, folder: str) -> Counters:
+        return stage_examples(per_key, folder, config).counters
 
-    _follow(arrivals, destination, config, every, SPLITS, write)
-    return read_splits(spark, destination, prepare_corpus(arrivals, config, split=False).schema)
+    _follow(arrivals, destination, config, every, True, write)
+    folders = folders_in_runs(batch_folders(arrivals.sparkSession, destination))
+    schema = prepare_corpus(arrivals, config, split=False).schema
+    return read_splits(arrivals.sparkSession, folders, schema)
 
 
 def funnel_stream(
@@ -124,14 +111,16 @@ def funnel_stream(
     Returns one row with the latest figures.
     """
 
-    def count(rows: DataFrame, _staging: str) -> Counters:
-        (counted,) = _new_survivors(rows, config, False).agg(*stage_counters(config)).collect()
-        return Counters(**counted.asDict())
-
-    _follow(arrivals, destination, config, every, [], count)
-    return read_progress(arrivals.sparkSession, destination, _SAVED_COUNTERS).agg(
-        *[total(name).alias(name) for name in STAGE_METRICS],
-        F.min("min_tokens").alias("min_tokens"),
-        F.max("max_tokens").alias("max_tokens"),
-        F.try_divide(F.sum("sum_tokens"), F.sum("after_deduplication")).alias("avg_tokens"),
-    )
+    def count(per_key: DataFrame, _folder: str) -> Counters:
+        return Counters(**per_key.agg(*stage_counters(config)).first().asDict())
+
+    _follow(arrivals, destination, config, every, False, count)
+    counters = Counters(**read_progress(arrivals.sparkSession, destination))
+    n_texts = counters.after_deduplication
+    figures = {
+        **{name: pa.array([getattr(counters, name)], pa.int64()) for name in STAGE_METRICS},
+        "min_tokens": pa.array([counters.min_tokens], pa.int32()),
+        "max_tokens": pa.array([counters.max_tokens], pa.int32()),
+        "avg_tokens": pa.array([counters.sum_tokens / n_texts if n_texts else None], pa.float64()),
+    }
+    return arrivals.sparkSession.createDataFrame(pa.table(figures))
