@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,11 +30,12 @@ def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def _stars(edges: list[np.ndarray]) -> Columns:
-    ends = np.hstack(edges)
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    parts = [[column.to_numpy() for column in batch.columns] for batch in batches]
+    ends = np.hstack([np.zeros((2, 0), np.int64), *parts])
     nodes, numbers = np.unique(ends, return_inverse=True)
     roots = nodes[smallest_reachable(len(nodes), *numbers.reshape(ends.shape))]
-    return nodes[nodes != roots], roots[nodes != roots]
+    yield nodes[nodes != roots], roots[nodes != roots]
 
 
 def connected_components(
@@ -41,27 +43,19 @@ def connected_components(
 ) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for every node but those smallest ones.
 
-    Each step lets every task shrink the edges that it holds to stars, then hooks each node to its
-    smallest neighbour's smallest neighbour, until the whole graph is stars. A hub costs no large
+    Each step lets every task shrink its ``edges_in_memory`` edges to stars, then hooks each node to
+    its smallest neighbour's smallest neighbour, until the whole graph is stars. A hub costs no large
     task: minima are taken before the shuffle, and both joins have a stored side with one row per
     key, so adaptive execution splits their skewed partitions.
     """
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        held, n_held = [], 0
-        for batch in batches:
-            held.append(np.array([column.to_numpy() for column in batch.columns]))
-            n_held += len(batch)
-            if n_held >= edges_in_memory:
-                yield _stars(held)
-                held, n_held = [], 0
-        if held:
-            yield _stars(held)
-
     while True:
-        edges = store(map_batches(edges.hint("rebalance", "node"), contract, EDGES))
-        roots = store(edges.groupBy("node").agg(F.min("link").alias("root")))
-        hooked = edges.join(roots, "node").join(roots.toDF("link", "beyond"), "link", "left")
+        edges = store(edges)
+        n_tasks = math.ceil(edges.count() / edges_in_memory)
+        if n_tasks <= 1:
+            return store(map_batches(edges.coalesce(1), _stars, EDGES)).toDF("node", "root")
+        stars = store(map_batches(edges.repartitionByRange(n_tasks, "node", "link"), _stars, EDGES))
+        roots = store(stars.groupBy("node").agg(F.min("link").alias("root")))
+        hooked = stars.join(roots, "node").join(roots.toDF("link", "beyond"), "link", "left")
         is_hook = F.col("link") == F.col("root")
         if hooked.where(~is_hook | F.isnotnull("beyond")).isEmpty():
             return roots
