@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from threshline.config import MIB
 from threshline.llm.arrays import bounds_of, find, mix, narrow, row_sums, take_or
-from threshline.llm.ngram_trie import NO_WORD, PROBABILITIES, NgramTrie
+from threshline.llm.ngram_trie import NO_WORD, PROBABILITIES, NgramTrie, code_of
 from threshline.llm.sharded_tables import (
     Arrays,
     Batches,
@@ -230,7 +230,8 @@ def _with_tries(model: NgramModel, blocks: Blocks, discount: float, min_count: i
 
 def _backoffs(frequent: np.ndarray, rows: list) -> list[float]:
     given = {row.word: row.given for row in rows}
-    return [float(1 - given.get(word, 0)) for word in frequent.tolist()]
+    exact = np.array([1 - given.get(word, 0) for word in frequent.tolist()], float)
+    return PROBABILITIES[code_of(exact)].tolist()
 
 
 def score_documents(

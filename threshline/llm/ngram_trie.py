@@ -28,10 +28,10 @@ _ZERO, _ONE = 2**_CODE_BITS - 1, 0
 PROBABILITIES = np.append(10 ** (-np.arange(_ZERO) / _CODES_PER_DECADE), 0)
 
 
-def _codes(probabilities: np.ndarray) -> np.ndarray:
-    """Pack positions in ``PROBABILITIES``, each within half a percent of the true value."""
+def code_of(probabilities: np.ndarray) -> np.ndarray:
+    """Positions in ``PROBABILITIES`` that are within half a percent of the true values."""
     codes = np.rint(-np.log10(probabilities) * _CODES_PER_DECADE)
-    return PackedIntegers.encode(np.clip(codes, _ONE, _ZERO - 1), _CODE_BITS)
+    return np.clip(codes, _ONE, _ZERO - 1).astype(np.uint16)
 
 
 class _Level:
@@ -51,7 +51,8 @@ class _Level:
         eldest = pointers[:-1][n_children > 0]
         steps[eldest] = words[eldest]
         sequences = EliasFano.encode(pointers) + EliasFano.encode(bounds_of(steps))
-        return [*sequences, _codes(shares), _codes(backoffs)]
+        codes = [PackedIntegers.encode(code_of(part), _CODE_BITS) for part in (shares, backoffs)]
+        return sequences + codes
 
     def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word below its parent; -1 if there is none. Parents must be sorted."""

@@ -1,7 +1,7 @@
 """Ready-made curation queries over a data folder of Parquet tables.
 
 Each is a function of ``(spark, sf_dir)`` that applies one operator to a whole table. A constant
-ending in ``_SQL`` states a result, or some of its columns, in DuckDB's SQL for the tests.
+ending in ``_SQL`` states the result of the query above it in DuckDB's SQL for the tests.
 """
 
 from __future__ import annotations
@@ -105,26 +105,6 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-UNIGRAM_LIKELIHOODS_SQL = r"""
-WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
-           unnest(regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                         'abcdefghijklmnopqrstuvwxyz'),
-               '[^\x20\x09-\x0D]+') || [' ']) AS token
-    FROM documents
-), counts AS (
-    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
-), totals AS (
-    SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
-)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
-       sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), totals
-GROUP BY doc_id, held_out, n
-"""
-
-
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = cut_pieces(table(spark, sf_dir, "documents"), read_tokenizer(PACKING_TOKENIZER))
