@@ -33,7 +33,8 @@ def run(spark, tmp_path_factory):
     )
 
     def summary(name, expression):
-        return tuple(QUERIES[name](spark, folder).selectExpr("count(*)", f"max({expression})").first())
+        result = QUERIES[name](spark, folder)
+        return tuple(result.selectExpr("count(*)", f"max({expression})").first())
 
     return summary
 

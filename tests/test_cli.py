@@ -67,8 +67,8 @@ def test_a_republished_dataset_names_its_current_and_its_old_folder(run, tmp_pat
     run("prepare @upstream_posts /out")
     (old,) = published(tmp_path / "out")
     run("republish @upstream_posts /out --weights 0 0 1 --output /changes")
-    changes = {(row["new_split"], row["text_changed"]) for row in json_objects(tmp_path / "changes")}
-    assert changes == {("test", False)}
+    changes = json_objects(tmp_path / "changes")
+    assert {(row["new_split"], row["text_changed"]) for row in changes} == {("test", False)}
     run("published /out")
     run("superseded /out")
     assert capsys.readouterr().out.split() == [*map(str, published(tmp_path / "out")), str(old)]

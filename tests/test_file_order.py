@@ -70,7 +70,7 @@ def test_an_import_numbers_all_records_by_file_name_and_line(
     set_conf("spark.sql.files.maxPartitionBytes", block_bytes)
     download, places = tmp_path / "the download", []
     for name, size in zip([*NAMES, "c.gz"], [*SIZES, 4]):
-        content = "".join(f'{{"id": {n}}}\n' if n % 3 else "cut off\n" for n in range(size)).encode()
+        content = b"".join(b'{"id": %d}\n' % n if n % 3 else b"cut off\n" for n in range(size))
         (download / name).parent.mkdir(parents=True, exist_ok=True)
         (download / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
         places += [(name.removesuffix(".gz"), n + 1, str(n)) for n in range(size) if n % 3]

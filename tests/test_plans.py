@@ -104,7 +104,8 @@ def test_an_id_on_a_third_of_the_rows_makes_no_large_task(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", "32")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(600_000).selectExpr("id AS seq", "if(id % 3 = 0, 0, id) AS id")
-    found = dedup.with_key_minimums(rows, "id", "seq", dedup.frequent_keys(rows, "id"), least=rows.seq)
+    frequent = dedup.frequent_keys(rows, "id")
+    found = dedup.with_key_minimums(rows, "id", "seq", frequent, least=rows.seq)
     tasks = found.groupBy(F.spark_partition_id()).agg(F.count("least")).collect()
     assert max(n_rows for _, n_rows in tasks) < 2 * 600_000 / 32
 

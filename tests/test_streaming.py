@@ -138,8 +138,8 @@ def test_a_backlog_takes_many_batches_and_forgets_no_id(spark, pipe, monkeypatch
     monkeypatch.setattr(arrivals, "BATCH_BYTES_PER_CORE", 100)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     for n in range(7):
-        path = pipe.deliver([(10 * n + key, n, str(key), words(10 * n + 10)) for key in range(n + 1)])
-        os.utime(path, (10**9 + n, 10**9 + n))
+        rows = [(10 * n + key, n, str(key), words(10 * n + 10)) for key in range(n + 1)]
+        os.utime(pipe.deliver(rows), (10**9 + n, 10**9 + n))
     examples = prepare_stream(read_arrivals(spark, str(pipe.inbox)), str(pipe.out))
     assert rows_of(examples, "id", "total_tokens") == [(str(n), 13 * n + 13) for n in range(7)]
     assert pipe.saved("total_raw") == [1, 3, 6, 10, 15, 21, 28]

@@ -52,14 +52,18 @@ def with_key_minimums(
 ) -> DataFrame:
     """Add, under each keyword's name, the least non-null value among the rows of the same key.
 
-    This is ``min(value) over (partition by keys)`` in one shuffle, with the ``frequent`` keys spread
-    by a salt from the unique ``row_id``. Only their minimums per salt meet again, and the outcome
-    returns to the rows where they already are. If ``df`` holds just the keys, the row id and what
-    the values use, both uses share that shuffle and its source is read once.
+    This is ``min(value) over (partition by keys)`` in one shuffle, with the ``frequent`` keys
+    spread by a salt from the unique ``row_id``. Only their minimums per salt meet again, and the
+    outcome returns to the rows where they already are. If ``df`` holds just the keys, the row id
+    and what the values use, both uses share that shuffle and its source is read once.
     """
+
+    def minimums_by(*group: str) -> dict[str, Column]:
+        same_group = Window.partitionBy(*group)
+        return {name: F.min(value).over(same_group) for name, value in values.items()}
+
     if not frequent:
-        whole_key = Window.partitionBy(*as_list(keys))
-        return df.withColumns({name: F.min(value).over(whole_key) for name, value in values.items()})
+        return df.withColumns(minimums_by(*as_list(keys)))
 
     n_salts = _SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
     salt = F.when(_key_hash(keys).isin(frequent), F.pmod(F.xxhash64(row_id), F.lit(n_salts)))
@@ -67,15 +71,12 @@ def with_key_minimums(
     rows = df.withColumn("_slot", slot).drop(*as_list(keys)).repartition("_slot")
 
     # A filter on the salt itself would move below the shuffle, which could then not be shared.
-    salted = (
-        rows.groupBy("_slot")
-        .agg(F.count("_slot.salt").alias("_salted"), *[F.min(v).alias(n) for n, v in values.items()])
-        .where(F.col("_salted") > 0)
-    )
+    least = [F.min(value).alias(name) for name, value in values.items()]
+    per_slot = rows.groupBy("_slot").agg(F.count("_slot.salt").alias("_salted"), *least)
+    salted = per_slot.where(F.col("_salted") > 0)
     over_salts = [F.min(name).over(Window.partitionBy("_slot.key")).alias(name) for name in values]
-    in_slot = {name: F.min(value).over(Window.partitionBy("_slot")) for name, value in values.items()}
     return (
-        rows.withColumns(in_slot)
+        rows.withColumns(minimums_by("_slot"))
         .join(salted.select("_slot", F.struct(*over_salts).alias("_all")), "_slot", "left")
         .select("*", "_slot.key.*")
         .select(*df.columns, *[F.coalesce(f"_all.{name}", name).alias(name) for name in values])

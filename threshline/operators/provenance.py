@@ -54,20 +54,20 @@ def trace_to_posts(examples: DataFrame, posts: DataFrame) -> DataFrame:
 
     Posts with the example's id and text are preferred (``id_and_text``) to those with its ``text``
     alone. An id alone matches ``none``, nor does a blank text. Texts are compared without outer
-    white space. Posts never move but as fingerprints, reduced to one row per key, and every join has
+    white space. Posts move only as fingerprints, reduced to one row per key, and every join has
     such a stored side, so adaptive execution can split the rows of a stock text.
     """
 
     def summed(matches: DataFrame, by: Column | str) -> DataFrame:
-        found = F.struct(F.sum("found.n_posts").alias("n_posts"), F.min("found.first").alias("first"))
-        return matches.groupBy(by).agg(found.alias("found"))
+        found = F.sum("found.n_posts").alias("n_posts"), F.min("found.first").alias("first")
+        return matches.groupBy(by).agg(F.struct(*found).alias("found"))
 
     first = F.struct("seq", "metadata.site", "metadata.url").alias("first")
     text = F.col("_key.text").alias("_text")
     with temporary_tables(examples.sparkSession) as store:
         wanted = store(examples.select(_id_and_text()).distinct()).select("_key", text)
-        one_each = posts.select(_id_and_text(), F.struct(F.lit(1).alias("n_posts"), first).alias("found"))
-        by_both = store(summed(one_each, "_key")).select("*", text)
+        itself = F.struct(F.lit(1).alias("n_posts"), first).alias("found")
+        by_both = store(summed(posts.select(_id_and_text(), itself), "_key")).select("*", text)
         by_both = by_both.where(F.col("_text") != fingerprint(F.lit("")))
         by_text = store(summed(prefilter(by_both, wanted.select("_text")), "_text"))
         traced = materialize(

@@ -51,7 +51,7 @@ def import_raw_shards(
 
     The order is that of the files' names, by code point, and then of their lines. A file's name is
     its path below the folder that all share, without ``.gz``, unless ``name_of`` derives it from
-    the full path. Texts are parsed once and, while the list of files can be broadcast, not shuffled.
+    the full path. Texts are parsed once and, if the list of files can be broadcast, not shuffled.
 
     Returns the table as written: ``seq, file_name, file_line, id, text, created``.
     """
@@ -95,7 +95,8 @@ def _block_offsets(counted: DataFrame, name: Column) -> DataFrame:
     """Per block of a file, what turns its task's counts into places in the file and the corpus."""
 
     def before(count: str, *within: str) -> Column:
-        return F.sum(count).over(Window.partitionBy(*within).orderBy("file_name", *_BLOCK)) - F.col(count)
+        in_order = Window.partitionBy(*within).orderBy("file_name", *_BLOCK)
+        return F.sum(count).over(in_order) - F.col(count)
 
     blocks = counted.groupBy(_BLOCK).agg(
         F.count("*").alias("n_lines"),

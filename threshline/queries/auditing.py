@@ -142,7 +142,7 @@ FROM old FULL JOIN new ON old.id IS NOT DISTINCT FROM new.id
 
 
 def trace_examples_to_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the post behind each stored example, with the site and address that attribution needs."""
+    """Find the post behind each stored example, with its site and address for attribution."""
     examples = read_table(spark, sf_dir, "stored_examples").select("id", "text", "folder")
     return provenance.trace_to_posts(examples, read_table(spark, sf_dir, "upstream_posts"))
 

@@ -43,7 +43,7 @@ def is_destination(spark: SparkSession, path: str) -> bool:
 
 
 def input_paths(spark: SparkSession, source: str | list[str]) -> list[str]:
-    """What to read for a source: the published folders of a destination, or else the path itself."""
+    """What to read for a source: a destination's published folders, or else the path itself."""
     if not isinstance(source, str):
         return source
     if not is_destination(spark, source):
@@ -76,7 +76,7 @@ def value_folder(root: str, column: str, value: str) -> str:
 def write_by_value(
     spark: SparkSession, writer: DataFrameWriter, column: str, values: Sequence[str], root: str
 ) -> None:
-    """Write each row to the folder ``<column>=<value>`` in one pass. Every value gets its folder."""
+    """Write each row to the folder ``<column>=<value>`` in one pass. Each value gets one."""
     writer.partitionBy(column).save(root, mode="append")
     prefix, written = f"{column}=", fs.child_names(spark, root)
     found = {entry.removeprefix(prefix) for entry in written if entry.startswith(prefix)}

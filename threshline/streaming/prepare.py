@@ -2,8 +2,8 @@
 
 Spark's streaming deduplication keeps an arbitrary record of a batch, and sends every record of a
 frequent key to one task. So each batch is read once and reduced to a row per key, as in a batch
-job, and only those keys are tested against the keys of earlier batches. Seen keys are committed with
-their batch. They never expire, and no record is too late.
+job, and only those keys are tested against the keys of earlier batches. Seen keys are committed
+with their batch. They never expire, and no record is too late.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def _follow(
     with_text: bool,
     process: Callable[[DataFrame, str], Counters],
 ) -> None:
-    """Run ``process`` on each batch's new survivors and run folder, and save the counters so far."""
+    """Run ``process`` on each batch's new survivors and run folder, and save the counters."""
 
     def handle(batch: Batch) -> Progress:
         with temporary_tables(batch.rows.sparkSession, batch.folder) as store:
