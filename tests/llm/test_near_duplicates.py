@@ -4,9 +4,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tests.comparing import in_order, rows_of, table_rows
 from tests.llm.made_up import ODD_TEXTS, edited, prose, words_of
+from threshline.llm import near_duplicates
 from threshline.llm.components import EDGES, connected_components
 from threshline.llm.lsh_forest import LEAF_SIZE, MIN_DEPTH, prefix_neighbours
 from threshline.llm.near_duplicates import (
@@ -56,20 +58,36 @@ def test_odd_rows_chains_and_the_exact_threshold(docs):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "two\nwords", *at_threshold, *just_below, *chain]
     rows = [(50 - n, text) for n, text in enumerate([*texts, long, edited(long, 1, 500)])]
     rows += rows[3:6]
-    found = rows_of(near_duplicate_classes(docs([*rows, (None, "x")]), NearDuplicateConfig(3, 0.85)))
-    assert found == [(None, 1, None, True), *by_brute_force(rows)]
+    found = near_duplicate_classes(docs([*rows, (None, "x")]), NearDuplicateConfig(3, 0.85))
+    assert rows_of(found) == [(None, 1, None, True), *by_brute_force(rows)]
 
 
-def test_a_crowd_in_many_blocks_loses_no_link(docs):
+@pytest.mark.parametrize("block_docs", [40, 6])
+def test_a_crowd_in_many_blocks_loses_no_link(docs, block_docs):
     """Most variants are close enough to the original alone, and some not even to that."""
     original = prose("crowd", 150)
     rows = [(n, edited(original, n, 2 + n % 5)) for n in range(300)] + [(300, original)]
-    config = NearDuplicateConfig(3, 0.85, block_shingles=40 * 1024)
+    config = NearDuplicateConfig(3, 0.85, block_shingles=block_docs * 1024)
     expected = by_brute_force(rows)
     assert 50 < len({root for _, _, root, _ in expected}) < 150
     assert rows_of(near_duplicate_classes(docs(rows), config)) == expected
 
 
+def test_pages_from_one_template_are_not_all_compared(docs, monkeypatch):
+    template, compared, links_within = prose("template", 170), [], near_duplicates._links_within
+    rows = [(n, f"{template} {prose(n, 20)}") for n in range(200)]
+    rows += [(200, edited(rows[7][1], 1, 1)), *[rows[0]] * 500]
+
+    def count_members(members, *more):
+        compared.append(members.count())
+        return links_within(members, *more)
+
+    monkeypatch.setattr(near_duplicates, "_links_within", count_members)
+    found = near_duplicate_classes(docs(rows), NearDuplicateConfig(3, 0.85, 10 * 1024))
+    assert rows_of(found) == by_brute_force(rows)
+    assert compared[0] == 201 and sum(compared[1:]) <= 2
+
+
 def test_neighbours_are_found_across_partitions(docs, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", "41")
@@ -80,7 +98,8 @@ def test_neighbours_are_found_across_partitions(docs, set_conf):
 
 def test_one_row_of_each_class_stays_unchanged(docs):
     text = prose("kept", 200)
-    rows = [(3, text), (3, text), (4, edited(text, 1, 2)), (5, None), (6, ""), (None, "a"), (None, "b")]
+    rows = [(3, text), (3, text), (4, edited(text, 1, 2)), (5, None), (6, "")]
+    rows += [(None, "a"), (None, "b")]
     assert rows_of(drop_near_duplicates(docs(rows))) == rows_of(docs([rows[0], *rows[3:]]))
 
 

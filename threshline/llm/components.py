@@ -44,9 +44,9 @@ def connected_components(
     """``node`` and ``root``, the smallest node it reaches, for every node but those smallest ones.
 
     Each step lets every task shrink its ``edges_in_memory`` edges to stars, then hooks each node to
-    its smallest neighbour's smallest neighbour, until the whole graph is stars. A hub costs no large
-    task: minima are taken before the shuffle, and both joins have a stored side with one row per
-    key, so adaptive execution splits their skewed partitions.
+    its smallest neighbour's smallest neighbour, until the whole graph is stars. A hub costs no
+    large task: minima are taken before the shuffle, and both joins have a stored side with one row
+    per key, so adaptive execution splits their skewed partitions.
     """
     while True:
         edges = store(edges)

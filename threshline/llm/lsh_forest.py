@@ -81,7 +81,9 @@ class Forest:
         both = pairs.join(signed, "node").join(signed.toDF("link", "other"), "link")
         return map_slices(both.select("node", "link", "signature", "other"), self._agreeing, EDGES)
 
-    def _agreeing(self, nodes: pa.Array, links: pa.Array, own: pa.Array, other: pa.Array) -> Columns:
+    def _agreeing(
+        self, nodes: pa.Array, links: pa.Array, own: pa.Array, other: pa.Array
+    ) -> Columns:
         """Drop the pairs whose whole signatures all but rule out the threshold."""
         error = math.sqrt(self.similarity * (1 - self.similarity) / self.n_hashes)
         least = self.similarity - _STANDARD_ERRORS * error - 1 / self.n_hashes
@@ -112,7 +114,8 @@ def prefix_neighbours(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gap: np.flatnonzero(shared >= (MIN_DEPTH if gap == 1 else depth[: len(shared)]))
         for gap, shared in common.items()
     }
-    return np.concatenate([*found.values()]), np.concatenate([at + gap for gap, at in found.items()])
+    left, right = np.hstack([[at, at + gap] for gap, at in found.items()])
+    return left, right
 
 
 def _scan(entries: DataFrame) -> DataFrame:

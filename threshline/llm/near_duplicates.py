@@ -6,7 +6,9 @@
 
 A large canopy is dealt into blocks twice over, which connects a crowd of near copies in linear
 work. Members that this leaves outside its main class are then compared with all the others, tile by
-tile, so no link inside a canopy is lost. Tasks return spanning edges, never all similar pairs.
+tile, so no link inside a canopy is lost. Where that would take many tiles, members that provably
+have too many shingles of their own, as pages from one template do, are set aside first. Tasks
+return spanning edges, never all similar pairs.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +26,19 @@ from pyspark.sql import functions as F
 from threshline.llm.arrays import mix, owners, row_sums, run_bounds
 from threshline.llm.components import EDGES, connected_components, smallest_reachable
 from threshline.llm.lsh_forest import Forest
-from threshline.llm.tasks import Columns, binary_column, map_slices
+from threshline.llm.tasks import Columns, binary_column, map_slices, text_function
 from threshline.llm.words import shingle_sets, spaced_words
 from threshline.operators.joins import broadcast_if_small
+from threshline.operators.summaries import total
 from threshline.sources.scratch import Store, materialize, temporary_tables
 
 _SKETCH = "doc_id bigint, n_shingles bigint, digest binary, signature binary"
 # A block's work grows with the square of its documents, so even a short one weighs this much.
 _LEAST_WEIGHT = 1024
 _MATRIX_COLUMNS = 4096
+_STRAY_BLOCKS_UNFILTERED = 8
+
+Sizes = TypeVar("Sizes", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,11 @@ class NearDuplicateConfig:
         if self.shingle_words < 1 or not 0.6 <= self.similarity <= 1:
             raise ValueError("shingle_words must be positive, and similarity from 0.6 to 1")
 
+    def reached_by(self, common: Sizes, union: Sizes) -> Sizes:
+        """Whether sizes of intersections and unions reach the similarity, in whole numbers."""
+        threshold = Fraction(self.similarity).limit_denominator(10**6)
+        return threshold.denominator * common >= threshold.numerator * union
+
 
 def near_duplicate_classes(
     docs: DataFrame, config: NearDuplicateConfig = NearDuplicateConfig()
@@ -77,8 +89,8 @@ def near_duplicate_classes(
             .distinct()
             .join(distinct.groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node")
         )
-        members = store(texts.toDF("node", "text").join(broadcast_if_small(canopies), "node"))
-        roots = _confirmed_roots(members, config, store)
+        members = texts.toDF("node", "text").join(broadcast_if_small(canopies), "node")
+        roots = _confirmed_roots(store(members.distinct()), config, store)
 
         copied = distinct.where("copies > 1").select("digest", "node")
         node = F.when(F.isnotnull("doc_id"), F.coalesce("node", "doc_id"))
@@ -126,16 +138,15 @@ def _sketch(ids: pa.Array, texts: pa.Array, config: NearDuplicateConfig) -> Colu
     return ids, np.diff(bounds), *packed
 
 
-def _confirmed_roots(members: DataFrame, config: NearDuplicateConfig, store: Store) -> DataFrame:
-    """The components that exact similarity forms inside the canopies."""
+def _n_blocks(where: Column, config: NearDuplicateConfig) -> Column:
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+    return F.ceil(total(weight, where) / config.block_shingles)
 
-    def blocks(where: Column) -> Column:
-        return F.ceil(F.sum(F.when(where, weight)) / config.block_shingles)
 
-    large = store(
-        members.groupBy("canopy").agg(blocks(F.lit(True)).alias("blocks")).where("blocks > 1")
-    )
+def _confirmed_roots(members: DataFrame, config: NearDuplicateConfig, store: Store) -> DataFrame:
+    """The components that exact similarity forms inside the canopies."""
+    sizes = members.groupBy("canopy").agg(_n_blocks(F.lit(True), config).alias("blocks"))
+    large = store(sizes.where("blocks > 1"))
     deals = [
         F.xxhash64("canopy", F.lit(deal), F.pmod(F.xxhash64(F.lit(deal), "node"), "blocks"))
         for deal in range(2)
@@ -154,18 +165,57 @@ def _confirmed_roots(members: DataFrame, config: NearDuplicateConfig, store: Sto
     classes = crowds.groupBy("canopy", "root").count()
     largest = F.max(F.struct("count", "root"))["root"]
     mains = store(classes.groupBy("canopy").agg(largest.alias("main")))
-    crowds = crowds.join(mains, "canopy").withColumn("stray", F.col("root") != F.col("main"))
-    unsettled = store(
-        crowds.groupBy("canopy")
-        .agg(blocks(F.col("stray")).alias("strays"), blocks(~F.col("stray")).alias("mains"))
-        .where("strays > 0")
-    )
+    crowds = store(crowds.join(mains, "canopy").selectExpr("*", "root != main AS stray"))
+
+    unsettled = store(_unsettled(crowds, config))
+    if not unsettled.where(F.col("strays") > _STRAY_BLOCKS_UNFILTERED).isEmpty():
+        crowds = store(_able_to_link(crowds, config, store))
+        unsettled = store(_unsettled(crowds, config))
     if unsettled.isEmpty():
         return roots
-    links = _links_within(store(crowds).join(unsettled, "canopy"), _stray_tiles(), config)
+    links = _links_within(crowds.join(unsettled, "canopy"), _stray_tiles(), config)
     return connected_components(links.union(roots), store)
 
 
+def _unsettled(crowds: DataFrame, config: NearDuplicateConfig) -> DataFrame:
+    """The canopies that have strays, with the numbers of blocks for those and for the others."""
+    strays, mains = (_n_blocks(where, config) for where in (F.col("stray"), ~F.col("stray")))
+    counts = strays.alias("strays"), F.greatest(mains, F.lit(1)).alias("mains")
+    return crowds.groupBy("canopy").agg(*counts).where("strays > 0")
+
+
+def _able_to_link(crowds: DataFrame, config: NearDuplicateConfig, store: Store) -> DataFrame:
+    """The members that could reach the similarity with the smallest such member of their canopy.
+
+    A shingle that only one text has is in no intersection, so the rest bound all that it can share.
+    """
+
+    def holders(keys: pa.Array, texts: pa.Array) -> Columns:
+        shingles, bounds = shingle_sets(spaced_words(texts), config.shingle_words)
+        distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+        rows = owners(np.diff(bounds))[first]
+        return distinct.view(np.int64), counts, keys.take(rows)
+
+    def sizes(texts: pa.Array) -> Columns:
+        return [np.diff(shingle_sets(spaced_words(texts), config.shingle_words)[1])]
+
+    keyed = crowds.withColumn("key", F.xxhash64("text"))
+    private = store(
+        map_slices(keyed.select("key", "text"), holders, "shingle bigint, n bigint, key bigint")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n"), F.min("key").alias("key"))
+        .where("n = 1")
+        .groupBy("key")
+        .count()
+    )
+    size, shared = F.col("size"), F.col("size") - F.zeroifnull("count")
+    measured = keyed.withColumn("size", text_function(sizes, "n bigint")("text")["n"])
+    able = store(measured.join(private, "key", "left").where(config.reached_by(shared, size)))
+    smallest = store(able.groupBy("canopy").agg(F.min("size").alias("smallest")))
+    least_union = size + F.col("smallest") - shared
+    return able.join(smallest, "canopy").where(config.reached_by(shared, least_union))
+
+
 def _stray_tiles() -> Column:
     """The tiles that pair each block of a canopy's strays with each of its other blocks."""
     stray, strays, mains, draw = F.col("stray"), F.col("strays"), F.col("mains"), F.xxhash64("node")
@@ -179,14 +229,12 @@ def _stray_tiles() -> Column:
 
 def _links_within(members: DataFrame, tiles: Column, config: NearDuplicateConfig) -> DataFrame:
     """Send each member to its tiles, and return edges that span each tile's exact components."""
-    threshold = Fraction(config.similarity).limit_denominator(10**6)
 
     def link(tile: pa.Table) -> pa.Table:
         words = spaced_words(tile["text"].combine_chunks())
         shingles, bounds = shingle_sets(words, config.shingle_words)
         sizes, common = np.diff(bounds), intersection_sizes(shingles, bounds)
-        unions = sizes[:, None] + sizes - common
-        similar = np.tril(threshold.denominator * common >= threshold.numerator * unions, -1)
+        similar = np.tril(config.reached_by(common, sizes[:, None] + sizes - common), -1)
         nodes = tile["node"].to_numpy()
         roots = nodes[smallest_reachable(len(nodes), *np.nonzero(similar & (common > 0)))]
         return pa.table({"node": nodes[nodes != roots], "link": roots[nodes != roots]})
