@@ -22,7 +22,8 @@ REMARKS = "".join(f"<div><div>name</div><p>{prose(-n, 70)}</p></div>" for n in r
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>Title</h1>
         <p>By someone</p></header>{BODY}<aside>{THREE}</aside><footer>Tags</footer></article>
-        <section id="comments"><article>{REMARKS}</article></section></main><footer>{THREE}</footer>""",
+        <section id="comments"><article>{REMARKS}</article></section></main>
+        <footer>{THREE}</footer>""",
     "named": f"""<div class="cookie-banner">{THREE}</div><div id="mainNav">{LINKS}</div>
         <div class="page has-sidebar"><div class="post"><h1>Title</h1><div class="ad">{THREE}</div>
         {BODY}<form><p>{THREE}</p></form></div><div class="sidebar">{THREE}</div></div>""",
@@ -33,7 +34,8 @@ LAYOUTS = {
     "title above": f"""<div>{LINKS}</div><div><h1>Title</h1><div class="a">{BODY}</div></div>
         <div>Contact</div>""",
     "in parts": f"""<div><h1>Title</h1><div class="a"><p>{ONE}<h2>Part</h2><p>Short.</div>
-        <div class="b">Buy now</div><div class="a"><ul><li>first<li>second</ul><p>{TWO}<p>End.</div>""",
+        <div class="b">Buy now</div><div class="a"><ul><li>first<li>second</ul>
+        <p>{TWO}<p>End.</div>""",
     "all in a form": f"""<form><div class="content-sidebar-wrap">{LINKS}<div><h1>Title</h1>{BODY}
         </div></div></form>""",
     "bare": f"{LINKS}<h1>Title</h1>{BODY}",
@@ -58,6 +60,8 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
         ("<p>cut off<a href=", "cut off"),
         ("<![odd]><p>text</p></div></div><![", "text"),
         ("<p>&#" + "9" * 5000 + ";</p>", "�"),
+        (f"<form>{LINKS}<div><p>all</p><p>there is</p></div></form>", "all there is"),
+        (f'<article><p>Hi</p></article><div id="comments"><article><p>{ONE}</p></div>', "Hi"),
         ("<div>" * 5000 + "deep", "deep"),
         (f"<nav>{LINKS}</nav><footer>only furniture</footer>", ""),
     ],
@@ -68,7 +72,8 @@ def test_markup_and_references(page, expected):
 
 
 TAGS = "p div h1 h2 li td tr a span article main nav header form button svg b br body".split()
-PARTS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["<p hidden>", "<a href=x>", "<br/>"]
+PARTS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+PARTS += ["<p hidden>", "<a href=x>", "<br/>"]
 
 
 @given(st.lists(st.sampled_from([*PARTS, "text ", "more words", "<", "&", "<!--"]), max_size=40))

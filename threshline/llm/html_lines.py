@@ -43,8 +43,8 @@ _ENDS = {
 
 # Words in class, id and role attributes that name something other than the article.
 _ADVERT_WORDS = _names("ad ads adsbygoogle advert adverts advertisement promo sponsor sponsored")
-COMMENT_WORDS = _names("comment commentlist comments discussion replies reply respond")
-_FURNITURE_WORDS = (_FURNITURE - {"address"}) | _ADVERT_WORDS | COMMENT_WORDS | _names(
+_COMMENT_WORDS = _names("comment commentlist comments discussion replies reply respond")
+_FURNITURE_WORDS = (_FURNITURE - {"address"}) | _ADVERT_WORDS | _COMMENT_WORDS | _names(
     "alert alertdialog banner breadcrumb breadcrumbs byline complementary consent contentinfo "
     "cookie cookies copyright disclaimer foot gdpr login masthead menubar modal navbar navigation "
     "newsletter notice pager pagination popup recommended related share sharing sidebar signup "

@@ -14,10 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from threshline.llm.arrays import bounds_of
-from threshline.llm.html_lines import COMMENT_WORDS, HEADINGS, PROSE, Element, Line, read_lines
+from threshline.llm.html_lines import HEADINGS, PROSE, Element, Line, read_lines
 from threshline.llm.tasks import Columns, text_function
 
 _RADIUS = 3
@@ -27,6 +25,10 @@ _MOSTLY_LINKS = 0.6
 _DECLARED_WEIGHTS = {"article": 4, "main": 2}
 _HEADLINE_WEIGHT = 4
 _LINES_BELOW_HEADLINE = 4
+# A block named like furniture wraps the article if it holds one of these and this share of text.
+_WRAPPED_SHARES = {"main": 0, "h1": 0.5, "article": 0.5, "p": 0.95}
+_LANDMARKS = frozenset(_WRAPPED_SHARES)
+_LAYOUT_WORDS = {"footer", "form", "header", "menu", "nav", "sidebar", "widget"}
 
 
 class _Place(NamedTuple):
@@ -83,15 +85,19 @@ def main_text(html: str | None) -> str:
 
 
 def _places(lines: list[Line], blocks: list[Element]) -> dict[Element, _Place]:
-    text_before = bounds_of([len(line.text) for line in lines])
+    text_before = np.cumsum([0, *(len(line.text) * (1 - line.link_share) for line in lines)])
     landmarks: dict[Element, set[str]] = {block: set() for block in blocks}
     for block in reversed(blocks[1:]):
-        landmarks[block.parent.block] |= landmarks[block] | {block.tag} & {"main", "article", "h1"}
+        landmarks[block.parent.block] |= landmarks[block] | {block.tag} & _LANDMARKS
 
     def wraps_the_article(block: Element) -> bool:
-        is_most = 2 * (text_before[block.end_line] - text_before[block.first_line]) > text_before[-1]
-        signs = landmarks[block] - {"article"} if block.hints & COMMENT_WORDS else landmarks[block]
-        return "main" in signs or bool(is_most and signs and block.tag != "header")
+        n_chars = text_before[block.end_line] - text_before[block.first_line]
+        signs = landmarks[block]
+        if block.tag not in ("div", "form", "section", "article", "table", "td"):
+            signs = signs & {"main"}
+        elif not block.hints <= _LAYOUT_WORDS:
+            signs = signs & {"main", "h1"}
+        return any(n_chars > _WRAPPED_SHARES[sign] * text_before[-1] for sign in signs)
 
     places = {blocks[0]: _Place(blocks[0])}
     for block in blocks[1:]:
