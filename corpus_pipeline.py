@@ -7,15 +7,20 @@ lost executor costs only the tasks that it was running.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threshline.llm.decontamination import drop_contaminated
 from threshline.llm.encoding import read_tokenizer
 from threshline.llm.language_id import fit_language_identifier, keep_identified
 from threshline.llm.near_duplicates import drop_near_duplicates
-from threshline.llm.packing import cut_pieces, pack_pieces
+from threshline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from threshline.llm.queries import PACKING_TOKENIZER, table
-from threshline.sources.scratch import materialize
+from threshline.session import get_session
+from threshline.sources.publishing import publishing
+from threshline.sources.scratch import materialize, temporary_tables
+from threshline.sources.tables import save_parquet
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,6 +54,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the placed pieces."""
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with temporary_tables(spark) as store:
+        for stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Publish the training sequences of a data folder's documents as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("destination", help="folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = get_session("corpus pipeline")
+    with publishing(spark, args.destination) as output:
+        n_sequences = save_parquet(assemble_sequences(run(spark, args.data_dir)), output.folder)
+    print(f"Wrote {n_sequences:,} sequences to {output.folder}")
+
+
+if __name__ == "__main__":
+    main()
