@@ -31,8 +31,11 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 def commit_records(destination: Path) -> list[dict]:
     """The finished commit records of a destination, oldest first."""
-    texts = [path.read_text() for path in sorted(destination.glob("_commits/[0-9]*.json"))]
-    return [json.loads(text) for text in texts if text.endswith("\n")]
+    first_finished = {}
+    for path in sorted(destination.glob("_commits/[0-9]*.json")):
+        if (text := path.read_text()).endswith("\n"):
+            first_finished.setdefault(path.name.partition(".")[0], json.loads(text))
+    return list(first_finished.values())
 
 
 def published(folder: Path) -> list[Path]:

@@ -81,9 +81,9 @@ class CommitLog:
         run = Run(self._folder(name), {})
         with fs.folder_kept_on_success(self.spark, run.folder):
             yield run
-            if self.get(number):
-                raise FileExistsError(f"commit {number} of {self.destination} is taken")
         self._record(number, {"run": name, "facts": run.facts})
+        if self.get(number).folder != run.folder:
+            raise FileExistsError(f"commit {number} of {self.destination} is taken")
 
     def _record(self, number: int, record: Mapping[str, Any]) -> None:
         free = next(path for path in self._attempts(number) if not fs.exists(self.spark, path))
