@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What the parser makes of an array, an object, and a number with a fraction or an exponent.
-_REWRITTEN = r'\A(?:[\[{]|-?\d+\.\d+(?:E-?\d+)?\z|"-?Infinity"\z)'
+# What the parser makes of a number with a fraction or an exponent.
+_DOUBLE, _LONGEST_DOUBLE = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z', 32
 _MINUS_ZERO = r":\s*-0\s*[,}]"
 
 # The parser writes values out to this depth.
@@ -19,25 +19,21 @@ _WRITABLE_DEPTH = 1000
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}:,]++|.'
 _DEPTH_AFTER = "seen.depth + int(token IN ('[', '{')) - int(token IN (']', '}'))"
 
-# The line's tokens are folded into its top-level members, of which the last with the key counts.
-_MEMBER_TEXT = r"""
+# The line's tokens folded into its top-level keys and the texts of their values, last one first.
+_MEMBERS = r"""
 aggregate(
     {tokens},
-    named_struct('depth', 0, 'start', 1, 'at', 1, 'wanted', false, 'first', 0, 'length', 0),
+    named_struct('depth', 0, 'start', 1, 'at', 1, 'keys', {none}, 'texts', {none}),
     (seen, token) -> named_struct(
         'depth', {depth_after},
         'start', if(seen.depth = 0 OR seen.depth = 1 AND token IN (':', ','),
                     seen.at + length(token), seen.start),
         'at', seen.at + length(token),
-        'wanted', if(seen.depth = 1 AND token = ':',
-                     hex(get_json_object(substr({line}, seen.start, seen.at - seen.start), '$'))
-                         <=> '{key_in_hex}',
-                     seen.wanted),
-        'first', if({ends_wanted}, seen.start, seen.first),
-        'length', if({ends_wanted}, seen.at - seen.start, seen.length)),
-    seen -> btrim(substr({line}, seen.first, seen.length), ' \t\r\n'))
+        'keys', if(seen.depth = 1 AND token = ':',
+                   array(get_json_object({passed}, '$')) || seen.keys, seen.keys),
+        'texts', if(seen.depth = 1 AND token IN (',', '}}'),
+                    array(btrim({passed}, ' \t\r\n')) || seen.texts, seen.texts)))
 """
-_ENDS_WANTED = "seen.wanted AND seen.depth = 1 AND token IN (',', '}')"
 
 # The tokens of the line's first object that lie outside its arrays and objects.
 _TOP_LEVEL = """
@@ -70,13 +66,23 @@ def hollowed(line: str) -> Column:
     return _fold(_TOP_LEVEL, line)
 
 
-def as_written(parsed: Column, line: str, key: str) -> Column:
-    """The string parsed from a top-level key of the sound object in the column named ``line``.
+def may_be_rewritten(parsed: Column, line: str) -> Column:
+    """Whether a string that the parser took from a line can differ from what the line says."""
+    return (
+        parsed.startswith("[")
+        | parsed.startswith("{")
+        | ((F.octet_length(parsed) <= _LONGEST_DOUBLE) & parsed.rlike(_DOUBLE))
+        | ((parsed == "0") & F.col(line).rlike(_MINUS_ZERO))
+    )
 
-    If the value is not a JSON string, this is its text in the line instead.
-    """
-    key_in_hex = key.encode().hex().upper()
-    written = _fold(_MEMBER_TEXT, line, key_in_hex=key_in_hex, ends_wanted=_ENDS_WANTED)
-    unless_a_string = F.get(F.regexp_extract_all(written, F.lit(r'(?s)\A[^"].*'), 0), 0)
-    is_suspect = parsed.rlike(_REWRITTEN) | ((parsed == "0") & F.col(line).rlike(_MINUS_ZERO))
-    return F.coalesce(F.when(is_suspect, unless_a_string), parsed)
+
+def members_as_written(line: str) -> Column:
+    """What :func:`as_written` needs to know about a line that is one sound object."""
+    passed = f"substr({line}, seen.start, seen.at - seen.start)"
+    return _fold(_MEMBERS, line, passed=passed, none="CAST(array() AS array<string>)")
+
+
+def as_written(parsed: Column, members: Column, key: str) -> Column:
+    """The parsed string of a key; or its value's own text, if that is known and is no string."""
+    written = F.get(members["texts"], F.array_position(members["keys"], key).cast("int") - 1)
+    return F.when(parsed.isNotNull() & ~written.startswith('"'), written).otherwise(parsed)

@@ -7,15 +7,23 @@ files of unknown quality, a line counts here only if it is exactly one complete
 
 from __future__ import annotations
 
+import operator
 import secrets
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threshline.functions.columns import Names, as_list
-from threshline.functions.json_text import as_written, hollowed, may_be_deep
+from threshline.functions.json_text import (
+    as_written,
+    hollowed,
+    may_be_deep,
+    may_be_rewritten,
+    members_as_written,
+)
 from threshline.sources import schemas
 
 REQUIRED_KEYS = ("id", "text", "created")
@@ -86,14 +94,17 @@ def parse_lines(lines: DataFrame, schema: str = schemas.RAW, keep: Names = ()) -
 def with_parsed_record(lines: DataFrame, schema: str = schemas.RAW) -> DataFrame:
     """Add ``record``, a struct of the fields of :func:`parse_lines`; null if there is no object."""
     fields = T.StructType.fromDDL(schema)
-
-    def value(field: T.StructField) -> Column:
-        parsed = F.col("record")[field.name]
-        is_string = field.dataType == T.StringType()
-        return (as_written(parsed, "line", field.name) if is_string else parsed).alias(field.name)
-
-    exact = F.when(F.isnotnull("record"), F.struct(*map(value, fields)))
-    return _with_record(lines, fields.add(_MARK, "string")).withColumn("record", exact)
+    values = {name: F.col("record")[name] for name in fields.names}
+    strings = [field.name for field in fields if field.dataType == T.StringType()]
+    doubts = (may_be_rewritten(values[name], "line") for name in strings)
+    members = F.when(reduce(operator.or_, doubts, F.lit(False)), members_as_written("line"))
+    values |= {name: as_written(values[name], F.col("_members"), name) for name in strings}
+    exact = F.struct(*[value.alias(name) for name, value in values.items()])
+    return (
+        _with_record(lines, fields.add(_MARK, "string"))
+        .withColumn("_members", members)
+        .select(*lines.columns, F.when(F.isnotnull("record"), exact).alias("record"))
+    )
 
 
 def validate_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -> DataFrame:
