@@ -13,22 +13,24 @@ _SELECT_IN_BYTE = np.argsort(
 
 
 class PackedIntegers:
-    """Integers of ``width`` bits each, at most 56, without padding between them."""
+    """Integers of ``width`` bits each, without padding between them."""
 
-    def __init__(self, data: np.ndarray, width: int) -> None:
-        self._eight_bytes_at = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
-        self._width = width
+    def __init__(self, words: np.ndarray, width: int) -> None:
+        self._words, self._next_words, self._width = words, words[1:], width
 
     @staticmethod
     def encode(values: np.ndarray, width: int) -> np.ndarray:
-        """The bytes that hold the low ``width`` bits of each value."""
+        """The 64-bit words that hold the low ``width`` bits of each value."""
         as_bytes = values.astype("<i8").view(np.uint8).reshape(-1, 8)
         bits = np.unpackbits(as_bytes, axis=1, count=width, bitorder="little")
-        return np.concatenate([np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8)])
+        data = np.packbits(bits, bitorder="little")
+        return np.pad(data, (0, 16 - len(data) % 8)).view("<u8")
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         bits = positions * self._width
-        return (self._eight_bytes_at[bits >> 3] >> (bits & 7)) & (2**self._width - 1)
+        at, shift = bits >> 6, (bits & 63).view(np.uint64)
+        joined = self._words.take(at) >> shift | self._next_words.take(at) << (64 - shift)
+        return joined.view(np.int64) & (2**self._width - 1)
 
 
 class EliasFano:
@@ -66,30 +68,28 @@ class EliasFano:
         wanted = np.minimum(wanted, self._largest + 1)
         high, low = wanted >> self._width, wanted & (2**self._width - 1)
         first, end = (self._select(bucket, ones=False) - bucket for bucket in (high, high + 1))
-        filled = np.flatnonzero(first < end)
-        open_, beyond = filled, end[filled]
-        while len(open_):
-            start = first[open_]
-            middle = (start + beyond) >> 1
-            is_below = self._low[middle] < low[open_]
-            first[open_] = start = np.where(is_below, middle + 1, start)
-            beyond = np.where(is_below, beyond, middle)
-            undecided = np.flatnonzero(start < beyond)
-            open_, beyond = open_[undecided], beyond[undecided]
+        # The fullest buckets go first, so each step of the bisection works on a leading slice.
+        n_steps = np.frexp(end - first)[1].astype(np.int8)
+        order = np.argsort(-n_steps, kind="stable")[: np.count_nonzero(n_steps)]
+        found, last, low = first[order], end[order] - 1, low[order]
+        for step in reversed(range(n_steps.max(initial=0))):
+            some = slice(np.count_nonzero(n_steps > step))
+            probes = np.minimum(found[some] + (2**step - 1), last[some])
+            found[some] = np.where(self._low[probes] < low[some], probes + 1, found[some])
         is_equal = np.zeros(len(wanted), bool)
-        is_equal[filled] = (first[filled] < end[filled]) & (self._low[first[filled]] == low[filled])
+        first[order], is_equal[order] = found, self._low[np.minimum(found, last)] == low
         return first, is_equal
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The position of the 1, or the 0, of each rank among the high bits."""
         before = self._ones_before if ones else self._zeros_before
         at = np.searchsorted(before, ranks, "right") - 1
-        words = self._high[at] if ones else ~self._high[at]
-        ranks, skipped = (ranks - before[at]).astype(np.uint8), np.zeros(len(at), np.uint8)
+        words = self._high.take(at) if ones else ~self._high.take(at)
+        ranks, skipped = (ranks - before.take(at)).astype(np.uint8), np.zeros(len(at), np.uint8)
         for half in (32, 16, 8):
             in_low_half = np.bitwise_count(words & (2**half - 1))
             is_above = ranks >= in_low_half
             ranks -= in_low_half * is_above
             skipped += np.uint8(half) * is_above
             words >>= np.uint8(half) * is_above
-        return 64 * at + (skipped + _SELECT_IN_BYTE[words.astype(np.uint8), ranks])
+        return 64 * at + (skipped + _SELECT_IN_BYTE.take((words.view(np.int64) & 255) * 8 + ranks))

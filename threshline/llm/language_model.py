@@ -35,12 +35,12 @@ from threshline.llm.sharded_tables import (
 from threshline.llm.tasks import Columns, map_batches, slices
 from threshline.llm.words import spaced_words
 from threshline.operators.joins import BROADCAST_LIMIT_BYTES
+from threshline.session import shuffle_partitions
 from threshline.sources import filesystem as fs
 from threshline.sources.scratch import Store, materialize, temporary_tables
 
 _END_TOKEN = 0
 _BLOCK_BYTES = 4 * MIB
-_TEXT_BYTES_PER_ENTRY = 64
 _MAX_FREQUENT_WORDS = 2**20
 _MANIFEST = "model.json"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -74,11 +74,13 @@ class NgramModel:
 
     def tries(self) -> ShardedTable:
         """The codes of the window that starts just before each token of a block."""
-        frequent, order = np.array(self.frequent_ids, np.uint64), self.order
+        is_frequent, order = np.zeros(max(self.frequent_ids, default=0) + 2, bool), self.order
+        is_frequent[self.frequent_ids] = True
 
         def hash_of(windows: Arrays) -> np.ndarray:
-            first, second = (column.astype(np.uint64) for column in windows[:2])
-            return mix(first + (second << 32) * np.isin(first, frequent))
+            first, second = windows[:2]
+            spreading = second * is_frequent.take(first.astype(np.intp), mode="clip")
+            return mix(first + (spreading.astype(np.uint64) << 32))
 
         return ShardedTable(
             f"{self.folder}/trie",
@@ -135,7 +137,9 @@ def _word_reader(arrays: Arrays) -> Callable[[Arrays], Arrays]:
     words, ids, counts = arrays
 
     def look_up(keys: Arrays) -> Arrays:
-        places = find(words, keys[0])
+        order = np.argsort(keys[0])
+        places = np.empty_like(order)
+        places[order] = find(words, keys[0][order])
         return [take_or(ids, places, NO_WORD), take_or(counts, places, 0)]
 
     return look_up
@@ -164,14 +168,10 @@ def fit_ngram_model(
         raise ValueError("order must be 2 or more, and discount between 0 and min_count")
     spark = docs.sparkSession
     texts = docs.select(F.lit(None).alias("doc_id"), "text")
-    n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 1
-    word_shards = math.ceil(n_bytes / (_TEXT_BYTES_PER_ENTRY * shard_entries))
-    # There are no more tokens than bytes, so this bounds the frequent words that are collected.
-    frequent_from = max(shard_entries // 8, n_bytes // _MAX_FREQUENT_WORDS) + 1
-
     with fs.folder_kept_on_success(spark, new_folder), temporary_tables(spark) as store:
-        model = NgramModel(fs.qualified(spark, new_folder), order, word_shards=word_shards)
-        model = _with_vocabulary(model, _blocks(texts), frequent_from)
+        folder = fs.qualified(spark, new_folder)
+        model = NgramModel(folder, order, word_shards=shuffle_partitions(spark))
+        model = _with_vocabulary(model, _blocks(texts), shard_entries // 8 + 1, store)
         model = replace(model, trie_shards=max(math.ceil(model.n_tokens / shard_entries), 1))
         blocks = _join(_blocks(texts), model.vocabulary(), model.word_bytes <= mapped_bytes, store)
         model = _with_tries(model, blocks, discount, min_count)
@@ -179,7 +179,9 @@ def fit_ngram_model(
     return model
 
 
-def _with_vocabulary(model: NgramModel, blocks: Blocks, frequent_from: int) -> NgramModel:
+def _with_vocabulary(
+    model: NgramModel, blocks: Blocks, frequent_from: int, store: Store
+) -> NgramModel:
     """Write the vocabulary. Shards interleave their ids by rank, so common words get small ones."""
     table = model.vocabulary()
 
@@ -195,12 +197,13 @@ def _with_vocabulary(model: NgramModel, blocks: Blocks, frequent_from: int) -> N
         return [counts.sum()], [len(ids)], [n_bytes], [frequent]
 
     schema = "n_tokens bigint, n_words bigint, word_bytes bigint, frequent array<array<bigint>>"
+    shards = store(count_into_shards(blocks, table, 1, count, build, schema))
     sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_words", "word_bytes")]
-    listed = F.sort_array(F.flatten(F.collect_list("frequent"))).alias("frequent")
-    totals = count_into_shards(blocks, table, 1, count, build, schema).agg(*sums, listed)
-    facts = totals.first().asDict()
-    ids, counts = np.array(facts.pop("frequent"), np.int64).reshape(-1, 2).T.tolist()
-    return replace(model, **facts, frequent_ids=ids, frequent_counts=counts)
+    frequent = shards.select(F.explode("frequent").alias("word")).selectExpr("word[0]", "word[1] n")
+    listed = sorted(frequent.orderBy(F.desc("n")).head(_MAX_FREQUENT_WORDS))
+    ids, counts = np.array(listed, np.int64).reshape(-1, 2).T.tolist()
+    totals = shards.agg(*sums).first().asDict()
+    return replace(model, **totals, frequent_ids=ids, frequent_counts=counts)
 
 
 def _with_tries(model: NgramModel, blocks: Blocks, discount: float, min_count: int) -> NgramModel:

@@ -124,7 +124,8 @@ def count_into_shards(
 
     every_shard = blocks.rows.sparkSession.range(table.n_shards).toDF("shard")
     sent = map_batches(blocks.rows, send, "shard bigint, tally binary")
-    gathered = sent.unionByName(every_shard, allowMissingColumns=True).repartition("shard")
+    sent = sent.unionByName(every_shard, allowMissingColumns=True)
+    gathered = sent.repartitionById(table.n_shards, F.col("shard").cast("int"))
     return map_batches(gathered.sortWithinPartitions("shard"), receive, schema)
 
 
