@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparing import final_plan, rows_of, table_rows
+from tests.comparing import data_files, final_plan, rows_of, table_rows
 from tests.llm.made_up import DOCS, ODD_TEXTS, words_of
 from threshline.llm.elias_fano import EliasFano
 from threshline.llm.language_model import fit_ngram_model, load_ngram_model, score_documents
@@ -35,7 +35,8 @@ SCORED = list(enumerate([*ODD_TEXTS, babble(3, 21), babble(-1, 300), "w1 unseen
 def by_counting(training, texts, order, discount=0.9, min_count=2):
     def events(text):
         tokens = [END, *words_of(text), END]
-        return [(tuple(tokens[max(at - order + 1, 0) : at]), tokens[at]) for at in range(1, len(tokens))]
+        places = range(1, len(tokens))
+        return [(tuple(tokens[max(at - order + 1, 0) : at]), tokens[at]) for at in places]
 
     after = defaultdict(Counter)
     for context, token in (event for text in training for event in events(text)):
@@ -46,7 +47,7 @@ def by_counting(training, texts, order, discount=0.9, min_count=2):
         total = after[context].total()
         if not context:
             return (after[()][token] + 1) / (total + len(after[()]) + 1)
-        shares = {word: (n - discount) / total for word, n in after[context].items() if n >= min_count}
+        shares = {w: (n - discount) / total for w, n in after[context].items() if n >= min_count}
         return shares.get(token, 0) + (1 - sum(shares.values())) * chance(context[1:], token)
 
     return [
@@ -92,7 +93,7 @@ def test_neither_sharding_nor_joining_by_shuffle_changes_a_score(spark, docs, fr
     whole = fit_ngram_model(docs(TRAINING), str(tmp_path / "whole"))
     fit_ngram_model(docs(TRAINING), str(tmp_path / "sharded"), shard_entries=400, mapped_bytes=0)
     sharded = load_ngram_model(spark, str(tmp_path / "sharded"))
-    assert sharded.word_shards > 1 and sharded.trie_shards > 10 and len(sharded.frequent_ids) > 5
+    assert sharded.word_shards > 1 and sharded.trie_shards > 10 and sharded.frequent
 
     rows = [*SCORED, *SCORED[-2:], (None, "x"), (99, babble(5, 1_200_000))]
     in_place = score_documents(frame(rows, DOCS), whole)
@@ -102,6 +103,19 @@ def test_neither_sharding_nor_joining_by_shuffle_changes_a_score(spark, docs, fr
     assert rows_of(score_documents(docs(rows), sharded, mapped_bytes=0)) == expected
 
 
+def test_a_phrase_in_every_document_is_spread_over_the_tries(docs, tmp_path):
+    rows = [(n, " ".join(f"one of the w{(7 * n + k) % 900}" for k in range(40))) for n in range(90)]
+    whole, spread = (
+        fit_ngram_model(docs(rows), str(tmp_path), order=4, shard_entries=n) for n in (10**6, 400)
+    )
+    assert [len(level.keys) for level in spread.frequent] == [4, 2, 1]
+    sizes = [path.stat().st_size for path in data_files(tmp_path) if "trie" in path.name]
+    assert max(sizes) < 1.2 * min(sizes)
+
+    scored = docs([*rows[:3], (-1, "one of the unseen of the one of")])
+    assert rows_of(score_documents(scored, spread)) == rows_of(score_documents(scored, whole))
+
+
 def test_word_order_pays_on_unseen_text(docs, tmp_path):
     model = fit_ngram_model(docs(TRAINING), str(tmp_path / "model"))
     text = babble("new", 500)

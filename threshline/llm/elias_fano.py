@@ -64,7 +64,7 @@ class EliasFano:
         return high << self._width | self._low[positions]
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first member not below each value, and whether it equals the value."""
+        """The position of the first member not below each value, and whether they are equal."""
         wanted = np.minimum(wanted, self._largest + 1)
         high, low = wanted >> self._width, wanted & (2**self._width - 1)
         first, end = (self._select(bucket, ones=False) - bucket for bucket in (high, high + 1))

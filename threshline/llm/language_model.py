@@ -1,8 +1,9 @@
 """An n-gram language model of a whole corpus, and the probability that it gives each document.
 
 The model is a folder with two sharded tables: the vocabulary, with every word's id and exact count,
-and the tries. Each window of ``order`` tokens belongs to the trie of its first word, and a frequent
-first word is spread over many tries by its second. Scores do not depend on that layout.
+and the tries. Each window of ``order`` tokens belongs to the trie of its first word. A frequent
+first word is spread over many tries by the second, a frequent pair by the third, and so on. Scores
+do not depend on that layout.
 
 Tokens are words, split at ASCII white space and with A-Z in lower case, and then an end token. The
 end token also serves as the context of a document's first word.
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from threshline.config import MIB
 from threshline.llm.arrays import bounds_of, find, mix, narrow, row_sums, take_or
-from threshline.llm.ngram_trie import NO_WORD, PROBABILITIES, NgramTrie, code_of
+from threshline.llm.frequent_contexts import ContextLevel, FrequentContexts, with_probabilities
+from threshline.llm.ngram_trie import NO_WORD, PROBABILITIES, NgramTrie
 from threshline.llm.sharded_tables import (
     Arrays,
     Batches,
@@ -37,12 +39,14 @@ from threshline.llm.words import spaced_words
 from threshline.operators.joins import BROADCAST_LIMIT_BYTES
 from threshline.session import shuffle_partitions
 from threshline.sources import filesystem as fs
+from threshline.sources.publishing import published_runs, publishing
 from threshline.sources.scratch import Store, materialize, temporary_tables
 
 _END_TOKEN = 0
 _BLOCK_BYTES = 4 * MIB
-_MAX_FREQUENT_WORDS = 2**20
-_MANIFEST = "model.json"
+_MAX_FREQUENT_PER_LEVEL = 2**20
+# A word is spread from a part of a trie on. Longer contexts cost a pass, so they must fill several.
+_SPREAD_WORDS_FROM, _SPREAD_LONGER_FROM = 1 / 8, 8
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -58,9 +62,7 @@ class NgramModel:
     word_bytes: int = 0
     trie_shards: int = 1
     trie_bytes: int = 0
-    frequent_ids: list[int] = field(default_factory=list)
-    frequent_counts: list[int] = field(default_factory=list)
-    frequent_backoffs: list[float] = field(default_factory=list)
+    frequent: list[ContextLevel] = field(default_factory=list)
 
     def vocabulary(self) -> ShardedTable:
         """The id and count of each distinct word of a block."""
@@ -74,27 +76,26 @@ class NgramModel:
 
     def tries(self) -> ShardedTable:
         """The codes of the window that starts just before each token of a block."""
-        is_frequent, order = np.zeros(max(self.frequent_ids, default=0) + 2, bool), self.order
-        is_frequent[self.frequent_ids] = True
+        frequent, order = FrequentContexts(self.frequent), self.order
 
-        def hash_of(windows: Arrays) -> np.ndarray:
-            first, second = windows[:2]
-            spreading = second * is_frequent.take(first.astype(np.intp), mode="clip")
-            return mix(first + (spreading.astype(np.uint64) << 32))
+        def reader(parts: Arrays) -> Callable[[Arrays], Arrays]:
+            trie = NgramTrie(parts)
+            return lambda windows: frequent.corrected(trie.look_up(windows), windows)
 
         return ShardedTable(
             f"{self.folder}/trie",
             self.trie_shards,
             keys_of=lambda block: _Documents(*block).windows(order),
-            hash_of=hash_of,
-            reader=lambda parts: NgramTrie(parts).look_up,
+            hash_of=frequent.shard_hashes,
+            reader=reader,
         )
 
 
-def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
-    """The model that :func:`fit_ngram_model` wrote to a folder."""
-    saved = fs.read_json(spark, fs.join(folder, _MANIFEST))
-    return NgramModel(**saved | {"folder": fs.qualified(spark, folder)})
+def load_ngram_model(spark: SparkSession, destination: str) -> NgramModel:
+    """The model that :func:`fit_ngram_model` last published."""
+    if not (runs := published_runs(spark, destination)):
+        raise FileNotFoundError(f"there is no model at {destination}")
+    return NgramModel(**runs[0].facts | {"folder": fs.qualified(spark, runs[0].folder)})
 
 
 class _Documents:
@@ -151,36 +152,46 @@ def _join(blocks: Blocks, table: ShardedTable, is_small: bool, store: Store) ->
 
 def fit_ngram_model(
     docs: DataFrame,
-    new_folder: str,
+    destination: str,
     order: int = 3,
     discount: float = 0.9,
     min_count: int = 2,
     shard_entries: int = 2**21,
     mapped_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> NgramModel:
-    """Count all words and n-grams of ``text``, in which null is empty, and store the model.
+    """Count all words and n-grams of ``text``, in which null is empty, and publish the model.
 
     Repeated rows count each time. An n-gram seen fewer than ``min_count`` times is not stored, and
-    its mass goes to the shorter context; single words are all kept. ``shard_entries`` sizes the work
-    of a task, and ``mapped_bytes`` is as for :func:`score_documents`. Neither changes the model.
+    its mass goes to the shorter context; single words are all kept. ``shard_entries`` sizes a trie,
+    and ``mapped_bytes`` is as for :func:`score_documents`. Neither changes any score.
     """
     if order < 2 or not 0 < discount < min_count:
         raise ValueError("order must be 2 or more, and discount between 0 and min_count")
     spark = docs.sparkSession
     texts = docs.select(F.lit(None).alias("doc_id"), "text")
-    with fs.folder_kept_on_success(spark, new_folder), temporary_tables(spark) as store:
-        folder = fs.qualified(spark, new_folder)
+    with publishing(spark, destination) as run, temporary_tables(spark) as store:
+        folder = fs.qualified(spark, run.folder)
         model = NgramModel(folder, order, word_shards=shuffle_partitions(spark))
-        model = _with_vocabulary(model, _blocks(texts), shard_entries // 8 + 1, store)
+        least = max(_SPREAD_WORDS_FROM * shard_entries, min_count)
+        model = _with_vocabulary(model, _blocks(texts), least, store)
         model = replace(model, trie_shards=max(math.ceil(model.n_tokens / shard_entries), 1))
         blocks = _join(_blocks(texts), model.vocabulary(), model.word_bytes <= mapped_bytes, store)
+        least = max(_SPREAD_LONGER_FROM * shard_entries, min_count)
+        model = _with_longer_contexts(model, blocks, least)
         model = _with_tries(model, blocks, discount, min_count)
-        fs.write_json(spark, fs.join(new_folder, _MANIFEST), [asdict(model)])
+        run.facts.update(asdict(model))
     return model
 
 
+def _with_level(model: NgramModel, counted: DataFrame) -> NgramModel:
+    """Add a level of frequent contexts, if there are ``key, n`` rows."""
+    rows = sorted(counted.orderBy(F.desc("n"), "key").head(_MAX_FREQUENT_PER_LEVEL))
+    level = ContextLevel([row.key for row in rows], [row.n for row in rows], [], [])
+    return replace(model, frequent=[*model.frequent, level]) if rows else model
+
+
 def _with_vocabulary(
-    model: NgramModel, blocks: Blocks, frequent_from: int, store: Store
+    model: NgramModel, blocks: Blocks, frequent_from: float, store: Store
 ) -> NgramModel:
     """Write the vocabulary. Shards interleave their ids by rank, so common words get small ones."""
     table = model.vocabulary()
@@ -194,47 +205,62 @@ def _with_vocabulary(
         ids[np.argsort(-counts, kind="stable")] = np.arange(len(ids)) * table.n_shards + shard + 1
         n_bytes = table.save(shard, [keys[0].astype(np.uint64), narrow(ids), narrow(counts)])
         frequent = np.column_stack([ids, counts])[counts >= frequent_from].tolist()
-        return [counts.sum()], [len(ids)], [n_bytes], [frequent]
+        return [counts.sum()], [len(ids)], [n_bytes], [list(map(tuple, frequent))]
 
-    schema = "n_tokens bigint, n_words bigint, word_bytes bigint, frequent array<array<bigint>>"
+    totals = "n_tokens bigint, n_words bigint, word_bytes bigint"
+    schema = f"{totals}, frequent array<struct<key: bigint, n: bigint>>"
     shards = store(count_into_shards(blocks, table, 1, count, build, schema))
-    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_words", "word_bytes")]
-    frequent = shards.select(F.explode("frequent").alias("word")).selectExpr("word[0]", "word[1] n")
-    listed = sorted(frequent.orderBy(F.desc("n")).head(_MAX_FREQUENT_WORDS))
-    ids, counts = np.array(listed, np.int64).reshape(-1, 2).T.tolist()
-    totals = shards.agg(*sums).first().asDict()
-    return replace(model, **totals, frequent_ids=ids, frequent_counts=counts)
+    sums = shards.agg(*[F.sum(name).alias(name) for name in shards.columns[:-1]]).first()
+    return _with_level(replace(model, **sums.asDict()), shards.select(F.inline("frequent")))
+
+
+def _with_longer_contexts(model: NgramModel, blocks: Blocks, frequent_from: float) -> NgramModel:
+    """Count the frequent contexts that are a word longer, for as long as there can be any."""
+    if not 0 < len(model.frequent) < model.order - 1:
+        return model
+    if max(model.frequent[-1].counts) < frequent_from:
+        return model
+    frequent, table = FrequentContexts(model.frequent), model.tries()
+
+    def count(block: Arrays) -> Arrays:
+        keys = frequent.longer_candidates(table.keys_of(block)).view(np.uint64)
+        return tally([keys], np.ones(len(keys), np.uint8))
+
+    def choose(_shard: int, keys: Arrays, counts: np.ndarray) -> Columns:
+        return keys[0][counts >= frequent_from].astype(np.int64), counts[counts >= frequent_from]
+
+    counted = count_into_shards(blocks, model.vocabulary(), 1, count, choose, "key long, n long")
+    longer = _with_level(model, counted)
+    return model if longer is model else _with_longer_contexts(longer, blocks, frequent_from)
 
 
 def _with_tries(model: NgramModel, blocks: Blocks, discount: float, min_count: int) -> NgramModel:
-    """Write the tries, and add up what they give to the successors of each frequent word."""
-    table = model.tries()
-    frequent = np.array(model.frequent_ids, np.int64)
-    whole_counts = np.array(model.frequent_counts, np.int64)
+    """Write the tries, and add up what they give to the successors of each frequent context."""
+    frequent, table = FrequentContexts(model.frequent), model.tries()
 
     def count(block: Arrays) -> Arrays:
         windows = table.keys_of(block)
         return tally(windows, np.ones(len(windows[0]), np.uint8))
 
     def build(shard: int, windows: Arrays, counts: np.ndarray) -> Columns:
-        first_counts = take_or(whole_counts, find(frequent, windows[0].astype(np.int64)), 0)
-        parts, words, given = NgramTrie.encode(windows, counts, first_counts, discount, min_count)
-        spread = np.isin(words, frequent)
-        sizes = [table.save(shard, parts)] + [0] * spread.sum()
-        return np.append(NO_WORD, words[spread]), np.append(0.0, given[spread]), sizes
-
-    schema = "word bigint, given double, n_bytes bigint"
-    # Decimals add up to the same in any order.
-    sums = F.sum(F.col("given").cast("decimal(20, 18)")).alias("given"), F.sum("n_bytes")
+        whole_counts = frequent.whole_counts(windows)
+        parts, contexts = NgramTrie.encode(windows, counts, whole_counts, discount, min_count)
+        rows = [(-1, -1, 0.0, table.save(shard, parts))]
+        for depth, (places, (starts, given)) in enumerate(zip(frequent.locate(windows), contexts)):
+            spread = places[starts] >= 0
+            rows += [(depth, *pair, 0) for pair in zip(places[starts[spread]], given[spread])]
+        return list(zip(*rows))
+
+    schema = "depth int, place bigint, given double, n_bytes bigint"
     built = count_into_shards(blocks, table, model.order, count, build, schema)
-    (_, _, n_bytes), *words = sorted(built.groupBy("word").agg(*sums).collect())
-    return replace(model, trie_bytes=n_bytes, frequent_backoffs=_backoffs(frequent, words))
-
-
-def _backoffs(frequent: np.ndarray, rows: list) -> list[float]:
-    given = {row.word: row.given for row in rows}
-    exact = np.array([1 - given.get(word, 0) for word in frequent.tolist()], float)
-    return PROBABILITIES[code_of(exact)].tolist()
+    # Decimals add up to the same in any order.
+    sums = F.sum(F.col("given").cast("decimal(20, 18)")), F.sum("n_bytes")
+    (*_, n_bytes), *summed = sorted(built.groupBy("depth", "place").agg(*sums).collect())
+    given = [np.zeros(len(level.keys)) for level in model.frequent]
+    for depth, place, mass, _ in summed:
+        given[depth][place] = mass
+    levels = with_probabilities(model.frequent, given, discount)
+    return replace(model, trie_bytes=n_bytes, frequent=levels)
 
 
 def score_documents(
@@ -259,13 +285,9 @@ def _score(block: Arrays, model: NgramModel) -> Columns:
     documents = _Documents(*block)
     places, bounds = documents.places, documents.bounds
     base = (documents.word_counts + 1.0) / (model.n_tokens + model.n_words + 1)
-
-    frequent = find(np.array(model.frequent_ids, np.int64), documents.word_ids.astype(np.int64))
-    spread = np.roll(take_or(np.array(model.frequent_backoffs), frequent, 0.0)[places], 1)
-    backoff = np.where(spread > 0, spread, PROBABILITIES[documents.codes[0]])
-    chances = PROBABILITIES[documents.codes[1]] + backoff * base[places]
+    chances = base[places]
     # Windows end with their document, so past its end they hold a share of 0 and a backoff of 1.
-    for shift in range(1, model.order - 1):
+    for shift in range(model.order - 1):
         backoff, share = (np.roll(codes, shift) for codes in documents.codes[2 * shift :][:2])
         chances = PROBABILITIES[share] + PROBABILITIES[backoff] * chances
     return (

@@ -75,38 +75,38 @@ class NgramTrie:
     def encode(
         windows: Sequence[np.ndarray],
         counts: np.ndarray,
-        first_word_counts: np.ndarray,
+        whole_counts: Sequence[np.ndarray],
         discount: float,
         min_count: int,
-    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    ) -> tuple[list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]:
         """Build a trie from sorted distinct windows of word ids, one array per position.
 
-        A first word may have more windows in other tries; ``first_word_counts`` then has its whole
-        count, and else 0. An n-gram seen fewer than ``min_count`` times gets no node and leaves its
-        mass to the backoff. Returns the constructor's parts, and the first words with the sum of
-        their children's shares.
+        An n-gram seen fewer than ``min_count`` times gets no node and leaves its mass to the
+        backoff. Where a window's beginning also occurs in other tries, ``whole_counts`` has its
+        count at that depth, and else 0; the node's own codes are then only a part of the truth.
+
+        Returns the constructor's parts and, per depth, the first window of each node with the sum
+        of the shares of its children that are in this trie alone.
         """
-        levels, parent_runs, totals = [], np.array([0, len(counts)]), counts.sum(keepdims=True)
+        levels, contexts = [], []
+        parent_starts, totals = np.zeros(1, np.int64), counts.sum(keepdims=True)
         for depth, column in enumerate(windows):
             runs = run_bounds(*windows[: depth + 1])
             seen = row_sums(counts, runs)
             kept = (seen >= min_count) & (column[runs[:-1]] != NO_WORD)
             starts, seen = runs[:-1][kept], seen[kept]
-            parents = np.searchsorted(parent_runs, starts, "right") - 1
+            whole = whole_counts[depth][starts] if depth < len(whole_counts) else 0
+            parents = np.searchsorted(parent_starts, starts, "right") - 1
             shares = (seen - discount) / totals[parents]
             n_children = np.bincount(parents, minlength=len(totals))
-            given = np.bincount(parents, shares, len(totals))
-            levels.append((n_children, column[starts].astype(np.int64), shares, given))
-            parent_runs = starts
-            totals = seen if depth else np.maximum(seen, first_word_counts[starts])
-
-        to_children = [given for *_, given in levels[1:]] + [np.zeros(len(totals))]
-        parts = [
-            part
-            for (n_children, words, shares, _), given in zip(levels, to_children)
-            for part in _Level.encode(n_children, words, shares, 1 - given)
-        ]
-        return parts, levels[0][1], to_children[0]
+            levels.append((n_children, column[starts].astype(np.int64), shares))
+            given = np.bincount(parents, shares * (whole == 0), len(totals))
+            contexts.append((parent_starts, given))
+            parent_starts, totals = starts, np.maximum(seen, whole)
+
+        backoffs = [1 - given for _, given in contexts[1:]] + [np.ones(len(totals))]
+        encoded = [_Level.encode(*level, backoff) for level, backoff in zip(levels, backoffs)]
+        return sum(encoded, []), contexts[1:]
 
     def look_up(self, windows: Sequence[np.ndarray]) -> list[np.ndarray]:
         """Codes for each window: the backoff of its first word, the share of its second after that,

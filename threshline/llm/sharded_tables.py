@@ -64,7 +64,7 @@ class ShardedTable:
 
 
 def tally(keys: Sequence[np.ndarray], counts: np.ndarray) -> Arrays:
-    """The distinct keys of some unsigned columns in ascending order, and then their summed counts."""
+    """The distinct keys of some unsigned columns in ascending order, then their summed counts."""
     combined = keys[0].astype(np.uint64)
     for column in keys[1:]:
         bits = int(column.max(initial=0)).bit_length()
@@ -78,7 +78,7 @@ def tally(keys: Sequence[np.ndarray], counts: np.ndarray) -> Arrays:
 
 
 def _merged(parts: Iterable[Arrays], n_keys: int) -> Arrays:
-    """Add tallies up as they come, so that memory follows the distinct keys and not their repeats."""
+    """Add tallies up as they come, so that memory follows the number of distinct keys."""
 
     def merge(held: list[Arrays]) -> Arrays:
         *keys, counts = map(np.concatenate, zip(*held))
@@ -114,8 +114,8 @@ def count_into_shards(
     def send(batches: Batches) -> Iterator[Columns]:
         for block in read(batches):
             counted = tally_of(block)
-            shards, places = zip(*table.by_shard(counted[:-1]))
-            yield shards, [pack(column[rows] for column in counted) for rows in places]
+            routes = dict(table.by_shard(counted[:-1]))
+            yield [*routes], [pack(column[rows] for column in counted) for rows in routes.values()]
 
     def receive(batches: Batches) -> Iterator[Columns]:
         for shard, rows in groupby(_rows(batches), lambda row: row[0]):
@@ -180,7 +180,10 @@ def join_by_shuffle(blocks: Blocks, table: ShardedTable, store: Store) -> Blocks
             routes = table.by_shard(table.keys_of(block))
             yield block + _in_key_order([[rows, *unpack(values[shard])] for shard, rows in routes])
 
-    packed = map_batches(blocks.rows, lambda rows: ([[pack(b)]] for b in read(rows)), "block binary")
+    def keep(batches: Batches) -> Iterator[Columns]:
+        return ([[pack(block)]] for block in read(batches))
+
+    packed = map_batches(blocks.rows, keep, "block binary")
     stored = store(packed.withColumn("number", F.monotonically_increasing_id()))
     messages = "number bigint, shard bigint, arrays binary"
     requests = map_batches(stored, ask, messages).hint("rebalance", "shard")
