@@ -15,9 +15,9 @@ ODD_TEXTS = [
     "x",
     "Two WORDS",
     "12 34 ... !!!",
-    "no break 　wide line \x1funit\x00nul",
-    "ÉCOLE école école İstanbul ΟΔΟΣ 🎉🎉 日本語のテキスト",
-    "it's  we'll\n\nthey're, done.Next <|endoftext|> a,b .. x  y  ",
+    "no\u00a0break \u3000wide\u2028line \x1funit\x00nul",
+    "ÉCOLE école e\u0301cole İstanbul ΟΔΟΣ 🎉🎉 日本語のテキスト",
+    "it's  we'll\n\nthey're, done.Next <|endoftext|> a,b .. x \u00a0y  ",
     "unbroken" * 3000,
 ]
 

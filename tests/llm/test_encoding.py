@@ -13,6 +13,7 @@ from tests.comparing import table_rows
 from tests.llm.made_up import ODD_TEXTS
 from threshline.llm.encoding import TextEncoder, read_tokenizer, splits_into_words
 
+ALPHABET = "asT'l1.,! \n\t\r\x1c\x85\u00a0\u2003\u0301éΣ日"
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 
@@ -30,7 +31,7 @@ def assert_same_ids(tokenizer, encoder, texts):
 
 
 @pytest.mark.parametrize("name", FILES)
-@given(st.lists(st.none() | st.text("asT'l1.,! \n\t\r\x1c\x85  ́éΣ日", max_size=25)))
+@given(st.lists(st.none() | st.text(ALPHABET, max_size=25)))
 @example(ODD_TEXTS)
 @settings(deadline=None, max_examples=200)
 def test_words_in_a_row_give_the_ids_of_the_text(name, texts):

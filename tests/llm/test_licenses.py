@@ -71,13 +71,13 @@ def test_edited_commented_and_partial_texts():
 
 
 def test_a_notice_must_be_exact_and_counts_each_time():
-    assert scan("under the MIT campus license", "CC BY-NC 9.0", "All rights", "reserved") == [[]] * 4
+    assert scan("under the MIT dog license", "CC BY-NC 9.0", "All rights", "reserved") == [[]] * 4
     (matches,) = scan("All rights reserved. " * 50 + MIT * 2)
     assert [match[0] for match in matches] == [ALL_RIGHTS_RESERVED] * 50 + ["MIT"] * 2
 
 
 def test_odd_rows_and_own_templates(docs):
-    twins = [LicenseTemplate("first", "for our eyes only"), LicenseTemplate("second", "For our eyes only")]
+    twins = [LicenseTemplate(name, "For our eyes only") for name in ("first", "second")]
     long = prose(1, 400_000)
     rows = [*enumerate(ODD_TEXTS), *[(None, f"{long} FOR OUR EYES ONLY")] * 2]
     found = rows_of(scan_licenses(docs(rows), twins))

@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.comparing import rows_of
+from tests.comparing import published, rows_of
 from tests.llm.made_up import edited, prose
 from threshline.sources.scratch import materialize
 
@@ -45,7 +45,14 @@ def test_each_stage_drops_what_it_should_and_changes_nothing_else(spark, docs, d
     assert max(piece.offset + piece.length for piece in pieces) == 2048
 
 
-@pytest.mark.parametrize("rows", [[], [(None,) * 5]])
-def test_a_run_without_usable_documents(spark, docs, data_dir, rows):
-    docs(rows, DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet")
+def test_a_run_without_documents(spark, docs, data_dir):
+    docs([], DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, data_dir)) == []
+
+
+def test_the_command_publishes_sequences(spark, docs, data_dir, tmp_path):
+    rows = [(None,) * 5, (7, "some words", "aa", None, None)]
+    docs(rows, DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet")
+    corpus_pipeline.main([data_dir, str(tmp_path / "out")])
+    sequences = spark.read.parquet(*map(str, published(tmp_path / "out")))
+    assert rows_of(sequences, "sequence_id", "doc_ids", "offsets") == [(0, [7], [0])]

@@ -87,8 +87,8 @@ def test_a_gap_or_an_unknown_change_is_refused(ledger, docs):
 
 
 def test_subtotals_are_told_from_null_labels(ledger):
-    unlabelled = ledger.rollup().where("source IS NULL AND lang IS NULL AND tokenizer_version = 'v1'")
-    assert rows_of(unlabelled, "all_sources", "all_langs", "n_docs", "n_tokens") == [
+    nameless = ledger.rollup().where("coalesce(source, lang) IS NULL AND tokenizer_version = 'v1'")
+    assert rows_of(nameless, "all_sources", "all_langs", "n_docs", "n_tokens") == [
         (False, False, 1, 0),
         (False, True, 1, 0),
         (True, False, 1, 0),

@@ -9,7 +9,7 @@ from tests.llm.made_up import ODD_TEXTS, words_of
 from threshline.llm.tasks import slices
 from threshline.llm.words import plain_words, shingle_sets, spaced_words
 
-TEXTS = st.lists(st.none() | st.text("aAbé \n\x00 .“", max_size=40), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAbé \n\x00\u00a0.“", max_size=40), max_size=6)
 
 
 def sliced(texts):

@@ -116,7 +116,8 @@ def _wordings() -> Iterator[tuple[str, list[str]]]:
         notices = [f"{name}, version {version}", f"{name} v{version}", f"GNU {short} v{version}"]
         yield f"{short}-{float(version)}", [header, *notices]
     for (short, name), version in product(_CREATIVE_COMMONS.items(), ["2.0", "2.5", "3.0", "4.0"]):
-        yield f"CC-{short}-{version}", [f"CC {short} {version}", f"Creative Commons {name} {version}"]
+        notices = [f"CC {short} {version}", f"Creative Commons {name} {version}"]
+        yield f"CC-{short}-{version}", notices
 
 
 def common_templates() -> list[LicenseTemplate]:

@@ -97,7 +97,7 @@ class _FingerprintIndex:
         self._may_hold[self._hashes & _FILTER_MASK] = True
 
     def votes(self, words: Words) -> np.ndarray:
-        """The text, template and diagonal of each fingerprint that a text shares with a template."""
+        """The text, template and diagonal of each fingerprint that the two share."""
         positions, hashes = winnow(words, *self._scale)
         likely = self._may_hold[hashes & _FILTER_MASK]
         first, end = (np.searchsorted(self._hashes, hashes[likely], at) for at in ("left", "right"))

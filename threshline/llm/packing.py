@@ -120,7 +120,7 @@ def _ranked_by_size(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` in a row, and the ``doc_ids`` and ``offsets`` of its pieces.
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
 
     The offsets are what a trainer needs to keep attention inside each document.
     """
@@ -130,7 +130,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

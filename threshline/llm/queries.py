@@ -49,7 +49,8 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which."""
-    return contamination_report(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+    docs, benchmark = table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark")
+    return contamination_report(docs, benchmark)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
