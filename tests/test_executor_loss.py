@@ -15,14 +15,15 @@ from tests import made_up
 from tests.comparing import json_objects
 from tests.local_session import start_session
 from threshline import PrepareConfig
+from threshline.operators import preparation
+from threshline.operators.splits import assign_splits
 from threshline.plans import prepare
-from threshline.sources.split_folders import stage_splits
 
 METHODS = ("random", "exact")
 
 
 def losing_shuffle_files(disk: Path, evidence: Path):
-    """A ``stage_splits`` whose first task wipes the shuffle files and dies, once."""
+    """An ``assign_splits`` whose first task wipes the shuffle files and dies, once."""
 
     def sabotage(batches):
         yield from batches
@@ -37,7 +38,7 @@ def losing_shuffle_files(disk: Path, evidence: Path):
             path.unlink(missing_ok=True)
         raise OSError("the executor went away")
 
-    return lambda df, staging: stage_splits(df.mapInArrow(sabotage, df.schema), staging)
+    return lambda df, *more: assign_splits(df.mapInArrow(sabotage, df.schema), *more)
 
 
 def prepare_with_and_without_loss(folder: Path) -> None:
@@ -50,7 +51,7 @@ def prepare_with_and_without_loss(folder: Path) -> None:
             config, runs = PrepareConfig(split_method=method), folder / method
             prepare.write_prepared(records, str(runs / "calm"), config)
             unlucky = losing_shuffle_files(folder / "disk", runs / "evidence")
-            with patch.object(prepare, "stage_splits", unlucky):
+            with patch.object(preparation, "assign_splits", unlucky):
                 prepare.write_prepared(records, str(runs / "stormy"), config)
 
 
