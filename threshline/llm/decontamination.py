@@ -254,15 +254,20 @@ def contamination_report(
     docs: DataFrame, benchmark: DataFrame, config: DecontaminationConfig = DecontaminationConfig()
 ) -> DataFrame:
     """Per distinct ``doc_id``: ``contaminated``, the ``item_ids`` found and the top ``similarity``."""
-    matches = find_benchmark_items(docs, benchmark, config)
+    found = (
+        find_benchmark_items(docs, benchmark, config)
+        .groupBy(F.col("doc_id").alias("found_in"))
+        .agg(F.collect_set("item_id").alias("item_ids"), F.max("similarity").alias("similarity"))
+    )
     return (
         docs.select("doc_id")
-        .unionByName(matches, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(
-            (F.count("similarity") > 0).alias("contaminated"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.coalesce(F.max("similarity"), F.lit(0.0)).alias("similarity"),
+        .distinct()
+        .join(found, F.equal_null("doc_id", "found_in"), "left")
+        .select(
+            "doc_id",
+            F.isnotnull("similarity").alias("contaminated"),
+            F.sort_array(F.coalesce("item_ids", F.array())).alias("item_ids"),
+            F.zeroifnull("similarity").alias("similarity"),
         )
     )
 
