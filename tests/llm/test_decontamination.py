@@ -55,7 +55,7 @@ def test_light_edits_are_caught_and_lookalikes_are_not(docs):
     item = prose("item", 100)
     words = item.split()
     copies = [item.upper(), ",\n“".join(words), *(edited(item, n, 1) for n in range(20))]
-    others = [" ".join(reversed(words)), " ".join(words[:50]), " ".join(words[50:]), edited(item, 0, 20)]
+    others = [*map(" ".join, [words[::-1], words[:50], words[50:]]), edited(item, 0, 20)]
     table = docs(enumerate(copies + others))
     found = rows_of(contamination_report(table, docs([(1, item)], ITEMS)))
     assert [row[1] for row in found] == [True] * len(copies) + [False] * len(others)
@@ -82,7 +82,7 @@ def test_odd_rows_stay_unless_they_hold_an_item(docs):
 
 def test_empty_tables(docs):
     assert rows_of(contamination_report(docs([]), docs([(1, prose(1, 9))], ITEMS))) == []
-    assert rows_of(contamination_report(docs([(1, "text")]), docs([], ITEMS))) == [(1, False, [], 0)]
+    assert rows_of(contamination_report(docs([(1, "a")]), docs([], ITEMS))) == [(1, False, [], 0)]
 
 
 def test_the_sample_corpus(spark, sample_dir):

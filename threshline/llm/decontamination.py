@@ -27,7 +27,7 @@ from threshline.llm.arrays import bounds_of, groups, owners, ranges
 from threshline.llm.tasks import Columns, Shared, map_slices
 from threshline.llm.words import Words, ngram_hashes, plain_words, shingle_sets
 from threshline.operators.joins import broadcast_if_small
-from threshline.sources.scratch import materialize, temporary_tables
+from threshline.sources.scratch import Store, materialize, temporary_tables
 
 _N_BLOCKS, _BLOCK_BITS = 4, 16
 _LADDER_RATIO = 1.25
@@ -88,7 +88,7 @@ class RunningVotes:
 
 
 def window_fingerprints(words: Words, sizes: Sequence[int]) -> list[np.ndarray]:
-    """Per size, the fingerprint of every window. Votes are taken in runs that fit the CPU's cache."""
+    """Per size, the fingerprint of every window. Votes are taken in runs that fit the cache."""
     parts = [[np.zeros(0, np.uint64)] * len(sizes)]
     for first in range(0, len(words.hashes), _CACHED_WINDOWS):
         votes = RunningVotes(words, first, first + _CACHED_WINDOWS + max(sizes) - 1, max(sizes))
@@ -200,7 +200,7 @@ class _ItemIndex:
         )
 
 
-def _weighted_items(items: DataFrame, shingle_words: int) -> DataFrame:
+def _weighted_items(items: DataFrame, shingle_words: int, store: Store) -> DataFrame:
     """Per ``key`` of a text, its shingles weighted by their inverse frequency among the texts."""
 
     def shingle(keys: pa.Array, texts: pa.Array) -> Columns:
@@ -211,8 +211,8 @@ def _weighted_items(items: DataFrame, shingle_words: int) -> DataFrame:
         return keys.take(rows[long_enough]), shingles[long_enough].view(np.int64)
 
     distinct = items.select("key", "text").distinct()
-    shingles = materialize(map_slices(distinct, shingle, "key bigint, shingle bigint"))
-    weights = materialize(shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight")))
+    shingles = store(map_slices(distinct, shingle, "key bigint, shingle bigint"))
+    weights = store(shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight")))
     weighted = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
     return shingles.join(weights, "shingle").groupBy("key").agg(weighted.alias("weighted"))
 
@@ -236,7 +236,7 @@ def find_benchmark_items(
     texts = docs.select("doc_id", _text_hash(docs).alias("text_hash"), "text")
     passes = []
     with temporary_tables(spark) as store:
-        items = store(items.join(_weighted_items(items, config.shingle_words), "key"))
+        items = store(items.join(_weighted_items(items, config.shingle_words, store), "key"))
         n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_parts = math.ceil(n_bytes / config.index_bytes)
         for number in range(n_parts):
@@ -253,7 +253,7 @@ def _search(texts: DataFrame, index: Shared[_ItemIndex]) -> DataFrame:
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, config: DecontaminationConfig = DecontaminationConfig()
 ) -> DataFrame:
-    """Per distinct ``doc_id``: ``contaminated``, the ``item_ids`` found and the top ``similarity``."""
+    """Per distinct ``doc_id``: ``contaminated``, its ``item_ids`` and their top ``similarity``."""
     found = (
         find_benchmark_items(docs, benchmark, config)
         .groupBy(F.col("doc_id").alias("found_in"))
@@ -275,7 +275,7 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, config: DecontaminationConfig = DecontaminationConfig()
 ) -> DataFrame:
-    """The unchanged rows whose text holds no item, even where they share an id with one that does."""
+    """The unchanged rows whose text holds no item, whatever other rows have their id."""
     found = find_benchmark_items(docs, benchmark, config).select("doc_id", "text_hash")
     found = broadcast_if_small(materialize(found.distinct()))
     same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (_text_hash(docs) == found["text_hash"])
