@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threshline.config import MIB
-from threshline.llm.arrays import find, groups, row_sums, take_or
+from threshline.llm.arrays import find, groups, row_sums, run_bounds, take_or
 from threshline.llm.tasks import Columns, Shared, column_bytes, map_batches, slices, text_function
 from threshline.llm.words import LOW_BYTES, eight_bytes_at
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
+_GRAMS_AT_ONCE = 2**22
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 
@@ -68,14 +69,18 @@ class ContextTree:
             shorter_totals = totals
         return cls(levels)
 
-    def code_lengths(self, longest_grams: np.ndarray) -> np.ndarray:
-        """The bits that the newest byte of each gram costs after the bytes before it."""
-        bits = np.full(len(longest_grams), 8.0)
-        for depth, level in enumerate(self.levels):
-            grams = longest_grams >> 8 * (len(self.levels) - 1 - depth)
-            bits += take_or(level.escape_bits, find(level.contexts, grams & LOW_BYTES[depth]), 0)
-            seen = find(level.grams, grams)
-            bits[seen >= 0] = level.gram_bits[seen[seen >= 0]]
+    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
+        """The bits that the newest byte of each of some ascending grams costs after the others."""
+        if not self.levels:
+            return np.full(len(grams), 8.0)
+        *shorter, level = self.levels
+        seen = find(level.grams, grams)
+        unseen = grams[seen < 0]
+        contexts = find(level.contexts, unseen & LOW_BYTES[len(shorter)])
+        runs = run_bounds(unseen >> 8)
+        escaped = ContextTree(shorter).code_lengths(unseen[runs[:-1]] >> 8)
+        bits = take_or(level.gram_bits, seen, 0)
+        bits[seen < 0] = take_or(level.escape_bits, contexts, 0) + escaped.repeat(np.diff(runs))
         return bits
 
 
@@ -89,10 +94,15 @@ class LanguageIdentifier:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text, with one column per language."""
         grams, bounds = _longest_grams(texts, self.order)
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        costs = (tree.code_lengths(distinct) for tree in self.trees.values())
-        return np.column_stack([row_sums(cost.take(places), bounds) for cost in costs])
+        bits = np.zeros((len(texts), len(self.trees)))
+        for start in range(0, len(grams), _GRAMS_AT_ONCE):
+            encoded = pa.array(grams[start : start + _GRAMS_AT_ONCE]).dictionary_encode()
+            distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+            places = pa.array(ranks).take(encoded.indices).to_numpy()
+            inside = np.clip(bounds - start, 0, len(places))
+            for column, tree in zip(bits.T, self.trees.values()):
+                column += row_sums(tree.code_lengths(distinct).take(places), inside)
+        return bits
 
     def predict(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``bits_per_byte`` for a text column.
