@@ -14,13 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshline.config import MIB
 from threshline.llm.arrays import find, groups, row_sums, run_bounds, take_or
 from threshline.llm.tasks import Columns, Shared, column_bytes, map_batches, slices, text_function
 from threshline.llm.words import LOW_BYTES, eight_bytes_at
+from threshline.sources.scratch import temporary_tables
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -168,18 +169,20 @@ def fit_language_identifier(
         .select(language.alias("language"), "text")
         .distinct()
     )
-    kept = _frequent_grams(sample, order, max_grams // len(languages)).toArrow().sort_by("gram")
+    with temporary_tables(labelled.sparkSession) as store:
+        counted = store(_count_grams(sample, order))
+        kept = _most_frequent(counted, len(languages), max_grams).toArrow().sort_by("gram")
     numbers, depths, grams, counts = (column.to_numpy() for column in kept.columns)
     trees = {}
     for number, rows in groups(numbers):
         levels = (rows[depths[rows] == depth] for depth in range(order + 1))
-        counted = [(grams[level].astype(np.uint64), counts[level]) for level in levels]
-        trees[languages[number]] = ContextTree.from_counts(counted)
+        by_depth = [(grams[level].astype(np.uint64), counts[level]) for level in levels]
+        trees[languages[number]] = ContextTree.from_counts(by_depth)
     return LanguageIdentifier(order, trees)
 
 
-def _frequent_grams(sample: DataFrame, order: int, per_language: int) -> DataFrame:
-    """Each language's most frequent grams. A gram's suffixes always rank before it."""
+def _count_grams(sample: DataFrame, order: int) -> DataFrame:
+    """Rows of ``language, depth, gram, n`` for the grams of every depth."""
 
     def count(batches):
         for languages, texts in slices(batches):
@@ -194,17 +197,27 @@ def _frequent_grams(sample: DataFrame, order: int, per_language: int) -> DataFra
         .agg(F.sum("n").alias("n"))
     )
     suffixes = F.array([F.shiftright("gram", 8 * (order - depth)) for depth in range(order + 1)])
-    by_frequency = Window.partitionBy("language").orderBy(F.desc("n"), "depth", "gram")
     return (
         longest.select("language", F.posexplode(suffixes).alias("depth", "gram"), "n")
         .groupBy("language", "depth", "gram")
         .agg(F.sum("n").alias("n"))
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= per_language)
-        .drop("rank")
     )
 
 
+def _most_frequent(counted: DataFrame, n_languages: int, max_grams: int) -> DataFrame:
+    """Each language's best grades of grams, as many as fit into its share of ``max_grams``.
+
+    A grade is a narrow range of counts and then a depth, so a gram's suffixes come before it.
+    """
+    grade = 8 * F.floor(16 * F.log2("n")) - F.col("depth")
+    room, lowest = [max_grams // n_languages] * n_languages, [2**31 - 1] * n_languages
+    for language, value, size in sorted(counted.groupBy("language", grade).count().collect())[::-1]:
+        room[language] -= size
+        if room[language] >= 0:
+            lowest[language] = value
+    return counted.where(grade >= F.lit(lowest)[F.col("language")])
+
+
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Per row, ``doc_id`` and the fields of :meth:`LanguageIdentifier.predict`, without a shuffle.
 
