@@ -44,8 +44,8 @@ def convert(spark, docs, tmp_path):
 
     def run(files=None, **options):
         both = [("one.arc", b"".join(V1)), ("x/two.arc.gz", b"".join(map(gzip.compress, V2)))]
-        folder = str(tmp_path / "new warc")
-        report = convert_arc_to_warc(docs(both if files is None else files, FILES), folder, **options)
+        table, folder = docs(both if files is None else files, FILES), str(tmp_path / "new warc")
+        report = convert_arc_to_warc(table, folder, **options)
         return report, read_warc_records(archive_files(spark, folder))
 
     return run
@@ -68,10 +68,10 @@ def test_every_capture_comes_back(convert):
 
 def test_files_are_standard_warc_and_the_same_in_every_run(convert, tmp_path):
     convert()
-    first = {path: path.read_bytes() for path in data_files(tmp_path)}
+    first = {path.name: path.read_bytes() for path in data_files(tmp_path / "new warc")}
     convert()
-    assert {path: path.read_bytes() for path in data_files(tmp_path)} == first
-    assert all(path.name.endswith(".warc.gz") for path in first)
+    assert {path.name: path.read_bytes() for path in data_files(tmp_path / "new warc")} == first
+    assert all(name.endswith(".warc.gz") for name in first)
     info, revisit, _ = gzip.decompress([*first.values()][1]).split(b"WARC/1.1\r\n")[1:]
     assert info.startswith(b"WARC-Type: warcinfo\r\n")
     assert re.search(rb"WARC-Record-ID: <urn:uuid:[-0-9a-f]{36}>\r\n", revisit)

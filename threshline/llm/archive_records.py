@@ -81,7 +81,7 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def read_arc(content: bytes) -> Iterator[ArcRecord | Damage]:
-    """The records of a plain or gzipped ARC file. After damage, reading resumes at a header line."""
+    """The records of a plain or gzipped ARC file. After damage, reading resumes at a header."""
     return _read(content, _arc_records)
 
 

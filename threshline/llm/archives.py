@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ from threshline.llm.shared_files import writing
 from threshline.llm.tasks import SLICE_BYTES, Columns, map_batches
 from threshline.operators.joins import fits_broadcast
 from threshline.sources import filesystem as fs
+from threshline.sources.publishing import input_paths, publishing
 from threshline.sources.scratch import Store, materialize, temporary_tables
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -47,7 +49,7 @@ Row = dict[str, Any]
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``content`` of each file in a folder. Spark reads files of up to 2 GiB."""
-    return spark.read.format("binaryFile").load(path).select("path", "content")
+    return spark.read.load(input_paths(spark, path), "binaryFile").select("path", "content")
 
 
 def list_arc_records(files: DataFrame) -> DataFrame:
@@ -78,39 +80,21 @@ def convert_arc_to_warc(
     min_revisit_bytes: int = 0,
     gzip_level: int = 1,
 ) -> DataFrame:
-    """Write a ``.warc.gz`` file for each ARC file of ``path, content``, and report on each.
+    """Publish a ``.warc.gz`` file for each ARC file of ``path, content``, and report on each.
 
     Of the responses with equal payloads of at least ``min_revisit_bytes``, the one with the highest
     ``precedence`` keeps its payload and the others revisit it. That is an expression over the
     columns of :func:`list_arc_records`; by default the earliest capture wins. The record id breaks
     ties. Ids and file names derive from the source, so a repeated row or task writes the same file
-    again. A null path or content counts as empty, and damaged stretches are counted and passed over.
+    again. A null path or content counts as empty. Damaged stretches are counted and passed over.
 
     Returns ``path, warc_path, n_records, n_revisits, n_damaged``.
     """
     spark = files.sparkSession
     files = files.select(F.ifnull("path", F.lit("")).alias("path"), "content")
-    fs.make_folder(spark, destination)
-    folder = fs.qualified(spark, destination)
-
-    def rewrite(path: str, content: bytes, revisits: list[Row] | None) -> Iterator[Row]:
-        originals = {revisit["offset"]: revisit for revisit in revisits or []}
-        stem = posixpath.basename(path).removesuffix(".gz").removesuffix(".arc").lstrip("._")
-        name = f"{stem}-{uuid.uuid5(uuid.NAMESPACE_URL, path).hex[-12:]}.warc.gz"
-        counts = {"n_records": 0, "n_revisits": len(originals), "n_damaged": 0}
-        with writing(f"{folder}/{name}") as stream:
-            for record in read_arc(content):
-                if isinstance(record, Damage):
-                    counts["n_damaged"] += 1
-                else:
-                    converted = _as_warc(path, name, record, originals.get(record.offset))
-                    stream.write(warc_member(*converted, gzip_level))
-                    counts["n_records"] += 1
-        yield {"warc_path": f"{folder}/{name}", **counts}
-
     if precedence is None:
         precedence = -F.regexp_replace("date", r"\D", "").cast("bigint")
-    with temporary_tables(spark) as store:
+    with publishing(spark, destination) as run, temporary_tables(spark) as store:
         responses = list_arc_records(files).where(
             (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_revisit_bytes)
         )
@@ -118,9 +102,28 @@ def convert_arc_to_warc(
         listed = F.collect_list(F.struct("offset", "record_id", "url", "date")).alias("revisits")
         by_file = revisits.groupBy("path").agg(listed)
         by_file = F.broadcast(by_file) if fits_broadcast(revisits) else by_file
+        rewrite = partial(_rewrite, fs.qualified(spark, run.folder), gzip_level)
         return materialize(_per_file(files.join(by_file, "path", "left"), rewrite, _CONVERTED))
 
 
+def _rewrite(
+    folder: str, gzip_level: int, path: str, content: bytes, revisits: list[Row] | None
+) -> Iterator[Row]:
+    originals = {revisit["offset"]: revisit for revisit in revisits or []}
+    stem = posixpath.basename(path).removesuffix(".gz").removesuffix(".arc").lstrip("._")
+    name = f"{stem}-{uuid.uuid5(uuid.NAMESPACE_URL, path).hex[-12:]}.warc.gz"
+    counts = {"n_records": 0, "n_revisits": len(originals), "n_damaged": 0}
+    with writing(f"{folder}/{name}") as stream:
+        for record in read_arc(content):
+            if isinstance(record, Damage):
+                counts["n_damaged"] += 1
+            else:
+                converted = _as_warc(path, name, record, originals.get(record.offset))
+                stream.write(warc_member(*converted, gzip_level))
+                counts["n_records"] += 1
+    yield {"warc_path": f"{folder}/{name}", **counts}
+
+
 def _revisits(responses: DataFrame, precedence: Column, store: Store) -> DataFrame:
     """The place of each response that is not its payload's original, and that original's names."""
     capture = F.struct(precedence.alias("precedence"), "record_id", "url", "date").alias("capture")
@@ -218,6 +221,7 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     originals = records.where("record_type != 'revisit'").select(
         F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")
     )
+    originals = materialize(originals.dropDuplicates(["refers_to"]))
     revisits = records.where("refers_to IS NOT NULL").join(originals, "refers_to", "left")
     return records.where("refers_to IS NULL").unionByName(revisits, allowMissingColumns=True)
 
