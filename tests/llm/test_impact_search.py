@@ -51,7 +51,8 @@ def test_odd_vectors(docs):
     usable = [(1, [1, 2, 3]), (2, [-4]), (3, []), (4, [0, 0, 0, 9]), (-5, [-1, -2, -3])]
     others = [(1, [1, 2, 3]), (2, [-5]), (6, None), (7, [1, None]), (None, [1]), (8, [2**40])]
     table = docs(usable + others, VECTORS)
-    assert rows_of(top_k(build_impact_index(table), table, 20)) == by_brute_force(usable, usable, 20)
+    found = top_k(build_impact_index(table), table, 20)
+    assert rows_of(found) == by_brute_force(usable, usable, 20)
 
 
 def test_empty_tables(docs):

@@ -18,12 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from threshline.llm.arrays import owners, ranges, run_bounds
 from threshline.llm.shared_files import pack, unpack
-from threshline.session import shuffle_partitions
 from threshline.sources.scratch import materialize
 
 _IMPACT_LEVELS = 63
@@ -32,9 +31,13 @@ _QUERIES_AT_ONCE = 128
 _RESCORED_PER_RESULT = 12
 _RESCORED_AT_ONCE = 2**20
 _SHARDS_PER_CELL = 32
+_CELLS_PER_CORE = 2
+_MAX_TASKS = 2**17
 _NO_SCORE = np.iinfo(np.int64).min
 _HITS = "query_id bigint, id bigint, score bigint"
 
+Stage = tuple[range, np.ndarray]
+
 
 def quantize(vector: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` of each component; null for one that is not finite or overflows."""
@@ -74,7 +77,7 @@ class ImpactShard(NamedTuple):
         """The exact vectors, one per row."""
         return self.components.reshape(len(self.ids), -1)
 
-    def stages(self) -> Iterator[tuple[range, np.ndarray]]:
+    def stages(self) -> Iterator[Stage]:
         """Runs of segments after which a proof is worth trying, and each vector's unread norm."""
         unread = self.vectors.astype(np.float64)
         first, goal = 0, np.square(unread).sum() / 64
@@ -90,7 +93,7 @@ class ImpactShard(NamedTuple):
         yield range(first, len(self.impacts)), np.linalg.norm(unread, axis=1)
 
     def possible_members(
-        self, queries: np.ndarray, k: int, floors: np.ndarray, stages: list[tuple[range, np.ndarray]]
+        self, queries: np.ndarray, k: int, floors: np.ndarray, stages: list[Stage]
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of query and row that include all of each query's top k that reach its floor."""
         norms = np.linalg.norm(queries, axis=1)
@@ -155,7 +158,8 @@ def _search_cell(shards: pa.Table, asked: pa.Table, k: int) -> pa.Table:
                     leaders.offer(who, shard.ids[what], scores)
     found = leaders.scores != _NO_SCORE
     query_ids = asked["id"].to_numpy()[found.nonzero()[0]]
-    return pa.table({"query_id": query_ids, "id": leaders.ids[found], "score": leaders.scores[found]})
+    ids, scores = leaders.ids[found], leaders.scores[found]
+    return pa.table({"query_id": query_ids, "id": ids, "score": scores})
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -168,7 +172,7 @@ def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
 
 
 def _in_blocks(vectors: DataFrame, block_components: int) -> tuple[DataFrame, int]:
-    """The usable vectors, one per id, each with the number of its ``block``; and how many there are."""
+    """The usable vectors, one per id, each with its ``block``; and the number of blocks."""
     energy = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = vectors.where(F.isnotnull("id") & (energy < _MAX_SQUARED_NORM))
     n_components = usable.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
@@ -210,21 +214,22 @@ def top_k(
     spark = index.sparkSession
     queries, n_blocks = _in_blocks(queries, block_components)
     n_shards = max(index.count(), 1)
-    for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / n_blocks)
+    for_all_cores = math.ceil(_CELLS_PER_CORE * spark.sparkContext.defaultParallelism / n_blocks)
     n_stripes = min(max(math.ceil(n_shards / _SHARDS_PER_CELL), for_all_cores), n_shards)
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
-    sides = [
-        index.withColumn("stripe", F.col("number") % n_stripes).withColumn("block", every(n_blocks)),
-        queries.withColumn("stripe", every(n_stripes)),
-    ]
-    # A cell is little data but much work, so its partitions must not be merged by size.
-    shards, asked = (
-        side.repartition(shuffle_partitions(spark), "stripe", "block").groupBy("stripe", "block")
-        for side in sides
-    )
+    def by_cell(side: DataFrame) -> GroupedData:
+        """A cell is little data but much work, so cells are dealt to tasks in turn."""
+        n_tasks = min(n_stripes * n_blocks, _MAX_TASKS)
+        task = ((F.col("stripe") * n_blocks + F.col("block")) % n_tasks).cast("int")
+        dealt = side.withColumn("task", task).repartitionById(n_tasks, "task")
+        return dealt.groupBy("task", "stripe", "block")
+
+    striped = index.withColumn("stripe", F.col("number") % n_stripes)
+    shards = by_cell(striped.withColumn("block", every(n_blocks)))
+    asked = by_cell(queries.withColumn("stripe", every(n_stripes)))
     hits = shards.cogroup(asked).applyInArrow(
         lambda left, right: _search_cell(left, right, k + exclude_self), _HITS
     )
