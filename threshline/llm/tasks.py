@@ -23,6 +23,10 @@ from threshline.llm.arrays import bounds_of, run_bounds
 SLICE_BYTES = 2 * 2**20
 _ROW_BYTES = 64
 
+# Both the JVM and Python hold a batch or two outside the heap, and Spark's own limit is 64 MiB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 15 * 2**19
+
 Columns = Sequence[Any]
 Value = TypeVar("Value")
 
@@ -51,6 +55,13 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
                 row_bytes += pc.binary_length(column).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(bounds_of(row_bytes)[:-1] // size)):
             yield batch.slice(start, end - start).columns
+        pa.default_memory_pool().release_unused()
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own. It is read when a plan runs, so it has to stay."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
@@ -71,6 +82,7 @@ def map_batches(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn all the batches of each task into any number of sets of columns."""
+    _limit_batches(df.sparkSession)
     build = batch_builder(schema)
     return df.mapInArrow(lambda batches: map(build, work(batches)), schema)
 
@@ -84,6 +96,7 @@ def map_slices(
 
 def text_function(work: Callable[[pa.Array], Columns], schema: str) -> Callable[..., Column]:
     """A column function from a text to a struct, whose fields ``work`` gives for a slice."""
+    _limit_batches(SparkSession.active())
     build = batch_builder(schema)
 
     def apply(arrays: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
