@@ -110,7 +110,7 @@ def drop_near_duplicates(
 
     Of rows with the same id and text, one stays; null counts as an id for that.
     """
-    verdicts = materialize(
+    exceptions = materialize(
         near_duplicate_classes(docs, config)
         .groupBy("doc_id")
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
@@ -121,7 +121,7 @@ def drop_near_duplicates(
         ids = broadcast_if_small(ids.select(F.col("doc_id").alias("listed")))
         return docs.join(ids, docs["doc_id"].eqNullSafe(ids["listed"]), how)
 
-    single, repeated = rows(verdicts, "left_anti"), verdicts.where("kept")
+    single, repeated = rows(exceptions, "left_anti"), exceptions.where("kept")
     if repeated.isEmpty():
         return single
     return single.union(rows(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
