@@ -88,6 +88,36 @@ def test_pages_from_one_template_are_not_all_compared(docs, monkeypatch):
     assert compared[0] == 201 and sum(compared[1:]) <= 2
 
 
+@pytest.mark.parametrize(
+    ("size", "percent", "n_shared", "n_own", "seeds"),
+    [(3, 85, 104, 9, (388, 197)), (5, 80, 100, 12, (343, 238))],
+)
+def test_a_pair_at_the_threshold_is_found_in_a_crowd_that_shares_its_passage(
+    docs, size, percent, n_shared, n_own, seeds
+):
+    """With these seeds, the crowd keeps the two out of one leaf in every tree."""
+    passage = prose("passage", n_shared)
+    pair = list(enumerate(f"{passage} {prose(('own', seed), n_own)}" for seed in seeds))
+    crowd = [(n + 2, f"{passage} {prose(n, 80)}") for n in range(1500)]
+    found = near_duplicate_classes(docs(pair + crowd), NearDuplicateConfig(size, percent / 100))
+    assert rows_of(found.where("NOT kept")) == by_brute_force(pair, size, percent)[1:]
+
+
+def test_a_crowd_of_pairs_is_compared_pair_by_pair(docs, monkeypatch):
+    passage, largest, links_within = prose("passage", 80), [], near_duplicates._links_within
+    rows = [(n, f"{passage} {prose(n, 60)}") for n in range(150)]
+    rows += [(n + 150, edited(text, n, 1 + n % 4)) for n, text in rows]
+
+    def note_largest_canopy(members, *more):
+        largest.append(max(row["count"] for row in members.groupBy("canopy").count().collect()))
+        return links_within(members, *more)
+
+    monkeypatch.setattr(near_duplicates, "_links_within", note_largest_canopy)
+    found = near_duplicate_classes(docs(rows), NearDuplicateConfig(3, 0.85, 10 * 1024))
+    assert rows_of(found) == by_brute_force(rows)
+    assert largest[0] > 100 and largest[1:] == [2]
+
+
 def test_neighbours_are_found_across_partitions(docs, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", "41")

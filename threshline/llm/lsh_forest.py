@@ -30,7 +30,7 @@ _MISS_CHANCE = 1e-5
 _MIN_TREES = 16
 _STANDARD_ERRORS = 4.5
 _CACHED_SHINGLES = 2**16
-_SCANNED = f"{EDGES}, label binary"
+_SCANNED = f"{EDGES}, crowded boolean, label binary"
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,9 @@ class Forest:
     def neighbours(self, signed: DataFrame, store: Store) -> DataFrame:
         """Edges between those of the ``node, signature`` rows that may be similar enough.
 
-        A node has fewer than ``LEAF_SIZE + 2`` candidates in a tree however crowded its region is;
-        a crowd is held together by chains of adjacent entries instead of by all its pairs.
+        A node has fewer than ``LEAF_SIZE + 2`` candidates in a tree however crowded its region is.
+        Similar entries can lie far apart in a crowd, so its edges stay whatever their signatures
+        say, and the chain of adjacent entries puts the whole crowd into one component.
         """
         twice = F.concat("signature", "signature")
         labels = [
@@ -77,9 +78,16 @@ class Forest:
         scanned = store(_scan(entries.repartitionByRange("label", "node")))
         # A region can straddle partitions, so the few entries at their ends are scanned together.
         seams = _scan(scanned.where("label IS NOT NULL").select("label", "node").repartition(1))
-        pairs = scanned.union(seams).where("label IS NULL").select("node", "link").distinct()
-        both = pairs.join(signed, "node").join(signed.toDF("link", "other"), "link")
-        return map_slices(both.select("node", "link", "signature", "other"), self._agreeing, EDGES)
+        pairs = store(
+            scanned.union(seams)
+            .where("label IS NULL")
+            .groupBy("node", "link")
+            .agg(F.bool_or("crowded").alias("crowded"))
+        )
+        sparse = pairs.where("NOT crowded")
+        both = sparse.join(signed, "node").join(signed.toDF("link", "other"), "link")
+        close = map_slices(both.select("node", "link", "signature", "other"), self._agreeing, EDGES)
+        return close.union(pairs.where("crowded").select("node", "link"))
 
     def _agreeing(
         self, nodes: pa.Array, links: pa.Array, own: pa.Array, other: pa.Array
@@ -118,6 +126,12 @@ def prefix_neighbours(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return left, right
 
 
+def _in_crowd(labels: np.ndarray) -> np.ndarray:
+    """Per sorted label, whether over ``LEAF_SIZE`` of its tree share its ``MIN_DEPTH`` values."""
+    sizes = np.diff(run_bounds(*labels[:, : 1 + MIN_DEPTH].T))
+    return np.repeat(sizes > LEAF_SIZE, sizes)
+
+
 def _scan(entries: DataFrame) -> DataFrame:
     """Each partition's candidate pairs, and with their labels its first and last few entries."""
 
@@ -128,11 +142,13 @@ def _scan(entries: DataFrame) -> DataFrame:
             if head is None or len(head) < LEAF_SIZE:
                 head = run[:LEAF_SIZE]
             tail = run[-LEAF_SIZE:]
-            nodes = run["node"].to_numpy()
-            left, right = (nodes[rows] for rows in prefix_neighbours(byte_matrix(run["label"])))
-            yield np.maximum(left, right), np.minimum(left, right), pa.nulls(len(left))
+            nodes, labels = run["node"].to_numpy(), byte_matrix(run["label"])
+            firsts, seconds = prefix_neighbours(labels)
+            left, right, crowded = nodes[firsts], nodes[seconds], _in_crowd(labels)[firsts]
+            yield np.maximum(left, right), np.minimum(left, right), crowded, pa.nulls(len(left))
         if head is not None:
             ends = pa.Table.from_batches([head, tail]).group_by(["node", "label"]).aggregate([])
-            yield ends["node"].combine_chunks(), pa.nulls(len(ends)), ends["label"].combine_chunks()
+            nulls = pa.nulls(len(ends))
+            yield ends["node"].combine_chunks(), nulls, nulls, ends["label"].combine_chunks()
 
     return map_batches(entries.sortWithinPartitions("label", "node"), scan, _SCANNED)

@@ -1,14 +1,16 @@
 """Classes of near-duplicate documents, by MinHash and an LSH forest.
 
 1. One pass sketches every text. Documents with the same shingle set collapse into one node.
-2. The forest's neighbours are joined into canopies: generous groups that hold a class whole.
+2. The forest's neighbours are joined into canopies: generous groups that hold a class whole. A
+   prefix with more entries than a leaf holds goes into one canopy with all of them.
 3. Only the texts in canopies are shuffled, and links among them are confirmed on full sets.
 
 A large canopy is dealt into blocks twice over, which connects a crowd of near copies in linear
 work. Members that this leaves outside its main class are then compared with all the others, tile by
 tile, so no link inside a canopy is lost. Where that would take many tiles, members that provably
-have too many shingles of their own, as pages from one template do, are set aside first. Tasks
-return spanning edges, never all similar pairs.
+have too many shingles of their own, as pages from one template do, are set aside first, and if
+many remain, the canopy is split by their rarest shingles. Tasks return spanning edges, never all
+similar pairs.
 """
 
 from __future__ import annotations
@@ -162,14 +164,12 @@ def _confirmed_roots(members: DataFrame, config: NearDuplicateConfig, store: Sto
         .join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    classes = crowds.groupBy("canopy", "root").count()
-    largest = F.max(F.struct("count", "root"))["root"]
-    mains = store(classes.groupBy("canopy").agg(largest.alias("main")))
-    crowds = store(crowds.join(mains, "canopy").selectExpr("*", "root != main AS stray"))
-
+    crowds = _with_strays(crowds, store)
     unsettled = store(_unsettled(crowds, config))
-    if not unsettled.where(F.col("strays") > _STRAY_BLOCKS_UNFILTERED).isEmpty():
-        crowds = store(_able_to_link(crowds, config, store))
+    for narrowed in (_able_to_link, _split_by_rare_shingles):
+        if unsettled.where(F.col("strays") > _STRAY_BLOCKS_UNFILTERED).isEmpty():
+            break
+        crowds = _with_strays(store(narrowed(crowds, config, store)), store)
         unsettled = store(_unsettled(crowds, config))
     if unsettled.isEmpty():
         return roots
@@ -177,6 +177,14 @@ def _confirmed_roots(members: DataFrame, config: NearDuplicateConfig, store: Sto
     return connected_components(links.union(roots), store)
 
 
+def _with_strays(crowds: DataFrame, store: Store) -> DataFrame:
+    """Mark as ``stray`` the members outside the largest class of their canopy."""
+    classes = crowds.groupBy("canopy", "root").count()
+    largest = F.max(F.struct("count", "root"))["root"]
+    mains = broadcast_if_small(store(classes.groupBy("canopy").agg(largest.alias("main"))))
+    return crowds.join(mains, "canopy").withColumn("stray", F.expr("root != main")).drop("main")
+
+
 def _unsettled(crowds: DataFrame, config: NearDuplicateConfig) -> DataFrame:
     """The canopies that have strays, with the numbers of blocks for those and for the others."""
     strays, mains = (_n_blocks(where, config) for where in (F.col("stray"), ~F.col("stray")))
@@ -216,6 +224,38 @@ def _able_to_link(crowds: DataFrame, config: NearDuplicateConfig, store: Store)
     return able.join(smallest, "canopy").where(config.reached_by(shared, least_union))
 
 
+def _split_by_rare_shingles(
+    crowds: DataFrame, config: NearDuplicateConfig, store: Store
+) -> DataFrame:
+    """The same members in smaller canopies, between which there can be no link.
+
+    With shingles ordered from rare to common, the first that two linked texts share has their whole
+    intersection from it on. So they meet in a shingle that has the similarity's share of each text
+    from it on, and a passage that a crowd shares is seldom that early.
+    """
+
+    def listed(nodes: pa.Array, keys: pa.Array, texts: pa.Array) -> Columns:
+        shingles, bounds = shingle_sets(spaced_words(texts), config.shingle_words)
+        rows = owners(np.diff(bounds))
+        return nodes.take(rows), keys.take(rows), shingles.view(np.int64)
+
+    texts = crowds.select("node", F.xxhash64("text").alias("key"), "text")
+    held = map_slices(texts, listed, "node bigint, key bigint, shingle bigint")
+    ranked = (
+        held.join(store(held.groupBy("shingle").count()), "shingle")
+        .groupBy("node", "key")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shingles"))
+    )
+    size = F.size("shingles").cast("bigint")
+    early = F.filter("shingles", lambda _, place: config.reached_by(size - place, size))
+    rare = store(ranked.select("node", F.inline(early)).where("count > 1"))
+    firsts = store(rare.groupBy("shingle").agg(F.min("node").alias("link")))
+    edges = rare.join(firsts, "shingle").select("node", "link").distinct()
+    parts = broadcast_if_small(connected_components(edges, store).toDF("node", "canopy"))
+    split = crowds.drop("canopy").join(parts, "node", "left")
+    return split.withColumn("canopy", F.coalesce("canopy", "node"))
+
+
 def _stray_tiles() -> Column:
     """The tiles that pair each block of a canopy's strays with each of its other blocks."""
     stray, strays, mains, draw = F.col("stray"), F.col("strays"), F.col("mains"), F.xxhash64("node")
