@@ -1,5 +1,7 @@
 """Benchmark items in documents. The items are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,13 +10,12 @@ from tests.comparing import rows_of, table_rows
 from tests.llm.made_up import ODD_TEXTS, edited, prose
 from threshline.llm.decontamination import (
     DecontaminationConfig,
-    HammingIndex,
-    RunningVotes,
     contamination_report,
     drop_contaminated,
     find_benchmark_items,
 )
 from threshline.llm.queries import contaminated_documents
+from threshline.llm.simhash import HammingIndex, RunningVotes
 from threshline.llm.words import plain_words
 
 ITEMS = "item_id bigint, text string"
@@ -62,6 +63,50 @@ def test_light_edits_are_caught_and_lookalikes_are_not(docs):
     assert min(row[3] for row in found if row[1]) == pytest.approx(91 / 96)
 
 
+def by_brute_force(rows, items):
+    def shingles(text):
+        return list(zip(*(text.split()[shift:] for shift in range(5))))
+
+    holders = Counter(shingle for _, text in items for shingle in set(shingles(text)))
+    texts, expected = [(doc_id, shingles(text)) for doc_id, text in rows], {}
+    for item_id, item in items:
+        own, width = set(shingles(item)), len(shingles(item))
+        for doc_id, text in texts:
+            if not own.isdisjoint(text):
+                windows = (own.intersection(text[at : at + width]) for at in range(len(text)))
+                best = max(sum(1 / holders[shingle] for shingle in held) for held in windows)
+                if (share := round(best / sum(1 / holders[shingle] for shingle in own), 12)) >= 0.8:
+                    expected[doc_id, item_id] = share
+    return expected
+
+
+def test_every_edited_or_shortened_copy_that_reaches_the_similarity_is_found(docs):
+    items = [(n, prose(n, n)) for n in range(15, 61)]
+    items += [(100 + n, f"{prose('template', 20)} {prose(-n, 10 + n)}") for n in range(4)]
+    items += [(200 + n, " ".join([prose(n + 0.5, 6 + n)] * 4)) for n in range(4)]
+    copies = []
+    for n, item in items:
+        words = item.split()
+        copies += [edited(item, (n, draw), 1 + draw % 2) for draw in range(6)]
+        copies.append(" ".join([*words[:9], "inserted", *words[9:]]))
+        for cut in range(1, len(words) // 5 + 2):
+            copies += [" ".join(words[cut:]), " ".join(words[:-cut])]
+    copies += [f"{prose('lead', 15)} {copy} {prose('tail', 15)}" for copy in copies]
+    rows = list(enumerate([*copies, *(f"{copy} {copy}" for copy in copies[::7])]))
+    expected = by_brute_force(rows, items)
+    assert len(rows) / 2 < len(expected) < len(rows)
+    found = find_benchmark_items(docs(rows), docs(items, ITEMS)).collect()
+    assert len(found) == len(expected)
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
+
+
+def test_a_document_shorter_than_the_item_can_hold_it(docs):
+    item = prose("item", 24)
+    text = " ".join(item.split()[:20])
+    found = find_benchmark_items(docs([(1, text)]), docs([(7, item)], ITEMS))
+    assert rows_of(found.drop("text_hash")) == [(1, 7, 0.8, 0, len(text))]
+
+
 def test_a_template_that_many_items_share_weighs_little(docs):
     template = prose("template", 60)
     items = [(n, f"{template} {prose(n, 6)}") for n in range(20)]

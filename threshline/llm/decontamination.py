@@ -1,21 +1,17 @@
-"""Finding benchmark items inside documents, by SimHash of item-sized windows.
+"""Finding benchmark items inside documents, by weighted shingles in item-sized windows.
 
-A window of each size in use slides over every word of a document, and running sums give each
-window's fingerprint in constant time. Item lengths are rounded down to a ladder of sizes, and all
-windows of an item at its size are indexed, so a verbatim copy is always at distance 0.
-
-Fingerprints are indexed in four blocks of 16 bits. Two that differ in at most r bits differ in at
-most r // 4 bits of some block, and the index lists each block under all values that close, so no
-fingerprint within the radius is missed. Exact weighted-shingle similarity then decides.
+A window that lacks all of an item's heaviest shingles cannot reach the similarity, so those serve
+as the item's anchors. Every shingle of a document is looked up once, and every window around an
+anchor is weighed exactly. The result is that of comparing each item with each window.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshline.config import MIB
-from threshline.llm.arrays import bounds_of, groups, owners, ranges
+from threshline.llm.arrays import find, groups, owners, ranges, run_bounds
 from threshline.llm.tasks import Columns, Shared, map_slices
 from threshline.llm.words import Words, ngram_hashes, plain_words, shingle_sets
 from threshline.operators.joins import broadcast_if_small
 from threshline.sources.scratch import Store, materialize, temporary_tables
 
-_N_BLOCKS, _BLOCK_BITS = 4, 16
-_LADDER_RATIO = 1.25
-_MAX_WORD_WEIGHT = 4
-_CACHED_WINDOWS = 2**11
-_PAIRS_AT_ONCE = 2**15
+# Shares of an item's weight are whole numbers, so that running sums gather no rounding error.
+_WHOLE = 2**60
+_DIGITS = 12
+_FILTER_SLOTS_PER_SHINGLE = 16
 _MATCHES = (
     "doc_id bigint, text_hash bigint, item_id bigint, similarity double, start bigint, end bigint"
 )
@@ -43,97 +38,19 @@ _MATCHES = (
 class DecontaminationConfig:
     """What counts as a copy of an item.
 
-    A window is a candidate within ``radius`` bits of one of the item's, and a match if the
-    item-sized passage around it holds ``similarity`` of the weight of the item's shingles. A
-    shingle weighs less the more items have it, so a shared question template proves little. The
-    benchmark goes to executors in parts of about ``index_bytes`` of text, one corpus pass each.
+    A passage of at most the item's length is a match if it holds ``similarity`` of the weight of
+    the item's shingles. A shingle weighs less the more items have it, so a shared question template
+    proves little. The benchmark goes to executors in parts of about ``index_bytes`` of text, one
+    corpus pass each.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 7
     index_bytes: int = 4 * MIB
 
 
-def window_size(n_words: int) -> int:
-    """The longest size on the ladder that an item of this many words fills."""
-    size = 1
-    while (longer := math.ceil(size * _LADDER_RATIO)) <= n_words:
-        size = longer
-    return size
-
-
-class RunningVotes:
-    """Running sums of the votes of some words on each of 64 bits.
-
-    Longer words are rarer and weigh more. A vote is stored as ``_MAX_WORD_WEIGHT`` plus or minus
-    the weight, so that the tie of a window depends on its size alone. Sums may wrap around, because
-    the difference of two is right as long as one window's sum fits.
-    """
-
-    def __init__(self, words: Words, start: int, end: int, largest_size: int) -> None:
-        self._lane = np.min_scalar_type(2 * _MAX_WORD_WEIGHT * largest_size)
-        n_bytes = words.ends[start:end] - words.starts[start:end]
-        weights = np.clip(n_bytes // 2, 1, _MAX_WORD_WEIGHT).astype(self._lane)[:, None]
-        bits = np.unpackbits(words.hashes[start:end].view(np.uint8)).reshape(-1, 64)
-        votes = np.zeros((len(bits) + 1, 64), self._lane)
-        np.multiply(bits, 2 * weights, out=votes[1:])
-        votes[1:] += _MAX_WORD_WEIGHT - weights
-        self._sums = np.cumsum(votes.view(np.uint64), axis=0)
-
-    def fingerprints(self, size: int) -> np.ndarray:
-        """The SimHash of every window of ``size`` words, at the position of its first."""
-        votes = (self._sums[size:] - self._sums[:-size]).reshape(-1).view(self._lane)
-        return np.packbits(votes > _MAX_WORD_WEIGHT * size).view(np.uint64)
-
-
-def window_fingerprints(words: Words, sizes: Sequence[int]) -> list[np.ndarray]:
-    """Per size, the fingerprint of every window. Votes are taken in runs that fit the cache."""
-    parts = [[np.zeros(0, np.uint64)] * len(sizes)]
-    for first in range(0, len(words.hashes), _CACHED_WINDOWS):
-        votes = RunningVotes(words, first, first + _CACHED_WINDOWS + max(sizes) - 1, max(sizes))
-        parts.append([votes.fingerprints(size)[:_CACHED_WINDOWS] for size in sizes])
-    return list(map(np.concatenate, zip(*parts)))
-
-
-class HammingIndex:
-    """Finds all indexed fingerprints within a radius of the given ones."""
-
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
-        flips = np.array(
-            [
-                sum(1 << bit for bit in bits)
-                for n_bits in range(radius // _N_BLOCKS + 1)
-                for bits in combinations(range(_BLOCK_BITS), n_bits)
-            ],
-            np.uint16,
-        )
-        self._step = _PAIRS_AT_ONCE // (len(fingerprints) * len(flips) // 2**_BLOCK_BITS + 1) + 1
-        self._tables = []
-        for block in _blocks(fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=2**_BLOCK_BITS)
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
-
-    def search(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of given and of indexed fingerprints that are close. Pairs may repeat."""
-        for first in range(0, len(fingerprints), self._step):
-            some = fingerprints[first : first + self._step]
-            for block, (is_used, bounds, entries) in zip(_blocks(some), self._tables):
-                hits = is_used.take(block).nonzero()[0]
-                keys = block[hits].astype(np.intp)
-                starts = bounds.take(keys)
-                counts = bounds[1:].take(keys) - starts
-                given, indexed = hits.repeat(counts), entries.take(ranges(starts, counts))
-                distances = np.bitwise_count(some.take(given) ^ self._fingerprints.take(indexed))
-                if (close := distances <= self._radius).any():
-                    yield first + given[close], indexed[close]
-
-
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T
+def _similarities(shares: np.ndarray) -> np.ndarray:
+    return np.round(shares / _WHOLE, _DIGITS)
 
 
 class _ItemIndex:
@@ -141,62 +58,88 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, config: DecontaminationConfig) -> None:
         self._config = config
-        self._item_ids = items["item_id"].to_pylist()
+        self._item_ids = items["item_id"].combine_chunks()
         weighted = items["weighted"].combine_chunks()
         self._bounds = weighted.offsets.to_numpy()
-        self._shingles, self._weights = (field.to_numpy() for field in weighted.values.flatten())
-        words = plain_words(items["text"].combine_chunks())
-        self._n_words = np.diff(words.bounds)
-        self._by_size = {}
-        for size, members in groups(np.array([window_size(n) for n in self._n_words])):
-            fingerprints = [
-                RunningVotes(words, *words.bounds[item : item + 2], size).fingerprints(size)
-                for item in members
-            ]
-            n_windows = self._n_words[members] - size + 1
-            index = HammingIndex(np.concatenate(fingerprints), config.radius)
-            self._by_size[size] = index, members.repeat(n_windows), ranges(0, n_windows)
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The text, the item and the word at which the item would start, for each close window."""
-        sizes = list(self._by_size)
-        for size, fingerprints in zip(sizes, window_fingerprints(words, sizes)):
-            index, items, offsets = self._by_size[size]
-            found = set()
-            for windows, entries in index.search(fingerprints):
-                texts = np.searchsorted(words.bounds, windows, "right") - 1
-                inside = windows + size <= words.bounds[texts + 1]
-                columns = texts, items[entries], windows - offsets[entries]
-                found.update(zip(*(column[inside].tolist() for column in columns)))
-                if len(found) > _PAIRS_AT_ONCE:
-                    yield from found
-                    found.clear()
-            yield from found
-
-    def _similarity(self, item: int, passage: np.ndarray) -> float:
+        self._shingles, weights = (field.to_numpy() for field in weighted.values.flatten())
+        n_words = np.diff(plain_words(items["text"].combine_chunks()).bounds)
+        self._widths = n_words - config.shingle_words + 1
+
+        self._shares, is_anchor = np.zeros(len(weights), np.int64), np.zeros(len(weights), bool)
+        for start, end in pairwise(self._bounds):
+            rising = start + np.argsort(weights[start:end], kind="stable")
+            self._shares[rising] = weights[rising] / weights[rising].sum() * _WHOLE
+            is_anchor[rising] = _similarities(self._shares[rising].cumsum()) >= config.similarity
+        self._anchors = self._shingles[is_anchor]
+        self._anchor_items = owners(np.diff(self._bounds))[is_anchor]
+
+        self._mask = 2 ** (_FILTER_SLOTS_PER_SHINGLE * len(weights)).bit_length() - 1
+        self._may_be_known = np.zeros(self._mask + 1, bool)
+        self._may_be_known[self._shingles & self._mask] = True
+
+    def _hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word and hash of every shingle that an item has, and of a few others."""
+        size = self._config.shingle_words
+        shingles = ngram_hashes(words.hashes, size).view(np.int64)
+        firsts = np.flatnonzero(self._may_be_known.take(shingles & self._mask))
+        texts = np.searchsorted(words.bounds, firsts, "right") - 1
+        inside = firsts + size <= words.bounds[texts + 1]
+        return texts[inside], firsts[inside], shingles[firsts[inside]]
+
+    def _candidates(
+        self, places: np.ndarray, shingles: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item with an anchor among the hits, and the hits that share a window with one."""
+        order = np.argsort(shingles)
+        low, high = (shingles[order].searchsorted(self._anchors, s) for s in ("left", "right"))
+        met = np.flatnonzero(high > low)
+        for item, own in groups(self._anchor_items[met]):
+            anchors = met[own]
+            centres = np.sort(places[order[ranges(low[anchors], high[anchors] - low[anchors])]])
+            starts = places.searchsorted(centres - self._widths[item], "right")
+            ends = places.searchsorted(centres + self._widths[item])
+            starts[1:] = np.maximum(starts[1:], ends[:-1])
+            yield item, ranges(starts, ends - starts)
+
+    def _weigh(self, item: int, places: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+        """Per hit, the item's similarity with the window that ends there.
+
+        A shingle counts from its place until it leaves the window or occurs again.
+        """
         own = slice(*self._bounds[item : item + 2])
-        present = set(ngram_hashes(passage, self._config.shingle_words).view(np.int64).tolist())
-        weights = self._weights[own]
-        held = [shingle in present for shingle in self._shingles[own].tolist()]
-        return round(weights[held].sum() / weights.sum(), 12)
+        numbers = find(self._shingles[own], shingles)
+        held = np.argsort(numbers, kind="stable")[np.count_nonzero(numbers < 0) :]
+        until = places[held] + self._widths[item]
+        again = np.flatnonzero(np.diff(numbers[held]) == 0)
+        until[again] = np.minimum(until[again], places[held[again + 1]])
+        shares, steps = self._shares[own][numbers[held]], np.zeros(len(places) + 1, np.int64)
+        steps[held] = shares
+        np.subtract.at(steps, places.searchsorted(until), shares)
+        return _similarities(steps[:-1].cumsum())
 
     def matches(self, doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> Columns:
         """The best, and then earliest, match of each item in each text."""
-        words, best = plain_words(texts), {}
-        for text, item, start in self._candidates(words):
-            first, end = np.clip([start, start + self._n_words[item]], *words.bounds[text:][:2])
-            similarity = self._similarity(item, words.hashes[first:end])
-            if similarity >= self._config.similarity:
-                match = -similarity, words.starts[first], words.ends[end - 1]
-                best[text, item] = min(best.get((text, item), match), match)
-        rows = np.array([text for text, _ in best], np.int64)
-        spans = np.array([span for _, *span in best.values()], np.int64).reshape(-1, 2)
+        words = plain_words(texts)
+        rows, firsts, shingles = self._hits(words)
+        # Texts are set so far apart that no window reaches from one into the next.
+        places = firsts + rows * self._widths.max()
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for item, near in self._candidates(places, shingles):
+            weighed = self._weigh(item, places[near], shingles[near])
+            best = np.lexsort((-weighed, rows[near]))[run_bounds(rows[near])[:-1]]
+            best = best[weighed[best] >= self._config.similarity]
+            found.append((np.full(len(best), item), near[best], weighed[best]))
+        items, lasts, similarities = map(np.concatenate, zip(*found))
+        rows = rows[lasts]
+        first_words = np.maximum(firsts[lasts] - self._widths[items] + 1, words.bounds[rows])
+        last_words = firsts[lasts] + self._config.shingle_words - 1
+        spans = np.array([words.starts[first_words], words.ends[last_words]])
         return (
             doc_ids.take(rows),
             text_hashes.take(rows),
-            [self._item_ids[item] for _, item in best],
-            [-negated for negated, _, _ in best.values()],
-            *words.characters_before(rows, spans.T),
+            self._item_ids.take(items),
+            similarities,
+            *words.characters_before(rows, spans),
         )
 
 
