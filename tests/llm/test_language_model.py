@@ -130,6 +130,15 @@ def test_empty_tables(docs, tmp_path):
     assert rows_of(score_documents(docs([]), model, mapped_bytes=0)) == []
 
 
+def test_the_ready_made_query_keeps_ngrams_seen_once(spark, frame, tmp_path):
+    rows = [(n, babble(n, 40)) for n in range(20)]
+    frame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    training = [text for key, text in rows if zlib.crc32(str(key).encode()) % 7 != 2]
+    scores = document_likelihoods(spark, str(tmp_path)).drop("held_out", "train_tokens")
+    expected = by_counting(training, [text for _, text in rows], 3, min_count=1)
+    assert [row[1:] for row in rows_of(scores)] == expected
+
+
 def test_the_sample_corpus(spark, sample_dir):
     scores = materialize(document_likelihoods(spark, sample_dir))
     rows = table_rows(sample_dir, "documents")

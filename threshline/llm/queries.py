@@ -92,9 +92,9 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log10 probability under a trigram model of six sevenths of them."""
+    """Each document's log10 probability under an unpruned trigram model of six sevenths of them."""
     docs, held_out = table(spark, sf_dir, "documents"), _in_fold(2, 7)
-    model = fit_ngram_model(docs.where(~held_out), scratch_path(spark, "model"))
+    model = fit_ngram_model(docs.where(~held_out), scratch_path(spark, "model"), min_count=1)
     return score_documents(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
