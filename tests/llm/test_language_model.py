@@ -2,8 +2,10 @@
 
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,10 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import data_files, final_plan, rows_of, table_rows
-from tests.llm.made_up import DOCS, ODD_TEXTS, words_of
+from tests.llm.made_up import DOCS, ODD_TEXTS, prose, words_of
 from threshline.llm.elias_fano import EliasFano
 from threshline.llm.language_model import fit_ngram_model, load_ngram_model, score_documents
 from threshline.llm.queries import document_likelihoods
+from threshline.sources import scratch
 from threshline.sources.scratch import materialize
 
 END = " "
@@ -103,6 +106,46 @@ def test_neither_sharding_nor_joining_by_shuffle_changes_a_score(spark, docs, fr
     assert rows_of(score_documents(docs(rows), sharded, mapped_bytes=0)) == expected
 
 
+def new_shuffle_files(spark):
+    """A function that lists the shuffle files that were written after this call."""
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def listed():
+        return {path for disk in disks for path in Path(disk).glob("*/shuffle_*.data")}
+
+    earlier = listed()
+    return lambda: listed() - earlier
+
+
+def test_joining_by_shuffle_leaves_only_the_scores_on_disk(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    shuffle_files = new_shuffle_files(spark)
+    model = fit_ngram_model(docs(TRAINING), str(tmp_path / "model"), min_count=1, mapped_bytes=0)
+    scores = score_documents(docs(SCORED), model, mapped_bytes=0)
+    assert len(scores.collect()) == len(SCORED)
+
+    # Spark removes shuffle files in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files()
+    stored = {path.name for path in (tmp_path / "scratch").rglob("*.parquet")}
+    assert stored == {Path(uri).name for uri in scores.inputFiles()}
+
+
+def test_many_blocks_are_scored_in_waves(spark, frame, tmp_path):
+    rows = [(n, f"{babble(n, 30)} {prose(n % 40, 10)}") for n in range(96)]
+    texts, table = [text for _, text in rows], frame(rows, DOCS).repartition(12, "doc_id")
+    training = table.where("doc_id < 70")
+    model = fit_ngram_model(training, str(tmp_path), min_count=1, shard_entries=999, mapped_bytes=0)
+    scores = score_documents(table, model)
+    assert [row[1:] for row in rows_of(scores)] == by_counting(texts[:70], texts, 3, min_count=1)
+
+    waves = {uri.rpartition("/")[0] for uri in scores.inputFiles()}
+    sizes = [spark.read.parquet(wave).count() for wave in waves]
+    assert sum(sizes) == len(rows) and max(sizes) <= len(rows) / 2
+
+
 def test_a_phrase_in_every_document_is_spread_over_the_tries(docs, tmp_path):
     rows = [(n, " ".join(f"one of the w{(7 * n + k) % 900}" for k in range(40))) for n in range(90)]
     whole, spread = (

@@ -32,7 +32,9 @@ from threshline.llm.sharded_tables import (
     count_into_shards,
     join_by_shuffle,
     join_in_place,
+    packed_rows,
     tally,
+    unpacked_blocks,
 )
 from threshline.llm.tasks import Columns, map_batches, slices
 from threshline.llm.words import spaced_words
@@ -40,7 +42,7 @@ from threshline.operators.joins import BROADCAST_LIMIT_BYTES
 from threshline.session import shuffle_partitions
 from threshline.sources import filesystem as fs
 from threshline.sources.publishing import published_runs, publishing
-from threshline.sources.scratch import Store, materialize, temporary_tables
+from threshline.sources.scratch import Store, materialize, temporary_shuffles, temporary_tables
 
 _END_TOKEN = 0
 _BLOCK_BYTES = 4 * MIB
@@ -146,8 +148,18 @@ def _word_reader(arrays: Arrays) -> Callable[[Arrays], Arrays]:
     return look_up
 
 
-def _join(blocks: Blocks, table: ShardedTable, is_small: bool, store: Store) -> Blocks:
-    return join_in_place(blocks, table) if is_small else join_by_shuffle(blocks, table, store)
+def _without_words(blocks: Blocks) -> Blocks:
+    """Empty the words' hashes, which are a third of a block and of no use beside their ids."""
+    rows, read = blocks
+    return Blocks(rows, lambda batches: ([*b[:4], b[4][:0], *b[5:]] for b in read(batches)))
+
+
+def _blocks_of_ids(docs: DataFrame, model: NgramModel, mapped_bytes: int, store: Store) -> Blocks:
+    blocks, table = _blocks(docs), model.vocabulary()
+    if model.word_bytes <= mapped_bytes:
+        return _without_words(join_in_place(blocks, table))
+    rows = join_by_shuffle(blocks, table, lambda joined: packed_rows(_without_words(joined)), store)
+    return unpacked_blocks(rows)
 
 
 def fit_ngram_model(
@@ -169,13 +181,17 @@ def fit_ngram_model(
         raise ValueError("order must be 2 or more, and discount between 0 and min_count")
     spark = docs.sparkSession
     texts = docs.select(F.lit(None).alias("doc_id"), "text")
-    with publishing(spark, destination) as run, temporary_tables(spark) as store:
+    with (
+        publishing(spark, destination) as run,
+        temporary_tables(spark) as store,
+        temporary_shuffles(spark),
+    ):
         folder = fs.qualified(spark, run.folder)
         model = NgramModel(folder, order, word_shards=shuffle_partitions(spark))
         least = max(_SPREAD_WORDS_FROM * shard_entries, min_count)
         model = _with_vocabulary(model, _blocks(texts), least, store)
         model = replace(model, trie_shards=max(math.ceil(model.n_tokens / shard_entries), 1))
-        blocks = _join(_blocks(texts), model.vocabulary(), model.word_bytes <= mapped_bytes, store)
+        blocks = _blocks_of_ids(texts, model, mapped_bytes, store)
         least = max(_SPREAD_LONGER_FROM * shard_entries, min_count)
         model = _with_longer_contexts(model, blocks, least)
         model = _with_tries(model, blocks, discount, min_count)
@@ -273,12 +289,21 @@ def score_documents(
     A null or empty text is the end token. A model of no documents gives 0 for both. Null and
     repeated ids pass through, and other columns are ignored.
 
-    A table of the model that is at most ``mapped_bytes`` is mapped by the reading tasks, which
-    needs no shuffle. A larger one is joined by shuffle, with the same result.
+    A vocabulary or a single trie of at most ``mapped_bytes`` is mapped by the reading tasks, which
+    needs no shuffle. Anything else is joined by shuffle, so that a task holds one trie at a time.
+    The scores are the same, but they are then computed and stored before this returns.
     """
-    blocks = _join(_blocks(docs), model.vocabulary(), model.word_bytes <= mapped_bytes, materialize)
-    rows, read = _join(blocks, model.tries(), model.trie_bytes <= mapped_bytes, materialize)
-    return map_batches(rows, lambda batches: (_score(b, model) for b in read(batches)), _SCORES)
+
+    def scores(blocks: Blocks) -> DataFrame:
+        rows, read = blocks
+        return map_batches(rows, lambda batches: (_score(b, model) for b in read(batches)), _SCORES)
+
+    if model.trie_shards == 1 and model.trie_bytes <= mapped_bytes:
+        blocks = _blocks_of_ids(docs, model, mapped_bytes, materialize)
+        return scores(join_in_place(blocks, model.tries()))
+    with temporary_tables(docs.sparkSession) as store:
+        blocks = _blocks_of_ids(docs, model, mapped_bytes, store)
+        return join_by_shuffle(blocks, model.tries(), scores, materialize)
 
 
 def _score(block: Arrays, model: NgramModel) -> Columns:

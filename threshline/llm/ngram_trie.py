@@ -104,7 +104,8 @@ class NgramTrie:
             contexts.append((parent_starts, given))
             parent_starts, totals = starts, np.maximum(seen, whole)
 
-        backoffs = [1 - given for _, given in contexts[1:]] + [np.ones(len(totals))]
+        # The longest n-grams are no contexts, so they have no backoff.
+        backoffs = [1 - given for _, given in contexts[1:]] + [np.ones(0)]
         encoded = [_Level.encode(*level, backoff) for level, backoff in zip(levels, backoffs)]
         return sum(encoded, []), contexts[1:]
 
@@ -121,5 +122,6 @@ class NgramTrie:
             alive, parents = alive[nodes >= 0], nodes[nodes >= 0]
             for stored, default in ((level.shares, _ZERO), (level.backoffs, _ONE)):
                 codes.append(np.full(n_windows, default, np.uint16))
-                codes[-1][alive] = stored[parents]
+                if stored is not self._levels[-1].backoffs:
+                    codes[-1][alive] = stored[parents]
         return codes[1:-1]

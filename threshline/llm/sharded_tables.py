@@ -7,10 +7,11 @@ times smaller than a row per key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
-from itertools import groupby
+from functools import cache, lru_cache, reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +19,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshline.llm.arrays import groups, narrow, row_sums, run_bounds
+from threshline.llm.arrays import bounds_of, groups, narrow, row_sums, run_bounds
 from threshline.llm.shared_files import mapped, pack, unpack, writing
 from threshline.llm.tasks import Columns, map_batches
-from threshline.sources.scratch import Store
+from threshline.sources.scratch import Store, temporary_shuffles, temporary_tables
 
 Arrays = list[np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
 _KEYS_BEFORE_MERGING = 2**21
+_KEYS_PER_BUNDLE = 2**18
+_BLOCKS_PER_TASK = 4
+# Every wave reads the table again, so their number must not grow with the input.
+_MAX_WAVES = 6
+_NO_SHARD = -1
+# A reader then holds one block at a time, and skips those of other waves.
+_ROW_GROUP_PER_BLOCK = {
+    "parquet.block.row.count.limit": "1",
+    "parquet.column.statistics.enabled#arrays": "false",
+    "parquet.enable.dictionary": "false",
+    "compression": "none",
+}
 
 
 class Blocks(NamedTuple):
@@ -154,15 +167,60 @@ def join_in_place(blocks: Blocks, table: ShardedTable) -> Blocks:
     return Blocks(blocks.rows, joined)
 
 
-def join_by_shuffle(blocks: Blocks, table: ShardedTable, store: Store) -> Blocks:
-    """As :func:`join_in_place` for a table of any size: keys go to the shards and values return.
+def packed_rows(blocks: Blocks) -> DataFrame:
+    """A row per block, to be stored."""
+    rows, read = blocks
+    return map_batches(rows, lambda batches: ([[pack(b)]] for b in read(batches)), "arrays binary")
+
+
+def unpacked_blocks(rows: DataFrame) -> Blocks:
+    """The blocks given to :func:`packed_rows`."""
+    return Blocks(rows, lambda batches: (unpack(packed) for (packed,) in _rows(batches)))
+
+
+def join_by_shuffle(
+    blocks: Blocks, table: ShardedTable, finish: Callable[[Blocks], DataFrame], store: Store
+) -> DataFrame:
+    """Join a table of any size, and store the rows that ``finish`` makes of the joined blocks.
+
+    Keys and values are several times larger than their blocks. So the blocks go in a few waves,
+    each large enough for every core, and a wave's shuffle files are dropped when it is stored.
+    """
+    spark = blocks.rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    with temporary_tables(spark, options=_ROW_GROUP_PER_BLOCK) as keep, temporary_shuffles(spark):
+        numbered = packed_rows(blocks).withColumn("number", F.monotonically_increasing_id())
+        stored = keep(numbered.withColumn("lot", F.pmod(F.xxhash64("number"), _MAX_WAVES)))
+        n_blocks = max(stored.count(), 1)
+        n_waves = min(math.ceil(n_blocks / n_cores), _MAX_WAVES)
+        n_tasks = max(math.ceil(n_blocks / n_waves / _BLOCKS_PER_TASK), min(n_blocks, n_cores))
+        lots = (range(first, _MAX_WAVES, n_waves) for first in range(n_waves))
+        waves = (stored.where(F.col("lot").isin(*some)) for some in lots)
+        parts = [store(finish(_join_wave(wave, table, n_tasks))) for wave in waves]
+    return reduce(DataFrame.union, parts)
+
+
+def _bundles(batches: Batches) -> Iterator[tuple[int, dict[int, Arrays]]]:
+    """A shard and the keys that some blocks ask of it. Many keys are found faster together."""
+    for shard, rows in groupby(_rows(batches), lambda row: row[1]):
+        asked, n_keys = {}, 0
+        for number, _, packed in rows:
+            if n_keys >= _KEYS_PER_BUNDLE:
+                yield shard, asked
+                asked, n_keys = {}, 0
+            asked[number] = unpack(packed)
+            n_keys += len(asked[number][0])
+        yield shard, asked
+
+
+def _join_wave(numbered: DataFrame, table: ShardedTable, n_tasks: int) -> Blocks:
+    """As :func:`join_in_place`, but keys go to the shards and values return to their block.
 
     Any task can open any shard, so adaptive execution may split a shard that is asked very often.
     """
-    read = blocks.read
 
     def ask(batches: Batches) -> Iterator[Columns]:
-        for packed, number in _rows(batches):
+        for number, _, packed in _rows(batches):
             keys = table.keys_of(unpack(packed))
             shards, places = zip(*table.by_shard(keys))
             asked = [pack(column[rows] for column in keys) for rows in places]
@@ -170,26 +228,22 @@ def join_by_shuffle(blocks: Blocks, table: ShardedTable, store: Store) -> Blocks
 
     def answer(batches: Batches) -> Iterator[Columns]:
         opened = lru_cache(1)(table.open)
-        for batch in batches:
-            values = [pack(opened(shard)(unpack(keys))) for _, shard, keys in _rows([batch])]
-            yield batch["number"], batch["shard"], values
+        for shard, asked in _bundles(batches):
+            values = opened(shard)([np.concatenate(column) for column in zip(*asked.values())])
+            spans = pairwise(bounds_of([len(keys[0]) for keys in asked.values()]))
+            replies = [pack(column[start:end] for column in values) for start, end in spans]
+            yield [*asked], [shard] * len(asked), replies
 
     def joined(batches: Batches) -> Iterator[Arrays]:
-        for _, packed, replies in _rows(batches):
-            block, values = unpack(packed), dict(replies)
+        for _, messages in groupby(_rows(batches), lambda row: row[0]):
+            values = {shard: unpack(packed) for _, shard, packed in messages}
+            block = values.pop(_NO_SHARD)
             routes = table.by_shard(table.keys_of(block))
-            yield block + _in_key_order([[rows, *unpack(values[shard])] for shard, rows in routes])
-
-    def keep(batches: Batches) -> Iterator[Columns]:
-        return ([[pack(block)]] for block in read(batches))
-
-    packed = map_batches(blocks.rows, keep, "block binary")
-    stored = store(packed.withColumn("number", F.monotonically_increasing_id()))
-    messages = "number bigint, shard bigint, arrays binary"
-    requests = map_batches(stored, ask, messages).hint("rebalance", "shard")
-    replies = (
-        map_batches(requests.sortWithinPartitions("shard"), answer, messages)
-        .groupBy("number")
-        .agg(F.map_from_entries(F.collect_list(F.struct("shard", "arrays"))).alias("replies"))
-    )
-    return Blocks(stored.hint("merge").join(replies, "number"), joined)
+            yield block + _in_key_order([[rows, *values[shard]] for shard, rows in routes])
+
+    schema = "number bigint, shard bigint, arrays binary"
+    blocks = numbered.select("number", F.lit(_NO_SHARD).alias("shard"), "arrays")
+    requests = map_batches(blocks, ask, schema).hint("rebalance", "shard")
+    replies = map_batches(requests.sortWithinPartitions("shard"), answer, schema)
+    gathered = replies.unionByName(blocks).repartition(n_tasks, "number")
+    return Blocks(gathered.sortWithinPartitions("number"), joined)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
@@ -16,6 +16,7 @@ from threshline.sources import filesystem as fs
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER_SETTING = "threshline.local.scratch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -59,20 +60,37 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession, parent: str | None = None) -> Iterator[Store]:
+def temporary_tables(
+    spark: SparkSession, parent: str | None = None, options: Mapping[str, str] | None = None
+) -> Iterator[Store]:
     """Yield a function like :func:`materialize` whose tables are removed after the block.
 
     They lie in hidden folders of their own under ``parent``, by default the shared folder.
+    ``options`` go to the Parquet writer.
     """
 
     def store(df: DataFrame) -> DataFrame:
         folder = made.enter_context(fs.staging_folder(spark, parent or shared_folder(spark)))
-        return _store(df, fs.join(folder, "table"))
+        return _store(df, fs.join(folder, "table"), options)
 
     with ExitStack() as made:
         yield store
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+@contextmanager
+def temporary_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    Otherwise they stay until the JVM happens to collect the plan that wrote them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _store(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
